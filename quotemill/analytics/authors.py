@@ -9,7 +9,8 @@ from quotemill.functions.words import words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
 from quotemill.operators.ranking import by_score, running_totals, top_per_group
-from quotemill.workspace import materialize, run_together
+from quotemill.operators.vectors import with_word_spread
+from quotemill.workspace import materialize
 
 
 def leading_author(n: str = "n") -> Column:
@@ -26,17 +27,6 @@ def top_words_per_author(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def with_word_spread(counts: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``n_authors``, the authors who use the word. Also returns the number of all authors."""
-    counts = materialize(counts)
-    spread, n_all = run_together(
-        counts.sparkSession,
-        lambda: Lookup(count_by(counts, "word", name="n_authors"), "word", weight="n_authors"),
-        counts.select("author").distinct().count,
-    )
-    return spread.join(counts), n_all
-
-
 def signature_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each author apart, by TF-IDF with authors as the documents."""
     spread, n_all = with_word_spread(counts)

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.counts import count_by
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import Lookup
-from quotemill.operators.quotes import nearby_word_pairs, words_in_context
-
-
-def _word_at(offset: int) -> Column:
-    """The word ``offset`` places from the current one; null beyond the ends of the quote."""
-    return F.get("words", F.col("index") + offset)
+from quotemill.operators.quotes import nearby_word_pairs, nearby_word_totals, words_in_context
 
 
 def recurring_phrases(
@@ -36,15 +31,9 @@ def recurring_phrases(
 
 
 def word_cooccurrence(quotes: DataFrame, distance: int = 4, min_count: int = 5) -> DataFrame:
-    """Pairs of words that stand near each other, with their ``lift`` over chance.
-
-    Each word's total is taken straight from the text, so the long tail of rare pairs is dropped
-    as soon as it is counted.
-    """
-    offsets = [offset for offset in range(-distance, distance + 1) if offset]
-    partners = sum(F.when(_word_at(offset) != F.col("word"), 1).otherwise(0) for offset in offsets)
+    """Pairs of words that stand near each other, with their ``lift`` over chance."""
     margins = Lookup(
-        words_in_context(quotes).groupBy("word").agg(F.sum(partners).alias("margin")),
+        nearby_word_totals(quotes, distance).drop("n"),
         "word",
         weight="margin",
         both_ways=F.sum("margin").cast("double"),

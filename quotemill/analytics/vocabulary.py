@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.counts import count_by, word_counts
 from quotemill.operators.quotes import word_occurrences, words_in_context
-from quotemill.operators.ranking import running_totals, top_per_group
+from quotemill.operators.ranking import running_totals, top_per_group, top_rows
 from quotemill.workspace import materialize_with_totals
 
 
@@ -25,11 +25,8 @@ def top_words(quotes: DataFrame, k: int = 100) -> DataFrame:
     totals = per_author.groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("n_quotes").alias("n_quotes"), F.count("*").alias("n_authors")
     )
-    entry = F.struct(-F.col("n"), *totals.columns)
-    ranked = totals.agg(F.sort_array(F.collect_list(entry)).alias("top")).select(F.posexplode("top"))
-    return ranked.select(
-        "col.word", (F.col("pos") + 1).alias("word_rank"), "col.n", "col.n_quotes", "col.n_authors"
-    )
+    ranked = top_rows(totals, "n", "word", k, "word_rank")
+    return ranked.select("word", "word_rank", "n", "n_quotes", "n_authors")
 
 
 def rank_coverage(frequencies: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ _SLICE_SIZE = 2048
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, from a single scan."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return edges.select(F.inline(ends), *edges.drop("a", "b").columns)
 
@@ -24,7 +25,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores start out equal and sum to one. ``strength`` is the sum of a node's weights.
     """
-    arcs = _both_ways(materialize(edges))
+    arcs = both_ways(materialize(edges))
     degrees = arcs.groupBy(F.col("a").alias("node")).agg(
         F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")
     )
@@ -68,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while True:
-        arcs = _both_ways(links)
+        arcs = both_ways(links)
         is_down = F.col("b") < F.col("a")
         smallest = Lookup(
             arcs.groupBy("a").agg(

@@ -68,3 +68,15 @@ def nearby_word_pairs(quotes: DataFrame, distance: int) -> DataFrame:
         )
         .agg(F.count("*").alias("n"))
     )
+
+
+def nearby_word_totals(quotes: DataFrame, distance: int) -> DataFrame:
+    """``(word, n, margin)``: a word's uses, and its sum over :func:`nearby_word_pairs`.
+
+    Taking the sums straight from the text spares storing the much larger table of pairs.
+    """
+    offsets = [offset for offset in range(-distance, distance + 1) if offset]
+    neighbours = (F.get("words", F.col("index") + offset) for offset in offsets)
+    n_partners = sum(F.when(other != F.col("word"), 1).otherwise(0) for other in neighbours)
+    uses = words_in_context(quotes).groupBy("word")
+    return uses.agg(F.count("*").alias("n"), F.sum(n_partners).alias("margin"))
