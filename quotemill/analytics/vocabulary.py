@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.counts import count_by, word_counts
-from quotemill.operators.quotes import word_occurrences, words_in_context
+from quotemill.operators.counts import word_counts
+from quotemill.operators.quotes import words_in_context
 from quotemill.operators.ranking import running_totals, top_per_group, top_rows
-from quotemill.workspace import materialize_with_totals
+from quotemill.workspace import materialize, materialize_with_totals
 
 
 def top_words(quotes: DataFrame, k: int = 100) -> DataFrame:
@@ -73,24 +73,16 @@ def weekly_rising_words(quotes: DataFrame, k: int = 20) -> DataFrame:
     dated = quotes.where(F.col("posted_at").isNotNull()).withColumn(
         "week_start", F.trunc(F.to_date("posted_at"), "week")
     )
-    weekly = count_by(word_occurrences(dated, "week_start"), "week_start", "word")
-    # Using the count here keeps the scan and shuffle shared with the other branch.
-    compared_weeks = (
-        weekly.where(F.col("n") > 0)
-        .select(F.date_add("week_start", 7).alias("week_start"))
-        .distinct()
-    )
     history = Window.partitionBy("word").orderBy("week_start")
     was_used_last_week = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
     changes = (
-        weekly.withColumn(
-            "n_before", F.when(was_used_last_week, F.lag("n").over(history)).otherwise(0)
-        )
+        word_counts(dated, "week_start")
+        .withColumn("n_before", F.when(was_used_last_week, F.lag("n").over(history)).otherwise(0))
         .withColumn("growth", (F.col("n") + 1) / (F.col("n_before") + 1))
     )
     order = [F.desc("growth"), F.desc("n"), "word"]
-    return (
-        top_per_group(changes, "week_start", order, k, "word_rank")
-        .join(compared_weeks, "week_start", "semi")
-        .select("week_start", "word", "word_rank", "n", "n_before", "growth")
+    leaders = materialize(top_per_group(changes, "week_start", order, k, "word_rank"))
+    following_weeks = leaders.select(F.date_add("week_start", 7).alias("week_start"))
+    return leaders.join(following_weeks, "week_start", "semi").select(
+        "week_start", "word", "word_rank", "n", "n_before", "growth"
     )

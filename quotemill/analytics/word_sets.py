@@ -6,7 +6,7 @@ repeated often would make it list every subset of its words.
 
 from __future__ import annotations
 
-from math import ceil
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,50 +22,48 @@ def frequent_word_sets(
 ) -> DataFrame:
     """Sets of 2 to ``max_words`` words held by ``min_quotes`` quotes and by one in ``one_in``.
 
-    Only quotes with a word count. Every level tries just the sets whose parts were frequent on
-    the level before, and equal quotes are handled once, with a weight.
+    Only quotes with a word count, and each needs a unique ``line_id``. A set is only tried where
+    it extends a frequent set by a frequent word.
     """
-    word_sets = count_by(
-        quotes, F.sort_array(F.array_distinct(words("quote_text"))).alias("basket"), name="weight"
-    )
-    baskets, totals = materialize_with_totals(
-        word_sets.withColumn("id", F.monotonically_increasing_id()),
-        n_quotes=F.sum(F.when(F.size("basket") > 0, F.col("weight"))),
-    )
-    n_quotes = totals["n_quotes"] or 0
-    threshold = max(min_quotes, ceil(n_quotes / one_in))
-
-    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
-        support = rows.groupBy(*keys).agg(F.sum("weight").alias("n_quotes"))
-        return support.where(F.col("n_quotes") >= threshold)
-
-    uses = baskets.select("id", "weight", F.explode("basket").alias("word"))
-    common = Lookup(frequent(uses, "word"), "word", weight="n_quotes")
-    trimmed = common.join(uses, "semi").groupBy("id", "weight")
-    baskets = materialize(
-        trimmed.agg(F.sort_array(F.collect_list("word")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .select("basket", "weight")
+    distinct_words = F.array_distinct(words("quote_text"))
+    uses = quotes.select("line_id", F.posexplode(distinct_words).alias("index", "word"))
+    spread, totals = materialize_with_totals(
+        uses.groupBy("word").agg(
+            F.count("*").alias("n_quotes"), F.count_if(F.col("index") == 0).alias("n_opened")
+        ),
+        n_quotes=F.sum("n_opened"),
     )
+    n_quotes = F.col("n_quotes")
+    is_frequent = (n_quotes >= min_quotes) & (n_quotes * one_in >= totals["n_quotes"])
+    baskets = _baskets(uses, Lookup(spread.where(is_frequent), "word", weight="n_quotes"))
 
-    # A row stands for a set that a basket holds. ``basket`` keeps the words that may extend it.
-    grown = _extend(baskets.withColumn("stem", F.lit(None).cast("string")))
-    grown = grown.select(F.col("word").alias("stem"), "basket", "weight")
-    found = None
+    # A row stands for a set that a basket holds; ``basket`` keeps the words that may extend it.
+    held = _extend(baskets.withColumn("word_set", F.lit(None).cast("string")))
+    levels = []
     for n_words in range(2, max_words + 1):
-        grown = _extend(grown).withColumn("stem", F.concat_ws(" ", "stem", "word")).drop("word")
-        level = Lookup(frequent(grown, "stem"), "stem", weight="n_quotes")
-        sets = level.table.select("stem", F.lit(n_words), "n_quotes")
-        found = sets if found is None else found.union(sets)
+        tried = _extend(held)
+        support = tried.groupBy("word_set").agg(
+            F.lit(n_words).alias("n_words"), F.sum("weight").alias("n_quotes")
+        )
+        level = Lookup(support.where(is_frequent), "word_set", weight="n_quotes")
+        levels.append(level.table)
         if level.n_rows <= n_words:
             break
-        grown = level.join(grown, "semi")
-    found = found.toDF("word_set", "n_words", "n_quotes")
-    return found.withColumn("support", F.col("n_quotes") / n_quotes)
+        held = level.join(tried, "semi")
+    return reduce(DataFrame.union, levels).withColumn("support", n_quotes / totals["n_quotes"])
+
+
+def _baskets(uses: DataFrame, frequent_words: Lookup) -> DataFrame:
+    """Each quote's frequent words in order. Equal baskets become one, with a ``weight``."""
+    per_quote = frequent_words.join(uses, "semi").groupBy("line_id")
+    baskets = per_quote.agg(F.sort_array(F.collect_list("word")).alias("basket"))
+    return materialize(count_by(baskets.where(F.size("basket") > 1), "basket", name="weight"))
 
 
 def _extend(sets: DataFrame) -> DataFrame:
-    """One row per ``word`` of the basket, with the basket cut down to the words after it."""
-    picked = sets.select("*", F.posexplode("basket").alias("index", "word"))
-    rest = F.slice("basket", F.col("index") + 2, F.size("basket"))
-    return picked.withColumn("basket", rest).drop("index")
+    """Add each word of the basket to the set in turn, leaving only the later words in it."""
+    return sets.select("*", F.posexplode("basket").alias("index", "word")).select(
+        F.concat_ws(" ", "word_set", "word").alias("word_set"),
+        F.slice("basket", F.col("index") + 2, F.size("basket")).alias("basket"),
+        "weight",
+    )

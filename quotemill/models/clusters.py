@@ -20,14 +20,16 @@ logger = logging.getLogger(__name__)
 # An author only moves for a gain that is more than rounding noise.
 _MIN_GAIN = 1e-12
 
+# The seeds are chosen among this many times as many of the largest vocabularies.
+_POOL_PER_SEED = 3
+
 
 def cluster_authors(
     counts: DataFrame, k: int = 20, tolerance: float = 0.04, max_iterations: int = 100
 ) -> DataFrame:
     """``(author, cluster_no, sq_distance)``, the last being the distance to the cluster's mean.
 
-    Starts from the ``k`` largest vocabularies, which overlap with the most others, and stops when
-    no more than ``tolerance`` of the authors are nearer to another cluster's mean.
+    Stops when no more than ``tolerance`` of the authors are nearer to another cluster's mean.
     """
     vectors = AuthorVectors(counts, F.log1p)
     members = _membership(_seeds(vectors, k), k)
@@ -47,16 +49,41 @@ def cluster_authors(
             k,
         )
         n_moved = members.totals["n_moved"]
-        if iteration and n_moved <= tolerance * vectors.n_authors:
+        if iteration and n_moved <= tolerance * vectors.authors.n_rows:
             break
     else:
         logger.warning("%d authors would still move after %d iterations", n_moved, max_iterations)
-    return vectors.authors.join(members.table, "id").select("author", "cluster_no", "sq_distance")
+    return vectors.authors.join(members.table).select("author", "cluster_no", "sq_distance")
 
 
 def _seeds(vectors: AuthorVectors, k: int) -> DataFrame:
-    largest = top_rows(vectors.authors, "size", "author", k, "place")
-    return largest.withColumns(dict.fromkeys(("cluster", "cluster_no"), F.col("place") - 1))
+    """Up to ``k`` authors to start from, each as a cluster of one.
+
+    Large vocabularies overlap with the most others, but two alike would waste a cluster. So each
+    next seed is the one whose size, times its squared gap to the seeds so far, is greatest.
+    """
+    authors = vectors.authors.table
+    pool = authors.orderBy(F.desc("size"), "author").limit(_POOL_PER_SEED * k).collect()
+    cosines = _cosines_among(vectors.entries, [author.id for author in pool])
+    gaps = {author.id: 1.0 for author in pool}
+    seeds = []
+    while len(seeds) < k and any(gap > _MIN_GAIN for gap in gaps.values()):
+        seed = max(pool, key=lambda author: author.size * gaps[author.id] ** 2).id
+        seeds.append(seed)
+        gaps = {other: min(gap, 1 - cosines.get((seed, other), 0)) for other, gap in gaps.items()}
+        gaps[seed] = 0
+    number = (F.array_position(F.lit(seeds).cast("array<long>"), F.col("id")) - 1).cast("int")
+    return authors.where(F.col("id").isin(seeds)).select(
+        "id", number.alias("cluster"), number.alias("cluster_no")
+    )
+
+
+def _cosines_among(entries: DataFrame, ids: list[int]) -> dict[tuple[int, int], float]:
+    """The cosines that are not zero among a fixed number of authors."""
+    own = entries.where(F.col("id").isin(ids)).select("word_id", "id", "weight")
+    matches = own.join(own.toDF("word_id", "other", "other_weight"), "word_id")
+    sums = matches.groupBy("id", "other").agg(F.sum(F.col("weight") * F.col("other_weight")))
+    return {(first, second): cosine for first, second, cosine in sums.collect()}
 
 
 def _membership(authors: DataFrame, k: int) -> Lookup:

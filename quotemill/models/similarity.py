@@ -31,7 +31,7 @@ def similar_authors(
     """
     vectors = AuthorVectors(counts, F.ln)
     shared = vectors.entries.where(F.col("n_authors") > 1)
-    drawn = vectors.authors.orderBy(F.xxhash64("author")).limit(n_audited).select("id")
+    drawn = vectors.authors.table.orderBy(F.xxhash64("author")).limit(n_audited).select("id")
     is_audited = F.col("id").isin([row.id for row in drawn.collect()])
 
     def audited_sum(neighbours: DataFrame) -> float:
@@ -51,8 +51,7 @@ def similar_authors(
         width *= 3
         found = search()
 
-    names = Lookup(vectors.authors.select("id", "author"), "id")
-    named = names.join(names.join(found), suffix="_other")
+    named = vectors.authors.join(vectors.authors.join(found), suffix="_other")
     return named.select(
         "author", F.col("author_other").alias("neighbour"), "neighbour_rank", "cosine"
     )
@@ -88,10 +87,9 @@ def _candidates(entries: DataFrame, width: int, n_candidates: int) -> DataFrame:
     return _best(_sum_products(matches), n_candidates).select("id", "id_other")
 
 
-def _exact_cosines(pairs: DataFrame, entries: DataFrame, authors: DataFrame) -> DataFrame:
+def _exact_cosines(pairs: DataFrame, entries: DataFrame, authors: Lookup) -> DataFrame:
     """The cosine of every pair, in both directions. Only the shorter vector is walked."""
-    sizes = Lookup(authors.select("id", "size"), "id")
-    sized = sizes.join(sizes.join(pairs), suffix="_other")
+    sized = authors.join(authors.join(pairs), suffix="_other")
     ends = (
         F.struct("size", "id"),
         F.struct(F.col("size_other").alias("size"), F.col("id_other").alias("id")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -41,6 +43,12 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = (self.totals.pop("_bytes") or 0) <= int(limit)
 
+    def keyed_by(self, key: str) -> Lookup:
+        """The same stored facts, to be joined on another of their columns."""
+        rekeyed = copy(self)
+        rekeyed.key = key
+        return rekeyed
+
     def join(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
         """Join the facts onto ``rows``, with ``suffix`` appended to their names, the key's too.
 

@@ -164,7 +164,7 @@ def finish_saved_runs(spark: SparkSession, saved_root: str, output_root: str) ->
     ``(run_id, legacy, label, n_entries)``.
     """
     require_separate(spark, saved_root, output_root)
-    lines = read_keyed_folders(spark, saved_root, "run_id BIGINT")
+    lines = read_keyed_folders(spark, saved_root, run_id="long")
     entries = profiles.saved_entries(lines).union(profiles.saved_entries(lines, legacy=True))
     n_entries = F.col("entry").isNotNull().cast("int")
     joined = materialize(

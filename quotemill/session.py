@@ -19,6 +19,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of words compress well, so even a small shuffle partition holds a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The streams' state grows with the collection, so it belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only ASCII is ever lower-cased; loading the ICU case tables takes seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
@@ -29,10 +34,14 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and ``spark-submit`` options beat the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    """The active session, or else a new one.
+
+    ``settings`` beat ``spark-submit`` options and ``spark-defaults.conf``, which beat the defaults.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    conf = SparkConf().setAll(chosen)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -2,8 +2,11 @@
 
 A batch writes only its changed rows, to ``<folder>/<table>/<version>``, and then one marker file
 for all its tables. Readers merge the versions that have a marker, so a batch that stops halfway
-is never seen and is simply written again. Now and then a batch writes the merged tables instead,
-which bounds the work of reading. Nothing is ever deleted: see :meth:`Store.live_versions`.
+is never seen and is simply written again.
+
+Every eighth batch writes the last eight merged into one, every 64th the last 64, and so on. Both
+the folders that a read opens and the times that a row is rewritten grow only logarithmically.
+Nothing is ever deleted: see :meth:`Store.live_versions`.
 
 One job at a time may write to a store.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,9 @@ from quotemill.workspace import run_together
 
 _VERSION = "_version"
 
+# How many folders are merged into one. It is part of the layout of existing stores.
+_FAN_IN = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,12 +62,11 @@ class UpsertedTable(Table):
 
 @dataclass(frozen=True)
 class Store:
-    """The ``tables`` in ``folder``. A read merges at most ``max_versions`` versions."""
+    """The ``tables`` in ``folder``, which change together."""
 
     spark: SparkSession
     folder: str
     tables: dict[str, Table]
-    max_versions: int = 16
 
     def next_version(self) -> int:
         """The number of commits so far. It is found by bisection, as listing them all is slow."""
@@ -75,11 +81,9 @@ class Store:
                 missing = middle
         return missing
 
-    def live_versions(self) -> range:
-        """The versions that make up the tables now. Data folders of earlier ones are obsolete."""
-        end = self.next_version()
-        start = int(filesystem.read_marker(self.spark, self._marker(end - 1))) if end else 0
-        return range(start, end)
+    def live_versions(self) -> set[int]:
+        """The versions that make up the tables now. The data folders of the rest are obsolete."""
+        return _live_after(self.next_version())
 
     def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows of a table. ``only`` picks keys before the versions are merged."""
@@ -92,22 +96,21 @@ class Store:
 
     def commit(self, **changes: DataFrame) -> None:
         """Apply one batch: for every table, its changes with at most one row per key."""
-        versions = self.live_versions()
-        version = versions.stop
-        compact = len(versions) >= self.max_versions
+        version = self.next_version()
+        absorbed = _live_after(version) - _live_after(version + 1)
+        stamp = F.lit(version).cast("long")
 
         def write(name: str) -> None:
-            rows = changes[name].withColumn(_VERSION, F.lit(version).cast("long"))
-            if compact:
-                rows = self.tables[name].merge(self._changes(name, versions).unionByName(rows))
-                rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+            rows = changes[name].withColumn(_VERSION, stamp)
+            if absorbed:
+                rows = self.tables[name].merge(self._changes(name, absorbed).unionByName(rows))
+                rows = rows.withColumn(_VERSION, stamp)
             rows.write.parquet(self._data(name, version), mode="overwrite")
 
-        run_together(self.spark, *(lambda name=name: write(name) for name in self.tables))
-        start = version if compact else versions.start
-        filesystem.write_marker(self.spark, self._marker(version), str(start))
+        run_together(self.spark, *(partial(write, name) for name in self.tables))
+        filesystem.write_marker(self.spark, self._marker(version), "")
 
-    def _changes(self, name: str, versions: range) -> DataFrame:
+    def _changes(self, name: str, versions: set[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.tables[name].schema}, {_VERSION} BIGINT")
         changes = reader.parquet(*(self._data(name, version) for version in versions))
         return changes if versions else changes.limit(0)
@@ -117,3 +120,13 @@ class Store:
 
     def _marker(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:010d}"
+
+
+def _live_after(n_commits: int) -> set[int]:
+    versions, span = set(), 1
+    while n_commits:
+        while n_commits % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
+        versions.add(n_commits - 1)
+        n_commits -= span
+    return versions

@@ -91,7 +91,7 @@ def read_labelled_profiles(
 
 def read_finished_runs(spark: SparkSession, root: str) -> DataFrame:
     """``(run_id, legacy, label)`` from the profile reports in ``run_id=*/legacy=*`` folders."""
-    lines = read_keyed_folders(spark, root, "run_id BIGINT, legacy BOOLEAN")
+    lines = read_keyed_folders(spark, root, run_id="long", legacy="boolean")
     label = layouts.label_of("line_text", F.col("legacy"))
     return lines.select("run_id", "legacy", label.alias("label"), F.col("line_text").alias(_LINE))
 

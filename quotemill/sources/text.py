@@ -36,13 +36,13 @@ def read_quote_folder(spark: SparkSession, folder: str, *, decompress: bool = Tr
     return parse_quotes(read_lines(spark, folder, decompress=decompress))
 
 
-def read_keyed_folders(spark: SparkSession, root: str, keys: str) -> DataFrame:
-    """``line_text`` and ``keys``, given as DDL, from text files in ``key=value`` subfolders."""
-    lines = spark.read.schema(f"line_text STRING, {keys}").text(root)
+def read_keyed_folders(spark: SparkSession, root: str, **key_types: str) -> DataFrame:
+    """The keys and ``line_text`` of the text files in ``key=value`` subfolders of ``root``."""
+    lines = spark.read.text(root)
     if not lines.inputFiles():
-        # With no subfolder to take the keys from, Spark would look for them inside the files.
-        return spark.createDataFrame([], lines.schema)
-    return lines.withColumn("line_text", F.make_valid_utf8("line_text"))
+        lines = lines.withColumns(dict.fromkeys(key_types, F.lit(None)))
+    keys = (F.col(key).cast(key_type) for key, key_type in key_types.items())
+    return lines.select(*keys, F.make_valid_utf8("value").alias("line_text"))
 
 
 def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill import filesystem
 from quotemill.sinks.store import Store, Table
 
 
@@ -39,11 +43,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        checkpoint = f"{self.store.folder}/_checkpoint"
+        if self.store.next_version() and not filesystem.exists(self.store.spark, checkpoint):
+            raise RuntimeError(f"{self.store.folder} holds tables but no checkpoint to resume from")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.store.folder}/_checkpoint")
-        return writer.foreachBatch(self._commit).start()
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._commit).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -67,6 +73,12 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     """Pass on each ``quote_id`` of a stream once.
 
     A second delivery may come at any time, so there is no watermark: the state holds one id per
-    quote. Use the RocksDB state store for large collections.
+    quote. A stream has no partial aggregation for this, so each Arrow batch is thinned first, or
+    a flood of one record would all be shuffled to the same task.
     """
-    return records.dropDuplicates(["quote_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["quote_id"], return_index=True)[1])
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates(["quote_id"])
