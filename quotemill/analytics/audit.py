@@ -52,6 +52,27 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def saved_run_audit(count_lines: DataFrame) -> DataFrame:
+    """Per ``run_id``, how sound its saved counts are, to decide whether to resume from them.
+
+    An undamaged run lists each pair of author and word once; ``n_repeated`` counts the extra lines.
+    """
+    parts = F.struct(*layouts.parse_count_line("line_text"))
+    pairs = (
+        count_lines.withColumn("parts", F.when(layouts.is_saved_count_line("line_text"), parts))
+        .groupBy("run_id", "parts.author", "parts.word")
+        .agg(F.count("*").alias("n_lines"), F.sum("parts.n").alias("n"))
+    )
+    is_damaged, n_lines = F.col("word").isNull(), F.col("n_lines")
+    return pairs.groupBy("run_id").agg(
+        F.sum(n_lines).alias("n_lines"),
+        F.sum(F.when(is_damaged, n_lines).otherwise(0)).alias("n_damaged"),
+        F.sum(F.when(is_damaged, 0).otherwise(n_lines - 1)).alias("n_repeated"),
+        F.count("word").alias("n_pairs"),
+        F.zeroifnull(F.sum("n")).alias("n_words"),
+    )
+
+
 def legacy_label_collisions(quotes: DataFrame) -> DataFrame:
     """Each author's legacy label, and whether old reports show them alone, mixed or not at all."""
     totals = quotes.groupBy("author").agg(F.sum(F.size(words("quote_text"))).alias("n_words"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.words import words
-from quotemill.operators.counts import count_by
+from quotemill.operators.counts import author_usage, count_by
 from quotemill.operators.joins import Lookup
+from quotemill.operators.quotes import tokenized
 from quotemill.operators.ranking import by_score, running_totals, top_per_group
 from quotemill.operators.vectors import with_word_spread
 from quotemill.workspace import materialize
@@ -37,14 +37,7 @@ def signature_words(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def author_summary(quotes: DataFrame) -> DataFrame:
     """One row per author: quotes and rank, words, vocabulary, and words nobody else uses."""
-    # One pass serves quotes and words alike: a wordless quote is kept as a null word, and every
-    # quote is counted at its first position.
-    uses = quotes.select("author", F.posexplode_outer(words("quote_text")).alias("index", "word"))
-    counts = materialize(
-        uses.groupBy("author", "word").agg(
-            F.count("word").alias("n"), F.count_if(F.zeroifnull("index") == 0).alias("n_quotes")
-        )
-    )
+    counts = materialize(author_usage(quotes))
     wordless = F.when(F.col("word").isNull(), F.col("n_quotes")).otherwise(0)
     authors = materialize(
         counts.groupBy("author").agg(
@@ -87,7 +80,7 @@ def _quote_ranks(authors: DataFrame) -> Lookup:
 
 def disputed_quotes(quotes: DataFrame, min_words: int = 3) -> DataFrame:
     """Sayings credited to several authors, compared by their words alone."""
-    sayings = quotes.select("author", F.explode(F.array(words("quote_text"))).alias("words"))
+    sayings = tokenized(quotes, "quote_text", "author")
     credits = count_by(
         sayings.where(F.size("words") >= min_words),
         F.array_join("words", " ").alias("wording"),

@@ -49,6 +49,11 @@ def table_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.nested_profiles(counts.author_word_counts(quotes))
 
 
+def table_profile_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary profile of each source of the documents, in sections of two initials."""
+    return profiles.profile_sections(table_author_word_counts(spark, data_dir), letters=2)
+
+
 def identical_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and in how many files, each input line occurs."""
     return audit.repeated_lines(read_table(spark, data_dir, "quote_lines"))
@@ -64,6 +69,11 @@ def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.file_audit(read_table(spark, data_dir, "quote_lines"))
 
 
+def saved_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damaged and repeated lines in the saved counts of each earlier run."""
+    return audit.saved_run_audit(read_table(spark, data_dir, "saved_count_lines"))
+
+
 def legacy_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose words the legacy labels mix together or lose."""
     return audit.legacy_label_collisions(read_quotes(spark, data_dir))
@@ -90,6 +100,16 @@ def word_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.share_shift(counts.word_counts(read_quotes(spark, data_dir)), saved)
 
 
+def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary has grown from day to day."""
+    return vocabulary.vocabulary_growth(read_quotes(spark, data_dir))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare words that are one edit away from a far more common word."""
+    return spellings.word_variants(counts.word_counts(read_quotes(spark, data_dir)))
+
+
 def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's twenty fastest growing words."""
     quotes = as_quotes(read_table(spark, data_dir, "quote_records", spread=True))

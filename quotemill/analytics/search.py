@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.words import words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
-from quotemill.operators.quotes import words_in_context
+from quotemill.operators.quotes import tokenized, words_in_context
 from quotemill.operators.ranking import by_score, top_per_group
 from quotemill.workspace import materialize_with_totals, run_together
 
@@ -17,6 +17,34 @@ INDEX_SCHEMA = (
 )
 
 
+def word_positions(quotes: DataFrame) -> DataFrame:
+    """``(word, line_id, author, n, positions)``, numbering each quote's words from 1.
+
+    A quote's words are grouped by sorting them within its own row, which needs no shuffle.
+    """
+    numbered = F.transform("words", lambda word, at: F.struct(word.alias("word"), (at + 1).alias("at")))
+    in_order = tokenized(quotes, "quote_text", "line_id", "author").select(
+        "line_id", "author", F.explode(F.array(F.sort_array(numbered))).alias("uses")
+    )
+    uses = F.col("uses")
+    ends = F.transform(
+        uses, lambda use, at: F.when(~use["word"].eqNullSafe(F.get(uses, at + 1)["word"]), at + 1)
+    )
+    runs = in_order.withColumn("ends", F.explode(F.array(F.array_compact(ends)))).select(
+        "*", F.posexplode("ends").alias("run", "end")
+    )
+    start = F.zeroifnull(F.get("ends", F.col("run") - 1))
+    n = F.col("end") - start
+    positions = F.slice(uses, start + 1, n)["at"]
+    return runs.select(
+        uses[start]["word"].alias("word"),
+        "line_id",
+        "author",
+        n.alias("n"),
+        positions.alias("positions"),
+    )
+
+
 def write_position_index(quotes: DataFrame, index_dir: str) -> None:
     """Store where each word occurs in each quote, replacing any earlier index.
 
@@ -24,14 +52,9 @@ def write_position_index(quotes: DataFrame, index_dir: str) -> None:
     look-up opens one folder and Parquet's statistics skip most of that. The postings of a common
     word span several files.
     """
-    uses = quotes.select("line_id", "author", F.posexplode(words("quote_text")).alias("at", "word"))
     postings = (
-        uses.repartitionByRange("word", "line_id")
-        .groupBy("word", "line_id", "author")
-        .agg(
-            F.count("*").cast("int").alias("n"),
-            F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions"),
-        )
+        word_positions(quotes)
+        .repartitionByRange("word", "line_id")
         .withColumn("initial", F.substring("word", 1, 1))
         .sortWithinPartitions("initial", "word", "line_id")
     )
@@ -53,12 +76,11 @@ def phrase_matches(quotes: DataFrame, phrases: DataFrame, context: int = 3) -> D
     A place is tried once per length of the phrases that start with its word, however many
     phrases those are.
     """
-    wanted = phrases.select("phrase_id", words("phrase_text").alias("wanted"))
-    wanted = wanted.where(F.size("wanted") > 0)
+    wanted = tokenized(phrases, "phrase_text", "phrase_id").where(F.size("words") > 0)
     by_first_word = wanted.select(
-        F.col("wanted")[0].alias("word"), F.size("wanted").alias("length")
+        F.col("words")[0].alias("word"), F.size("words").alias("length")
     ).distinct()
-    by_text = wanted.select(F.array_join("wanted", " ").alias("text"), "phrase_id")
+    by_text = wanted.select(F.array_join("words", " ").alias("text"), "phrase_id")
     lengths, texts = run_together(
         quotes.sparkSession,
         lambda: Lookup(by_first_word, "word", longest=F.max("length")),

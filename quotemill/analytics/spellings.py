@@ -1,30 +1,25 @@
-"""Spellings of one name, which the reports count as different authors."""
+"""Different spellings of one name or one word, which the reports count apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.analytics.authors import leading_author
 from quotemill.operators.counts import count_by
 from quotemill.operators.graph import connected_components
 from quotemill.operators.joins import Lookup
+from quotemill.operators.ranking import running_totals
+from quotemill.operators.typos import one_edit_links
 from quotemill.workspace import materialize
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-# Stands for any one character. Plain forms hold no ASCII punctuation, so it cannot be mistaken.
-_WILDCARD = "*"
-
-# A pattern spells out this many characters around its wildcard and digests the rest. A stray tab
-# can turn a whole quote into a name, and full patterns would grow with the square of its length.
-_WINDOW = 48
-
 
 def plain_form(name: Column | str) -> Column:
     """A name with A-Z lower-cased and ASCII other than letters and digits deleted."""
     kept = F.regexp_replace(name, r"[\p{ASCII}&&\P{Alnum}]", "")
-    return F.translate(kept, _UPPER, _UPPER.lower())
+    return F.translate(kept, ascii_uppercase, ascii_lowercase)
 
 
 def spelling_groups(quote_counts: DataFrame, min_typo_length: int = 8) -> DataFrame:
@@ -39,7 +34,8 @@ def spelling_groups(quote_counts: DataFrame, min_typo_length: int = 8) -> DataFr
         "node", F.monotonically_increasing_id()
     )
     forms = Lookup(numbered, "form", weight="n_names")
-    roots = connected_components(_typo_links(forms.table.where(F.length("form") >= min_typo_length)))
+    long_forms = forms.table.where(F.length("form") >= min_typo_length)
+    roots = connected_components(one_edit_links(long_forms))
     form_groups = forms.table.join(roots, "node", "left").select(
         "form", "n_names", F.coalesce("root", "node").alias("group")
     )
@@ -54,33 +50,17 @@ def spelling_groups(quote_counts: DataFrame, min_typo_length: int = 8) -> DataFr
     return grouped.select("author", "n", "main_author", "n_spellings", "n_group").union(alone)
 
 
-def _typo_links(forms: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect all ``(node, form)`` rows that are one edit apart.
+def word_variants(frequencies: DataFrame, min_length: int = 6, min_ratio: int = 20) -> DataFrame:
+    """``(word, n, usual_word, n_usual)`` for the words that look like slips of a common word.
 
-    Two forms are one edit apart exactly if they share a pattern: a form with one character
-    replaced by the wildcard, or with the wildcard inserted. All forms with one pattern are linked
-    to each other, so linking each to the first is enough. There is at most one per character of
-    the alphabet.
+    The usual word is the most used of those one edit away, and is used at least ``min_ratio``
+    times as often. Both have ``min_length`` letters, since short words resemble many by chance.
     """
-    form, start, inserted = F.col("form"), F.col("start"), F.col("inserted")
-    end = start + _WINDOW - inserted
-    outside = F.concat(F.left(form, start), F.lit(_WILDCARD), F.substr(form, end + 1))
-    windows = (
-        forms.withColumn("inserted", F.explode(F.lit([0, 1])))
-        .withColumn(
-            "start", F.explode(F.sequence(F.lit(0), F.length(form) - 1 + inserted, F.lit(_WINDOW)))
-        )
-        .select(
-            "node",
-            "inserted",
-            F.substr(form, start + 1, end - start).alias("window"),
-            F.when(F.length(outside) > 1, F.unhex(F.sha2(outside, 256))).alias("outside"),
-        )
+    long_words = frequencies.where(F.length("word") >= min_length).toDF("form", "n")
+    ranked = Lookup(running_totals(long_words, [F.desc("n"), "form"], node=F.lit(1)), "node", "n")
+    links = one_edit_links(ranked.table).where(F.col("a") != F.col("b"))
+    nearest = links.groupBy("a").agg(F.min("b")).toDF("node", "node_usual")
+    pairs = ranked.join(ranked.join(nearest), suffix="_usual")
+    return pairs.where(F.col("n_usual") >= min_ratio * F.col("n")).select(
+        F.col("form").alias("word"), "n", F.col("form_usual").alias("usual_word"), "n_usual"
     )
-    window, at = F.col("window"), F.col("at")
-    pattern = F.concat(F.left(window, at), F.lit(_WILDCARD), F.substr(window, at + 2 - inserted))
-    patterns = windows.withColumn(
-        "at", F.explode(F.sequence(F.lit(0), F.length(window) - 1 + inserted))
-    ).select("node", "outside", pattern.alias("pattern"))
-    first = F.min("node").over(Window.partitionBy("outside", "pattern"))
-    return patterns.select(F.col("node").alias("a"), first.alias("b"))

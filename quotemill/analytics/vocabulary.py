@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.counts import word_counts
+from quotemill.operators.counts import count_by, word_counts
 from quotemill.operators.quotes import words_in_context
 from quotemill.operators.ranking import running_totals, top_per_group, top_rows
 from quotemill.workspace import materialize, materialize_with_totals
@@ -65,6 +65,26 @@ def share_shift(current: DataFrame, saved: DataFrame) -> DataFrame:
     return both.withColumn("share_ratio", now / before)
 
 
+def vocabulary_growth(quotes: DataFrame) -> DataFrame:
+    """Per day of ``landed_at``: word occurrences and new words, that day and so far.
+
+    The curve tells how the reports, the profiles and the streams' state grow with the input.
+    """
+    daily = materialize(
+        word_counts(quotes.withColumn("landed_day", F.to_date("landed_at")), "landed_day")
+    )
+    first_days = daily.groupBy("word").agg(F.min("landed_day").alias("landed_day"))
+    days = (
+        daily.groupBy("landed_day")
+        .agg(F.sum("n").alias("n_words"))
+        .join(count_by(first_days, "landed_day", name="n_new"), "landed_day", "left")
+        .fillna({"n_new": 0})
+    )
+    return running_totals(
+        days, ["landed_day"], words_so_far=F.col("n_words"), vocabulary_size=F.col("n_new")
+    )
+
+
 def weekly_rising_words(quotes: DataFrame, k: int = 20) -> DataFrame:
     """Per week of ``posted_at``, the ``k`` words that grew most against the week before.
 

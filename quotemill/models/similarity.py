@@ -83,7 +83,12 @@ def _candidates(entries: DataFrame, width: int, n_candidates: int) -> DataFrame:
     prominence = (F.col("weight") * F.col("n")).desc()
     champions = top_per_group(entries, "word_id", [prominence, "id"], width, "place")
     probes = top_per_group(entries, "id", [F.desc("weight"), "word_id"], 2 * width, "place")
-    matches = Lookup(_as_other(champions), "word_id").join(probes)
+    entry = F.struct(F.col("id").alias("id_other"), F.col("weight").alias("weight_other"))
+    lists = champions.groupBy("word_id").agg(
+        F.collect_list(entry).alias("champions"), F.max("n_authors").alias("n_users")
+    )
+    probed = Lookup(lists, "word_id", weight="n_users").join(probes.select("id", "word_id", "weight"))
+    matches = probed.repartition("id").select("id", "weight", F.inline("champions"))
     return _best(_sum_products(matches), n_candidates).select("id", "id_other")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import layouts
+from quotemill.functions.words import words
 from quotemill.operators.quotes import word_occurrences
 
 
@@ -16,6 +17,10 @@ def count_by(rows: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def sum_by(rows: DataFrame, *keys: Column | str, of: str = "n") -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(of).alias("n"))
+
+
 def quote_counts(quotes: DataFrame) -> DataFrame:
     """``(author, n)``: quotes per author, wordless and repeated ones included."""
     return count_by(quotes, "author")
@@ -31,6 +36,18 @@ def author_word_counts(quotes: DataFrame) -> DataFrame:
     return word_counts(quotes, "author")
 
 
+def author_usage(quotes: DataFrame) -> DataFrame:
+    """``(author, word, n, n_quotes)``: the counts of words and of quotes from a single pass.
+
+    A quote is counted at its first word, or in a row with a null word if it has none. So
+    ``n_quotes`` summed by author gives :func:`quote_counts`.
+    """
+    uses = quotes.select("author", F.posexplode_outer(words("quote_text")).alias("index", "word"))
+    return uses.groupBy("author", "word").agg(
+        F.count("word").alias("n"), F.count_if(F.zeroifnull("index") == 0).alias("n_quotes")
+    )
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """``(line_text, n)``: identical whole lines, neither parsed nor validated."""
     return count_by(lines, "line_text")

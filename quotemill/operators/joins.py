@@ -6,7 +6,7 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
 
 from quotemill.workspace import materialize_with_totals
 
@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 32
+_NUMBER_BYTES = {FloatType(): 4, DoubleType(): 8}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,8 +41,12 @@ class Lookup:
         self.key = key
         self.weight = weight
         self.n_rows: int = self.totals.pop("_rows")
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = (self.totals.pop("_bytes") or 0) <= int(limit)
+        n_bytes = self.totals.pop("_bytes") or 0
+        conf = table.sparkSession.conf
+        limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self.is_small = n_bytes <= limit
+        # A hash join spares sorting the rows, but needs a partition of the facts in memory.
+        self._strategy = "shuffle_hash" if n_bytes <= limit * shuffle_partitions(table) else "merge"
 
     def keyed_by(self, key: str) -> Lookup:
         """The same stored facts, to be joined on another of their columns."""
@@ -59,7 +64,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(facts), key, how)
         if self.weight is None:
-            return rows.join(facts.hint("merge"), key, how)
+            return rows.join(facts.hint(self._strategy), key, how)
         salts = F.col("_salts")
         salted = self._with_salts(rows, key).withColumn(
             "_salts", F.pmod(F.hash(*rows.columns), salts)
@@ -67,7 +72,7 @@ class Lookup:
         copies = self._with_salts(facts, key).withColumn(
             "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        return salted.join(copies.hint("merge"), [key, "_salts"], how).drop("_salts")
+        return salted.join(copies.hint(self._strategy), [key, "_salts"], how).drop("_salts")
 
     def _with_salts(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_salts``: over how many tasks the rows of this key are to be spread."""
@@ -85,7 +90,8 @@ def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         size = F.octet_length(value)
     elif isinstance(field.dataType, ArrayType):
-        size = F.size(value).cast("long") * _ROW_OVERHEAD_BYTES
+        element_bytes = _NUMBER_BYTES.get(field.dataType.elementType, _ROW_OVERHEAD_BYTES)
+        size = F.size(value).cast("long") * element_bytes
         if isinstance(field.dataType.elementType, StringType):
             size += F.octet_length(F.array_join(value, ""))
     else:

@@ -53,6 +53,15 @@ def text_profiles(counts: DataFrame) -> DataFrame:
     return join_entries(entries, "author", n_words=F.col("n"), n_distinct=F.lit(1))
 
 
+def count_entries(counts: DataFrame, *, legacy: bool = False) -> DataFrame:
+    """``(label, entry)``: where and how each count appears in the profile report."""
+    entry = layouts.counted("word", "n")
+    if legacy:
+        count_lines = counts.select(layouts.word_line("author", entry).alias("line_text"))
+        return labelled_entries(count_lines, legacy=True)
+    return counts.select(layouts.full_label("author").alias("label"), entry.alias("entry"))
+
+
 def labelled_entries(count_lines: DataFrame, *, legacy: bool = False) -> DataFrame:
     """Replace the ``line_text`` of count lines with a profile ``label`` and an ``entry``.
 

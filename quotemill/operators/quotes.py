@@ -42,16 +42,23 @@ def word_occurrences(quotes: DataFrame, *keep: Column | str) -> DataFrame:
     return quotes.select(*keep, F.explode(words("quote_text")).alias("word"))
 
 
+def tokenized(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``words`` of the column ``text``.
+
+    The optimizer would copy a plain expression into every later filter on ``words`` and so
+    tokenize several times. It cannot move a filter past a generator.
+    """
+    return rows.select(*keep, F.explode(F.array(words(text))).alias("words"))
+
+
 def words_in_context(quotes: DataFrame, *keep: str) -> DataFrame:
     """One row per use of a word: ``keep``, all the quote's ``words``, ``index`` from 0, ``word``.
 
     Look up neighbours in ``words`` and drop it before any shuffle, which would copy the whole
     quote once per word.
     """
-    tokenized = quotes.select(*keep, words("quote_text").alias("words"))
-    # An inner explode makes the optimizer add a test for emptiness that tokenizes a second time.
-    exploded = tokenized.select("*", F.posexplode_outer("words").alias("index", "word"))
-    return exploded.where(F.col("word").isNotNull())
+    whole = tokenized(quotes, "quote_text", *keep)
+    return whole.select("*", F.posexplode("words").alias("index", "word"))
 
 
 def nearby_word_pairs(quotes: DataFrame, distance: int) -> DataFrame:

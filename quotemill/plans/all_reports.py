@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.filesystem import require_separate
-from quotemill.operators.profiles import labelled_entries
+from quotemill.operators.counts import author_usage, sum_by
 from quotemill.plans import reports
 from quotemill.sources import reports as written
 from quotemill.sources.text import read_quote_folder
@@ -29,26 +29,27 @@ def all_reports_job(
     single_file: bool = False,
     decompress: bool = True,
 ) -> DataFrame:
-    """Write every report into its own subfolder of ``output_root`` and reconcile them."""
-    folder = {name: f"{output_root}/{name}" for name in OUTPUTS}
-    require_separate(spark, input_dir, *folder.values())
-    # Raw folders tend to hold many small or compressed files, so they are scanned only once.
-    quotes = read_quote_folder(spark, input_dir, decompress=decompress)
-    quotes = materialize(quotes.select("author", "quote_text"))
-    options = {"single_file": single_file}
-
-    def counts_then_profiles() -> None:
-        reports.write_author_word_counts(quotes, folder["author_word_counts"], **options)
-        count_lines = written.read_report(spark, folder["author_word_counts"]).toDF("line_text")
-        reports.write_entries(labelled_entries(count_lines), folder["profiles"], **options)
+    """Write every report into its own subfolder of ``output_root`` and reconcile them.
 
-    run_together(
-        spark,
-        counts_then_profiles,
-        lambda: reports.write_quote_counts(quotes, folder["quote_counts"], **options),
-        lambda: reports.write_word_counts(quotes, folder["word_counts"], **options),
-        lambda: reports.write_author_words(quotes, folder["author_words"], **options),
+    Four of the reports share one counting pass. The occurrences come straight from the input,
+    which makes them an independent check.
+    """
+    require_separate(spark, input_dir, *(f"{output_root}/{name}" for name in OUTPUTS))
+    quotes = read_quote_folder(spark, input_dir, decompress=decompress)
+    usage = materialize(author_usage(quotes))
+    pairs = usage.where(F.col("word").isNotNull())
+    writers = {
+        "quote_counts": partial(reports.write_totals, sum_by(usage, "author", of="n_quotes")),
+        "word_counts": partial(reports.write_totals, sum_by(pairs, "word")),
+        "author_words": partial(reports.write_author_words, quotes),
+        "author_word_counts": partial(reports.write_author_word_counts, pairs),
+        "profiles": partial(reports.write_profiles, pairs),
+    }
+    writes = (
+        partial(write, f"{output_root}/{name}", single_file=single_file)
+        for name, write in writers.items()
     )
+    run_together(spark, *writes)
     return reconcile_reports(spark, output_root)
 
 

@@ -19,14 +19,10 @@ from quotemill.sources.text import read_keyed_folders, read_lines, read_quote_fo
 from quotemill.workspace import materialize
 
 
-def write_quote_counts(quotes: DataFrame, folder: str, *, single_file: bool = False) -> None:
-    line = layouts.total_line("author", "n")
-    write_report(counts.quote_counts(quotes), "author", line, folder, single_file=single_file)
-
-
-def write_word_counts(quotes: DataFrame, folder: str, *, single_file: bool = False) -> None:
-    line = layouts.total_line("word", "n")
-    write_report(counts.word_counts(quotes), "word", line, folder, single_file=single_file)
+def write_totals(totals: DataFrame, folder: str, *, single_file: bool = False) -> None:
+    """Write rows ``(author, n)`` or ``(word, n)``."""
+    key = totals.columns[0]
+    write_report(totals, key, layouts.total_line(key, "n"), folder, single_file=single_file)
 
 
 def write_author_words(quotes: DataFrame, folder: str, *, single_file: bool = False) -> None:
@@ -51,10 +47,10 @@ def write_line_counts(lines: DataFrame, folder: str, *, single_file: bool = Fals
     write_report(counts.line_counts(lines), "line_text", line, folder, single_file=single_file)
 
 
-def write_author_word_counts(quotes: DataFrame, folder: str, *, single_file: bool = False) -> None:
-    word_line = layouts.word_line("author", "word").alias("line_text")
-    word_lines = word_occurrences(quotes, "author").select(word_line)
-    write_line_counts(word_lines, folder, single_file=single_file)
+def write_author_word_counts(pairs: DataFrame, folder: str, *, single_file: bool = False) -> None:
+    """Write rows ``(author, word, n)``, one per line."""
+    key = layouts.word_line("author", "word")
+    write_report(pairs, key, layouts.counted(key, "n"), folder, single_file=single_file)
 
 
 def write_entries(entries: DataFrame, folder: str, *, single_file: bool = False) -> None:
@@ -65,12 +61,10 @@ def write_entries(entries: DataFrame, folder: str, *, single_file: bool = False)
 
 
 def write_profiles(
-    quotes: DataFrame, folder: str, *, legacy: bool = False, single_file: bool = False
+    pairs: DataFrame, folder: str, *, legacy: bool = False, single_file: bool = False
 ) -> None:
-    count_line = layouts.counted(layouts.word_line("author", "word"), "n").alias("line_text")
-    count_lines = counts.author_word_counts(quotes).select(count_line)
-    entries = profiles.labelled_entries(count_lines, legacy=legacy)
-    write_entries(entries, folder, single_file=single_file)
+    """Write rows ``(author, word, n)`` as a profile report."""
+    write_entries(profiles.count_entries(pairs, legacy=legacy), folder, single_file=single_file)
 
 
 def quote_count_job(
@@ -78,7 +72,8 @@ def quote_count_job(
 ) -> None:
     """Report how many quotes each author has."""
     require_separate(spark, input_dir, output_dir)
-    write_quote_counts(read_quote_folder(spark, input_dir), output_dir, single_file=single_file)
+    totals = counts.quote_counts(read_quote_folder(spark, input_dir))
+    write_totals(totals, output_dir, single_file=single_file)
 
 
 def word_count_job(
@@ -86,7 +81,8 @@ def word_count_job(
 ) -> None:
     """Report how often each word occurs over all quotes."""
     require_separate(spark, input_dir, output_dir)
-    write_word_counts(read_quote_folder(spark, input_dir), output_dir, single_file=single_file)
+    totals = counts.word_counts(read_quote_folder(spark, input_dir))
+    write_totals(totals, output_dir, single_file=single_file)
 
 
 def author_words_job(
@@ -113,7 +109,7 @@ def author_word_count_job(
     quotes = read_quote_folder(spark, input_dir)
     if words_dir:
         write_author_words(quotes, words_dir, single_file=single_file)
-    write_author_word_counts(quotes, output_dir, single_file=single_file)
+    write_author_word_counts(counts.author_word_counts(quotes), output_dir, single_file=single_file)
 
 
 def profile_job(
@@ -130,8 +126,8 @@ def profile_job(
     differ only there share a line.
     """
     require_separate(spark, input_dir, output_dir)
-    quotes = read_quote_folder(spark, input_dir)
-    write_profiles(quotes, output_dir, legacy=legacy, single_file=single_file)
+    pairs = counts.author_word_counts(read_quote_folder(spark, input_dir))
+    write_profiles(pairs, output_dir, legacy=legacy, single_file=single_file)
 
 
 def resume_from_word_lines(

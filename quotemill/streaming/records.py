@@ -35,7 +35,7 @@ class AuthorProfileStream(StreamJob):
         added = materialize(counts.author_word_counts(batch))
         authors = Lookup(counts.count_by(added, "author"), "author", weight="n")
         earlier = self.store.read("counts", only=lambda rows: authors.join(rows, "semi"))
-        current = earlier.union(added).groupBy("author", "word").agg(F.sum("n").alias("n"))
+        current = counts.sum_by(earlier.union(added), "author", "word")
         return {"profiles": text_profiles(current), "counts": added}
 
 

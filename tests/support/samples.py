@@ -186,6 +186,7 @@ def edit_rows():
 
 def odd_tables():
     lines = ODD_LINES + random_lines(300) + ["Echo Chamber\tsame five words said again"] * 160
+    lines.append("Slip Pen\t" + "winter " * 40 + "winner " * 20 + "wintr winters winder wander")
     lines.append("Long Winded\t" + " ".join(VOCABULARY * 8))
     saved_counts = [(1, at, line) for at, line in enumerate(DAMAGED_COUNT_LINES)]
     saved_counts += [(-2, 0, "Ann Lee\ttime : \t5"), (3, 0, f"{BOM}Marked\tbyte : \t1"), (4, 0, "")]

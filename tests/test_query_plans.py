@@ -60,21 +60,26 @@ def test_only_partial_aggregates_are_shuffled(plan_of, name, n_shuffles):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "n_passes"),
     [
-        "table_word_counts",
-        "top_words_per_author",
-        "top_authors_per_word",
-        "weekly_rising_words",
-        "recurring_phrases",
-        "word_cooccurrence",
-        "disputed_quotes",
-        "watch_phrase_matches",
+        ("table_word_counts", 1),
+        ("top_words_per_author", 1),
+        ("top_authors_per_word", 1),
+        ("weekly_rising_words", 1),
+        ("recurring_phrases", 1),
+        ("disputed_quotes", 1),
+        ("author_summary", 1),
+        ("word_position_index", 1),
+        ("watch_phrase_matches", 1),
+        ("ranked_quote_lookup", 1),
+        # These read the text twice on purpose, to avoid a large shuffle or a large stored table.
+        ("top_words", 2),
+        ("word_cooccurrence", 2),
     ],
 )
-def test_text_is_tokenized_once_and_in_the_jvm(plan_of, name):
+def test_quotes_are_tokenized_once_per_pass_and_in_the_jvm(plan_of, name, n_passes):
     plan = plan_of(name)
-    assert plan.count("regexp_extract_all") == 1
+    assert len(re.findall(r"regexp_extract_all\((?![\w(]*phrase_text)", plan)) == n_passes
     assert not re.search("Python|Pandas|Arrow", plan)
 
 

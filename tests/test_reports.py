@@ -97,7 +97,7 @@ def test_profile_report_reads_back_as_the_counts(spark, input_dir, output_dir):
 
 def test_name_starting_with_a_byte_order_mark_survives(spark, output_dir):
     author = f"{samples.BOM}Marked"
-    reports.write_quote_counts(quote_frame(spark, [(author, "")]), output_dir)
+    reports.write_totals(spark.createDataFrame([(author, 1)], ["author", "n"]), output_dir)
     assert rows(written.read_quote_counts(spark, output_dir).drop("report_line")) == [(author, 1)]
 
 
