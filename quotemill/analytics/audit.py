@@ -10,6 +10,7 @@ from quotemill.functions.lines import author_of, has_tab, is_quote_line, quote_o
 from quotemill.functions.words import MIN_WORD_LENGTH, cleaned, has_word, tokens, words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
+from quotemill.operators.quotes import computed_once
 from quotemill.workspace import materialize
 
 
@@ -22,7 +23,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def token_cleaning(quotes: DataFrame) -> DataFrame:
     """Every distinct raw token with what cleaning makes of it. Each is cleaned only once."""
     raw = count_by(quotes.select(F.explode(tokens("quote_text")).alias("token")), "token")
-    return raw.withColumn("cleaned", cleaned("token")).withColumns(
+    return raw.withColumn("cleaned", computed_once(cleaned("token"))).withColumns(
         {
             "n_deleted": F.length("token") - F.length("cleaned"),
             "kept": F.length("cleaned") >= MIN_WORD_LENGTH,
@@ -30,6 +31,21 @@ def token_cleaning(quotes: DataFrame) -> DataFrame:
     )
 
 
+def mangled_words(quotes: DataFrame) -> DataFrame:
+    """The words that owe some of their count to tokens with characters deleted between letters.
+
+    ``usual_token`` is the most frequent such token.
+    """
+    is_mangled = F.col("token").rlike("[A-Za-z][^A-Za-z]++[A-Za-z]")
+    n = F.col("n")
+    sources = token_cleaning(quotes).where("kept").groupBy(F.col("cleaned").alias("word"))
+    return sources.agg(
+        F.sum(n).alias("n"),
+        F.sum(F.when(is_mangled, n)).alias("n_mangled"),
+        F.min(F.when(is_mangled, F.struct(-n, "token")))["token"].alias("usual_token"),
+    ).where(F.col("n_mangled") > 0)
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per input file, the lines that the reports drop or probably misread."""
     line = F.col("line_text")

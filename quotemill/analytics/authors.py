@@ -78,6 +78,26 @@ def _quote_ranks(authors: DataFrame) -> Lookup:
     return Lookup(ranked.withColumn("quote_rank", rank), "n_quotes", weight="n_tied")
 
 
+def profile_changes(current: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per author, the distinct words in both, only the ``current`` or only the ``saved`` rows.
+
+    Both sides need an ``author`` and a ``word``. ``overlap`` is the share of words in both.
+    """
+    sides = current.select("author", "word", F.lit(True).alias("is_current")).union(
+        saved.select("author", "word", F.lit(False))
+    )
+    used = sides.groupBy("author", "word").agg(
+        F.bool_or("is_current").alias("is_used"), F.bool_or(~F.col("is_current")).alias("was_used")
+    )
+    n_kept = F.count_if(F.col("is_used") & F.col("was_used"))
+    return used.groupBy("author").agg(
+        n_kept.alias("n_kept"),
+        F.count_if(~F.col("was_used")).alias("n_new"),
+        F.count_if(~F.col("is_used")).alias("n_gone"),
+        (n_kept / F.count("*")).alias("overlap"),
+    )
+
+
 def disputed_quotes(quotes: DataFrame, min_words: int = 3) -> DataFrame:
     """Sayings credited to several authors, compared by their words alone."""
     sayings = tokenized(quotes, "quote_text", "author")

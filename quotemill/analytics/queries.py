@@ -1,4 +1,8 @@
-"""The analytics, run on the tables of the collection in ``data_dir``."""
+"""The analytics, run on the tables of the collection in ``data_dir``.
+
+Unless a query names another table, it reads the valid lines of ``quote_lines``. In rankings, ties
+go to the word or name that comes first in byte order.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from quotemill.analytics import (
     word_sets,
 )
 from quotemill.operators import counts, profiles
-from quotemill.operators.quotes import as_quotes, distinct_records
+from quotemill.operators.quotes import as_quotes, distinct_records, word_occurrences
 from quotemill.sources.tables import read_quotes, read_table
 from quotemill.workspace import scratch_path
 
@@ -29,174 +33,321 @@ def _author_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_quote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records per author."""
+    """How many rows of ``quote_records`` each author has.
+
+    This is the quotes-per-author report for data that is already in columns. Every signed row
+    counts, whatever its text. Gives ``(author, n)``.
+    """
     return counts.quote_counts(as_quotes(read_table(spark, data_dir, "quote_records")))
 
 
 def table_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies over the documents."""
+    """How often each word occurs in the ``documents`` that have a source.
+
+    The word rule works on texts of any length, line ends included. Gives ``(word, n)``.
+    """
     return counts.word_counts(_documents(spark, data_dir))
 
 
 def table_author_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies per source of the documents."""
+    """How often each source of the ``documents`` uses each word.
+
+    Flat rows suit vocabularies that would make a profile unwieldy. Gives ``(author, word, n)``.
+    """
     return counts.author_word_counts(_documents(spark, data_dir))
 
 
 def table_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A nested vocabulary profile for each author of the typed records."""
+    """The vocabulary of each author in ``quote_records``, as a list that can be queried further.
+
+    Gives ``(author, words, n_distinct, n_words)``, where ``words`` holds all the author's ``(word,
+    n)`` in word order.
+    """
     quotes = as_quotes(read_table(spark, data_dir, "quote_records", spread=True))
     return profiles.nested_profiles(counts.author_word_counts(quotes))
 
 
 def table_profile_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary profile of each source of the documents, in sections of two initials."""
+    """The vocabulary of each source of the ``documents``, cut by the first two letters.
+
+    Sections stay small where a whole profile would outgrow a row. Gives ``(author, section, words,
+    n_distinct, n_words)``.
+    """
     return profiles.profile_sections(table_author_word_counts(spark, data_dir), letters=2)
 
 
 def identical_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and in how many files, each input line occurs."""
+    """How often, and in how many files, each input line occurs, valid or not.
+
+    The reports count every copy, so this shows what inflates them. Gives ``(line_text, n,
+    n_files)``.
+    """
     return audit.repeated_lines(read_table(spark, data_dir, "quote_lines"))
 
 
 def token_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the word rule makes of each raw token."""
+    """What the word rule makes of each raw token.
+
+    Look here when a report holds a strange word or lacks an expected one. Gives ``(token, n,
+    cleaned, n_deleted, kept)``.
+    """
     return audit.token_cleaning(read_quotes(spark, data_dir))
 
 
+def mangled_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported words that come, at least in part, from deleting characters inside a token.
+
+    Hyphens, apostrophes and accents make words such as ``wellknown`` and ``nave``. Where both
+    counts are equal, nobody ever wrote the word. Gives ``(word, n, n_mangled, usual_token)``.
+    """
+    return audit.mangled_words(read_quotes(spark, data_dir))
+
+
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropped and doubtful lines per input file."""
+    """Per input file, the lines that the reports drop or may misread.
+
+    The reports skip bad lines in silence, so this is where a faulty delivery shows. Gives
+    ``(file_name, n_lines, n_no_tab, n_short_author, n_kept, n_extra_tabs, n_wordless, n_authors)``.
+    """
     return audit.file_audit(read_table(spark, data_dir, "quote_lines"))
 
 
 def saved_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damaged and repeated lines in the saved counts of each earlier run."""
+    """Per earlier run, how many of its ``saved_count_lines`` are damaged or repeated.
+
+    Check this before resuming from a run. Gives ``(run_id, n_lines, n_damaged, n_repeated, n_pairs,
+    n_words)``.
+    """
     return audit.saved_run_audit(read_table(spark, data_dir, "saved_count_lines"))
 
 
 def legacy_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose words the legacy labels mix together or lose."""
+    """Whose words the shortened labels of old profile reports mix together or lose.
+
+    Gives ``(author, n_words, label, n_sharing, outcome)``, where the outcome is ``alone``,
+    ``shared`` or ``lost``. Only the first kind of old profile can be trusted.
+    """
     return audit.legacy_label_collisions(read_quotes(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most used words."""
+    """The hundred most used words, and how widely they are used.
+
+    The numbers of quotes and authors tell a common word from one that a few people overuse. Gives
+    ``(word, word_rank, n, n_quotes, n_authors)``.
+    """
     return vocabulary.top_words(read_quotes(spark, data_dir))
 
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's rank, and how much text the words up to it cover."""
+    """Every word's rank by frequency, and the share of all text that the words up to it cover.
+
+    This tells how long a word list must be to cover, say, 95% of the text. Gives ``(word, n,
+    word_rank, cumulative_n, coverage)``.
+    """
     return vocabulary.rank_coverage(counts.word_counts(read_quotes(spark, data_dir)))
 
 
 def top_authors_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five heaviest users of every word."""
+    """The five heaviest users of every word: the profiles, looked up by word.
+
+    Gives ``(word, author, author_rank, n, n_authors, word_total)``. The last two cover all the
+    word's users.
+    """
     return vocabulary.top_authors_per_word(_author_word_counts(spark, data_dir))
 
 
 def word_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word use in the current input against the counts of earlier runs."""
+    """Each word's share of the current input against its share of ``saved_count_lines``.
+
+    Gives ``(word, n_now, n_saved, share_ratio)``. New and rising words have a ratio above one,
+    vanished and falling words one below.
+    """
     saved = counts.saved_counts(read_table(spark, data_dir, "saved_count_lines"))
     return vocabulary.share_shift(counts.word_counts(read_quotes(spark, data_dir)), saved)
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the vocabulary has grown from day to day."""
+    """How the text and its vocabulary have grown from one landing day to the next.
+
+    The size of most reports follows the vocabulary, so this helps to plan for it. Gives
+    ``(landed_day, n_words, n_new, words_so_far, vocabulary_size)``.
+    """
     return vocabulary.vocabulary_growth(read_quotes(spark, data_dir))
 
 
 def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rare words that are one edit away from a far more common word."""
+    """Rare words that are one edit away from a far more common word.
+
+    These are mostly slips, which take counts from the word that was meant. Gives ``(word, n,
+    usual_word, n_usual)``.
+    """
     return spellings.word_variants(counts.word_counts(read_quotes(spark, data_dir)))
 
 
 def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's twenty fastest growing words."""
-    quotes = as_quotes(read_table(spark, data_dir, "quote_records", spread=True))
+    """For each posting week of ``quote_records``, the twenty words that grew most.
+
+    A quote that was delivered twice counts once. Gives ``(week_start, word, word_rank, n, n_before,
+    growth)``.
+    """
+    quotes = as_quotes(read_table(spark, data_dir, "quote_records"))
     return vocabulary.weekly_rising_words(distinct_records(quotes, "posted_at", "quote_text"))
 
 
 def top_words_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's ten most used words."""
+    """Every author's ten most used words: a profile that is short enough to read.
+
+    Gives ``(author, word, word_rank, n, word_share)``, the share being of all the author's words.
+    """
     return authors.top_words_per_author(_author_word_counts(spark, data_dir))
 
 
 def author_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that set each author apart."""
+    """The ten words that each author uses much and others hardly do.
+
+    Plain top tens all look alike; these differ. Gives ``(author, word, word_rank, n, n_authors,
+    score)``.
+    """
     return authors.signature_words(_author_word_counts(spark, data_dir))
 
 
 def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of quote and vocabulary figures per author."""
+    """The figures of all the reports in one row per author, wordless authors included.
+
+    Gives ``(author, n_quotes, quote_rank, n_wordless, n_words, n_distinct, n_once, n_exclusive,
+    mean_word_length)``. Authors with equally many quotes share a rank.
+    """
     return authors.author_summary(read_quotes(spark, data_dir))
 
 
+def author_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each author's vocabulary differs from the one in ``saved_count_lines``.
+
+    It shows what a merge would add, and a low overlap hints at two people with one name. Gives
+    ``(author, n_kept, n_new, n_gone, overlap)`` for the authors of either side.
+    """
+    saved = counts.saved_counts(read_table(spark, data_dir, "saved_count_lines")).where("n > 0")
+    return authors.profile_changes(word_occurrences(read_quotes(spark, data_dir), "author"), saved)
+
+
 def disputed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sayings that are credited to more than one author."""
+    """Sayings of three words or more that are credited to several authors.
+
+    These are the attributions that an editor should check. Gives ``(wording, n_lines, n_authors,
+    main_author, n_main)``.
+    """
     return authors.disputed_quotes(read_quotes(spark, data_dir))
 
 
 def author_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote counts with the spellings of each name taken together."""
+    """Quote counts with the spellings of each name taken together.
+
+    The reports compare names exactly, so case, spacing and typos split one person's count. Gives
+    ``(author, n, main_author, n_spellings, n_group)``.
+    """
     return spellings.spelling_groups(counts.quote_counts(read_quotes(spark, data_dir)))
 
 
 def recurring_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of two and three words that occur more than once."""
+    """Runs of two and three words that occur more than once.
+
+    The number of authors tells a stock phrase from a personal habit. Gives ``(phrase, n_words, n,
+    n_authors)``.
+    """
     return phrases.recurring_phrases(read_quotes(spark, data_dir))
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that stand near each other, and how much more often than chance."""
+    """Pairs of words that stand within four places of each other at least five times.
+
+    Gives ``(word_a, word_b, n, lift)``. A lift well above one marks words that belong together,
+    rather than just being common.
+    """
     return phrases.word_cooccurrence(read_quotes(spark, data_dir))
 
 
 def word_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each word is among the words that stand next to each other."""
+    """The collection's key words: those that often stand next to other key words.
+
+    Gives ``(word, n_neighbours, strength, score)`` after twenty iterations of PageRank.
+    """
     return phrases.word_centrality(read_quotes(spark, data_dir))
 
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four words that often share a quote."""
+    """Sets of two to four words that often share a quote, however far apart.
+
+    A set must be in ten quotes and in one of every 500. Gives ``(word_set, n_words, n_quotes,
+    support)``.
+    """
     return word_sets.frequent_word_sets(read_quotes(spark, data_dir))
 
 
 def word_position_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of every word, from a newly stored index."""
+    """Where each word stands in each quote, read back from a newly stored index.
+
+    The index leads from any count to the lines behind it. Gives ``(word, line_id, author, n,
+    positions)``.
+    """
     index_dir = scratch_path(spark, "position-index")
     search.write_position_index(read_quotes(spark, data_dir), index_dir)
     return search.read_position_index(spark, index_dir)
 
 
 def watch_phrase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence of a watched phrase, with the words around it."""
+    """Every occurrence of the ``watch_phrases``, with three words of context on either side.
+
+    Phrases pass through the word rule too, so case and punctuation do not matter. Gives
+    ``(phrase_id, line_id, word_position, author, words_before, words_after)``.
+    """
     watched = read_table(spark, data_dir, "watch_phrases")
     return search.phrase_matches(read_quotes(spark, data_dir), watched)
 
 
 def ranked_quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best quotes for each watched phrase."""
+    """The ten best quotes for each of the ``watch_phrases``.
+
+    Unlike an exact match, a hit may hold only some of the words, in any order. Gives ``(phrase_id,
+    line_id, hit_rank, score)``.
+    """
     watched = read_table(spark, data_dir, "watch_phrases")
     return search.ranked_lookup(read_quotes(spark, data_dir), watched)
 
 
 def approx_author_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated size of every author's vocabulary."""
+    """The size of every author's vocabulary, to about one percent.
+
+    One sketch per author is shuffled instead of every pair of author and word. Gives ``(author,
+    n_words, distinct_estimate)``.
+    """
     return sketches.author_vocabulary(read_quotes(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of all text."""
+    """The words that make up a thousandth of all text, found without counting the rare ones.
+
+    Gives ``(word, n_estimate, n_total)``. An estimate is off by at most a ten-thousandth of the
+    total.
+    """
     return sketches.frequent_words(read_quotes(spark, data_dir))
 
 
 def approx_quote_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the words per quote, for each feed."""
+    """Percentiles of the words per quote for each feed.
+
+    A feed that cuts its lines short or runs them together stands out from the rest. Gives ``(feed,
+    pct, n_quotes, length_estimate)``.
+    """
     return sketches.quote_length_quantiles(read_quotes(spark, data_dir))
 
 
 def approx_rolling_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct words and authors over rolling 30 days, from newly stored daily summaries."""
+    """Distinct words and authors in the 30 days up to each landing day.
+
+    One small summary per day is stored, and all periods are answered from those. Gives
+    ``(landed_day, n_quotes, words_estimate, authors_estimate)``.
+    """
     summary_dir = scratch_path(spark, "daily-summaries")
     sketches.write_daily_summaries(read_quotes(spark, data_dir), summary_dir)
     return sketches.rolling_vocabulary(spark, summary_dir)

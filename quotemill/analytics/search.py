@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.words import words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
-from quotemill.operators.quotes import tokenized, words_in_context
+from quotemill.operators.quotes import computed_once, tokenized, words_in_context
 from quotemill.operators.ranking import by_score, top_per_group
 from quotemill.workspace import materialize_with_totals, run_together
 
@@ -20,18 +20,23 @@ INDEX_SCHEMA = (
 def word_positions(quotes: DataFrame) -> DataFrame:
     """``(word, line_id, author, n, positions)``, numbering each quote's words from 1.
 
-    A quote's words are grouped by sorting them within its own row, which needs no shuffle.
+    A quote's words are sorted within its own row, which needs no shuffle. The uses of each word
+    then form a run, and the list is cut where the runs end.
     """
-    numbered = F.transform("words", lambda word, at: F.struct(word.alias("word"), (at + 1).alias("at")))
-    in_order = tokenized(quotes, "quote_text", "line_id", "author").select(
-        "line_id", "author", F.explode(F.array(F.sort_array(numbered))).alias("uses")
-    )
     uses = F.col("uses")
-    ends = F.transform(
-        uses, lambda use, at: F.when(~use["word"].eqNullSafe(F.get(uses, at + 1)["word"]), at + 1)
-    )
-    runs = in_order.withColumn("ends", F.explode(F.array(F.array_compact(ends)))).select(
-        "*", F.posexplode("ends").alias("run", "end")
+
+    def numbered(word: Column, index: Column) -> Column:
+        return F.struct(word.alias("word"), (index + 1).alias("at"))
+
+    def end_of_run(use: Column, index: Column) -> Column:
+        return F.when(~use["word"].eqNullSafe(F.get(uses, index + 1)["word"]), index + 1)
+
+    in_order = F.sort_array(F.transform("words", numbered))
+    runs = (
+        tokenized(quotes, "quote_text", "line_id", "author")
+        .select("line_id", "author", computed_once(in_order).alias("uses"))
+        .withColumn("ends", computed_once(F.array_compact(F.transform(uses, end_of_run))))
+        .select("*", F.posexplode("ends").alias("run", "end"))
     )
     start = F.zeroifnull(F.get("ends", F.col("run") - 1))
     n = F.col("end") - start

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.words import words
-from quotemill.operators.joins import shuffle_partitions
 from quotemill.operators.quotes import word_occurrences
 
 # HyperLogLog with 2^14 registers: 16 KiB at most, and a standard error of 0.8%.
@@ -18,6 +17,9 @@ HLL_PRECISION = 14
 # A frequent-items sketch that tracks m items miscounts by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# About the square root of the input splits of a very large job, so both merges are equally long.
+_MERGE_GROUPS = 1000
+
 SUMMARY_SCHEMA = "landed_day DATE, n_quotes BIGINT, words BINARY, authors BINARY"
 
 
@@ -44,7 +46,7 @@ def frequent_words(quotes: DataFrame, share: float = 1e-3, error: float = 1e-4)
     reported = F.lit(ceil(1 / (share - 2 * error)))
     partial = (
         word_occurrences(quotes)
-        .groupBy(F.spark_partition_id() % shuffle_partitions(quotes))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
             F.count("*").alias("n"),

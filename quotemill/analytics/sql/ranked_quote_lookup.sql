@@ -14,13 +14,15 @@ postings AS (
 scores AS (
   SELECT phrase_id, line_id,
     sum(
-      ln(1 + (n_quotes - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))
+      ln(1 + (n_quotes - d + 0.5) / (d + 0.5))
+        * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))
     ) AS score
   FROM terms JOIN postings USING (word) JOIN lengths USING (line_id)
   GROUP BY phrase_id, line_id
 )
 SELECT phrase_id, line_id,
-  (row_number() OVER (PARTITION BY phrase_id ORDER BY round(score, 9) DESC, line_id))::INT AS hit_rank,
+  (row_number() OVER (PARTITION BY phrase_id ORDER BY round(score, 9) DESC, line_id))::INT
+    AS hit_rank,
   score
 FROM scores
 QUALIFY hit_rank <= 10

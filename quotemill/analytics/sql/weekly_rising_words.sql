@@ -13,7 +13,8 @@ compared AS (
   WHERE week_start IN (SELECT week_start FROM shifted)
 )
 SELECT week_start, word,
-  (row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, n DESC, word))::INT AS word_rank,
+  (row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, n DESC, word))::INT
+    AS word_rank,
   n, n_before, growth
 FROM compared
 QUALIFY word_rank <= 20

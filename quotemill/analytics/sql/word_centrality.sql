@@ -8,7 +8,8 @@ arcs AS (
   GROUP BY word, other
 ),
 nodes AS (
-  SELECT word, count(*) AS n_neighbours, sum(weight)::BIGINT AS strength, count(*) OVER () AS n_nodes
+  SELECT word, count(*) AS n_neighbours, sum(weight)::BIGINT AS strength,
+    count(*) OVER () AS n_nodes
   FROM arcs
   GROUP BY word
 ),

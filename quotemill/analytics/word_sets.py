@@ -2,6 +2,10 @@
 
 MLlib's FP-growth is not used because it cannot stop at a set size: one long quote that is
 repeated often would make it list every subset of its words.
+
+Words are numbered from rare to common, and a set only grows by words more common than its own.
+A frequent set nearly always ends in one of the commonest words, so few are left to try, even in
+a very long quote.
 """
 
 from __future__ import annotations
@@ -35,35 +39,51 @@ def frequent_word_sets(
     )
     n_quotes = F.col("n_quotes")
     is_frequent = (n_quotes >= min_quotes) & (n_quotes * one_in >= totals["n_quotes"])
-    baskets = _baskets(uses, Lookup(spread.where(is_frequent), "word", weight="n_quotes"))
+    rarest_first = spread.where(is_frequent).orderBy(n_quotes, "word")
+    numbered = rarest_first.select(
+        "word", F.monotonically_increasing_id().alias("id"), n_quotes.alias("n_holding")
+    )
+    frequent_words = Lookup(numbered, "word", weight="n_holding")
 
     # A row stands for a set that a basket holds; ``basket`` keeps the words that may extend it.
-    held = _extend(baskets.withColumn("word_set", F.lit(None).cast("string")))
+    members = ["id_1"]
+    held = _extend(_baskets(uses, frequent_words), members[-1])
     levels = []
     for n_words in range(2, max_words + 1):
-        tried = _extend(held)
-        support = tried.groupBy("word_set").agg(
-            F.lit(n_words).alias("n_words"), F.sum("weight").alias("n_quotes")
-        )
-        level = Lookup(support.where(is_frequent), "word_set", weight="n_quotes")
+        members.append(f"id_{n_words}")
+        tried = _extend(held, members[-1])
+        support = tried.groupBy(*members).agg(F.sum("weight").alias("n_quotes"))
+        ids = F.array(*members).alias("ids")
+        level = Lookup(support.where(is_frequent).select(ids, n_quotes), "ids", weight="n_quotes")
         levels.append(level.table)
         if level.n_rows <= n_words:
             break
-        held = level.join(tried, "semi")
-    return reduce(DataFrame.union, levels).withColumn("support", n_quotes / totals["n_quotes"])
+        held = level.join(tried.select("*", ids), "semi").drop("ids")
+
+    found = _spelled_out(reduce(DataFrame.union, levels), frequent_words)
+    return found.withColumn("support", n_quotes / totals["n_quotes"])
 
 
 def _baskets(uses: DataFrame, frequent_words: Lookup) -> DataFrame:
-    """Each quote's frequent words in order. Equal baskets become one, with a ``weight``."""
-    per_quote = frequent_words.join(uses, "semi").groupBy("line_id")
-    baskets = per_quote.agg(F.sort_array(F.collect_list("word")).alias("basket"))
+    """The ids of each quote's frequent words. Equal baskets become one, with a ``weight``."""
+    per_quote = frequent_words.join(uses).groupBy("line_id")
+    baskets = per_quote.agg(F.sort_array(F.collect_list("id")).alias("basket"))
     return materialize(count_by(baskets.where(F.size("basket") > 1), "basket", name="weight"))
 
 
-def _extend(sets: DataFrame) -> DataFrame:
-    """Add each word of the basket to the set in turn, leaving only the later words in it."""
-    return sets.select("*", F.posexplode("basket").alias("index", "word")).select(
-        F.concat_ws(" ", "word_set", "word").alias("word_set"),
-        F.slice("basket", F.col("index") + 2, F.size("basket")).alias("basket"),
-        "weight",
+def _extend(sets: DataFrame, member: str) -> DataFrame:
+    """Take each word of the basket as ``member`` in turn, leaving only the later words in it."""
+    taken = sets.select("*", F.posexplode("basket").alias("index", member))
+    rest = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    return taken.withColumn("basket", rest).drop("index")
+
+
+def _spelled_out(sets: DataFrame, frequent_words: Lookup) -> DataFrame:
+    """``(word_set, n_words, n_quotes)`` for rows ``(ids, n_quotes)``."""
+    named = frequent_words.keyed_by("id").join(sets.withColumn("id", F.explode("ids")))
+    word_set = F.array_join(F.sort_array(F.collect_list("word")), " ")
+    return (
+        named.groupBy("ids", "n_quotes")
+        .agg(word_set.alias("word_set"))
+        .select("word_set", F.size("ids").alias("n_words"), "n_quotes")
     )

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job."""
+"""The command line: one subcommand for each function in :mod:`quotemill.commands`."""
 
 from __future__ import annotations
 
@@ -7,155 +7,61 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from quotemill.catalog import QUERIES
-from quotemill.filesystem import require_separate
-from quotemill.incremental import daily_counts
-from quotemill.incremental.edited_quotes import EditedQuotes
-from quotemill.incremental.merged_counts import MergedCounts
-from quotemill.plans import reports
-from quotemill.plans.all_reports import all_reports_job
-from quotemill.plans.comparison import report_differences
-from quotemill.plans.phased_profiles import phased_profile_job
+from quotemill.commands import COMMANDS, STREAMS, TABLE_COUNTS
 from quotemill.session import build_session
-from quotemill.sources.tables import watch_table
-from quotemill.sources.text import read_lines, watch_lines
-from quotemill.streaming import lines, records
-
-# Each streaming job, with the table whose layout its Parquet input has; None stands for text.
-STREAMS = {
-    "quote-counts": (lines.QuoteCountStream, None),
-    "word-counts": (lines.WordCountStream, None),
-    "ingest": (lines.IngestStream, "quote_lines"),
-    "new-words": (lines.NewWordStream, "quote_lines"),
-    "profiles": (records.AuthorProfileStream, "quote_records"),
-    "daily-word-counts": (records.DailyWordCountStream, "quote_records"),
-    "trending-authors": (records.TrendingAuthorStream, "quote_records"),
-}
-
-
-def all_reports(
-    spark: SparkSession, input_dir: str, output_root: str, *, single_file: bool = False
-) -> None:
-    """Write all five text outputs and check their totals against each other."""
-    all_reports_job(spark, input_dir, output_root, single_file=single_file).show()
-
-
-def compare_reports(
-    spark: SparkSession, old_dir: str, new_dir: str, *, profiles: bool = False
-) -> int:
-    """Compare two reports, show some of the differences and exit with 1 if there are any."""
-    differences = report_differences(spark, old_dir, new_dir, profiles=profiles)
-    if differences.isEmpty():
-        return 0
-    differences.show(truncate=100)
-    return 1
-
-
-def run_query(spark: SparkSession, query: str, data_dir: str, *, output: str | None = None) -> None:
-    """Run a named query on a collection's tables. Write it as Parquet, or show its first rows."""
-    if output:
-        require_separate(spark, data_dir, output)
-        QUERIES[query](spark, data_dir).write.parquet(output, mode="overwrite")
-    else:
-        QUERIES[query](spark, data_dir).show(truncate=60)
-
-
-def merge_counts(
-    spark: SparkSession, input_dir: str, store_dir: str, *, saved_dir: str | None = None
-) -> None:
-    """Add the new files of an input folder to stored counts per author and word."""
-    table = MergedCounts(spark, store_dir)
-    if saved_dir:
-        table.start_from(read_lines(spark, saved_dir))
-    table.add_files(read_lines(spark, input_dir))
-
-
-def apply_edits(
-    spark: SparkSession, edits_dir: str, store_dir: str, *, records_dir: str | None = None
-) -> None:
-    """Apply a Parquet table of edits to stored quotes and their counts."""
-    collection = EditedQuotes(spark, store_dir)
-    if records_dir:
-        collection.start_from(spark.read.parquet(records_dir))
-    collection.apply(spark.read.parquet(edits_dir))
-
-
-def build_daily(spark: SparkSession, records_dir: str, table_dir: str, undated_dir: str) -> None:
-    """Store the word counts per posting day of a Parquet table's timely records."""
-    require_separate(spark, records_dir, table_dir, undated_dir)
-    daily_counts.build_daily_counts(spark.read.parquet(records_dir), table_dir, undated_dir)
 
-
-def backfill_daily(spark: SparkSession, records_dir: str, table_dir: str) -> None:
-    """Replace the days whose word counts late records have changed."""
-    daily_counts.backfill_daily_counts(spark.read.parquet(records_dir), table_dir)
-
-
-def watch(
-    spark: SparkSession,
-    stream: str,
-    input_dir: str,
-    store_dir: str,
-    *,
-    every: str | None = None,
-    batch_bytes: int = 64 << 30,
-) -> None:
-    """Take in the files that have arrived, then stop or look again at an interval."""
-    job_class, table = STREAMS[stream]
-    if table:
-        source = watch_table(spark, input_dir, table, maxBytesPerTrigger=batch_bytes)
-    else:
-        source = watch_lines(spark, input_dir, maxBytesPerTrigger=batch_bytes)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    job_class(spark, store_dir).start(source, **trigger).awaitTermination()
-
-
-COMMANDS: dict[str, Callable[..., int | None]] = {
-    "quote-counts": reports.quote_count_job,
-    "word-counts": reports.word_count_job,
-    "author-words": reports.author_words_job,
-    "author-word-counts": reports.author_word_count_job,
-    "profiles": reports.profile_job,
-    "phased-profiles": phased_profile_job,
-    "resume-from-words": reports.resume_from_word_lines,
-    "resume-from-counts": reports.resume_from_count_lines,
-    "all-reports": all_reports,
-    "compare-reports": compare_reports,
-    "query": run_query,
-    "merge-counts": merge_counts,
-    "apply-edits": apply_edits,
-    "build-daily": build_daily,
-    "backfill-daily": backfill_daily,
-    "watch": watch,
-}
-
-_CHOICES = {"query": sorted(QUERIES), "stream": list(STREAMS)}
+# The values that parameters of these names may take.
+_CHOICES = {"query": sorted(QUERIES), "stream": list(STREAMS), "count": list(TABLE_COUNTS)}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A command's positional parameters become its arguments, and its keywords its options."""
+    """The parser for all commands. Their docstrings, and those of the queries, are the help."""
     parser = argparse.ArgumentParser(prog="quotemill", description="Word statistics over quotes.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        manual = inspect.getdoc(command)
-        subparser = subcommands.add_parser(name, help=manual.splitlines()[0], description=manual)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            if parameter.kind is not parameter.KEYWORD_ONLY:
-                subparser.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
-            elif parameter.default is False:
-                subparser.add_argument(flag, action="store_true")
-            else:
-                subparser.add_argument(flag, default=parameter.default)
+        subparser = subcommands.add_parser(
+            name,
+            help=_summary(command),
+            description=inspect.getdoc(command),
+            epilog=_query_list() if name == "query" else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            _add_parameter(subparser, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     command = COMMANDS[arguments.pop("command")]
     return command(build_session(arguments.pop("master")), **arguments) or 0
+
+
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A positional parameter becomes an argument, and a keyword becomes an option."""
+    name, default = parameter.name, parameter.default
+    flag = "--" + name.replace("_", "-")
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        metavar = name if name == "query" else None
+        parser.add_argument(name, choices=_CHOICES.get(name), metavar=metavar)
+    elif default is False:
+        parser.add_argument(flag, action="store_true")
+    elif default is None:
+        parser.add_argument(flag)
+    else:
+        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _query_list() -> str:
+    entries = (f"  {name}\n      {_summary(query)}" for name, query in sorted(QUERIES.items()))
+    return "\n".join(["queries:", *entries])

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from itertools import permutations
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class DiskUsage(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -24,9 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def disk_usage(spark: SparkSession, path: str) -> DiskUsage:
+    """How many files lie at or under ``path``, and their total size."""
     fs, location = _resolve(spark, path)
-    return fs.getContentSummary(location).getLength()
+    summary = fs.getContentSummary(location)
+    return DiskUsage(summary.getFileCount(), summary.getLength())
 
 
 def count_row_groups(spark: SparkSession, file_uri: str) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.filesystem import require_separate
 from quotemill.functions.words import words
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.quotes import as_quotes, distinct_records, word_occurrences
 from quotemill.workspace import run_together
 
@@ -69,5 +69,6 @@ def _write_days(quotes: DataFrame, table_dir: str, overwrite_mode: str) -> None:
         .agg(F.count("*").alias("n"), F.count_if("is_late").alias("n_late"))
     )
     # Sorting by range gives a quiet day one file and shares a busy day among several tasks.
-    writer = counts.orderBy("posted_day", "word").write.partitionBy("posted_day")
+    ranged = counts.repartitionByRange(shuffle_partitions(counts), "posted_day", "word")
+    writer = ranged.sortWithinPartitions("posted_day", "word").write.partitionBy("posted_day")
     writer.option("partitionOverwriteMode", overwrite_mode).parquet(table_dir, mode="overwrite")

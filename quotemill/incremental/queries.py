@@ -14,8 +14,11 @@ from quotemill.workspace import scratch_path
 
 
 def daily_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per posting day, built from the timely quotes and then backfilled."""
-    records = read_table(spark, data_dir, "quote_records", spread=True)
+    """Word counts per posting day of ``quote_records``, with the late quotes added afterwards.
+
+    The backfill rewrites only the days that change. Gives ``(posted_day, word, n, n_late)``.
+    """
+    records = read_table(spark, data_dir, "quote_records")
     table_dir = scratch_path(spark, "daily-counts")
     daily_counts.build_daily_counts(records, table_dir, scratch_path(spark, "undated"))
     daily_counts.backfill_daily_counts(records, table_dir)
@@ -23,8 +26,12 @@ def daily_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_quote_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per author and word, stored for the records and then corrected by their edits."""
+    """Counts per author and word of ``quote_records``, corrected by ``quote_edits``.
+
+    The edits are applied in two batches, and only the edited quotes are counted again. Gives
+    ``(author, word, n)``.
+    """
     collection = EditedQuotes(spark, scratch_path(spark, "edited-quotes"))
-    collection.start_from(read_table(spark, data_dir, "quote_records", spread=True))
+    collection.start_from(read_table(spark, data_dir, "quote_records"))
     collection.apply_backlog(read_table(spark, data_dir, "quote_edits"))
     return collection.counts()

@@ -7,6 +7,7 @@ the words hashed into fewer dimensions; here they are a table with one row per w
 from __future__ import annotations
 
 import logging
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,24 @@ def cluster_authors(
     Stops when no more than ``tolerance`` of the authors are nearer to another cluster's mean.
     """
     vectors = AuthorVectors(counts, F.log1p)
-    members = _membership(_seeds(vectors, k), k)
+    seed_no = F.array_position(F.lit(_seeds(vectors, k)).cast("array<long>"), F.col("id"))
+    start = F.when(seed_no > 0, seed_no - 1).cast("int")
+    members = _membership(
+        vectors.authors.table.select(
+            "id", "size", "private", start.alias("cluster_no"), start.alias("cluster")
+        ),
+        k,
+    )
     for iteration in range(max_iterations + 1):
-        distances = _distances(vectors.entries, members, k)
-        placed = distances.join(members.table.select("id", "cluster"), "id", "left")
+        placed = _with_distances(members, vectors.entries, k)
         own, nearest = F.col("distances")[F.col("cluster")], F.array_min("distances")
         stays = F.coalesce(own <= nearest + _MIN_GAIN, F.lit(False))
         better = (F.array_position("distances", nearest) - 1).cast("int")
         members = _membership(
             placed.select(
                 "id",
+                "size",
+                "private",
                 F.col("cluster").alias("cluster_no"),
                 F.greatest(own, F.lit(0.0)).alias("sq_distance"),
                 F.when(stays, F.col("cluster")).otherwise(better).alias("cluster"),
@@ -56,8 +65,8 @@ def cluster_authors(
     return vectors.authors.join(members.table).select("author", "cluster_no", "sq_distance")
 
 
-def _seeds(vectors: AuthorVectors, k: int) -> DataFrame:
-    """Up to ``k`` authors to start from, each as a cluster of one.
+def _seeds(vectors: AuthorVectors, k: int) -> list[int]:
+    """The ids of up to ``k`` authors to start from, each as a cluster of one.
 
     Large vocabularies overlap with the most others, but two alike would waste a cluster. So each
     next seed is the one whose size, times its squared gap to the seeds so far, is greatest.
@@ -72,10 +81,7 @@ def _seeds(vectors: AuthorVectors, k: int) -> DataFrame:
         seeds.append(seed)
         gaps = {other: min(gap, 1 - cosines.get((seed, other), 0)) for other, gap in gaps.items()}
         gaps[seed] = 0
-    number = (F.array_position(F.lit(seeds).cast("array<long>"), F.col("id")) - 1).cast("int")
-    return authors.where(F.col("id").isin(seeds)).select(
-        "id", number.alias("cluster"), number.alias("cluster_no")
-    )
+    return seeds
 
 
 def _cosines_among(entries: DataFrame, ids: list[int]) -> dict[tuple[int, int], float]:
@@ -86,33 +92,43 @@ def _cosines_among(entries: DataFrame, ids: list[int]) -> dict[tuple[int, int],
     return {(first, second): cosine for first, second, cosine in sums.collect()}
 
 
+def _per_cluster(aggregate: str, k: int) -> Column:
+    """An array of the SQL ``aggregate`` for every cluster, whose number it names as ``{0}``."""
+    return F.expr(f"array({', '.join(aggregate.format(number) for number in range(k))})")
+
+
 def _membership(authors: DataFrame, k: int) -> Lookup:
-    """Store each author's next ``cluster`` beside the present ``cluster_no``, with the sizes."""
-    sizes = F.expr(f"array({', '.join(f'count_if(cluster = {number})' for number in range(k))})")
-    n_moved = F.count_if(~F.col("cluster").eqNullSafe(F.col("cluster_no")))
-    return Lookup(authors, "id", sizes=sizes, n_moved=n_moved)
-
-
-def _distances(entries: DataFrame, members: Lookup, k: int) -> DataFrame:
-    """``(id, distances)``: the squared distance to every cluster's mean, infinite if it is empty."""
-    sizes = members.totals["sizes"]
-    mean = ", ".join(
-        f"sum(if(cluster = {number}, weight, 0)) / {max(size, 1)}"
-        for number, size in enumerate(sizes)
+    """Store each author's next ``cluster`` beside the present ``cluster_no``, with the totals."""
+    return Lookup(
+        authors,
+        "id",
+        weight="size",
+        n_members=_per_cluster("count_if(cluster = {0})", k),
+        private=_per_cluster("sum(if(cluster = {0}, private, 0))", k),
+        n_moved=F.count_if(~F.col("cluster").eqNullSafe(F.col("cluster_no"))),
     )
-    sq_lengths = ", ".join(f"sum(vector[{number}] * vector[{number}])" for number in range(k))
-    means = Lookup(
-        members.join(entries)
-        .groupBy("word_id")
-        .agg(F.expr(f"array({mean})").alias("vector"), F.max("n_authors").alias("n_users")),
+
+
+def _with_distances(members: Lookup, entries: DataFrame, k: int) -> DataFrame:
+    """Add ``distances``: the squared distance to each cluster's mean, infinite if it is empty."""
+    by_word = members.join(entries).groupBy("word_id")
+    sums = Lookup(
+        by_word.agg(
+            _per_cluster("sum(if(cluster = {0}, weight, 0))", k).alias("vector"),
+            F.count("*").alias("n_users"),
+        ),
         "word_id",
         weight="n_users",
-        sq_lengths=F.expr(f"array({sq_lengths})"),
+        shared=_per_cluster("coalesce(sum(vector[{0}] * vector[{0}]), 0)", k),
     )
-    offsets = [
-        1 + sq_length if size else float("inf")
-        for sq_length, size in zip(means.totals["sq_lengths"], sizes)
-    ]
-    products = multiply(entries, "id", means, k)
-    distances = F.zip_with(F.lit(offsets), "vector", lambda offset, product: offset - 2 * product)
-    return products.select("id", distances.alias("distances"))
+    n_members = members.totals["n_members"]
+    parts = zip(n_members, sums.totals["shared"], members.totals["private"])
+    sq_lengths = [(shared + private) / n**2 if n else inf for n, shared, private in parts]
+
+    def distance(sq_length: Column, number: Column) -> Column:
+        private = F.when(F.col("cluster") == number, F.col("private")).otherwise(0)
+        with_sum = F.zeroifnull(F.col("vector")[number]) + private
+        return 1 + sq_length - 2 * with_sum / F.greatest(F.lit(n_members)[number], F.lit(1))
+
+    products = members.table.join(multiply(entries, "id", sums, k), "id", "left")
+    return products.withColumn("distances", F.transform(F.lit(sq_lengths), distance))

@@ -13,34 +13,57 @@ from quotemill.workspace import materialize
 
 
 def attribute_unsigned_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most likely of the frequent authors for each unsigned record."""
-    records = read_table(spark, data_dir, "quote_records", spread=True)
+    """A proposed author for each unsigned quote in ``quote_records``.
+
+    The choice is among the frequent authors, whose word habits are learned from their signed
+    quotes. Gives ``(quote_id, predicted_author, score)``.
+    """
+    records = read_table(spark, data_dir, "quote_records")
     quotes = materialize(distinct_records(records, "author", "quote_text"))
     return attribution.attribute_unsigned(quotes)
 
 
 def author_attribution_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted and true author of every fifth line, after training on the others."""
+    """How far proposed authors can be trusted: a trial on lines that the model has not seen.
+
+    Every fifth line is held out and the others train. Gives ``(line_id, author, predicted_author,
+    is_correct)`` and logs the share that is correct.
+    """
     every_fifth = F.col("line_id") % 5 == 0
     predictions, _ = attribution.evaluate_holdout(read_quotes(spark, data_dir), every_fifth)
     return predictions
 
 
 def similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every author, the five with the most similar vocabulary."""
+    """For every author, up to five others with the most similar vocabulary.
+
+    Use it to suggest further reading or to spot a pen name. Gives ``(author, neighbour,
+    neighbour_rank, cosine)``.
+    """
     return similarity.similar_authors(author_word_counts(read_quotes(spark, data_dir)))
 
 
 def author_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors in twenty clusters of similar vocabulary."""
+    """The authors in twenty clusters of similar vocabulary, as an overview of the collection.
+
+    Gives ``(author, cluster_no, sq_distance)``. A small distance marks a typical member.
+    """
     return clusters.cluster_authors(author_word_counts(read_quotes(spark, data_dir)))
 
 
 def quote_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's mix of twenty subjects, with the subjects' leading words."""
+    """Up to twenty subjects that run through the quotes, and each author's mix of them.
+
+    Gives ``(author, topic_no, n_quotes, share, leading_words)``. Quotes that fit no subject are
+    counted under a null ``topic_no``.
+    """
     return topics.TopicModel(read_quotes(spark, data_dir)).author_mix()
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every word used five times or more, the ten used in the most similar contexts."""
+    """For every word used five times or more, the ten used in the most similar contexts.
+
+    Use it to widen a search or a list of watched phrases. Gives ``(word, related_word,
+    related_rank, cosine)``.
+    """
     return word_vectors.related_words(word_vectors.word_vectors(read_quotes(spark, data_dir)))

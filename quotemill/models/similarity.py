@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.ranking import top_per_group
 from quotemill.operators.vectors import AuthorVectors
 from quotemill.workspace import materialize, run_together
@@ -30,7 +30,7 @@ def similar_authors(
     of those of their true neighbours. ``width`` is the length of the champion lists at the start.
     """
     vectors = AuthorVectors(counts, F.ln)
-    shared = vectors.entries.where(F.col("n_authors") > 1)
+    shared = vectors.entries
     drawn = vectors.authors.table.orderBy(F.xxhash64("author")).limit(n_audited).select("id")
     is_audited = F.col("id").isin([row.id for row in drawn.collect()])
 
@@ -82,13 +82,18 @@ def _candidates(entries: DataFrame, width: int, n_candidates: int) -> DataFrame:
     # By weight alone, the lists would fill up with authors of a single short quote.
     prominence = (F.col("weight") * F.col("n")).desc()
     champions = top_per_group(entries, "word_id", [prominence, "id"], width, "place")
-    probes = top_per_group(entries, "id", [F.desc("weight"), "word_id"], 2 * width, "place")
+    heaviest = top_per_group(entries, "id", [F.desc("weight"), "word_id"], 2 * width, "place")
     entry = F.struct(F.col("id").alias("id_other"), F.col("weight").alias("weight_other"))
     lists = champions.groupBy("word_id").agg(
         F.collect_list(entry).alias("champions"), F.max("n_authors").alias("n_users")
     )
-    probed = Lookup(lists, "word_id", weight="n_users").join(probes.select("id", "word_id", "weight"))
-    matches = probed.repartition("id").select("id", "weight", F.inline("champions"))
+    champion_lists, probes = run_together(
+        entries.sparkSession,
+        lambda: Lookup(lists, "word_id", weight="n_users"),
+        lambda: materialize(heaviest.select("id", "word_id", "weight")),
+    )
+    probed = champion_lists.join(probes).repartition(shuffle_partitions(entries), "id")
+    matches = probed.select("id", "weight", F.inline("champions"))
     return _best(_sum_products(matches), n_candidates).select("id", "id_other")
 
 

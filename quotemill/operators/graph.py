@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.workspace import materialize
 
-# Neighbours per adjacency row. A hub's neighbours take many rows, and so many tasks.
+# The arcs into a node are stored together, in slices of this many. A hub's span many tasks.
 _SLICE_SIZE = 2048
 
-_ITERATIONS_PER_CHECKPOINT = 5
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge in both directions, from a single scan."""
@@ -23,39 +21,44 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, n_neighbours, strength, score)`` for distinct edges ``(a, b, weight)``.
 
-    Scores start out equal and sum to one. ``strength`` is the sum of a node's weights.
+    Scores start out equal and sum to one. ``strength`` is the sum of a node's weights. Each
+    iteration is one join and one sum over numbered nodes, and continues from stored scores.
     """
-    arcs = both_ways(materialize(edges))
-    degrees = arcs.groupBy(F.col("a").alias("node")).agg(
-        F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")
-    )
-    nodes = Lookup(degrees.withColumn("id", F.monotonically_increasing_id()), "node", "n_neighbours")
-    adjacency = materialize(_adjacency(arcs, nodes))
+    edges = materialize(edges)
+    by_node = both_ways(edges).groupBy(F.col("a").alias("node"))
+    degrees = by_node.agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes = Lookup(numbered, "node", weight="n_neighbours")
+    arcs = materialize(_numbered_arcs(edges, nodes))
+
     uniform = 1 / max(nodes.n_rows, 1)
-    scores = nodes.table.select("id", F.lit(uniform).alias("score"))
-    slices = adjacency.select("id", "slice")
-    for iteration in range(1, iterations + 1):
-        copies = slices.join(scores.hint("shuffle_hash"), "id")
-        flows = adjacency.join(copies.hint("shuffle_hash"), ["id", "slice"]).select(
-            "score", F.inline("neighbours")
+    next_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.table.select("id", "n_neighbours", F.lit(uniform).alias("score"))
+    for _ in range(iterations):
+        flows = Lookup(scores, "id", weight="n_neighbours").join(arcs)
+        scores = flows.groupBy(F.col("target").alias("id")).agg(
+            F.count("*").alias("n_neighbours"), next_score.alias("score")
         )
-        inflow = F.sum(F.col("score") * F.col("share"))
-        scores = flows.groupBy("id").agg(((1 - damping) * uniform + damping * inflow).alias("score"))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.table.join(scores, "id").drop("id")
-
-
-def _adjacency(arcs: DataFrame, nodes: Lookup) -> DataFrame:
-    """``(id, slice, neighbours)``, listing the ``share`` of its score that a node hands to each."""
-    arcs = nodes.join(nodes.join(arcs.toDF("node_a", "node_b", "weight"), suffix="_a"), suffix="_b")
-    n_slices = F.ceil(F.col("n_neighbours_a") / _SLICE_SIZE)
-    neighbour = F.struct(
-        F.col("id_b").alias("id"), (F.col("weight") / F.col("strength_a")).alias("share")
-    )
-    return arcs.groupBy(
-        F.col("id_a").alias("id"), F.pmod(F.hash("id_b"), n_slices).alias("slice")
-    ).agg(F.collect_list(neighbour).alias("neighbours"))
+    return nodes.table.join(scores.select("id", "score"), "id").drop("id")
+
+
+def _numbered_arcs(edges: DataFrame, nodes: Lookup) -> DataFrame:
+    """``(id, target, share)``: the share of its score that a node hands to each neighbour."""
+    named = edges.toDF("node_a", "node_b", "weight")
+    described = nodes.join(nodes.join(named, suffix="_a"), suffix="_b")
+
+    def arc(source: str, target: str) -> Column:
+        n_slices = F.ceil(F.col(f"n_neighbours_{target}") / _SLICE_SIZE)
+        return F.struct(
+            F.col(f"id_{source}").alias("id"),
+            F.col(f"id_{target}").alias("target"),
+            (F.col("weight") / F.col(f"strength_{source}")).alias("share"),
+            F.pmod(F.hash(f"id_{source}"), n_slices).alias("slice"),
+        )
+
+    arcs = described.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))))
+    together = arcs.repartition(shuffle_partitions(arcs), "target", "slice")
+    return together.drop("slice").sortWithinPartitions("target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
 
-from quotemill.workspace import materialize_with_totals
+from quotemill.workspace import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
-_HOT_KEYS = 1000
+# A hot key is cut into pieces of which this many fill a task, so that they even out.
+_PIECES_PER_TASK = 4
+
 _ROW_OVERHEAD_BYTES = 32
 _NUMBER_BYTES = {FloatType(): 4, DoubleType(): 8}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps adaptive execution from merging partitions that are small
+    in bytes but hold a lot of work.
+    """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -27,8 +33,9 @@ class Lookup:
     """A table of facts per ``key``, stored and measured once so that it can be joined safely.
 
     While its measured size is within the broadcast limit, it is broadcast. Beyond that the join
-    shuffles. Where ``weight`` names a column that says how often a key is used, the heaviest keys
-    are then salted; without one, adaptive execution splits the skewed partitions.
+    shuffles. Where ``weight`` names a column that says how many rows a fact will meet, each hot
+    key is then spread over tasks in proportion to its weight; without one, adaptive execution
+    splits the skewed partitions.
 
     The aggregates ``totals`` are evaluated over the table on the way, into ``self.totals``.
     """
@@ -36,11 +43,18 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str, weight: str | None = None, **totals: Column):
         row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
         self.table, self.totals = materialize_with_totals(
-            table, _rows=F.count("*"), _bytes=F.sum(row_bytes), **totals
+            table,
+            _rows=F.count("*"),
+            _bytes=F.sum(row_bytes),
+            _weight=F.sum(weight or F.lit(1)),
+            **totals,
         )
         self.key = key
-        self.weight = weight
         self.n_rows: int = self.totals.pop("_rows")
+        self._weight = weight
+        self._total_weight = self.totals.pop("_weight") or 1
+        self._hot_keys: dict[str, DataFrame] = {}
+
         n_bytes = self.totals.pop("_bytes") or 0
         conf = table.sparkSession.conf
         limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -63,25 +77,32 @@ class Lookup:
         key = self.key + suffix
         if self.is_small:
             return rows.join(F.broadcast(facts), key, how)
-        if self.weight is None:
+        if self._weight is None:
             return rows.join(facts.hint(self._strategy), key, how)
-        salts = F.col("_salts")
-        salted = self._with_salts(rows, key).withColumn(
-            "_salts", F.pmod(F.hash(*rows.columns), salts)
-        )
-        copies = self._with_salts(facts, key).withColumn(
-            "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        return salted.join(copies.hint(self._strategy), [key, "_salts"], how).drop("_salts")
-
-    def _with_salts(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``_salts``: over how many tasks the rows of this key are to be spread."""
-        heaviest = self.table.orderBy(F.desc(self.weight), self.key).limit(_HOT_KEYS)
-        hot = heaviest.select(
-            F.xxhash64(self.key).alias("_hot"), F.lit(shuffle_partitions(rows)).alias("_salts")
-        ).distinct()
-        marked = rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.drop("_hot").fillna({"_salts": 1})
+
+        # The task number tells equal rows apart. Unlike a random salt, it is the same in a retry.
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_n_salts")
+        all_salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+        salted = self._with_salt_count(rows, key).select(*rows.columns, salt.alias("_salt"))
+        copies = self._with_salt_count(facts, key).select(*facts.columns, all_salts.alias("_salt"))
+        return salted.join(copies.hint(self._strategy), [key, "_salt"], how).drop("_salt")
+
+    def _with_salt_count(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_n_salts``: into how many pieces the rows of this key are to be cut."""
+        if self.key not in self._hot_keys:
+            self._hot_keys[self.key] = materialize(self._find_hot_keys())
+        hot = F.broadcast(self._hot_keys[self.key])
+        return rows.join(hot, F.xxhash64(key) == F.col("_hash"), "left").fillna({"_n_salts": 1})
+
+    def _find_hot_keys(self) -> DataFrame:
+        """``(_hash, _n_salts)`` for the keys that weigh more than one piece.
+
+        There are fewer of them than pieces, however large the table is.
+        """
+        piece = self._total_weight / (_PIECES_PER_TASK * shuffle_partitions(self.table))
+        n_salts = F.ceil(F.sum(self._weight) / piece).alias("_n_salts")
+        keys = self.table.groupBy(F.xxhash64(self.key).alias("_hash")).agg(n_salts)
+        return keys.where(F.col("_n_salts") > 1)
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -25,7 +25,7 @@ def as_quotes(table: DataFrame, author: str = "author", text: str = "quote_text"
 
     Rows without an author are dropped. The line format's minimum length does not apply.
     """
-    named = table.withColumns({"author": table[author], "quote_text": table[text]})
+    named = table.withColumns({"author": table[author].cast("string"), "quote_text": table[text]})
     return named.where(F.col("author").isNotNull())
 
 
@@ -42,13 +42,17 @@ def word_occurrences(quotes: DataFrame, *keep: Column | str) -> DataFrame:
     return quotes.select(*keep, F.explode(words("quote_text")).alias("word"))
 
 
-def tokenized(rows: DataFrame, text: str, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the ``words`` of the column ``text``.
+def computed_once(costly: Column) -> Column:
+    """The same value, shielded from being copied into later filters and evaluated again.
 
-    The optimizer would copy a plain expression into every later filter on ``words`` and so
-    tokenize several times. It cannot move a filter past a generator.
+    It comes out of a generator, past which the optimizer cannot move a filter.
     """
-    return rows.select(*keep, F.explode(F.array(words(text))).alias("words"))
+    return F.explode(F.array(costly))
+
+
+def tokenized(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``words`` of the column ``text``."""
+    return rows.select(*keep, computed_once(words(text)).alias("words"))
 
 
 def words_in_context(quotes: DataFrame, *keep: str) -> DataFrame:

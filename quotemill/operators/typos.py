@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import shuffle_partitions
+
 # Stands for any one character. It must not occur in the texts themselves.
 _WILDCARD = "*"
 
@@ -25,7 +27,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     end = start + _WINDOW - inserted
     outside = F.concat(F.left(form, start), F.lit(_WILDCARD), F.substr(form, end + 1))
     windows = (
-        forms.withColumn("inserted", F.explode(F.lit([0, 1])))
+        forms.repartition(shuffle_partitions(forms), "node")
+        .withColumn("inserted", F.explode(F.lit([0, 1])))
         .withColumn(
             "start", F.explode(F.sequence(F.lit(0), F.length(form) - 1 + inserted, F.lit(_WINDOW)))
         )

@@ -11,7 +11,7 @@ from quotemill.filesystem import require_separate
 from quotemill.operators.counts import author_usage, sum_by
 from quotemill.plans import reports
 from quotemill.sources import reports as written
-from quotemill.sources.text import read_quote_folder
+from quotemill.sources.text import read_quote_folder_once
 from quotemill.workspace import materialize, run_together
 
 OUTPUTS = ("quote_counts", "word_counts", "author_words", "author_word_counts", "profiles")
@@ -35,7 +35,7 @@ def all_reports_job(
     which makes them an independent check.
     """
     require_separate(spark, input_dir, *(f"{output_root}/{name}" for name in OUTPUTS))
-    quotes = read_quote_folder(spark, input_dir, decompress=decompress)
+    quotes = read_quote_folder_once(spark, input_dir, decompress=decompress)
     usage = materialize(author_usage(quotes))
     pairs = usage.where(F.col("word").isNotNull())
     writers = {

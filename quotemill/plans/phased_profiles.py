@@ -11,7 +11,7 @@ from quotemill import filesystem
 from quotemill.operators import profiles
 from quotemill.plans import reports
 from quotemill.sources.reports import read_labelled_profiles, read_report
-from quotemill.sources.text import folder_fingerprint, read_quote_folder
+from quotemill.sources.text import folder_fingerprint, read_quote_folder_once
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class PhasedProfileJob:
         return written
 
     def write_words(self) -> None:
-        quotes = read_quote_folder(self.spark, self.input_dir)
+        quotes = read_quote_folder_once(self.spark, self.input_dir)
         reports.write_author_words(quotes, self.words_dir, single_file=self.single_file)
 
     def write_counts(self) -> None:

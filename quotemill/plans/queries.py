@@ -16,7 +16,10 @@ from quotemill.workspace import scratch_path
 
 
 def ingest_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every input line with its verdict, and either its author and quote or its rejected text."""
+    """Store ``quote_lines`` as typed quotes, keeping the rejected lines and the reason.
+
+    Gives ``(line_id, verdict, author, quote_text, rejected_text)`` for every line.
+    """
     loaded = loading.ingest_lines(read_table(spark, data_dir, "quote_lines"), *_outputs(spark))
     accepted = loaded.table.select("line_id", F.lit(OK).alias("verdict"), "author", "quote_text")
     rejected = loaded.quarantine.select(
@@ -26,19 +29,28 @@ def ingest_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_saved_word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved word line: whether it is valid, and if so its author and word."""
+    """Store ``saved_word_lines`` as typed rows, so that earlier runs can be queried.
+
+    Gives ``(run_id, byte_offset, is_valid, author, word)`` for every line, damaged ones too.
+    """
     lines = read_table(spark, data_dir, "saved_word_lines")
     return _outcomes(loading.load_word_lines(lines, *_outputs(spark)), "author", "word")
 
 
 def load_saved_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved count line: whether it is valid, and if so its author, word and count."""
+    """Store ``saved_count_lines`` as typed rows, so that earlier runs can be queried.
+
+    Gives ``(run_id, byte_offset, is_valid, author, word, n)`` for every line, damaged ones too.
+    """
     lines = read_table(spark, data_dir, "saved_count_lines")
     return _outcomes(loading.load_count_lines(lines, *_outputs(spark)), "author", "word", "n")
 
 
 def export_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records as the text jobs see them after an export."""
+    """Write ``quote_records`` as input lines for the text jobs.
+
+    Gives ``(author, quote_text)`` as those jobs read the written files.
+    """
     output_dir, quarantine_dir = _outputs(spark)
     loading.export_quotes(read_table(spark, data_dir, "quote_records"), output_dir, quarantine_dir)
     return read_quote_folder(spark, output_dir).select("author", "quote_text")

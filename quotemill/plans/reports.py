@@ -15,7 +15,13 @@ from quotemill.functions import layouts
 from quotemill.operators import counts, profiles
 from quotemill.operators.quotes import word_occurrences
 from quotemill.sinks.text import sort_for_output, write_lines, write_report, write_reports
-from quotemill.sources.text import read_keyed_folders, read_lines, read_quote_folder
+from quotemill.sources.reports import read_finished_runs
+from quotemill.sources.text import (
+    read_keyed_folders,
+    read_lines,
+    read_quote_folder,
+    read_quote_folder_once,
+)
 from quotemill.workspace import materialize
 
 
@@ -90,7 +96,8 @@ def author_words_job(
 ) -> None:
     """List every word occurrence with its author (phase 1 of the profiles)."""
     require_separate(spark, input_dir, output_dir)
-    write_author_words(read_quote_folder(spark, input_dir), output_dir, single_file=single_file)
+    quotes = read_quote_folder_once(spark, input_dir)
+    write_author_words(quotes, output_dir, single_file=single_file)
 
 
 def author_word_count_job(
@@ -106,9 +113,11 @@ def author_word_count_job(
     The occurrences are kept as well if ``words_dir`` names a folder for them.
     """
     require_separate(spark, *filter(None, (input_dir, output_dir, words_dir)))
-    quotes = read_quote_folder(spark, input_dir)
     if words_dir:
+        quotes = read_quote_folder_once(spark, input_dir)
         write_author_words(quotes, words_dir, single_file=single_file)
+    else:
+        quotes = read_quote_folder(spark, input_dir)
     write_author_word_counts(counts.author_word_counts(quotes), output_dir, single_file=single_file)
 
 
@@ -156,16 +165,15 @@ def finish_saved_runs(spark: SparkSession, saved_root: str, output_root: str) ->
     """Run phase 3, with full and with legacy labels, on many saved runs at once.
 
     Each run lies in ``saved_root/run_id=<n>``, and its two reports go to
-    ``output_root/run_id=<n>/legacy=<true|false>``. Returns the table of contents,
-    ``(run_id, legacy, label, n_entries)``.
+    ``output_root/run_id=<n>/legacy=<true|false>``. Returns the written lines as
+    ``(run_id, legacy, label, n_entries, report_line)``.
     """
     require_separate(spark, saved_root, output_root)
     lines = read_keyed_folders(spark, saved_root, run_id="long")
     entries = profiles.saved_entries(lines).union(profiles.saved_entries(lines, legacy=True))
     n_entries = F.col("entry").isNotNull().cast("int")
-    joined = materialize(
-        profiles.join_entries(entries, "run_id", "legacy", "label", n_entries=n_entries)
-    )
+    keys = ["run_id", "legacy", "label"]
+    joined = materialize(profiles.join_entries(entries, *keys, n_entries=n_entries))
     line = layouts.profile_line("label", "profile")
     write_reports(joined, ["run_id", "legacy"], "label", line, output_root)
-    return joined.drop("profile")
+    return joined.drop("profile").join(read_finished_runs(spark, output_root), keys, "right")

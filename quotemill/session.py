@@ -26,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only ASCII is ever lower-cased; loading the ICU case tables takes seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Iterations and micro-batches repeat their plans, and so can reuse code that is compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import shuffle_partitions
+
 BYTE_ORDER_MARK = "\ufeff"
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
+# Part files are numbered with five digits. More would no longer be in order by name.
+_MAX_FILES = 100_000
+
 
 def sort_for_output(rows: DataFrame, *keys: Column | str, single_file: bool = False) -> DataFrame:
     """Arrange rows so that the written files, taken in name order, ascend by ``keys``.
@@ -20,6 +25,8 @@ def sort_for_output(rows: DataFrame, *keys: Column | str, single_file: bool = Fa
     """
     if single_file:
         return rows.repartition(1).sortWithinPartitions(*keys)
+    if shuffle_partitions(rows) > _MAX_FILES:
+        return rows.repartitionByRange(_MAX_FILES, *keys).sortWithinPartitions(*keys)
     return rows.orderBy(*keys)
 
 

@@ -32,25 +32,29 @@ SCHEMAS = {
 # By default Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Parquet writers start a new row group well before this size.
+_LARGEST_ROW_GROUP_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Scan one table.
 
     Finding words costs far more than scanning. With ``spread``, a table that is stored in too
-    few pieces to occupy the cores is first shuffled on its id. A large table never is.
+    few pieces to occupy the cores is first dealt out evenly. A large table never is.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and not _splits_into(table, path, cores // 2):
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 
 def _splits_into(table: DataFrame, path: str, n_tasks: int) -> bool:
+    """Whether a scan will give work to ``n_tasks`` tasks. The cheapest signs are tried first."""
     spark = table.sparkSession
-    size = filesystem.size_in_bytes(spark, path)
-    if size >= n_tasks << 30:
+    size = filesystem.disk_usage(spark, path).n_bytes
+    if size >= n_tasks * _LARGEST_ROW_GROUP_BYTES:
         return True
     files = table.inputFiles()
     if len(files) >= n_tasks:

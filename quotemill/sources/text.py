@@ -8,10 +8,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import filesystem
 from quotemill.operators.quotes import parse_quotes
+from quotemill.workspace import materialize
 
 # File name endings that make Spark's text reader decompress a file.
 _CODEC_SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
+# Opening a file takes about as long as reading this many bytes of it.
+_OPEN_COST_BYTES = 1 << 20
+
+# Fewer files than this are opened faster than a copy of them is written.
+_FEW_FILES = 500
+
 
 def read_lines(spark: SparkSession, folder: str, *, decompress: bool = True) -> DataFrame:
     """One row ``(file_name, line_text)`` per line of the files directly in ``folder``.
@@ -36,6 +43,20 @@ def read_quote_folder(spark: SparkSession, folder: str, *, decompress: bool = Tr
     return parse_quotes(read_lines(spark, folder, decompress=decompress))
 
 
+def read_quote_folder_once(
+    spark: SparkSession, folder: str, *, decompress: bool = True
+) -> DataFrame:
+    """``(author, quote_text)`` for a job that goes over its input repeatedly, as a sort does.
+
+    A folder of many small files is packed into a table first, so that each is opened only once.
+    Large files are cheaper to read again than to copy.
+    """
+    quotes = read_quote_folder(spark, folder, decompress=decompress).drop("file_name")
+    n_files, n_bytes = filesystem.disk_usage(spark, folder)
+    is_scattered = n_files >= _FEW_FILES and n_bytes < n_files * _OPEN_COST_BYTES
+    return materialize(quotes) if is_scattered else quotes
+
+
 def read_keyed_folders(spark: SparkSession, root: str, **key_types: str) -> DataFrame:
     """The keys and ``line_text`` of the text files in ``key=value`` subfolders of ``root``."""
     lines = spark.read.text(root)

@@ -11,7 +11,9 @@ from quotemill.operators.quotes import parse_quotes, rejected_lines, word_occurr
 from quotemill.sinks.store import Table, UpsertedTable
 from quotemill.streaming.job import StreamJob
 
-_ORIGIN = "line_id BIGINT, feed STRING, file_name STRING, byte_offset BIGINT, landed_at TIMESTAMP_NTZ"
+_ORIGIN = (
+    "line_id BIGINT, feed STRING, file_name STRING, byte_offset BIGINT, landed_at TIMESTAMP_NTZ"
+)
 
 
 class QuoteCountStream(StreamJob):
@@ -35,7 +37,8 @@ class WordCountStream(StreamJob):
 class NewWordStream(StreamJob):
     """When and from whom each word first came, by ``landed_at`` and then ``line_id``.
 
-    A line that is read later but landed earlier corrects the entry.
+    A line that is read later but landed earlier corrects the entry. A batch stores only the
+    entries that it added or corrected, which it knows by its own timestamp.
     """
 
     tables = {
@@ -45,10 +48,11 @@ class NewWordStream(StreamJob):
     }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        line = F.struct("landed_at", "line_id", "author").alias("line")
+        batch_time = F.current_timestamp()
+        line = F.struct("landed_at", "line_id", "author", batch_time.alias("read_at")).alias("line")
         uses = word_occurrences(parse_quotes(stream), line)
         firsts = uses.groupBy("word").agg(F.min("line").alias("line"))
-        return firsts.select(
+        return firsts.where(F.col("line.read_at") == batch_time).select(
             "word",
             F.to_date("line.landed_at").alias("first_day"),
             F.col("line.line_id").alias("first_line_id"),

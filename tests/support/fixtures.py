@@ -27,11 +27,12 @@ def settings(spark, changed):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any date that wrongly depends on it.
+    # A task gets two attempts, and a zone far from UTC shows up any date that depends on it.
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

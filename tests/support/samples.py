@@ -54,7 +54,9 @@ ODD_LINES = [
 
 ODD_FILES = {
     "line ends.txt": b"\xef\xbb\xbfBom\tfirst\r\nCr\tsecond\rLf\tthird\n\n\r\nEnd\tfourth",
-    "bytes+50%.tsv": b"Ba\xffd\tab\xff\xfecd\n\xf0\x9f\x98\x80\temoji\nCut\xe2\x82\t\xed\xa0\x80half\n",
+    "bytes+50%.tsv": (
+        b"Ba\xffd\tab\xff\xfecd\n\xf0\x9f\x98\x80\temoji\nCut\xe2\x82\t\xed\xa0\x80half\n"
+    ),
     "twice[1]": b"\xef\xbb\xbf\xef\xbb\xbfMarks\tonly the first goes\n",
     "empty": b"",
     "only mark": b"\xef\xbb\xbf",

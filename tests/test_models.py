@@ -120,7 +120,7 @@ def test_holdout_predictions_are_those_of_naive_bayes(spark, folder):
 
 def test_attribution_ties_go_to_the_smaller_name(spark):
     model = AuthorModel(quote_frame(spark, [("Bo", "time"), ("Ann", "tide"), ("Wordless", "no")]))
-    unsigned = quote_frame(spark, [(None, "time tide"), (None, "unknown"), (None, "time"), (None, "")])
+    unsigned = quote_frame(spark, [(None, text) for text in ("time tide", "unknown", "time", "")])
     found = model.predict(unsigned, "line_id").drop("score")
     assert rows(found) == [(0, "Ann"), (1, "Ann"), (2, "Bo")]
 
@@ -176,6 +176,7 @@ def test_collections_with_nothing_to_learn_from(spark, tmp_path, lines):
     folder = samples.write_collection(tmp_path, quote_lines=samples.line_rows(lines))
     authors = sorted(plain.vocabularies(plain.quotes(lines)))
     assert rows(queries.similar_authors(spark, folder)) == []
-    assert rows(queries.author_clusters(spark, folder)) == [(a, 0, pytest.approx(0)) for a in authors]
+    one_cluster = [(author, 0, pytest.approx(0)) for author in authors]
+    assert rows(queries.author_clusters(spark, folder)) == one_cluster
     assert sorted(row.author for row in queries.quote_topics(spark, folder).collect()) == authors
     assert all(-1 <= row.cosine <= 1 for row in queries.related_words(spark, folder).collect())

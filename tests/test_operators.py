@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -10,16 +11,15 @@ from quotemill.operators.graph import connected_components, pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.neighbours import nearest_neighbours
 from quotemill.operators.quotes import as_quotes
-from quotemill.operators.ranking import running_totals, top_rows
+from quotemill.operators.ranking import running_totals, top_per_group, top_rows
 from tests.support import plain, samples
 from tests.support.fixtures import settings
 from tests.support.results import in_order, quote_frame, rows
 
 
 def test_any_keyed_text_table_can_be_counted(spark):
-    table = spark.createDataFrame(
-        [("", "some text"), ("b", None), (None, "nobody"), ("", "text")], "shelf STRING, body STRING"
-    )
+    shelved = [("", "some text"), ("b", None), (None, "nobody"), ("", "text")]
+    table = spark.createDataFrame(shelved, "shelf STRING, body STRING")
     quotes = as_quotes(table, "shelf", "body")
     assert rows(counts.quote_counts(quotes)) == [("", 2), ("b", 1)]
     assert rows(counts.author_word_counts(quotes)) == [("", "some", 1), ("", "text", 2)]
@@ -31,12 +31,14 @@ def test_profile_sections_add_up_to_the_profiles(spark):
     joined = {}
     for section in sorted(sections.collect()):
         joined.setdefault(section.author, []).extend(section.words)
-    assert joined == {name: sorted(used.items()) for name, used in plain.vocabularies(pairs).items()}
+    expected = plain.vocabularies(pairs)
+    assert joined == {author: sorted(used.items()) for author, used in expected.items()}
 
 
 @pytest.fixture
 def skewed(spark):
-    key = F.when(F.col("id") < 2000, "hot").when(F.col("id") > 2010, (F.col("id") % 1500).cast("string"))
+    number = F.col("id")
+    key = F.when(number < 2000, "hot").when(number > 2010, (number % 1500).cast("string"))
     return spark.range(6000).withColumn("key", key)
 
 
@@ -55,6 +57,14 @@ def test_hot_key_is_joined_by_several_tasks(skewed):
     assert len({task for key, task in placed if key == "hot"}) > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_equal_rows_are_joined_by_several_tasks(spark):
+    copies = spark.range(0, 1200, 1, 12).select(F.lit("hot").alias("key"))
+    joined = Lookup(counts.count_by(copies, "key"), "key", weight="n").join(copies)
+    per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 1200 and max(per_task.values()) < 1200
+
+
 def test_broadcast_depends_on_the_uncompressed_size(spark):
     def lookup(length):
         return Lookup(spark.range(10).withColumn("text", F.repeat(F.lit("a"), length)), "id")
@@ -75,6 +85,13 @@ def test_running_totals_span_partitions(spark):
     assert rows(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("k", [3, 1200])
+def test_leaders_of_a_group_that_spans_tasks(spark, k):
+    numbers = spark.range(0, 9000, 1, 3).withColumn("group", F.col("id") % 2)
+    found = top_per_group(numbers, "group", ["id"], k, "place")
+    assert rows(found) == in_order((n, n % 2, n // 2 + 1) for n in range(2 * k))
+
+
 def test_top_rows_break_ties(spark):
     table = spark.createDataFrame([("c", 2), ("b", 2), ("a", 1), ("d", 3)], "name STRING, n INT")
     assert rows(top_rows(table, "n", "name", 2, "place")) == [("b", 2, 2), ("d", 3, 1)]
@@ -93,7 +110,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 def test_pagerank_with_a_hub_that_needs_several_slices(spark):
     n_leaves = 5000
     edges = spark.range(1, n_leaves + 1).select(F.lit(0).cast("long"), "id", F.lit(2))
-    scores = {row.node: row.score for row in pagerank(edges.toDF("a", "b", "weight"), 7, 0.85).collect()}
+    ranked = pagerank(edges.toDF("a", "b", "weight"), 7, 0.85)
+    scores = {row.node: row.score for row in ranked.collect()}
     hub = leaf = 1 / (n_leaves + 1)
     for _ in range(7):
         restart = 0.15 / (n_leaves + 1)

@@ -25,7 +25,8 @@ def plan_of(spark, split_dir, capsys, monkeypatch):
     """The executed plans of a query's stored steps and of its result, as one text."""
     steps = []
     write = DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "write", property(lambda step: steps.append(step) or write(step)))
+    recording_write = property(lambda step: steps.append(step) or write(step))
+    monkeypatch.setattr(DataFrame, "write", recording_write)
 
     def executed(step):
         step.collect()
@@ -91,7 +92,12 @@ def test_scans_read_only_what_they_need(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["top_words_per_author", "top_authors_per_word", "author_signature_words", "ranked_quote_lookup"],
+    [
+        "top_words_per_author",
+        "top_authors_per_word",
+        "author_signature_words",
+        "ranked_quote_lookup",
+    ],
 )
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(plan_of, name):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(name))

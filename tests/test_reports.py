@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,8 +6,10 @@ import pytest
 from quotemill.plans import reports
 from quotemill.plans.all_reports import TotalsDiffer, all_reports_job, reconcile_reports
 from quotemill.plans.comparison import report_differences
+from quotemill.sinks.text import sort_for_output
 from quotemill.sources import reports as written
 from tests.support import plain, samples
+from tests.support.fixtures import settings
 from tests.support.results import in_order, part_files, quote_frame, rows, written_lines
 
 LINES = samples.ODD_LINES + samples.random_lines(200)
@@ -73,6 +76,12 @@ def test_copies_of_one_line_are_written_by_several_tasks(spark, output_dir):
     assert sum(file.stat().st_size > 0 for file in part_files(output_dir)) > 1
 
 
+def test_report_never_has_more_files_than_sort_by_name(spark, capsys):
+    with settings(spark, {"spark.sql.shuffle.partitions": "250000"}):
+        sort_for_output(quote_frame(spark, [("Ann", "time")]), "author").explain()
+    assert re.search(r"rangepartitioning\(.*, 100000\)", capsys.readouterr().out)
+
+
 def test_occurrences_are_kept_on_request(spark, input_dir, output_dir, tmp_path):
     reports.author_word_count_job(spark, input_dir, output_dir, words_dir=str(tmp_path / "words"))
     assert_lists_occurrences(tmp_path / "words")

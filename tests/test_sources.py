@@ -5,7 +5,7 @@ import pytest
 from quotemill.sinks.text import write_report
 from quotemill.sources import reports
 from quotemill.sources.tables import read_table
-from quotemill.sources.text import folder_fingerprint, read_lines
+from quotemill.sources.text import folder_fingerprint, read_lines, read_quote_folder_once
 from tests.support import plain, samples
 from tests.support.fixtures import settings
 from tests.support.results import in_order, part_files, rows
@@ -34,6 +34,14 @@ def test_empty_folder_has_no_lines(spark, tmp_path):
     assert rows(read_lines(spark, str(tmp_path))) == []
 
 
+@pytest.mark.parametrize(("n_files", "is_packed"), [(3, False), (600, True)])
+def test_many_small_files_are_opened_only_once(spark, tmp_path, n_files, is_packed):
+    files = {f"{number}.txt": b"Ann\tquote %d\nno tab\n" % number for number in range(n_files)}
+    quotes = read_quote_folder_once(spark, samples.write_files(tmp_path, files))
+    assert rows(quotes) == in_order(("Ann", f"quote {number}") for number in range(n_files))
+    assert {file.endswith(".parquet") for file in quotes.inputFiles()} == {is_packed}
+
+
 def test_fingerprint_follows_the_visible_files(spark, tmp_path):
     folder = samples.write_lines(tmp_path, ["Ann\tfirst"])
     original = folder_fingerprint(spark, folder)

@@ -74,6 +74,13 @@ def test_new_words(run):
     assert rows(job.result()) == in_order(expected.values())
 
 
+def test_known_words_are_not_stored_again(spark, run):
+    in_order_of_landing = samples.line_rows(["Ann\ttime", "Bo\ttime flies", "Cy\ttime flies"])
+    job = run(lines.NewWordStream, in_order_of_landing, "quote_lines")
+    ever_written = spark.read.parquet(f"{job.store.folder}/register/*")
+    assert rows(ever_written.select("word", "first_author")) == [("flies", "Bo"), ("time", "Ann")]
+
+
 def test_ingest(run):
     job = run(lines.IngestStream, LINE_ROWS, "quote_lines")
     accepted = [(*row[:-1], *parts) for row in LINE_ROWS if (parts := plain.split_line(row[-1]))]
@@ -85,10 +92,10 @@ def test_ingest(run):
 
 def test_author_profiles(run):
     vocabularies = plain.vocabularies(record[1:3] for record in SIGNED)
-    expected = [
-        (author, used.total(), len(used), ", ".join(f"{w} : \t{n}" for w, n in sorted(used.items())))
-        for author, used in vocabularies.items()
-    ]
+    expected = []
+    for author, used in vocabularies.items():
+        profile = ", ".join(f"{word} : \t{n}" for word, n in sorted(used.items()))
+        expected.append((author, used.total(), len(used), profile))
     job = run(records.AuthorProfileStream, RECORDS, "quote_records")
     assert rows(job.result()) == in_order(expected)
 
