@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from quotemill.operators.counts import count_by
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import Lookup
-from quotemill.operators.quotes import nearby_word_pairs, nearby_word_totals, words_in_context
+from quotemill.operators.quotes import (
+    gathered_by_author,
+    nearby_word_pairs,
+    nearby_word_totals,
+    words_in_context,
+)
 
 
 def recurring_phrases(
     quotes: DataFrame, lengths: tuple[int, ...] = (2, 3), min_count: int = 2
 ) -> DataFrame:
     """Runs of successive words that occur at least ``min_count`` times, and their authors."""
-    starts = words_in_context(quotes, "author").withColumn("n_words", F.explode(F.lit([*lengths])))
+    places = words_in_context(gathered_by_author(quotes), "author")
+    starts = places.withColumn("n_words", F.explode(F.lit([*lengths])))
     phrase = F.array_join(F.slice("words", F.col("index") + 1, F.col("n_words")), " ")
     per_author = count_by(
         starts.where(F.col("index") + F.col("n_words") <= F.size("words")),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.words import words
-from quotemill.operators.quotes import word_occurrences
+from quotemill.operators.quotes import gathered_by_author, word_occurrences
 
 # HyperLogLog with 2^14 registers: 16 KiB at most, and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -27,7 +27,7 @@ def author_vocabulary(quotes: DataFrame) -> DataFrame:
     """Each author's exact ``n_words`` and estimated number of distinct words."""
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_PRECISION))
     return (
-        word_occurrences(quotes, "author")
+        word_occurrences(gathered_by_author(quotes), "author")
         .groupBy("author")
         .agg(
             F.count("*").alias("n_words"),

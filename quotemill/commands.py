@@ -35,7 +35,8 @@ TABLE_COUNTS = {
 STREAMS = {
     "quote-counts": (lines.QuoteCountStream, None),
     "word-counts": (lines.WordCountStream, None),
-    "ingest": (lines.IngestStream, "quote_lines"),
+    "ingest": (lines.IngestStream, None),
+    "ingest-table": (lines.IngestStream, "quote_lines"),
     "new-words": (lines.NewWordStream, "quote_lines"),
     "profiles": (records.AuthorProfileStream, "quote_records"),
     "daily-word-counts": (records.DailyWordCountStream, "quote_records"),
@@ -151,7 +152,7 @@ def merge_counts(
     table = MergedCounts(spark, store_dir)
     if saved_dir:
         table.start_from(read_lines(spark, saved_dir))
-    table.add_files(read_lines(spark, input_dir))
+    table.add_folder(input_dir)
 
 
 def apply_edits(

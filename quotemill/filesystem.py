@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import permutations
 from typing import NamedTuple
 from uuid import uuid4
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 
 
 class DiskUsage(NamedTuple):
+    """What a file or folder holds."""
+
     n_files: int
     n_bytes: int
 
@@ -26,6 +30,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     fs, location = _resolve(spark, path)
     return fs.exists(location)
 
@@ -67,6 +72,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder under ``parent`` that lasts until the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        fs, location = _resolve(spark, path)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small new file by renaming, so that nobody ever sees half of it."""
     fs, location = _resolve(spark, path)

@@ -29,6 +29,7 @@ MAX_SAVED_DIGITS = 10
 
 
 def total_line(key: Column | str, n: Column | str) -> Column:
+    """The line of an author or a word with its overall count."""
     return F.concat(key, F.lit(TOTAL_MARK), n)
 
 
@@ -39,10 +40,12 @@ def parse_total_line(line: Column | str, key: str) -> list[Column]:
 
 
 def word_line(author: Column | str, word: Column | str) -> Column:
+    """The line of one word occurrence."""
     return F.concat(author, F.lit(TAB), word)
 
 
 def is_word_line(line: Column | str) -> Column:
+    """Whether a line is an undamaged word occurrence."""
     return is_quote_line(line) & after_last(line, TAB).rlike(rf"\A{WORD_PATTERN}\z")
 
 
@@ -69,6 +72,7 @@ def parse_entry(entry: Column | str) -> list[Column]:
 
 
 def is_saved_count_line(line: Column | str) -> Column:
+    """Whether a line ends in an undamaged word and count. Its author may be any text."""
     return F.rlike(line, F.lit(rf"{TAB}[a-z]+{COUNT_MARK}[0-9]{{1,{MAX_SAVED_DIGITS}}}\z"))
 
 
@@ -84,6 +88,7 @@ def parse_count_line(line: Column | str) -> list[Column]:
 
 
 def full_label(author: Column | str) -> Column:
+    """The label of a profile that keeps the whole name."""
     return F.concat(author, F.lit(LABEL_MARK))
 
 
@@ -98,6 +103,7 @@ def legacy_label(text: Column | str) -> Column:
 
 
 def profile_line(label: Column | str, profile: Column | str) -> Column:
+    """The line of a label with its joined entries."""
     return F.concat(label, F.lit(TAB), profile)
 
 

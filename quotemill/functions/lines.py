@@ -27,14 +27,17 @@ def before_last(text: Column | str, mark: str, count: int = 1) -> Column:
 
 
 def author_of(line: Column | str) -> Column:
+    """Everything before the last tab."""
     return before_last(line, TAB)
 
 
 def quote_of(line: Column | str) -> Column:
+    """Everything after the last tab."""
     return after_last(line, TAB)
 
 
 def has_tab(text: Column | str) -> Column:
+    """Whether a text holds a tab anywhere."""
     return F.contains(text, F.lit(TAB))
 
 

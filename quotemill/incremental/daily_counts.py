@@ -20,6 +20,7 @@ def is_late() -> Column:
 
 
 def posted_day() -> Column:
+    """The date on which a record was posted, by its sender's clock."""
     return F.to_date("posted_at").alias("posted_day")
 
 
@@ -46,7 +47,8 @@ def backfill_daily_counts(records: DataFrame, table_dir: str) -> int:
     due = late.agg(F.sum(F.size(words("quote_text"))).alias("n_late")).where(F.col("n_late") > 0)
     stored = read_daily_counts(records.sparkSession, table_dir).where(F.col("n_late") > 0)
     done = stored.groupBy("posted_day").agg(F.sum("n_late").alias("n_late"))
-    stale_days = Lookup(due.join(done, ["posted_day", "n_late"], "anti"), "posted_day")
+    behind = due.join(done, ["posted_day", "n_late"], "anti")
+    stale_days = Lookup(behind, "posted_day", weight="n_late")
     if stale_days.n_rows:
         _write_days(stale_days.join(quotes, "semi"), table_dir, "dynamic")
     return stale_days.n_rows

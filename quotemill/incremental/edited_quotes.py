@@ -10,7 +10,7 @@ from quotemill.operators.quotes import as_quotes, distinct_records, word_occurre
 from quotemill.operators.ranking import top_per_group
 from quotemill.sinks.store import Store, SummedTable, UpsertedTable
 from quotemill.sources.tables import SCHEMAS
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, scratch_scope
 
 PUT = "put"
 DELETE = "delete"
@@ -42,7 +42,7 @@ class EditedQuotes:
         if self.store.next_version():
             return
         quotes = distinct_records(records, "author", "quote_text")
-        unedited = quotes.withColumn("is_deleted", F.lit(False))
+        unedited = quotes.withColumn("is_deleted", F.lit(False)).sortWithinPartitions("quote_id")
         self.store.commit(
             quotes=self.store.read("quotes").unionByName(unedited, allowMissingColumns=True),
             counts=_count_changes(quotes.withColumn("sign", F.lit(1))),
@@ -52,30 +52,15 @@ class EditedQuotes:
     def apply(self, edits: DataFrame) -> None:
         """Apply a batch of puts and deletes. Edits of any other kind are set aside."""
         is_known = F.coalesce(F.col("edit_kind").isin(PUT, DELETE), F.lit(False))
-        latest = top_per_group(
-            edits.where(is_known), "quote_id", [F.desc("edited_at"), F.desc("edit_id")], 1, "rank"
-        )
-        is_put = F.col("edit_kind") == PUT
-        proposed = latest.select(
-            "quote_id",
-            F.when(is_put, F.col("author")).alias("author"),
-            F.when(is_put, F.col("quote_text")).alias("quote_text"),
-            (~is_put).alias("is_deleted"),
-            F.struct("edited_at", "edit_id").alias("last_edit"),
-        )
-        edited_ids = Lookup(edits.select("quote_id").distinct(), "quote_id")
-        stored = self.store.read("quotes", only=lambda rows: edited_ids.join(rows, "semi"))
-        old = stored.select("quote_id", F.struct("author", "quote_text", "last_edit").alias("old"))
-        is_newer = F.col("old.last_edit").isNull() | (F.col("last_edit") > F.col("old.last_edit"))
-        changes = materialize(proposed.join(old, "quote_id", "left").where(is_newer))
-
-        added = changes.select("author", "quote_text", F.lit(1).alias("sign"))
-        withdrawn = changes.select("old.author", "old.quote_text", F.lit(-1))
-        self.store.commit(
-            quotes=changes.drop("old"),
-            counts=_count_changes(added.union(withdrawn)),
-            rejected_edits=edits.where(~is_known).distinct(),
-        )
+        with scratch_scope(self.store.spark):
+            changes = materialize(self._effective(edits.where(is_known)))
+            added = changes.select("author", "quote_text", F.lit(1).alias("sign"))
+            withdrawn = changes.select("old.author", "old.quote_text", F.lit(-1))
+            self.store.commit(
+                quotes=changes.drop("old").sortWithinPartitions("quote_id"),
+                counts=_count_changes(added.union(withdrawn)),
+                rejected_edits=edits.where(~is_known).distinct(),
+            )
 
     def apply_backlog(self, edits: DataFrame, n_batches: int = 2) -> None:
         """Work off many edits in batches of about equal size, each committed on its own."""
@@ -85,15 +70,40 @@ class EditedQuotes:
             self.apply(edits.where(batch == number))
 
     def quotes(self) -> DataFrame:
+        """``(quote_id, author, quote_text)`` as they stand after the edits so far."""
         live = self.store.read("quotes").where(~F.col("is_deleted"))
         return live.select("quote_id", "author", "quote_text")
 
     def counts(self) -> DataFrame:
+        """``(author, word, n)`` over the signed ones of :meth:`quotes`."""
         return self.store.read("counts")
 
     def rejected_edits(self) -> DataFrame:
+        """The edits of unknown kind, unchanged and once each."""
         return self.store.read("rejected_edits")
 
+    def _effective(self, edits: DataFrame) -> DataFrame:
+        """The new rows of the quotes that ``edits`` change, each with its ``old`` one."""
+        newest_first = [F.desc("edited_at"), F.desc("edit_id")]
+        is_put = F.col("edit_kind") == PUT
+        proposed = top_per_group(edits, "quote_id", newest_first, 1, "rank").select(
+            "quote_id",
+            F.when(is_put, F.col("author")).alias("author"),
+            F.when(is_put, F.col("quote_text")).alias("quote_text"),
+            (~is_put).alias("is_deleted"),
+            F.struct("edited_at", "edit_id").alias("last_edit"),
+        )
+        quote_id = F.col("quote_id")
+        ids = Lookup(
+            edits.select(quote_id).distinct(), "quote_id", low=F.min(quote_id), high=F.max(quote_id)
+        )
+        # Quotes are stored in order of their ids, so the range lets the scan skip the others.
+        in_range = quote_id.between(ids.totals["low"], ids.totals["high"])
+        stored = self.store.read("quotes", only=lambda rows: ids.join(rows.where(in_range), "semi"))
+        old = stored.select(quote_id, F.struct("author", "quote_text", "last_edit").alias("old"))
+        is_newer = F.col("old.last_edit").isNull() | (F.col("last_edit") > F.col("old.last_edit"))
+        return proposed.join(old, "quote_id", "left").where(is_newer)
+
 
 def _count_changes(signed_quotes: DataFrame) -> DataFrame:
     """What quotes that come (``sign`` 1) and go (``sign`` -1) do to the counts."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from quotemill.operators.counts import author_word_counts, count_by, saved_count
 from quotemill.operators.joins import Lookup
 from quotemill.operators.quotes import parse_quotes
 from quotemill.sinks.store import Store, SummedTable, Table
+from quotemill.sources.text import list_files, read_lines
+from quotemill.workspace import scratch_scope
 
 TABLES = {
     # n_saved_lines keeps a pair in the table even if its saved count is zero.
@@ -42,18 +46,34 @@ class MergedCounts:
         Files that were applied before are ignored, so a failed batch can just be offered again.
         """
         offered = count_by(lines, "file_name", name="n_lines")
-        new_files = Lookup(
-            offered.join(self.applied_files(), "file_name", "anti"), "file_name", weight="n_lines"
-        )
-        if new_files.n_rows:
-            counts = author_word_counts(parse_quotes(new_files.join(lines, "semi")))
-            unsaved = dict.fromkeys(("n_saved_lines", "n_saved"), F.lit(0).cast("long"))
-            self.store.commit(counts=counts.withColumns(unsaved), files=new_files.table)
+        with scratch_scope(self.store.spark):
+            new_files = Lookup(self._not_applied(offered), "file_name", weight="n_lines")
+            if new_files.n_rows:
+                counts = author_word_counts(parse_quotes(new_files.join(lines, "semi")))
+                unsaved = dict.fromkeys(("n_saved_lines", "n_saved"), F.lit(0).cast("long"))
+                self.store.commit(counts=counts.withColumns(unsaved), files=new_files.table)
         return new_files.n_rows
 
+    def add_folder(self, folder: str, files_per_batch: int = 10_000) -> int:
+        """Count the new files of an input folder without opening the others. Returns how many.
+
+        Each batch is committed on its own, so a large backlog keeps its progress after a failure.
+        """
+        waiting = self._not_applied(list_files(self.store.spark, folder))
+        names = (file.file_name for file in waiting.toLocalIterator())
+        lines = read_lines(self.store.spark, folder)
+        n_added = 0
+        while batch := list(islice(names, files_per_batch)):
+            n_added += self.add_files(lines.where(F.col("file_name").isin(batch)))
+        return n_added
+
     def counts(self) -> DataFrame:
         """``(author, word, n_saved, n)``: the starting count and the current one."""
         return self.store.read("counts").drop("n_saved_lines")
 
     def applied_files(self) -> DataFrame:
+        """``(file_name, n_lines)`` for the files that the counts include."""
         return self.store.read("files")
+
+    def _not_applied(self, files: DataFrame) -> DataFrame:
+        return files.join(self.applied_files(), "file_name", "anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.words import has_word
 from quotemill.operators.counts import count_by, quote_counts
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.quotes import word_occurrences
 from quotemill.workspace import materialize_with_totals
 
@@ -57,6 +57,9 @@ class AuthorModel:
         ``key`` must identify a quote. Ties go to the smaller name; without candidates both
         results are null.
         """
+        if self._habits.is_small:
+            # The join then moves nothing, so one shuffle of the quotes serves both sums below.
+            quotes = quotes.repartition(shuffle_partitions(quotes), *key)
         uses = self._habits.join(word_occurrences(quotes, *key), "left")
         known = F.struct(F.lit(_KNOWN).alias("number"), F.lit(0).cast("long").alias("n"))
         evidence = uses.select(*key, F.inline_outer(F.array_append("users", known)))

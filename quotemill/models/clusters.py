@@ -9,12 +9,11 @@ from __future__ import annotations
 import logging
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import Lookup
-from quotemill.operators.ranking import top_rows
-from quotemill.operators.vectors import AuthorVectors, multiply
+from quotemill.operators.vectors import AuthorVectors, multiply, per_position
 
 logger = logging.getLogger(__name__)
 
@@ -92,19 +91,14 @@ def _cosines_among(entries: DataFrame, ids: list[int]) -> dict[tuple[int, int],
     return {(first, second): cosine for first, second, cosine in sums.collect()}
 
 
-def _per_cluster(aggregate: str, k: int) -> Column:
-    """An array of the SQL ``aggregate`` for every cluster, whose number it names as ``{0}``."""
-    return F.expr(f"array({', '.join(aggregate.format(number) for number in range(k))})")
-
-
 def _membership(authors: DataFrame, k: int) -> Lookup:
     """Store each author's next ``cluster`` beside the present ``cluster_no``, with the totals."""
     return Lookup(
         authors,
         "id",
         weight="size",
-        n_members=_per_cluster("count_if(cluster = {0})", k),
-        private=_per_cluster("sum(if(cluster = {0}, private, 0))", k),
+        n_members=per_position("count_if(cluster = {0})", k),
+        private=per_position("sum(if(cluster = {0}, private, 0))", k),
         n_moved=F.count_if(~F.col("cluster").eqNullSafe(F.col("cluster_no"))),
     )
 
@@ -114,12 +108,12 @@ def _with_distances(members: Lookup, entries: DataFrame, k: int) -> DataFrame:
     by_word = members.join(entries).groupBy("word_id")
     sums = Lookup(
         by_word.agg(
-            _per_cluster("sum(if(cluster = {0}, weight, 0))", k).alias("vector"),
+            per_position("sum(if(cluster = {0}, weight, 0))", k).alias("vector"),
             F.count("*").alias("n_users"),
         ),
         "word_id",
         weight="n_users",
-        shared=_per_cluster("coalesce(sum(vector[{0}] * vector[{0}]), 0)", k),
+        shared=per_position("coalesce(sum(vector[{0}] * vector[{0}]), 0)", k),
     )
     n_members = members.totals["n_members"]
     parts = zip(n_members, sums.totals["shared"], members.totals["private"])

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import layouts
 from quotemill.functions.words import words
-from quotemill.operators.quotes import word_occurrences
+from quotemill.operators.quotes import gathered_by_author, word_occurrences
 
 
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
+    """``(*keys, name)``: the number of rows per key."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def sum_by(rows: DataFrame, *keys: Column | str, of: str = "n") -> DataFrame:
+    """``(*keys, n)``: the sum of the column ``of`` per key."""
     return rows.groupBy(*keys).agg(F.sum(of).alias("n"))
 
 
@@ -33,7 +35,7 @@ def word_counts(quotes: DataFrame, *by: str) -> DataFrame:
 
 def author_word_counts(quotes: DataFrame) -> DataFrame:
     """``(author, word, n)``: how often each author uses each word."""
-    return word_counts(quotes, "author")
+    return word_counts(gathered_by_author(quotes), "author")
 
 
 def author_usage(quotes: DataFrame) -> DataFrame:
@@ -42,7 +44,9 @@ def author_usage(quotes: DataFrame) -> DataFrame:
     A quote is counted at its first word, or in a row with a null word if it has none. So
     ``n_quotes`` summed by author gives :func:`quote_counts`.
     """
-    uses = quotes.select("author", F.posexplode_outer(words("quote_text")).alias("index", "word"))
+    uses = gathered_by_author(quotes).select(
+        "author", F.posexplode_outer(words("quote_text")).alias("index", "word")
+    )
     return uses.groupBy("author", "word").agg(
         F.count("word").alias("n"), F.count_if(F.zeroifnull("index") == 0).alias("n_quotes")
     )

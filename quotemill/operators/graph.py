@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import Lookup, shuffle_partitions
@@ -33,13 +33,11 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     uniform = 1 / max(nodes.n_rows, 1)
     next_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.table.select("id", "n_neighbours", F.lit(uniform).alias("score"))
+    scores = nodes.table.select("id", F.lit(uniform).alias("score"))
     for _ in range(iterations):
-        flows = Lookup(scores, "id", weight="n_neighbours").join(arcs)
-        scores = flows.groupBy(F.col("target").alias("id")).agg(
-            F.count("*").alias("n_neighbours"), next_score.alias("score")
-        )
-    return nodes.table.join(scores.select("id", "score"), "id").drop("id")
+        flows = nodes.keyed_by("id").with_values(scores).join(arcs)
+        scores = flows.groupBy(F.col("target").alias("id")).agg(next_score.alias("score"))
+    return nodes.table.join(scores, "id").drop("id")
 
 
 def _numbered_arcs(edges: DataFrame, nodes: Lookup) -> DataFrame:

@@ -51,6 +51,7 @@ class Lookup:
         )
         self.key = key
         self.n_rows: int = self.totals.pop("_rows")
+        self._measured = self.table
         self._weight = weight
         self._total_weight = self.totals.pop("_weight") or 1
         self._hot_keys: dict[str, DataFrame] = {}
@@ -68,6 +69,12 @@ class Lookup:
         rekeyed.key = key
         return rekeyed
 
+    def with_values(self, table: DataFrame) -> Lookup:
+        """Other facts about the same keys, of no greater size, so that the measurements hold."""
+        updated = copy(self)
+        updated.table = materialize(table)
+        return updated
+
     def join(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
         """Join the facts onto ``rows``, with ``suffix`` appended to their names, the key's too.
 
@@ -101,7 +108,7 @@ class Lookup:
         """
         piece = self._total_weight / (_PIECES_PER_TASK * shuffle_partitions(self.table))
         n_salts = F.ceil(F.sum(self._weight) / piece).alias("_n_salts")
-        keys = self.table.groupBy(F.xxhash64(self.key).alias("_hash")).agg(n_salts)
+        keys = self._measured.groupBy(F.xxhash64(self.key).alias("_hash")).agg(n_salts)
         return keys.where(F.col("_n_salts") > 1)
 
 

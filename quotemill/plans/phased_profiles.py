@@ -67,14 +67,17 @@ class PhasedProfileJob:
         return written
 
     def write_words(self) -> None:
+        """Phase 1: list every word occurrence of the input with its author."""
         quotes = read_quote_folder_once(self.spark, self.input_dir)
         reports.write_author_words(quotes, self.words_dir, single_file=self.single_file)
 
     def write_counts(self) -> None:
+        """Phase 2: count the equal lines of phase 1."""
         word_lines = self._lines(self.words_dir)
         reports.write_line_counts(word_lines, self.counts_dir, single_file=self.single_file)
 
     def write_profiles(self) -> None:
+        """Phase 3: join the counts of phase 2 into one line per label."""
         reports.write_entries(self._entries(), self.profiles_dir, single_file=self.single_file)
 
     def read_result(self, *, numbered: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ One job at a time may write to a store.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from quotemill import filesystem
 from quotemill.workspace import run_together
 
+logger = logging.getLogger(__name__)
+
 _VERSION = "_version"
 
 # How many folders are merged into one. It is part of the layout of existing stores.
@@ -37,6 +40,7 @@ class Table:
     key: tuple[str, ...] = ()
 
     def merge(self, changes: DataFrame) -> DataFrame:
+        """What the changes of several versions amount to."""
         return changes
 
     def _values(self, changes: DataFrame) -> list[str]:
@@ -109,6 +113,7 @@ class Store:
 
         run_together(self.spark, *(partial(write, name) for name in self.tables))
         filesystem.write_marker(self.spark, self._marker(version), "")
+        logger.info("committed version %d of %s", version, self.folder)
 
     def _changes(self, name: str, versions: set[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.tables[name].schema}, {_VERSION} BIGINT")

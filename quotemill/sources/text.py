@@ -72,6 +72,11 @@ def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataF
     return _as_lines(_visible_files(spark, reader, folder))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file that :func:`read_lines` would open."""
+    return _visible_files(spark, spark.read.format("binaryFile"), folder).select(_file_name())
+
+
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of the names, sizes and change times of an input folder's files."""
     files = _visible_files(spark, spark.read.format("binaryFile"), folder)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import filesystem
 from quotemill.sinks.store import Store, Table
+from quotemill.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -58,7 +59,8 @@ class StreamJob(ABC):
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         expected = self.store.next_version()
         if batch_id == expected:
-            self.store.commit(**self.changes(batch))
+            with scratch_scope(self.store.spark):
+                self.store.commit(**self.changes(batch))
         elif batch_id == expected - 1:
             # The tables have this batch, but the stream's own state must still take it in.
             batch.write.format("noop").mode("overwrite").save()

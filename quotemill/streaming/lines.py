@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.lines import OK
 from quotemill.operators import counts
@@ -61,7 +62,10 @@ class NewWordStream(StreamJob):
 
 
 class IngestStream(StreamJob):
-    """Append valid lines to the table ``quotes`` and the others to ``quarantine``, together."""
+    """Append valid lines to the table ``quotes`` and the others to ``quarantine``, together.
+
+    Lines from plain text files tell only their ``file_name``; the rest of their origin is null.
+    """
 
     tables = {
         "quotes": Table(f"{_ORIGIN}, author STRING, quote_text STRING"),
@@ -70,7 +74,7 @@ class IngestStream(StreamJob):
     output_mode = "append"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return stream.to(StructType.fromDDL(f"{_ORIGIN}, line_text STRING"))
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"quotes": parse_quotes(batch), "quarantine": rejected_lines(batch)}

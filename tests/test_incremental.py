@@ -1,3 +1,4 @@
+import gzip
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -34,6 +35,18 @@ def test_files_are_merged_once(spark, tmp_path):
     assert rows(table.applied_files()) == in_order((name, len(ls)) for name, ls in files.items())
 
 
+def test_merging_a_folder_opens_only_its_new_files(spark, tmp_path):
+    table, inbox = MergedCounts(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    samples.write_files(inbox, {"old.gz": gzip.compress(b"Ann\ttime\n")})
+    assert table.add_folder(str(inbox)) == 1
+
+    new_files = dict.fromkeys(["a b", "c+d", "50%"], b"Ann\ttime\n")
+    samples.write_files(inbox, {"old.gz": b"made unreadable for the test", **new_files})
+    assert table.add_folder(str(inbox), files_per_batch=2) == 3
+    assert table.add_folder(str(inbox)) == 0
+    assert rows(table.counts()) == [("Ann", "time", 0, 4)]
+
+
 def test_edits_may_come_in_any_order_and_more_than_once(spark, odd_dir, tmp_path):
     collection = EditedQuotes(spark, str(tmp_path))
     collection.start_from(read_table(spark, odd_dir, "quote_records"))

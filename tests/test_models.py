@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from heapq import nlargest
+from itertools import product
 from math import log, log1p
 
 import pytest
@@ -125,6 +126,14 @@ def test_attribution_ties_go_to_the_smaller_name(spark):
     assert rows(found) == [(0, "Ann"), (1, "Ann"), (2, "Bo")]
 
 
+def test_attribution_among_as_many_candidates_as_there_can_be(spark):
+    own_words = ["".join(parts) for parts in product(samples.VOCABULARY[:100], "abcde")]
+    quotes = quote_frame(spark, [(word.title(), f"{word} time") for word in own_words])
+    found = AuthorModel(quotes).predict(quotes, "line_id", "author").collect()
+    assert len(found) == 500
+    assert all(row.predicted_author == row.author for row in found)
+
+
 def test_attribution_without_candidates(spark):
     signed = quote_frame(spark, [(f"Writer {n}", "time") for n in range(3)])
     found = AuthorModel(signed, one_in=2).predict(quote_frame(spark, [(None, "time")]), "line_id")

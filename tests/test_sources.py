@@ -1,4 +1,5 @@
 import gzip
+import random
 
 import pytest
 
@@ -19,6 +20,17 @@ def test_raw_folder_is_read_like_plain_text(spark, tmp_path, decompress):
     assert rows(read_lines(spark, f"file://{folder}/", decompress=decompress)) == expected
 
 
+@pytest.mark.parametrize("name", ["noise.txt", "noise.gz"])
+def test_random_bytes_are_repaired_as_python_does_it(spark, tmp_path, name):
+    # Made-up noise of line ends and of the bytes at which UTF-8's rules change.
+    edges = b"a\t\r\n\x00\x7f\x80\x8f\x90\x9f\xa0\xbb\xbf\xc0\xc2\xdf\xe0\xed\xef\xf0\xf4\xf5\xff"
+    files = {name: bytes(random.Random(1).choices(edges, k=50_000))}
+    folder = samples.write_files(tmp_path, files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = rows(read_lines(spark, folder, decompress=False))
+    assert found == in_order(plain.folder_lines(files))
+
+
 def test_archives_are_unpacked(spark, tmp_path):
     folder = samples.write_files(tmp_path, {"a.gz": gzip.compress(b"Ann\tpacked\n")})
     assert rows(read_lines(spark, folder)) == [("a.gz", "Ann\tpacked")]

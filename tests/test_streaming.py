@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotemill import filesystem
+from quotemill import filesystem, workspace
 from quotemill.sources.tables import watch_table
 from quotemill.sources.text import watch_lines
 from quotemill.streaming import lines, records
@@ -90,6 +90,21 @@ def test_ingest(run):
     assert sum(row.n_lines for row in job.summary().collect()) == len(LINES)
 
 
+def test_ingest_of_text_files(run):
+    job = run(lines.IngestStream, ["Ann\ttime", "X\ttide", "no tab"])
+    accepted = job.result().select("file_name", "author", "quote_text")
+    assert rows(accepted) == [("0.txt", "Ann", "time")]
+    verdicts = ("no_tab", "ok", "short_author")
+    assert rows(job.summary()) == [(None, verdict, 1, 1) for verdict in verdicts]
+
+
+def test_batches_leave_no_intermediate_results_behind(run, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    run(records.DailyWordCountStream, RECORDS[:6], "quote_records")
+    assert list(shared.iterdir()) == []
+
+
 def test_author_profiles(run):
     vocabularies = plain.vocabularies(record[1:3] for record in SIGNED)
     expected = []

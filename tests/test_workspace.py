@@ -36,6 +36,15 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     assert all(shared in file for file in stored.inputFiles())
 
 
+def test_scope_frees_its_own_results_and_no_others(spark):
+    kept = workspace.materialize(spark.range(1))
+    with workspace.scratch_scope(spark):
+        (passing,) = workspace.run_together(spark, lambda: workspace.materialize(spark.range(1)))
+        assert rows(passing) == [(0,)]
+    assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
+    assert rows(kept) == rows(workspace.materialize(spark.range(1))) == [(0,)]
+
+
 def test_marker_is_written_only_once(spark, tmp_path):
     path = str(tmp_path / "marker")
     assert filesystem.read_marker(spark, path) is None
