@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.words import words
+from quotemill.functions.words import distinct_words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
 from quotemill.operators.quotes import computed_once, tokenized, words_in_context
@@ -119,9 +119,7 @@ def ranked_lookup(
     quotes: DataFrame, phrases: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
     """The ``k`` quotes that fit each ``(phrase_id, phrase_text)`` row best, by Okapi BM25."""
-    terms = phrases.select(
-        "phrase_id", F.explode(F.array_distinct(words("phrase_text"))).alias("word")
-    )
+    terms = phrases.select("phrase_id", F.explode(distinct_words("phrase_text")).alias("word"))
     watched = Lookup(terms.select("word", F.col("word").alias("term")).distinct(), "word")
 
     # Keeping each quote's first word as well yields the collection's totals from the same pass.

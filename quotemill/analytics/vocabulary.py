@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.words import distinct_words
 from quotemill.operators.counts import count_by, word_counts
-from quotemill.operators.quotes import words_in_context
 from quotemill.operators.ranking import running_totals, top_per_group, top_rows
 from quotemill.workspace import materialize, materialize_with_totals
 
@@ -16,14 +16,13 @@ def top_words(quotes: DataFrame, k: int = 100) -> DataFrame:
 
     A second pass looks at those words alone, which spares the shuffle of all author-word pairs.
     """
-    leaders = word_counts(quotes).orderBy(F.desc("n"), "word").limit(k).select("word")
-    uses = words_in_context(quotes, "author").join(F.broadcast(leaders), "word")
-    is_first_in_quote = F.array_position("words", F.col("word")) == F.col("index") + 1
-    per_author = uses.groupBy("word", "author").agg(
-        F.count("*").alias("n"), F.count_if(is_first_in_quote).alias("n_quotes")
-    )
-    totals = per_author.groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("n_quotes").alias("n_quotes"), F.count("*").alias("n_authors")
+    leaders = word_counts(quotes).orderBy(F.desc("n"), "word").limit(k)
+    held = quotes.select("author", F.explode(distinct_words("quote_text")).alias("word"))
+    holders = held.join(F.broadcast(leaders), "word")
+    totals = (
+        count_by(holders, "word", "n", "author", name="n_quotes")
+        .groupBy("word", "n")
+        .agg(F.sum("n_quotes").alias("n_quotes"), F.count("*").alias("n_authors"))
     )
     ranked = top_rows(totals, "n", "word", k, "word_rank")
     return ranked.select("word", "word_rank", "n", "n_quotes", "n_authors")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.words import words
+from quotemill.functions.words import distinct_words
 from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup
 from quotemill.workspace import materialize, materialize_with_totals
@@ -29,8 +29,8 @@ def frequent_word_sets(
     Only quotes with a word count, and each needs a unique ``line_id``. A set is only tried where
     it extends a frequent set by a frequent word.
     """
-    distinct_words = F.array_distinct(words("quote_text"))
-    uses = quotes.select("line_id", F.posexplode(distinct_words).alias("index", "word"))
+    each_word = F.posexplode(distinct_words("quote_text")).alias("index", "word")
+    uses = quotes.select("line_id", each_word)
     spread, totals = materialize_with_totals(
         uses.groupBy("word").agg(
             F.count("*").alias("n_quotes"), F.count_if(F.col("index") == 0).alias("n_opened")

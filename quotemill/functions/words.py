@@ -46,6 +46,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(cleaned(text), F.lit(WORD_PATTERN), 0)
 
 
+def distinct_words(text: Column | str) -> Column:
+    """The words of a text in the order of their first use, once each."""
+    return F.array_distinct(words(text))
+
+
 def has_word(text: Column | str) -> Column:
     """Whether :func:`words` would find anything. It stops reading at the first word."""
     pattern = f"{_LETTER}(?:{_DELETED}*+{_LETTER}){{{MIN_WORD_LENGTH - 1}}}"

@@ -13,6 +13,13 @@ from quotemill.workspace import materialize
 # File name endings that make Spark's text reader decompress a file.
 _CODEC_SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
+# By default Hadoop seeks a checksum file beside each local file. That fails on a name with a
+# colon, such as a time of day, and on a file that was edited after Hadoop wrote it.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # Opening a file takes about as long as reading this many bytes of it.
 _OPEN_COST_BYTES = 1 << 20
 
@@ -92,7 +99,7 @@ def _visible_files(
     Left to itself, Spark would take a subfolder named ``key=value`` for a partition, read it and
     ignore the files beside it.
     """
-    files = reader.option("recursiveFileLookup", "true").load(folder)
+    files = reader.options(recursiveFileLookup=True, **_WITHOUT_LOCAL_CHECKSUMS).load(folder)
     path = F.col("_metadata.file_path")
     depth = filesystem.qualified(spark, folder).rstrip("/").count("/") + 2
     is_hidden = F.col("_metadata.file_name").startswith("_")

@@ -58,6 +58,9 @@ ODD_FILES = {
         b"Ba\xffd\tab\xff\xfecd\n\xf0\x9f\x98\x80\temoji\nCut\xe2\x82\t\xed\xa0\x80half\n"
     ),
     "twice[1]": b"\xef\xbb\xbf\xef\xbb\xbfMarks\tonly the first goes\n",
+    "drop-10:00": b"Clock\tcolon\n",
+    "edited": b"Editor\tstale checksum\n",
+    ".edited.crc": b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00",
     "empty": b"",
     "only mark": b"\xef\xbb\xbf",
     "_skip": b"Hidden\tunderscore\n",

@@ -6,6 +6,7 @@ import pytest
 
 from quotemill.analytics import search
 from quotemill.analytics.spellings import spelling_groups
+from quotemill.analytics.vocabulary import top_words
 from quotemill.analytics.word_sets import frequent_word_sets
 from tests.support import plain, samples
 from tests.support.results import quote_frame, rows
@@ -56,6 +57,11 @@ def test_spelling_groups_of_long_names_agree_with_comparing_all_pairs(spark):
     assert groups_of(spark, names) == set(group_of.values())
 
 
+def test_top_words_of_a_very_long_quote(spark):
+    quotes = quote_frame(spark, [("Ann", "tide " * 100_000 + "time " * 100_000), ("Bo", "time")])
+    assert rows(top_words(quotes)) == [("tide", 2, 100_000, 1, 1), ("time", 1, 100_001, 2, 2)]
+
+
 def test_word_sets_agree_with_counting_all_subsets(spark):
     pairs = plain.quotes(samples.ODD_LINES + samples.random_lines(400))
     baskets = [sorted(set(plain.words(quote))) for _, quote in pairs if plain.words(quote)]

@@ -127,3 +127,14 @@ def test_neighbour_search_is_exact_when_all_cells_are_probed(spark):
     nearest = np.argsort(-points @ points.T)[:, 1:4].tolist()
     expected = [(i, j, rank) for i, row in enumerate(nearest) for rank, j in enumerate(row, 1)]
     assert rows(found.drop("cosine")) == in_order(expected)
+
+
+@pytest.mark.parametrize("recall", [0.7, 0.95])
+def test_neighbour_search_is_as_wide_as_the_wanted_recall_needs(spark, recall):
+    points = np.random.default_rng(1).normal(size=(3000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+    found = nearest_neighbours(vectors, 5, recall).collect()
+    nearest = np.argsort(-points @ points.T)[:, 1:6]
+    reached = sum(row.neighbour in nearest[row.id] for row in found) / nearest.size
+    assert recall - 0.03 <= reached <= recall + 0.07
