@@ -6,18 +6,18 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, StringType, StructType
 
 from quotemill.workspace import materialize, materialize_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # A hot key is cut into pieces of which this many fill a task, so that they even out.
 _PIECES_PER_TASK = 4
 
 _ROW_OVERHEAD_BYTES = 32
-_NUMBER_BYTES = {FloatType(): 4, DoubleType(): 8}
+_VALUE_OVERHEAD_BYTES = 16
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, StructType)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,8 +40,11 @@ class Lookup:
     The aggregates ``totals`` are evaluated over the table on the way, into ``self.totals``.
     """
 
+    default_limit = 64 << 20
+
     def __init__(self, table: DataFrame, key: str, weight: str | None = None, **totals: Column):
-        row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+        sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+        row_bytes = sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
         self.table, self.totals = materialize_with_totals(
             table,
             _rows=F.count("*"),
@@ -58,7 +61,7 @@ class Lookup:
 
         n_bytes = self.totals.pop("_bytes") or 0
         conf = table.sparkSession.conf
-        limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(self.default_limit)))
         self.is_small = n_bytes <= limit
         # A hash join spares sorting the rows, but needs a partition of the facts in memory.
         self._strategy = "shuffle_hash" if n_bytes <= limit * shuffle_partitions(table) else "merge"
@@ -88,7 +91,8 @@ class Lookup:
             return rows.join(facts.hint(self._strategy), key, how)
 
         # The task number tells equal rows apart. Unlike a random salt, it is the same in a retry.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_n_salts")
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "_n_salts")
         all_salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
         salted = self._with_salt_count(rows, key).select(*rows.columns, salt.alias("_salt"))
         copies = self._with_salt_count(facts, key).select(*facts.columns, all_salts.alias("_salt"))
@@ -112,16 +116,17 @@ class Lookup:
         return keys.where(F.col("_n_salts") > 1)
 
 
-def _field_bytes(field: StructField) -> Column:
+def _value_bytes(value: Column, kind: DataType) -> Column:
     """A generous estimate of a value's size in memory."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
+    nothing = F.lit(0).cast("long")
+    if not isinstance(kind, _VARYING_TYPES):
+        return F.lit(8)
+    if isinstance(kind, StructType):
+        size = sum((_value_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif not isinstance(kind, ArrayType):
         size = F.octet_length(value)
-    elif isinstance(field.dataType, ArrayType):
-        element_bytes = _NUMBER_BYTES.get(field.dataType.elementType, _ROW_OVERHEAD_BYTES)
-        size = F.size(value).cast("long") * element_bytes
-        if isinstance(field.dataType.elementType, StringType):
-            size += F.octet_length(F.array_join(value, ""))
+    elif isinstance(kind.elementType, _VARYING_TYPES):
+        size = F.aggregate(value, nothing, lambda n, item: n + _value_bytes(item, kind.elementType))
     else:
-        return F.lit(8)
-    return F.coalesce(size, F.lit(0)) + 16
+        size = F.size(value).cast("long") * (4 if kind.elementType == FloatType() else 8)
+    return F.coalesce(size, nothing) + _VALUE_OVERHEAD_BYTES

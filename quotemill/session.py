@@ -5,7 +5,8 @@ The library runs in any session; nothing here changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -48,3 +49,20 @@ def build_session(
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, then put the session's own back."""
+    explicit = spark._jsparkSession.sessionState().conf().contains
+    earlier = {name: spark.conf.get(name) for name in settings if explicit(name)}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            if name in earlier:
+                spark.conf.set(name, earlier[name])
+            else:
+                spark.conf.unset(name)

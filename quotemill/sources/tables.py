@@ -37,17 +37,19 @@ _LARGEST_ROW_GROUP_BYTES = 1 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Scan one table.
+    """Scan one table; with ``spread``, through :func:`spread_over_cores`."""
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(path))
+    return spread_over_cores(table, path) if spread else table
+
 
-    Finding words costs far more than scanning. With ``spread``, a table that is stored in too
-    few pieces to occupy the cores is first dealt out evenly. A large table never is.
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that is stored at ``path`` in too few pieces to occupy the cores.
+
+    That pays because finding words costs far more than scanning. A large table is left alone.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and not _splits_into(table, path, cores // 2):
-        return table.repartition(cores)
-    return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if _splits_into(table, path, cores // 2) else table.repartition(cores)
 
 
 def _splits_into(table: DataFrame, path: str, n_tasks: int) -> bool:

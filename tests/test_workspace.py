@@ -1,5 +1,3 @@
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,25 +5,22 @@ from quotemill import filesystem, workspace
 from tests.support.results import rows
 
 
-def session_like(master, configured=None):
-    context = SimpleNamespace(master=master, folder=None)
-    context.getCheckpointDir = lambda: context.folder
-    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
-    return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: configured})
+def test_configured_folder_is_used(spark, monkeypatch):
+    configured = {workspace.CHECKPOINT_SETTING: "hdfs:///shared"}
+    monkeypatch.setattr(spark.conf, "get", configured.get)
+    assert workspace.shared_folder(spark) == "hdfs:///shared"
 
 
-def test_configured_folder_is_used():
-    assert workspace.shared_folder(session_like("yarn", "hdfs:///shared")) == "hdfs:///shared"
+def test_default_lies_in_the_warehouse_and_leaves_the_context_alone(spark):
+    warehouse = filesystem.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    assert workspace.shared_folder(spark).startswith(f"{warehouse}/")
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
-def test_cluster_never_falls_back_on_a_local_folder():
+def test_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
-        workspace.shared_folder(session_like("yarn"))
-
-
-def test_local_session_gets_one_folder_of_its_own():
-    session = session_like("local[2]")
-    assert workspace.shared_folder(session) == workspace.shared_folder(session)
+        workspace.shared_folder(spark)
 
 
 def test_materialized_rows_come_from_the_shared_folder(spark):
