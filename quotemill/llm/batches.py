@@ -82,6 +82,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def divided_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`flat_bytes`: one binary value between each offset and the next."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """For each position and for the end, the next eight bytes as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

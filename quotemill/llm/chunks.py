@@ -12,6 +12,8 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 
+from quotemill.llm.batches import divided_bytes
+
 # A memo forgets its later half when it outgrows either of these.
 _MEMO_CHUNKS = 800_000
 _MEMO_CHARACTERS = 16 << 20
@@ -27,9 +29,7 @@ def cut_into_chunks(
     is_bound = np.append(cuts, True)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-    return chunks, np.searchsorted(bounds, offsets)
+    return divided_bytes(data, bounds).view(pa.large_string()), np.searchsorted(bounds, offsets)
 
 
 class ChunkMemo:

@@ -18,12 +18,29 @@ from quotemill.workspace import materialize
 
 KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
+# Spark would otherwise keep the shuffle files behind a stored result until it collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class CorpusLookup(Lookup):
     """A lookup that broadcasts less, since executors share their memory with Python workers."""
 
     default_limit = 8 << 20
 
+    def __init__(self, table: DataFrame, key: str, weight: str | None = None, **totals: Column):
+        with overridden(table.sparkSession, _FREE_SHUFFLES):
+            super().__init__(table, key, weight, **totals)
+
+
+class ShuffledLookup(CorpusLookup):
+    """A lookup with a fact for a good part of the corpus, which has one plan at every size."""
+
+    default_limit = Lookup.default_limit
+
+    def __init__(self, table: DataFrame, key: str, weight: str):
+        super().__init__(table, key, weight)
+        self.is_small = False
+
 
 def read_corpus_table(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
@@ -60,7 +77,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Continue from ``rows`` in the shared folder, and let Spark free the shuffles behind them."""
-    freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(rows.sparkSession, freeing):
-        stored = materialize(rows)
-    return stored.select("*")
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)

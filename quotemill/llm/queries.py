@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.chat import format_conversations
+from quotemill.llm.decontamination import find_leaks
 from quotemill.llm.documents import read_corpus_table, whole_text
 from quotemill.llm.embedding_dedup import embedding_components
+from quotemill.llm.packing import pack_by_retrieval
+from quotemill.llm.repeats import remove_repeats
 from quotemill.llm.secret_scan import BASE_RULES, SecretLedger
 from quotemill.llm.sharding import balanced_shards, record_size
 from quotemill.llm.simhash import simhash_components
 from quotemill.llm.token_counts import UnigramVocabulary, count_tokens
+from quotemill.llm.toxicity import ToxicityModel, learn_toxicity
 from quotemill.workspace import scratch_path
 
 N_SHARDS = 24
@@ -27,6 +31,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, without repeats of 200 bytes."""
+    return remove_repeats(_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: vectors of one label with a cosine from 0.98."""
     components = embedding_components(read_corpus_table(spark, data_dir, "embeddings"), 0.98)
@@ -42,6 +57,18 @@ def chat_snapshot_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return chats.withColumn("learned_spans", _listed(F.col("learned_spans"), "start", "end"))
 
 
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`packed_pieces` of all documents."""
+    return packed_pieces(_documents(spark, data_dir))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``, in windows of 2048."""
+    pieces = pack_by_retrieval(docs, tokenizer_file("byte_bpe_50k.json"), window=2048, end_id=1)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, size, text_crc32, law, shard, slot, grown_shard``: 24 shards in id order.
 
@@ -85,6 +112,24 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def lexicon_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` under the collection's :func:`toxicity_model`."""
+    score = toxicity_model(spark, data_dir).score()
+    scored = _documents(spark, data_dir).select("doc_id", _held_out(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The lexicon that ``labels`` teach, leaving a fifth of the ids aside to measure it on."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    return learn_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, item_id, similarity, start_word, end_word`` for each leak of a benchmark item."""
+    return find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` under the pieces and scores of ``piece_bpe_32k.model``."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
@@ -95,6 +140,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", spread=True)
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     entries = F.transform(structs, lambda entry: F.concat_ws(":", *(entry[f] for f in fields)))
     return F.array_join(entries, ",")

@@ -109,6 +109,21 @@ class SecretLedger:
         joined = CorpusLookup(tainted, "blob", weight="n_rows").join(rows, "left")
         return joined.select("row", F.coalesce("findings", F.array()).alias("findings"))
 
+    def redact(self, docs: DataFrame, mark: str = "<SECRET>") -> DataFrame:
+        """All rows and columns of ``docs``, with ``mark`` in place of what :meth:`scan` finds.
+
+        Findings that touch or overlap share one mark. Where a text changes, so does ``n_chars``,
+        if there is such a column. Other texts, null ones included, stay as they are.
+        """
+        is_tainted = F.size("findings") > 0
+        text = _covered(F.col("row.text"), F.col("findings"), mark)
+        row = F.col("row").withField("text", F.col("covered"))
+        if "n_chars" in docs.columns:
+            row = row.withField("n_chars", F.length("covered").cast(docs.schema["n_chars"].dataType))
+        scanned = self.scan(docs).withColumn("covered", F.when(is_tainted, text))
+        redacted = F.when(is_tainted, row).otherwise(F.col("row"))
+        return scanned.select(F.inline(F.array(redacted)))
+
     def _record_unseen(self, blobs: DataFrame, texts: DataFrame) -> None:
         """Scan one copy of each blob with the rule versions that it has not met."""
         seen = self.entries().groupBy("blob").agg(_union_of("rules"))
@@ -133,29 +148,23 @@ class SecretLedger:
         return F.sort_array(F.transform(findings, sortable))["finding"]
 
 
-def redacted(text: Column, findings: Column, mark: str = "<SECRET>") -> Column:
-    """``text`` with ``mark`` in place of each finding; those that touch or overlap share one.
-
-    A text without findings, a null one included, stays as it is.
-    """
+def _covered(text: Column, findings: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of its findings, of which there is at least one."""
 
     def cover(done: Column, finding: Column) -> Column:
-        gap = F.substr(text, F.greatest(done["end"], F.lit(0)) + 1, gap_length(done, finding))
+        resume = F.greatest(done["end"], F.lit(0))
+        gap = F.substr(text, resume + 1, finding["start"] - resume)
         longer = F.concat(done["text"], gap, F.lit(mark))
         return F.struct(
             F.when(finding["start"] > done["end"], longer).otherwise(done["text"]).alias("text"),
             F.greatest(done["end"], finding["end"]).alias("end"),
         )
 
-    def gap_length(done: Column, finding: Column) -> Column:
-        return finding["start"] - F.greatest(done["end"], F.lit(0))
-
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(-1).alias("end"))
-    covered = F.aggregate(findings, nothing, cover, finish)
-    return F.when(F.size(findings) > 0, covered).otherwise(text)
+    return F.aggregate(findings, nothing, cover, finish)
 
 
 def _union_of(arrays: str) -> Column:
