@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.filesystem import literal
 from quotemill.functions.words import words
 from quotemill.operators.quotes import gathered_by_author, word_occurrences
 
@@ -101,7 +102,7 @@ def write_daily_summaries(quotes: DataFrame, summary_dir: str, mode: str = "over
 
 def rolling_vocabulary(spark: SparkSession, summary_dir: str, days: int = 30) -> DataFrame:
     """Quotes, distinct words and distinct authors in the ``days`` up to each summarized day."""
-    summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
+    summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(literal(summary_dir))
     periods = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
         periods.groupBy(F.date_add("landed_day", "age").alias("landed_day"))

@@ -19,6 +19,14 @@ class DiskUsage(NamedTuple):
     n_bytes: int
 
 
+class FileInfo(NamedTuple):
+    """A file's full path, its size, and when it was last changed, in milliseconds."""
+
+    path: str
+    length: int
+    changed: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -48,6 +56,25 @@ def disk_usage(spark: SparkSession, path: str) -> DiskUsage:
     return DiskUsage(summary.getFileCount(), summary.getLength())
 
 
+def has_entry_like(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of anything directly in ``folder`` matches a glob pattern."""
+    return len(_entries_like(spark, folder, pattern)) > 0
+
+
+def files_like(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
+    """The files directly in ``folder`` whose names match a glob pattern."""
+    return [
+        FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in _entries_like(spark, folder, pattern)
+        if entry.isFile()
+    ]
+
+
+def _entries_like(spark: SparkSession, folder: str, pattern: str):
+    fs, location = _resolve(spark, folder)
+    return fs.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def count_row_groups(spark: SparkSession, file_uri: str) -> int:
     """How many row groups a Parquet file has, and so how many tasks can share it."""
     jvm = spark._jvm

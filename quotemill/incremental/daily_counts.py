@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.filesystem import require_separate
+from quotemill.filesystem import literal, require_separate
 from quotemill.functions.words import words
 from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.quotes import as_quotes, distinct_records, word_occurrences
@@ -56,7 +56,8 @@ def backfill_daily_counts(records: DataFrame, table_dir: str) -> int:
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(posted_day, word, n, n_late)``, where ``n_late`` is the part of ``n`` that came late."""
-    return spark.read.schema(SCHEMA).parquet(table_dir).select("posted_day", "word", "n", "n_late")
+    table = spark.read.schema(SCHEMA).parquet(literal(table_dir))
+    return table.select("posted_day", "word", "n", "n_late")
 
 
 def _dated_quotes(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.filesystem import require_separate
+from quotemill.filesystem import literal, require_separate
 from quotemill.functions import layouts
 from quotemill.functions.lines import is_long_enough, quote_line
 from quotemill.operators.counts import saved_counts
@@ -72,4 +72,4 @@ def _store(valid: DataFrame, table_dir: str, invalid: DataFrame, quarantine_dir:
 
 def _replace(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))

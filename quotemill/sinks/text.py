@@ -44,11 +44,13 @@ def write_report(
 
 def write_reports(rows: DataFrame, by: Sequence[str], key: str, line: Column, root: str) -> None:
     """Write one sorted report per value of the columns ``by``, in ``name=value`` subfolders."""
-    first_keys = rows.groupBy(*by).agg(F.min(key).alias(key), F.lit(True).alias("starts_report"))
-    at_risk = first_keys.where(F.col(key).startswith(BYTE_ORDER_MARK))
-    ordered = rows.join(at_risk, [*by, key], "left").orderBy(*by, key)
-    starts_file = _starts_task() | F.col("starts_report").isNotNull()
-    _write(ordered.select(*by, _protected(line, starts_file)), root, by)
+    starts_file = _starts_task()
+    is_at_risk = F.col(key).startswith(BYTE_ORDER_MARK)
+    if not rows.where(is_at_risk).isEmpty():
+        first_keys = rows.groupBy(*by).agg(F.min(key).alias(key), F.lit(True).alias("is_first"))
+        rows = rows.join(first_keys.where(is_at_risk), [*by, key], "left")
+        starts_file |= F.col("is_first").isNotNull()
+    _write(rows.orderBy(*by, key).select(*by, _protected(line, starts_file)), root, by)
 
 
 def _starts_task() -> Column:

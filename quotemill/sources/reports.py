@@ -6,12 +6,13 @@ it adds ``line_no``: the position from 1 when the report's files are taken in na
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.filesystem import literal
 from quotemill.functions import layouts
 from quotemill.functions.lines import TAB, after_last
-from quotemill.operators.ranking import running_totals_over_blocks
 from quotemill.sources.text import read_keyed_folders
 
 _LINE = "report_line"
@@ -19,17 +20,9 @@ _LINE = "report_line"
 
 def read_report(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
     """The lines of a report of any layout."""
-    lines = spark.read.text(folder)
-    if not numbered:
-        return lines.withColumnRenamed("value", _LINE)
-    located = lines.select(
-        F.col("value").alias(_LINE),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("arrival"),
-    )
-    lines = running_totals_over_blocks(located, "file", ["split", "arrival"], line_no=F.lit(1))
-    return lines.select(_LINE, "line_no")
+    if numbered:
+        return _numbered_lines(spark, folder)
+    return spark.read.text(literal(folder)).withColumnRenamed("value", _LINE)
 
 
 def read_quote_counts(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
@@ -96,5 +89,30 @@ def read_finished_runs(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("run_id", "legacy", label.alias("label"), F.col("line_text").alias(_LINE))
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the lines of each split, then add a split's offset to each line's place in it.
+
+    No line is shuffled. Both scans must cut the files alike, so they take their split size from a
+    session of their own, whose settings nobody changes.
+    """
+    pinned = spark.newSession()
+    split_size = "spark.sql.files.maxPartitionBytes"
+    pinned.conf.set(split_size, spark.conf.get(split_size))
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    lines = pinned.read.text(literal(folder)).select(
+        F.col("value").alias(_LINE),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("arrival"),
+    )
+    splits = lines.groupBy("file", "split")
+    sizes = splits.agg(F.count("*").alias("n"), F.max("arrival").alias("last")).toArrow()
+    sizes = sizes.sort_by([("file", "ascending"), ("split", "ascending")])
+    shifts = pc.subtract(pc.cumulative_sum(sizes["n"]), sizes["last"])
+    offsets = spark.createDataFrame(sizes.select(["file", "split"]).append_column("shift", shifts))
+    numbered = F.broadcast(offsets).join(lines, ["file", "split"])
+    return numbered.select(_LINE, (F.col("arrival") + F.col("shift")).alias("line_no"))
+
+
 def _entries(profile: str) -> Column:
     return F.split(profile, layouts.ENTRY_SEPARATOR)

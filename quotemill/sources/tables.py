@@ -29,6 +29,9 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, source STRING, text STRING",
 }
 
+# By default a stream silently passes over any file a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # By default Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -71,5 +74,9 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``folder``, laid out like the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+    """A stream of the Parquet files that arrive in ``folder``, laid out like the table ``name``.
+
+    A file is read however old it is, since moving or copying one often keeps its time.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE | options)
+    return reader.parquet(filesystem.literal(folder))

@@ -8,11 +8,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import filesystem
 from quotemill.operators.quotes import parse_quotes
+from quotemill.sources.raw_files import misnamed_files, read_plain_files
+from quotemill.sources.tables import ANY_FILE_AGE
 from quotemill.workspace import materialize
 
 # File name endings that make Spark's text reader decompress a file.
 _CODEC_SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
+# Spark's listing leaves out the files that Hadoop's shell is still uploading, and all named so.
+_UNLISTED = "[!_.]*._COPYING_"
+
 # By default Hadoop seeks a checksum file beside each local file. That fails on a name with a
 # colon, such as a time of day, and on a file that was edited after Hadoop wrote it.
 _WITHOUT_LOCAL_CHECKSUMS = {
@@ -27,38 +32,43 @@ _OPEN_COST_BYTES = 1 << 20
 _FEW_FILES = 500
 
 
-def read_lines(spark: SparkSession, folder: str, *, decompress: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row ``(file_name, line_text)`` per line of the files directly in ``folder``.
 
-    Subfolders and names starting with ``_`` or ``.`` are skipped. Lines end at LF, CR or CRLF.
-    A file's byte order mark is dropped and bytes that are not UTF-8 become U+FFFD. Files named
-    like archives (``.gz``, ``.bz2``, ...) are unpacked unless ``decompress`` is false.
+    Only subfolders and names starting with ``_`` or ``.`` are skipped. Lines end at LF, CR or
+    CRLF. A file's byte order mark is dropped and bytes that are not UTF-8 become U+FFFD. Files
+    named ``.gz``, ``.bz2`` or ``.deflate`` are unpacked if they start like such an archive, and
+    then fail the scan if they are damaged. All others are plain text, whatever their names.
     """
-    lines = _visible_files(spark, spark.read.format("text"), folder)
-    if decompress:
-        return _as_lines(lines)
-    suffix = F.lower(F.substring_index("_metadata.file_name", ".", -1))
-    named_like_archive = suffix.isin(*_CODEC_SUFFIXES)
-    raw = _visible_files(spark, spark.read.format("binaryFile"), folder).where(named_like_archive)
-    return _as_lines(lines.where(~named_like_archive)).union(
-        raw.select(_file_name(), F.explode(_split_lines(F.col("content"))))
-    )
-
-
-def read_quote_folder(spark: SparkSession, folder: str, *, decompress: bool = True) -> DataFrame:
+    scan = _visible_files(spark, spark.read.format("text"), folder)
+    in_any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in _CODEC_SUFFIXES)
+    if not filesystem.has_entry_like(spark, folder, f"{{{_UNLISTED},*.{',*.'.join(in_any_case)}}}"):
+        return _as_lines(scan)
+
+    suffix = F.lower(F.substring_index("path", ".", -1))
+    suspects = _listed_files(spark, folder).where(suffix.isin(*_CODEC_SUFFIXES))
+    paths = [file.path for file in misnamed_files(suspects).collect()]
+    paths += [file.path for file in filesystem.files_like(spark, folder, _UNLISTED)]
+    if not paths:
+        return _as_lines(scan)
+    regular = scan.where(~_file_name().isin([path.rpartition("/")[2] for path in paths]))
+    others = read_plain_files(spark.createDataFrame(zip(paths), "path STRING"))
+    line = F.make_valid_utf8(F.col("value").cast("string"))
+    return _as_lines(regular).union(others.select("file_name", line))
+
+
+def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes in an input folder, as ``(file_name, author, quote_text)``."""
-    return parse_quotes(read_lines(spark, folder, decompress=decompress))
+    return parse_quotes(read_lines(spark, folder))
 
 
-def read_quote_folder_once(
-    spark: SparkSession, folder: str, *, decompress: bool = True
-) -> DataFrame:
+def read_quote_folder_once(spark: SparkSession, folder: str) -> DataFrame:
     """``(author, quote_text)`` for a job that goes over its input repeatedly, as a sort does.
 
     A folder of many small files is packed into a table first, so that each is opened only once.
     Large files are cheaper to read again than to copy.
     """
-    quotes = read_quote_folder(spark, folder, decompress=decompress).drop("file_name")
+    quotes = read_quote_folder(spark, folder).drop("file_name")
     n_files, n_bytes = filesystem.disk_usage(spark, folder)
     is_scattered = n_files >= _FEW_FILES and n_bytes < n_files * _OPEN_COST_BYTES
     return materialize(quotes) if is_scattered else quotes
@@ -66,7 +76,7 @@ def read_quote_folder_once(
 
 def read_keyed_folders(spark: SparkSession, root: str, **key_types: str) -> DataFrame:
     """The keys and ``line_text`` of the text files in ``key=value`` subfolders of ``root``."""
-    lines = spark.read.text(root)
+    lines = spark.read.text(filesystem.literal(root))
     if not lines.inputFiles():
         lines = lines.withColumns(dict.fromkeys(key_types, F.lit(None)))
     keys = (F.col(key).cast(key_type) for key, key_type in key_types.items())
@@ -74,21 +84,38 @@ def read_keyed_folders(spark: SparkSession, root: str, **key_types: str) -> Data
 
 
 def watch_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """:func:`read_lines` as a stream. ``options`` go to the file source."""
-    reader = spark.readStream.format("text").options(**options)
+    """:func:`read_lines` as a stream, for files of any age. ``options`` go to the file source.
+
+    A stream reads each file just once, so it waits for a ``._COPYING_`` upload to get its final
+    name. It unpacks by name alone.
+    """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    reader = spark.readStream.format("text").options(**ANY_FILE_AGE | options)
     return _as_lines(_visible_files(spark, reader, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file that :func:`read_lines` would open."""
-    return _visible_files(spark, spark.read.format("binaryFile"), folder).select(_file_name())
+    return _all_files(spark, folder).select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of the names, sizes and change times of an input folder's files."""
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "changed")))
+    return _all_files(spark, folder).select(F.concat_ws("-", F.count("*"), digest)).first()[0]
+
+
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    listed = _listed_files(spark, folder)
+    unlisted = filesystem.files_like(spark, folder, _UNLISTED)
+    return listed.union(spark.createDataFrame(unlisted, listed.schema)) if unlisted else listed
+
+
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, changed)`` for the visible files that Spark lists. None is opened."""
     files = _visible_files(spark, spark.read.format("binaryFile"), folder)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.select(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("changed"))
 
 
 def _visible_files(
@@ -96,10 +123,12 @@ def _visible_files(
 ) -> DataFrame:
     """Load the folder's own files. The filter removes the others before they are opened.
 
-    Left to itself, Spark would take a subfolder named ``key=value`` for a partition, read it and
-    ignore the files beside it.
+    Left to itself, Spark would take a subfolder named ``key=value`` for a partition, or one named
+    ``_spark_metadata`` for the log of a stream, and ignore the files beside it. It seeks no log
+    behind a pattern, so the folder is given as a pattern that only it matches.
     """
-    files = reader.options(recursiveFileLookup=True, **_WITHOUT_LOCAL_CHECKSUMS).load(folder)
+    itself = filesystem.literal(folder).rstrip("/") + "/{/}"
+    files = reader.options(recursiveFileLookup=True, **_WITHOUT_LOCAL_CHECKSUMS).load(itself)
     path = F.col("_metadata.file_path")
     depth = filesystem.qualified(spark, folder).rstrip("/").count("/") + 2
     is_hidden = F.col("_metadata.file_name").startswith("_")
@@ -113,8 +142,3 @@ def _file_name() -> Column:
 
 def _as_lines(scan: DataFrame) -> DataFrame:
     return scan.select(_file_name(), F.make_valid_utf8("value").alias("line_text"))
-
-
-def _split_lines(content: Column) -> Column:
-    text = F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\ufeff", "")
-    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"), 1)

@@ -32,14 +32,26 @@ def written_lines(folder):
     return text.split("\n")[:-1]
 
 
+def spoil_files_without(folder, column, value):
+    """Make the Parquet files unreadable that do not hold a value. Returns how many there were."""
+    files = Path(folder).rglob("part-*")
+    others = [file for file in files if value not in pq.read_table(file)[column].to_pylist()]
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    return len(others)
+
+
 def quote_frame(spark, pairs):
     """Quotes with a ``line_id``, from ``(author, quote)`` pairs."""
     numbered = [(line_id, *pair) for line_id, pair in enumerate(pairs)]
     return spark.createDataFrame(numbered, "line_id BIGINT, author STRING, quote_text STRING")
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    """The same columns, types and rows; floating-point numbers agree to nine digits."""
+def assert_matches_sql(frame, sql, data_dir, *, empty=False):
+    """The same columns, types and rows; floating-point numbers agree to nine digits.
+
+    Agreeing on nothing proves nothing, so there must be rows unless ``empty`` says otherwise.
+    """
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
@@ -48,6 +60,7 @@ def assert_matches_sql(frame, sql, data_dir):
         assert list(map(str, actual.types)) == list(map(str, expected.types))
         actual_rows, expected_rows = in_order(actual.fetchall()), in_order(expected.fetchall())
     assert len(actual_rows) == len(expected_rows)
+    assert bool(actual_rows) != empty
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         if actual_row != expected_row:
             assert actual_row == tuple(map(_with_tolerance, expected_row))

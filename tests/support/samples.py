@@ -67,6 +67,7 @@ ODD_FILES = {
     "_skip=1": b"Hidden\tunderscore and equals\n",
     ".skip": b"Hidden\tleading point\n",
     "sub/deeper": b"Hidden\tsubfolder\n",
+    "_spark_metadata/0": b"Hidden\tno log of a stream\n",
     "year=2024/deeper": b"Hidden\tpartition\n",
 }
 

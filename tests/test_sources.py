@@ -1,45 +1,75 @@
+import bz2
 import gzip
 import random
+import zlib
 
 import pytest
 
 from quotemill.sinks.text import write_report
-from quotemill.sources import reports
+from quotemill.sources import raw_files, reports
 from quotemill.sources.tables import read_table
-from quotemill.sources.text import folder_fingerprint, read_lines, read_quote_folder_once
+from quotemill.sources.text import (
+    folder_fingerprint,
+    list_files,
+    read_lines,
+    read_quote_folder_once,
+)
 from tests.support import plain, samples
 from tests.support.fixtures import settings
 from tests.support.results import in_order, part_files, rows
 
+PACKERS = {"gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
 
-@pytest.mark.parametrize("decompress", [True, False])
-def test_raw_folder_is_read_like_plain_text(spark, tmp_path, decompress):
+
+def test_raw_folder_is_read_like_plain_text(spark, tmp_path):
     folder = samples.write_files(tmp_path / "in put", samples.ODD_FILES)
     expected = in_order(plain.folder_lines(samples.ODD_FILES))
-    assert rows(read_lines(spark, folder, decompress=decompress)) == expected
-    assert rows(read_lines(spark, f"file://{folder}/", decompress=decompress)) == expected
+    assert rows(read_lines(spark, folder)) == expected
+    assert rows(read_lines(spark, f"file://{folder}/")) == expected
+
+
+@pytest.mark.parametrize("name", ["in[1]", "in*", "in?", "in{1,2}", "in\\1"])
+def test_folder_name_is_no_pattern(spark, tmp_path, name):
+    samples.write_lines(tmp_path / "in1", ["Sibling\twrong"])
+    folder = samples.write_lines(tmp_path / name, ["Ann\tright"])
+    assert rows(read_lines(spark, folder)) == [("lines.txt", "Ann\tright")]
+    assert rows(reports.read_report(spark, folder)) == [("Ann\tright",)]
 
 
 @pytest.mark.parametrize("name", ["noise.txt", "noise.gz"])
-def test_random_bytes_are_repaired_as_python_does_it(spark, tmp_path, name):
+def test_random_bytes_are_repaired_as_python_does_it(spark, tmp_path, name, monkeypatch):
+    monkeypatch.setattr(raw_files, "_BLOCK_BYTES", 17)
     # Made-up noise of line ends and of the bytes at which UTF-8's rules change.
     edges = b"a\t\r\n\x00\x7f\x80\x8f\x90\x9f\xa0\xbb\xbf\xc0\xc2\xdf\xe0\xed\xef\xf0\xf4\xf5\xff"
     files = {name: bytes(random.Random(1).choices(edges, k=50_000))}
     folder = samples.write_files(tmp_path, files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows(read_lines(spark, folder, decompress=False))
+        found = rows(read_lines(spark, folder))
     assert found == in_order(plain.folder_lines(files))
 
 
-def test_archives_are_unpacked(spark, tmp_path):
-    folder = samples.write_files(tmp_path, {"a.gz": gzip.compress(b"Ann\tpacked\n")})
-    assert rows(read_lines(spark, folder)) == [("a.gz", "Ann\tpacked")]
+def test_archives_are_unpacked_beside_plain_files_named_like_them(spark, tmp_path):
+    files = {f"a b+%.{suffix}": pack(b"Ann\tline\n") for suffix, pack in PACKERS.items()}
+    files |= {f"b.{suffix}": b"Ann\tline\n" for suffix in (*PACKERS, "GZ", "zst", "lz4", "snappy")}
+    folder = samples.write_files(tmp_path, files)
+    assert rows(read_lines(spark, folder)) == in_order((name, "Ann\tline") for name in files)
 
 
-def test_archive_names_can_be_ignored(spark, tmp_path):
-    files = {f"{name}.gz": content for name, content in samples.ODD_FILES.items()}
-    folder = samples.write_files(tmp_path, files)
-    assert rows(read_lines(spark, folder, decompress=False)) == in_order(plain.folder_lines(files))
+@pytest.mark.parametrize("suffix", PACKERS)
+def test_damaged_archive_fails_the_scan(spark, tmp_path, suffix):
+    # A made-up archive that breaks off halfway.
+    torn = PACKERS[suffix]("\n".join(samples.random_lines(200)).encode())[:500]
+    with pytest.raises(Exception, match="damaged|FAILED_READ_FILE"):
+        read_lines(spark, samples.write_files(tmp_path, {f"a.{suffix}": torn})).collect()
+
+
+@pytest.mark.parametrize("suffix", ["gz", "_COPYING_"])
+def test_misleading_names_hide_no_file(spark, tmp_path, suffix):
+    files = {f"{name}.{suffix}": content for name, content in samples.ODD_FILES.items()}
+    folder = samples.write_files(tmp_path / "in put", files)
+    expected = plain.folder_lines(files)
+    assert rows(read_lines(spark, folder)) == in_order(expected)
+    assert {(name,) for name, _ in expected} <= set(rows(list_files(spark, folder)))
 
 
 def test_empty_folder_has_no_lines(spark, tmp_path):
@@ -64,12 +94,15 @@ def test_fingerprint_follows_the_visible_files(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
+def test_lines_are_numbered_across_files_and_splits_without_a_shuffle(spark, tmp_path, capsys):
     numbers = spark.range(1, 3001)
     write_report(numbers, "id", numbers.id.cast("string"), str(tmp_path))
     assert len(part_files(tmp_path)) > 1
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        numbered = reports.read_report(spark, str(tmp_path), numbered=True).collect()
+        report = reports.read_report(spark, str(tmp_path), numbered=True)
+    numbered = report.collect()
+    report.explain()
+    assert "- Exchange" not in capsys.readouterr().out
     assert sorted(numbered, key=lambda row: row.line_no) == [(str(n), n) for n in range(1, 3001)]
 
 

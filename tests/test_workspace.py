@@ -4,23 +4,34 @@ from pyspark.sql import functions as F
 from quotemill import filesystem, workspace
 from tests.support.results import rows
 
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
-def test_configured_folder_is_used(spark, monkeypatch):
-    configured = {workspace.CHECKPOINT_SETTING: "hdfs:///shared"}
-    monkeypatch.setattr(spark.conf, "get", configured.get)
+
+@pytest.fixture
+def configured(spark, monkeypatch, tmp_path):
+    """The settings of a session that has no checkpoint folder, whatever the machine's defaults."""
+    values = {WAREHOUSE_SETTING: str(tmp_path)}
+    monkeypatch.setattr(spark.conf, "get", values.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    return values
+
+
+def test_configured_folder_is_used(spark, configured):
+    configured[workspace.CHECKPOINT_SETTING] = "hdfs:///shared"
     assert workspace.shared_folder(spark) == "hdfs:///shared"
 
 
-def test_default_lies_in_the_warehouse_and_leaves_the_context_alone(spark):
-    warehouse = filesystem.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    assert workspace.shared_folder(spark).startswith(f"{warehouse}/")
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_default_lies_in_the_warehouse_and_leaves_the_context_alone(spark, configured):
+    assert workspace.shared_folder(spark).startswith(f"file:{configured[WAREHOUSE_SETTING]}/")
 
 
-def test_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
+def test_cluster_takes_its_warehouse_only_if_that_is_shared(spark, configured, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(spark)
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: f"hdfs:{path}")
+    assert workspace.shared_folder(spark).startswith(f"hdfs:{configured[WAREHOUSE_SETTING]}/")
 
 
 def test_materialized_rows_come_from_the_shared_folder(spark):
