@@ -21,6 +21,7 @@ TABLES = {
         "quote_id BIGINT, author STRING, quote_text STRING, is_deleted BOOLEAN, "
         "last_edit STRUCT<edited_at: TIMESTAMP_NTZ, edit_id: BIGINT>",
         ("quote_id",),
+        bucket_by="quote_id",
     ),
     "counts": SummedTable("author STRING, word STRING, n BIGINT", ("author", "word")),
     "rejected_edits": UpsertedTable(SCHEMAS["quote_edits"], ("edit_id",)),
@@ -42,7 +43,7 @@ class EditedQuotes:
         if self.store.next_version():
             return
         quotes = distinct_records(records, "author", "quote_text")
-        unedited = quotes.withColumn("is_deleted", F.lit(False)).sortWithinPartitions("quote_id")
+        unedited = quotes.withColumn("is_deleted", F.lit(False))
         self.store.commit(
             quotes=self.store.read("quotes").unionByName(unedited, allowMissingColumns=True),
             counts=_count_changes(quotes.withColumn("sign", F.lit(1))),
@@ -57,7 +58,7 @@ class EditedQuotes:
             added = changes.select("author", "quote_text", F.lit(1).alias("sign"))
             withdrawn = changes.select("old.author", "old.quote_text", F.lit(-1))
             self.store.commit(
-                quotes=changes.drop("old").sortWithinPartitions("quote_id"),
+                quotes=changes.drop("old"),
                 counts=_count_changes(added.union(withdrawn)),
                 rejected_edits=edits.where(~is_known).distinct(),
             )
@@ -93,14 +94,9 @@ class EditedQuotes:
             (~is_put).alias("is_deleted"),
             F.struct("edited_at", "edit_id").alias("last_edit"),
         )
-        quote_id = F.col("quote_id")
-        ids = Lookup(
-            edits.select(quote_id).distinct(), "quote_id", low=F.min(quote_id), high=F.max(quote_id)
-        )
-        # Quotes are stored in order of their ids, so the range lets the scan skip the others.
-        in_range = quote_id.between(ids.totals["low"], ids.totals["high"])
-        stored = self.store.read("quotes", only=lambda rows: ids.join(rows.where(in_range), "semi"))
-        old = stored.select(quote_id, F.struct("author", "quote_text", "last_edit").alias("old"))
+        ids = Lookup(edits.select("quote_id").distinct(), "quote_id")
+        stored = self.store.read("quotes", only=ids)
+        old = stored.select("quote_id", F.struct("author", "quote_text", "last_edit").alias("old"))
         is_newer = F.col("old.last_edit").isNull() | (F.col("last_edit") > F.col("old.last_edit"))
         return proposed.join(old, "quote_id", "left").where(is_newer)
 

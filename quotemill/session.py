@@ -11,6 +11,14 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# The streams' state grows with the collection, so it belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "quotemill",
     "spark.ui.enabled": "false",
@@ -20,11 +28,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of words compress well, so even a small shuffle partition holds a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The streams' state grows with the collection, so it belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only ASCII is ever lower-cased; loading the ICU case tables takes seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Iterations and micro-batches repeat their plans, and so can reuse code that is compiled.
@@ -51,11 +54,15 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_set(spark: SparkSession, name: str) -> bool:
+    """Whether somebody has given a setting a value, as opposed to leaving it at its default."""
+    return spark.conf.get(name, None) is not None
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, then put the session's own back."""
-    explicit = spark._jsparkSession.sessionState().conf().contains
-    earlier = {name: spark.conf.get(name) for name in settings if explicit(name)}
+    earlier = {name: spark.conf.get(name) for name in settings if is_set(spark, name)}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

@@ -8,25 +8,35 @@ Every eighth batch writes the last eight merged into one, every 64th the last 64
 the folders that a read opens and the times that a row is rewritten grow only logarithmically.
 Nothing is ever deleted: see :meth:`Store.live_versions`.
 
+A table can be divided into hash buckets of one column, so that a batch reads only the buckets of
+its own keys. Each marker notes how many its version has, so the setting may grow with the store.
+
 One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import filesystem
+from quotemill.operators.joins import Lookup
 from quotemill.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
+BUCKETS_SETTING = "spark.quotemill.storeBuckets"
+DEFAULT_BUCKETS = 32
+
 _VERSION = "_version"
+_BUCKET = "_bucket"
+
+# Values are hashed to this many slots, which each version deals out to its own buckets.
+_N_SLOTS = 1 << 16
 
 # How many folders are merged into one. It is part of the layout of existing stores.
 _FAN_IN = 8
@@ -34,10 +44,11 @@ _FAN_IN = 8
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose changes are new rows. ``schema`` is DDL."""
+    """A table whose changes are new rows. ``schema`` is DDL, ``bucket_by`` one of its columns."""
 
     schema: str
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """What the changes of several versions amount to."""
@@ -89,12 +100,23 @@ class Store:
         """The versions that make up the tables now. The data folders of the rest are obsolete."""
         return _live_after(self.next_version())
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows of a table. ``only`` picks keys before the versions are merged."""
+    def read(self, name: str, only: Lookup | None = None) -> DataFrame:
+        """The current rows of a table, or ``only`` those with the keys of a lookup.
+
+        Its key must be the column that the table is bucketed by. Other buckets are not opened,
+        and Parquet's statistics skip what lies outside the range of the keys.
+        """
         versions = self.live_versions()
-        changes = self._changes(name, versions)
-        if only:
-            changes = only(changes).select(changes.columns)
+        if only is None:
+            changes = self._changes(name, versions)
+        elif only.key != self.tables[name].bucket_by:
+            raise ValueError(f"the table {name} is not bucketed by {only.key}")
+        else:
+            key = F.col(only.key)
+            extent = only.table.agg(F.collect_set(_slot(key)), F.min(key), F.max(key))
+            slots, low, high = extent.first()
+            nearby = self._changes(name, versions, slots).where(key.between(low, high))
+            changes = only.join(nearby, "semi").select(nearby.columns)
         merged = self.tables[name].merge(changes) if len(versions) > 1 else changes
         return merged.select(changes.columns[:-1])
 
@@ -103,22 +125,38 @@ class Store:
         version = self.next_version()
         absorbed = _live_after(version) - _live_after(version + 1)
         stamp = F.lit(version).cast("long")
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
         def write(name: str) -> None:
-            rows = changes[name].withColumn(_VERSION, stamp)
+            table, rows = self.tables[name], changes[name].withColumn(_VERSION, stamp)
             if absorbed:
-                rows = self.tables[name].merge(self._changes(name, absorbed).unionByName(rows))
+                rows = table.merge(self._changes(name, absorbed).unionByName(rows))
                 rows = rows.withColumn(_VERSION, stamp)
-            rows.write.parquet(self._data(name, version), mode="overwrite")
+            writer = rows.write
+            if table.bucket_by:
+                bucket = _slot(F.col(table.bucket_by)) % n_buckets
+                rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+                rows = rows.sortWithinPartitions(_BUCKET, table.bucket_by)
+                writer = rows.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static")
+            writer.parquet(self._data(name, version), mode="overwrite")
 
         run_together(self.spark, *(partial(write, name) for name in self.tables))
-        filesystem.write_marker(self.spark, self._marker(version), "")
+        filesystem.write_marker(self.spark, self._marker(version), str(n_buckets))
         logger.info("committed version %d of %s", version, self.folder)
 
-    def _changes(self, name: str, versions: set[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.tables[name].schema}, {_VERSION} BIGINT")
-        changes = reader.parquet(*(self._data(name, version) for version in versions))
-        return changes if versions else changes.limit(0)
+    def _changes(self, name: str, versions: set[int], slots: list[int] | None = None) -> DataFrame:
+        schema = f"{self.tables[name].schema}, {_VERSION} BIGINT, {_BUCKET} INT"
+
+        def scan(version: int) -> DataFrame:
+            folder = filesystem.literal(self._data(name, version))
+            rows = self.spark.read.schema(schema).parquet(folder)
+            if slots and (n_buckets := filesystem.read_marker(self.spark, self._marker(version))):
+                buckets = {slot % int(n_buckets) for slot in slots}
+                return rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
+            return rows
+
+        nothing = self.spark.read.schema(schema).parquet().limit(0)
+        return reduce(DataFrame.union, map(scan, sorted(versions)), nothing).drop(_BUCKET)
 
     def _data(self, name: str, version: int) -> str:
         return f"{self.folder}/{name}/{version:010d}"
@@ -127,6 +165,11 @@ class Store:
         return f"{self.folder}/_commits/{version:010d}"
 
 
+def _slot(value: Column) -> Column:
+    """Hashing the text of a value gives an id the same slot in any integer type."""
+    return F.pmod(F.hash(value.cast("string")), _N_SLOTS)
+
+
 def _live_after(n_commits: int) -> set[int]:
     versions, span = set(), 1
     while n_commits:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import filesystem
+from quotemill.operators.quotes import as_quotes
+from quotemill.session import STATE_SETTINGS, is_set, overridden
 from quotemill.sinks.store import Store, Table
 from quotemill.workspace import scratch_scope
 
@@ -43,14 +43,21 @@ class StreamJob(ABC):
         return self.store.read(next(iter(self.tables)))
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        The state is kept in RocksDB, unless the session names a state store of its own.
+        """
         checkpoint = f"{self.store.folder}/_checkpoint"
         if self.store.next_version() and not filesystem.exists(self.store.spark, checkpoint):
             raise RuntimeError(f"{self.store.folder} holds tables but no checkpoint to resume from")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._commit).start()
+        writer = writer.option("checkpointLocation", checkpoint).foreachBatch(self._commit)
+        spark = stream.sparkSession
+        unset = {name: value for name, value in STATE_SETTINGS.items() if not is_set(spark, name)}
+        with overridden(spark, unset):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -71,16 +78,32 @@ class StreamJob(ABC):
             )
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """Pass on each ``quote_id`` of a stream once.
+class RecordStreamJob(StreamJob):
+    """A job that takes each signed record once, however often it is delivered.
 
-    A second delivery may come at any time, so there is no watermark: the state holds one id per
-    quote. A stream has no partial aggregation for this, so each Arrow batch is thinned first, or
-    a flood of one record would all be shuffled to the same task.
+    A second delivery may come at any time, so there is no watermark. The state holds, per
+    ``quote_id``, only the time of the batch that first had it. A batch consists of its records and
+    a notice for each new id, and is then reduced to the records that have a notice. Both steps
+    aggregate before they shuffle, so a flood of one record reaches no single task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["quote_id"], return_index=True)[1])
+    columns: ClassVar[tuple[str, ...]]
+
+    @abstractmethod
+    def add(self, quotes: DataFrame) -> dict[str, DataFrame]:
+        """The changes to each table for new quotes, given as ``quote_id`` and ``columns``."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        records = as_quotes(stream).select("quote_id", F.struct(*self.columns).alias("record"))
+        batch_time = F.current_timestamp()
+        sightings = records.select("quote_id", batch_time.alias("read_at"))
+        firsts = sightings.groupBy("quote_id").agg(F.min("read_at").alias("first_read"))
+        notices = firsts.where(F.col("first_read") == batch_time).select("quote_id")
+        return records.unionByName(notices, allowMissingColumns=True)
 
-    return records.mapInArrow(thin, records.schema).dropDuplicates(["quote_id"])
+    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+        merged = batch.groupBy("quote_id").agg(
+            F.first("record", ignorenulls=True).alias("record"),
+            F.bool_or(F.col("record").isNull()).alias("is_new"),
+        )
+        return self.add(merged.where("is_new").select("quote_id", "record.*"))

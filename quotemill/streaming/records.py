@@ -9,37 +9,35 @@ from quotemill.incremental.daily_counts import is_late, posted_day
 from quotemill.operators import counts
 from quotemill.operators.joins import Lookup
 from quotemill.operators.profiles import text_profiles
-from quotemill.operators.quotes import as_quotes
 from quotemill.operators.ranking import top_per_group
 from quotemill.sinks.store import SummedTable, Table, UpsertedTable
 from quotemill.sources.tables import SCHEMAS
-from quotemill.streaming.job import StreamJob, first_deliveries
+from quotemill.streaming.job import RecordStreamJob
 from quotemill.workspace import materialize
 
 
-class AuthorProfileStream(StreamJob):
+class AuthorProfileStream(RecordStreamJob):
     """Vocabulary profiles. Each batch adds to the flat counts and redraws its authors' profiles."""
 
     tables = {
         "profiles": UpsertedTable(
             "author STRING, n_words BIGINT, n_distinct BIGINT, profile STRING", ("author",)
         ),
-        "counts": SummedTable("author STRING, word STRING, n BIGINT", ("author", "word")),
+        "counts": SummedTable(
+            "author STRING, word STRING, n BIGINT", ("author", "word"), bucket_by="author"
+        ),
     }
-    output_mode = "append"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(as_quotes(stream).select("quote_id", "author", "quote_text"))
+    columns = ("author", "quote_text")
 
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        added = materialize(counts.author_word_counts(batch))
+    def add(self, quotes: DataFrame) -> dict[str, DataFrame]:
+        added = materialize(counts.author_word_counts(quotes))
         authors = Lookup(counts.count_by(added, "author"), "author", weight="n")
-        earlier = self.store.read("counts", only=lambda rows: authors.join(rows, "semi"))
+        earlier = self.store.read("counts", only=authors)
         current = counts.sum_by(earlier.union(added), "author", "word")
         return {"profiles": text_profiles(current), "counts": added}
 
 
-class DailyWordCountStream(StreamJob):
+class DailyWordCountStream(RecordStreamJob):
     """Word counts per posting day. Late and undated quotes go to the table ``set_aside``.
 
     Lateness is judged by a record's own two times rather than by a watermark, so the result does
@@ -50,59 +48,57 @@ class DailyWordCountStream(StreamJob):
         "counts": SummedTable("posted_day DATE, word STRING, n BIGINT", ("posted_day", "word")),
         "set_aside": Table(SCHEMAS["quote_records"]),
     }
-    output_mode = "append"
+    columns = ("author", "quote_text", "posted_at", "received_at")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(as_quotes(stream))
-
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        quotes = materialize(batch)
+    def add(self, quotes: DataFrame) -> dict[str, DataFrame]:
+        quotes = materialize(quotes)
         is_timely = F.coalesce(~is_late(), F.lit(False))
         timely = quotes.where(is_timely).select(posted_day(), "quote_text")
         daily = counts.word_counts(timely, "posted_day").sortWithinPartitions("posted_day")
         return {"counts": daily, "set_aside": quotes.where(~is_timely)}
 
 
-class TrendingAuthorStream(StreamJob):
+class TrendingAuthorStream(RecordStreamJob):
     """The ``k`` most quoted authors in every window of ``days`` days of ``received_at``.
 
     Counts only grow, so a window's new leaders are among its old leaders and the authors whose
-    count just changed. A batch never ranks more than those.
+    count just changed. A batch reads only its own windows, and ranks no more than those authors.
     """
 
     tables = {
         "leaders": UpsertedTable(
             "last_day DATE, leaders ARRAY<STRUCT<author: STRING, author_rank: INT, n: BIGINT>>",
             ("last_day",),
-        )
+        ),
+        "counts": SummedTable(
+            "last_day DATE, author STRING, n BIGINT", ("last_day", "author"), bucket_by="last_day"
+        ),
     }
+    columns = ("author", "received_at")
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = 10):
         super().__init__(spark, folder)
         self.days = days
         self.k = k
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        quotes = first_deliveries(as_quotes(stream).select("quote_id", "author", "received_at"))
+    def add(self, quotes: DataFrame) -> dict[str, DataFrame]:
         day = F.to_date("received_at")
         last_days = F.array(*(F.date_add(day, ahead) for ahead in range(self.days)))
         windows = quotes.select(F.explode(last_days).alias("last_day"), "author")
-        return counts.count_by(windows, "last_day", "author")
-
-    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        old = self.result().select("last_day", "author", "n", F.lit(False).alias("is_new"))
-        contenders = (
-            old.union(batch.withColumn("is_new", F.lit(True)))
-            .groupBy("last_day", "author")
-            .agg(F.max("n").alias("n"), F.bool_or("is_new").alias("is_new"))
-        )
+        added = materialize(counts.count_by(windows, "last_day", "author"))
+        touched = Lookup(counts.count_by(added, "last_day"), "last_day", weight="n")
+
+        stored = self.store.read("counts", only=touched)
+        earlier = stored.join(added, ["last_day", "author"], "semi")
+        changed = counts.sum_by(earlier.union(added), "last_day", "author")
+        old_leaders = touched.join(self.result(), "semi").select("last_day", "author", "n")
+        contenders = old_leaders.union(changed).groupBy("last_day", "author")
         order = [F.desc("n"), "author"]
-        ranked = top_per_group(contenders, "last_day", order, self.k, "author_rank")
-        boards = ranked.groupBy("last_day").agg(
-            F.collect_list(F.struct("author", "author_rank", "n")).alias("leaders"),
-            F.bool_or("is_new").alias("is_new"),
+        ranked = top_per_group(
+            contenders.agg(F.max("n").alias("n")), "last_day", order, self.k, "author_rank"
         )
-        return {"leaders": boards.where("is_new").drop("is_new")}
+        leaders = F.collect_list(F.struct("author", "author_rank", "n")).alias("leaders")
+        return {"leaders": ranked.groupBy("last_day").agg(leaders), "counts": added}
 
     def result(self) -> DataFrame:
         """``(last_day, author, author_rank, n)``."""

@@ -12,7 +12,13 @@ from quotemill.operators.quotes import as_quotes
 from quotemill.sources.tables import SCHEMAS, read_table
 from quotemill.sources.text import read_lines
 from tests.support import plain, samples
-from tests.support.results import assert_matches_sql, in_order, part_files, rows
+from tests.support.results import (
+    assert_matches_sql,
+    in_order,
+    part_files,
+    rows,
+    spoil_files_without,
+)
 
 
 def test_files_are_merged_once(spark, tmp_path):
@@ -88,3 +94,13 @@ def test_backfill_rewrites_only_the_days_with_late_words(spark, tmp_path):
         (date(2024, 3, 1), "time", 2, 1),
         (date(2024, 3, 2), "calm", 1, 0),
     ]
+
+
+def test_small_batch_of_edits_reads_only_the_buckets_of_its_quotes(spark, tmp_path):
+    records = [(n, "Ann", "time", samples.START, samples.START) for n in range(40)]
+    collection = EditedQuotes(spark, str(tmp_path))
+    collection.start_from(spark.createDataFrame(records, SCHEMAS["quote_records"]))
+    assert spoil_files_without(tmp_path / "quotes", "quote_id", 7) > 10
+    edit = (1, 7, "put", "Ann", "tide", samples.START)
+    collection.apply(spark.createDataFrame([edit], SCHEMAS["quote_edits"]))
+    assert rows(collection.counts()) == [("Ann", "tide", 1), ("Ann", "time", 39)]

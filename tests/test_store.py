@@ -1,13 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.sinks.store import Store, SummedTable, Table, UpsertedTable
+from quotemill.operators.joins import Lookup
+from quotemill.sinks.store import BUCKETS_SETTING, Store, SummedTable, Table, UpsertedTable
+from tests.support.fixtures import settings
 from tests.support.results import in_order, rows
 
 SCHEMA = "name STRING, n BIGINT"
 TABLES = {
     "log": Table(SCHEMA),
-    "sums": SummedTable(SCHEMA, ("name",)),
+    "sums": SummedTable(SCHEMA, ("name",), bucket_by="name"),
     "latest": UpsertedTable(SCHEMA, ("name",)),
 }
 
@@ -22,6 +24,10 @@ def commit(store, *changes):
     store.commit(**dict.fromkeys(TABLES, frame))
 
 
+def names(store, *wanted):
+    return Lookup(store.spark.createDataFrame(zip(wanted), "name STRING"), "name")
+
+
 def test_new_store_is_empty(store):
     assert store.next_version() == 0
     assert all(rows(store.read(name)) == [] for name in TABLES)
@@ -34,7 +40,15 @@ def test_each_kind_of_table_merges_its_own_way(store):
     assert rows(store.read("log")) == in_order(first + second)
     assert rows(store.read("sums")) == [("a", 5), ("c", 3)]
     assert rows(store.read("latest")) == second
-    assert rows(store.read("sums", only=lambda changes: changes.where("name = 'a'"))) == [("a", 5)]
+    assert rows(store.read("sums", only=names(store, "a"))) == [("a", 5)]
+
+
+def test_keys_are_found_in_versions_with_different_numbers_of_buckets(spark, store):
+    for n_buckets in ("3", "7"):
+        with settings(spark, {BUCKETS_SETTING: n_buckets}):
+            commit(store, *((name, 1) for name in "abcdefgh"))
+    assert rows(store.read("sums", only=names(store, "b", "g", "z"))) == [("b", 2), ("g", 2)]
+    assert rows(store.read("sums", only=names(store))) == []
 
 
 def test_failed_commit_changes_no_table_and_can_be_repeated(spark, store):

@@ -1,5 +1,10 @@
-"""Each stream takes three deliveries, and is stopped at the two worst moments on the way."""
+"""Each stream takes three deliveries, and is stopped at the two worst moments on the way.
 
+The last delivery is dated a year back, as a backfill would be.
+"""
+
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -11,7 +16,7 @@ from quotemill.sources.tables import watch_table
 from quotemill.sources.text import watch_lines
 from quotemill.streaming import lines, records
 from tests.support import plain, samples
-from tests.support.results import in_order, rows
+from tests.support.results import in_order, rows, spoil_files_without
 
 LINES = samples.ODD_LINES + samples.random_lines(100)
 LINE_ROWS = samples.line_rows(LINES)
@@ -45,6 +50,8 @@ def run(spark, tmp_path):
                 samples.write_table(inbox / f"{delivery}.parquet", table, content[delivery::3])
             else:
                 samples.write_lines(inbox, content[delivery::3], f"{delivery}.txt")
+            for backfill in inbox.glob("2.*"):
+                os.utime(backfill, (time.time() - timedelta(days=365).total_seconds(),) * 2)
             job = job_class(spark, str(tmp_path / "store"))
             if delivery < 2:
                 fail_while_committing(job, stream, after_marker=delivery == 1)
@@ -140,6 +147,7 @@ def test_trending_authors(run):
 
 def test_running_stream_picks_up_new_files(spark, tmp_path):
     inbox = samples.write_lines(tmp_path / "inbox", ["Ann\tfirst"], "1.txt")
+    samples.write_lines(tmp_path / "inbox", ["no log of a stream"], "_spark_metadata/notes")
     job = lines.QuoteCountStream(spark, str(tmp_path / "store"))
     query = job.start(watch_lines(spark, inbox))
     try:
@@ -153,6 +161,34 @@ def test_running_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
+def test_state_is_in_rocksdb_and_a_flood_is_thinned_in_the_jvm(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    samples.write_table(tmp_path / "inbox" / "1.parquet", "quote_records", RECORDS)
+    job = records.DailyWordCountStream(spark, str(tmp_path / "store"))
+    query = job.start(watch_table(spark, f"{tmp_path}/inbox", "quote_records"), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan and "Python" not in plan
+    (state,) = query.lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics and state.numRowsTotal == len(SIGNED)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_batch_of_one_author_reads_only_that_authors_bucket(spark, tmp_path):
+    def deliver(name, *quotes):
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        table = [(*quote, samples.START, samples.START) for quote in quotes]
+        samples.write_table(tmp_path / "inbox" / name, "quote_records", table)
+        job.catch_up(watch_table(spark, str(tmp_path / "inbox"), "quote_records"))
+
+    job = records.AuthorProfileStream(spark, str(tmp_path / "store"))
+    deliver("1.parquet", *((n, f"Writer {n}", "time") for n in range(20)))
+    assert spoil_files_without(tmp_path / "store" / "counts", "author", "Writer 7") > 5
+    deliver("2.parquet", (99, "Writer 7", "time"))
+    assert ("Writer 7", 2, 1, "time : \t2") in rows(job.result())
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
     job = lines.QuoteCountStream(spark, str(tmp_path / "store"))
     job.store.commit(counts=spark.createDataFrame([("Ann", 1)], "author STRING, n BIGINT"))
