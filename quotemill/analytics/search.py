@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill import filesystem
 from quotemill.functions.words import distinct_words
 from quotemill.operators.counts import count_by
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.quotes import computed_once, tokenized, words_in_context
 from quotemill.operators.ranking import by_score, top_per_group
 from quotemill.workspace import materialize_with_totals, run_together
 
-INDEX_SCHEMA = (
-    "word STRING, line_id BIGINT, author STRING, n INT, positions ARRAY<INT>, initial STRING"
-)
+INDEX_SCHEMA = "word STRING, line_id BIGINT, author STRING, n INT, positions ARRAY<INT>, bucket INT"
+
+# The file in which an index notes its number of buckets.
+_BUCKETS_FILE = "_BUCKETS"
 
 
 def word_positions(quotes: DataFrame) -> DataFrame:
@@ -50,29 +52,42 @@ def word_positions(quotes: DataFrame) -> DataFrame:
     )
 
 
-def write_position_index(quotes: DataFrame, index_dir: str) -> None:
+def write_position_index(quotes: DataFrame, index_dir: str, n_buckets: int | None = None) -> None:
     """Store where each word occurs in each quote, replacing any earlier index.
 
-    The index has a folder per initial letter and is sorted by word across its files, so a
-    look-up opens one folder and Parquet's statistics skip most of that. The postings of a common
-    word span several files.
+    The index has a folder per hash bucket of words, by default one per shuffle partition, from 16
+    to 256. Each file is sorted by word, so a look-up opens one folder and Parquet's statistics
+    skip most of that. A bucket is spread over an eighth of the tasks, which no word can overload.
     """
+    n_tasks = shuffle_partitions(quotes)
+    n_buckets = n_buckets or min(max(n_tasks, 16), 256)
+    n_slices = max(n_tasks // 8, 1)
+    task = F.pmod(F.col("bucket") * n_slices + F.pmod(F.hash("line_id"), n_slices), n_tasks)
     postings = (
         word_positions(quotes)
-        .repartitionByRange("word", "line_id")
-        .withColumn("initial", F.substring("word", 1, 1))
-        .sortWithinPartitions("initial", "word", "line_id")
+        .withColumn("bucket", _bucket(F.col("word"), n_buckets))
+        .repartitionById(n_tasks, task)
+        .sortWithinPartitions("bucket", "word", "line_id")
     )
     writer = postings.write.option("partitionOverwriteMode", "static")
-    writer.parquet(index_dir, mode="overwrite", partitionBy="initial")
+    writer.parquet(index_dir, mode="overwrite", partitionBy="bucket")
+    filesystem.write_marker(quotes.sparkSession, f"{index_dir}/{_BUCKETS_FILE}", str(n_buckets))
 
 
 def read_position_index(spark: SparkSession, index_dir: str, word: str | None = None) -> DataFrame:
     """``(word, line_id, author, n, positions)``, for all words or just for ``word``."""
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
+    n_buckets = filesystem.read_marker(spark, f"{index_dir}/{_BUCKETS_FILE}")
+    if n_buckets is None:
+        raise FileNotFoundError(f"{index_dir} holds no complete index")
+    index = spark.read.schema(INDEX_SCHEMA).parquet(filesystem.literal(index_dir))
     if word is not None:
-        index = index.where((F.col("initial") == word[:1]) & (F.col("word") == word))
-    return index.drop("initial")
+        its_bucket = F.col("bucket") == _bucket(F.lit(word), int(n_buckets))
+        index = index.where(its_bucket & (F.col("word") == word))
+    return index.drop("bucket")
+
+
+def _bucket(word: Column, n_buckets: int) -> Column:
+    return F.pmod(F.hash(word), n_buckets)
 
 
 def phrase_matches(quotes: DataFrame, phrases: DataFrame, context: int = 3) -> DataFrame:

@@ -50,14 +50,14 @@ def spelling_groups(quote_counts: DataFrame, min_typo_length: int = 8) -> DataFr
     return grouped.select("author", "n", "main_author", "n_spellings", "n_group").union(alone)
 
 
-def word_variants(frequencies: DataFrame, min_length: int = 6, min_ratio: int = 20) -> DataFrame:
+def word_variants(frequencies: DataFrame, min_ratio: int = 20) -> DataFrame:
     """``(word, n, usual_word, n_usual)`` for the words that look like slips of a common word.
 
     The usual word is the most used of those one edit away, and is used at least ``min_ratio``
-    times as often. Both have ``min_length`` letters, since short words resemble many by chance.
+    times as often. Words of every length take part, though short ones resemble many by chance.
     """
-    long_words = frequencies.where(F.length("word") >= min_length).toDF("form", "n")
-    ranked = Lookup(running_totals(long_words, [F.desc("n"), "form"], node=F.lit(1)), "node", "n")
+    forms = frequencies.toDF("form", "n")
+    ranked = Lookup(running_totals(forms, [F.desc("n"), "form"], node=F.lit(1)), "node", "n")
     links = one_edit_links(ranked.table).where(F.col("a") != F.col("b"))
     nearest = links.groupBy("a").agg(F.min("b")).toDF("node", "node_usual")
     pairs = ranked.join(ranked.join(nearest), suffix="_usual")

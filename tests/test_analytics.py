@@ -9,7 +9,7 @@ from quotemill.analytics.spellings import spelling_groups
 from quotemill.analytics.vocabulary import top_words
 from quotemill.analytics.word_sets import frequent_word_sets
 from tests.support import plain, samples
-from tests.support.results import quote_frame, rows
+from tests.support.results import quote_frame, rows, spoil_files_without
 
 
 def groups_of(spark, names):
@@ -79,9 +79,22 @@ def test_index_finds_a_word_without_opening_the_rest(spark, tmp_path):
     search.write_position_index(quotes, str(tmp_path))
     assert rows(search.read_position_index(spark, str(tmp_path), "zebra")) == []
 
-    for file in (tmp_path / "initial=a").glob("part-*"):
-        file.write_bytes(b"made unreadable for the test")
+    assert spoil_files_without(tmp_path, "word", "time") > 0
     assert rows(search.read_position_index(spark, str(tmp_path), "time")) == [
         ("time", 0, "Ann", 2, [1, 3]),
         ("time", 1, "Bo", 1, [2]),
     ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_index_is_built_in_one_pass_over_the_quotes(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    quotes = quote_frame(spark, plain.quotes(samples.random_lines(50)))
+    search.write_position_index(quotes.mapInArrow(counted, quotes.schema), str(tmp_path))
+    assert n_read.value == 50
