@@ -1,6 +1,12 @@
-"""Made-up documents for the corpus tests."""
+"""Made-up documents and plain second opinions for the corpus tests."""
 
 import random
+from importlib.resources import files
+
+import duckdb
+import numpy as np
+
+from tests.support.results import in_order
 
 DOCUMENT_COLUMNS = "doc_id BIGINT, text STRING"
 
@@ -43,3 +49,23 @@ def documents(spark, pairs):
     """A table of ``(doc_id, text)`` with extra columns that an operator must not trip over."""
     table = spark.createDataFrame(pairs, DOCUMENT_COLUMNS)
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING_NAMES))
+
+
+def sql_rows(name, table, data_dir):
+    """What the plain SQL statement of a query gives on one table of a collection."""
+    statement = files("quotemill.llm").joinpath("sql", f"{name}.sql").read_text()
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return in_order(database.sql(statement).fetchall())
+
+
+def smallest_ids(ids, linked):
+    """For each row, the smallest id that is not null among those that a matrix of links reaches."""
+    groups = np.arange(len(ids))
+    while True:
+        lowered = np.where(linked, groups, groups[:, None]).min(axis=1)
+        if (lowered == groups).all():
+            break
+        groups = lowered
+    members = [[i for i, other in zip(ids, groups) if other == group] for group in groups]
+    return [min((i for i in group if i is not None), default=None) for group in members]
