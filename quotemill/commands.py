@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import search, sketches
 from quotemill.catalog import QUERIES
-from quotemill.filesystem import require_separate
+from quotemill.filesystem import literal, require_separate
 from quotemill.incremental import daily_counts
 from quotemill.incremental.edited_quotes import EditedQuotes
 from quotemill.incremental.merged_counts import MergedCounts
+from quotemill.models.attribution import write_holdout_report
 from quotemill.operators import counts
 from quotemill.operators.profiles import nested_profiles
 from quotemill.operators.quotes import as_quotes, parse_quotes
@@ -44,6 +45,10 @@ STREAMS = {
 }
 
 
+def _read_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(literal(folder))
+
+
 def all_reports(
     spark: SparkSession, input_dir: str, output_root: str, *, single_file: bool = False
 ) -> None:
@@ -89,7 +94,7 @@ def load_profiles(spark: SparkSession, report_dir: str, table_dir: str) -> None:
 def export(spark: SparkSession, table_dir: str, output_dir: str, quarantine_dir: str) -> None:
     """Write a Parquet table of quotes as input lines for the text reports."""
     require_separate(spark, table_dir, output_dir, quarantine_dir)
-    loading.export_quotes(spark.read.parquet(table_dir), output_dir, quarantine_dir)
+    loading.export_quotes(_read_parquet(spark, table_dir), output_dir, quarantine_dir)
 
 
 def count_table(
@@ -103,14 +108,14 @@ def count_table(
 ) -> None:
     """Count any Parquet table with a key column and a text column, into a Parquet table."""
     require_separate(spark, table_dir, output_dir)
-    quotes = as_quotes(spark.read.parquet(table_dir), author_column, text_column)
+    quotes = as_quotes(_read_parquet(spark, table_dir), author_column, text_column)
     TABLE_COUNTS[count](quotes).write.parquet(output_dir, mode="overwrite")
 
 
 def build_index(spark: SparkSession, lines_dir: str, index_dir: str) -> None:
     """Index where each word occurs in a Parquet table of numbered input lines."""
     require_separate(spark, lines_dir, index_dir)
-    search.write_position_index(parse_quotes(spark.read.parquet(lines_dir)), index_dir)
+    search.write_position_index(parse_quotes(_read_parquet(spark, lines_dir)), index_dir)
 
 
 def find_word(spark: SparkSession, index_dir: str, word: str, *, rows: int = 20) -> None:
@@ -123,7 +128,7 @@ def summarize_days(
 ) -> None:
     """Store a small summary per landing day of a Parquet table of input lines."""
     require_separate(spark, lines_dir, summary_dir)
-    quotes = parse_quotes(spark.read.parquet(lines_dir))
+    quotes = parse_quotes(_read_parquet(spark, lines_dir))
     sketches.write_daily_summaries(quotes, summary_dir, "append" if append else "overwrite")
 
 
@@ -136,6 +141,12 @@ def rolling_vocabulary(
     periods.write.parquet(output_dir, mode="overwrite")
 
 
+def evaluate_attribution(spark: SparkSession, lines_dir: str, report_dir: str) -> None:
+    """Predict the author of every fifth line of a Parquet table, and report how often rightly."""
+    require_separate(spark, lines_dir, report_dir)
+    print(write_holdout_report(parse_quotes(_read_parquet(spark, lines_dir)), report_dir))
+
+
 def run_query(spark: SparkSession, query: str, data_dir: str, *, output: str | None = None) -> None:
     """Run a named query on a collection's tables. Write it as Parquet, or show its first rows."""
     if output:
@@ -161,19 +172,19 @@ def apply_edits(
     """Apply a Parquet table of edits to stored quotes and their counts."""
     collection = EditedQuotes(spark, store_dir)
     if records_dir:
-        collection.start_from(spark.read.parquet(records_dir))
-    collection.apply(spark.read.parquet(edits_dir))
+        collection.start_from(_read_parquet(spark, records_dir))
+    collection.apply(_read_parquet(spark, edits_dir))
 
 
 def build_daily(spark: SparkSession, records_dir: str, table_dir: str, undated_dir: str) -> None:
     """Store the word counts per posting day of a Parquet table's timely records."""
     require_separate(spark, records_dir, table_dir, undated_dir)
-    daily_counts.build_daily_counts(spark.read.parquet(records_dir), table_dir, undated_dir)
+    daily_counts.build_daily_counts(_read_parquet(spark, records_dir), table_dir, undated_dir)
 
 
 def backfill_daily(spark: SparkSession, records_dir: str, table_dir: str) -> None:
     """Replace the days whose word counts late records have changed."""
-    daily_counts.backfill_daily_counts(spark.read.parquet(records_dir), table_dir)
+    daily_counts.backfill_daily_counts(_read_parquet(spark, records_dir), table_dir)
 
 
 def watch(
@@ -216,6 +227,7 @@ COMMANDS: dict[str, Callable[..., int | None]] = {
     "find-word": find_word,
     "summarize-days": summarize_days,
     "rolling-vocabulary": rolling_vocabulary,
+    "evaluate-attribution": evaluate_attribution,
     "query": run_query,
     "merge-counts": merge_counts,
     "apply-edits": apply_edits,

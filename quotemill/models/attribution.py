@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill import filesystem
 from quotemill.functions.words import has_word
 from quotemill.operators.counts import count_by, quote_counts
 from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.quotes import word_occurrences
-from quotemill.workspace import materialize_with_totals
+from quotemill.workspace import materialize, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
 # Stands in a word's list of candidates to count the word as known to the model.
 _KNOWN = -1
 
+# The lists of this many words are broadcast: 32 MiB at most, with 500 candidates on each.
+_N_COMMON_WORDS = 2048
+
+SUMMARY_FILE = "_SUMMARY.json"
+
 
 class AuthorModel:
     """The word habits of the authors who hold at least one in ``one_in`` of the given quotes.
@@ -57,10 +64,7 @@ class AuthorModel:
         ``key`` must identify a quote. Ties go to the smaller name; without candidates both
         results are null.
         """
-        if self._habits.is_small:
-            # The join then moves nothing, so one shuffle of the quotes serves both sums below.
-            quotes = quotes.repartition(shuffle_partitions(quotes), *key)
-        uses = self._habits.join(word_occurrences(quotes, *key), "left")
+        uses = self._uses_by_quote(word_occurrences(quotes, *key), key)
         known = F.struct(F.lit(_KNOWN).alias("number"), F.lit(0).cast("long").alias("n"))
         evidence = uses.select(*key, F.inline_outer(F.array_append("users", known)))
         is_known = F.col("number") == _KNOWN
@@ -75,6 +79,22 @@ class AuthorModel:
             *key, self._names()[F.col("best.number")].alias("predicted_author"), "best.score"
         )
 
+    def _uses_by_quote(self, occurrences: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """Occurrences with their words' ``users``, gathered so that sums per quote are local.
+
+        Most occurrences are of common words, which have long lists. Those lists are broadcast and
+        added only after the shuffle. So at any size, one short row per occurrence is shuffled.
+        """
+        load = (F.col("n_uses") * F.size("users")).desc()
+        common = materialize(self._habits.table.orderBy(load, "word").limit(_N_COMMON_WORDS))
+        common_words = F.broadcast(common.select("word"))
+        rare_uses = self._habits.join(occurrences.join(common_words, "word", "anti"), "left")
+        common_uses = occurrences.join(common_words, "word", "semi")
+        uses = rare_uses.unionByName(common_uses, allowMissingColumns=True)
+        lists = F.broadcast(common.select("word", F.col("users").alias("common_users")))
+        gathered = uses.repartition(shuffle_partitions(uses), *key).join(lists, "word", "left")
+        return gathered.withColumn("users", F.coalesce("users", "common_users"))
+
     def _best(self, gains: Column, n_known: Column) -> Column:
         """Every candidate also enters without any gain, as one can win on the prior alone."""
         priors, costs = (
@@ -101,18 +121,31 @@ def attribute_unsigned(quotes: DataFrame) -> DataFrame:
     return AuthorModel(quotes.where(is_signed)).predict(quotes.where(~is_signed), "quote_id")
 
 
-def evaluate_holdout(quotes: DataFrame, held_out: Column) -> tuple[DataFrame, float | None]:
-    """Train without the ``held_out`` quotes and predict those that are by a candidate.
+def write_holdout_report(quotes: DataFrame, report_dir: str, one_in: int = 5) -> str:
+    """Train without the lines whose id ``one_in`` divides, and predict those by a candidate.
 
-    Returns ``(line_id, author, predicted_author, is_correct)`` and the share that is correct.
+    ``report_dir`` is replaced with ``(line_id, author, predicted_author, is_correct)`` and a
+    summary in JSON, which has the ``share_correct`` and is also returned.
     """
+    held_out = F.col("line_id") % one_in == 0
     model = AuthorModel(quotes.where(~held_out))
     trials = quotes.where(held_out & F.col("author").isin(model.candidates))
-    predictions, totals = materialize_with_totals(
-        model.predict(trials, "line_id", "author")
-        .withColumn("is_correct", F.col("author") == F.col("predicted_author"))
-        .drop("score"),
-        accuracy=F.avg(F.col("is_correct").cast("double")),
+    is_correct = F.col("author") == F.col("predicted_author")
+    figures = Observation()
+    predictions = model.predict(trials, "line_id", "author").observe(
+        figures,
+        F.count("*").alias("n_predictions"),
+        F.avg(is_correct.cast("double")).alias("share_correct"),
     )
-    logger.info("held-out accuracy among %d authors: %s", len(model.candidates), totals["accuracy"])
-    return predictions, totals["accuracy"]
+    judged = predictions.drop("score").withColumn("is_correct", is_correct)
+    judged.write.parquet(report_dir, mode="overwrite")
+    summary = json.dumps({"n_candidates": len(model.candidates), **figures.get})
+    filesystem.write_marker(quotes.sparkSession, f"{report_dir}/{SUMMARY_FILE}", summary)
+    logger.info("held-out attribution: %s", summary)
+    return summary
+
+
+def read_holdout_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The stored predictions, with their summary as the metadata of the column ``is_correct``."""
+    summary = json.loads(filesystem.read_marker(spark, f"{report_dir}/{SUMMARY_FILE}"))
+    return spark.read.parquet(filesystem.literal(report_dir)).withMetadata("is_correct", summary)

@@ -6,30 +6,27 @@ the words hashed into fewer dimensions; here they are a table with one row per w
 
 from __future__ import annotations
 
-import logging
+from itertools import count
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import Lookup
 from quotemill.operators.vectors import AuthorVectors, multiply, per_position
 
-logger = logging.getLogger(__name__)
-
 # An author only moves for a gain that is more than rounding noise.
 _MIN_GAIN = 1e-12
 
-# The seeds are chosen among this many times as many of the largest vocabularies.
+# The contenders for the seeds are fetched this many times as many at once.
 _POOL_PER_SEED = 3
 
 
-def cluster_authors(
-    counts: DataFrame, k: int = 20, tolerance: float = 0.04, max_iterations: int = 100
-) -> DataFrame:
+def cluster_authors(counts: DataFrame, k: int = 20, tolerance: float = 0.04) -> DataFrame:
     """``(author, cluster_no, sq_distance)``, the last being the distance to the cluster's mean.
 
-    Stops when no more than ``tolerance`` of the authors are nearer to another cluster's mean.
+    Stops only when no more than ``tolerance`` of the authors are nearer to another cluster's mean.
+    That time comes, since every move lowers the sum of the squared distances.
     """
     vectors = AuthorVectors(counts, F.log1p)
     seed_no = F.array_position(F.lit(_seeds(vectors, k)).cast("array<long>"), F.col("id"))
@@ -40,7 +37,7 @@ def cluster_authors(
         ),
         k,
     )
-    for iteration in range(max_iterations + 1):
+    for iteration in count():
         placed = _with_distances(members, vectors.entries, k)
         own, nearest = F.col("distances")[F.col("cluster")], F.array_min("distances")
         stays = F.coalesce(own <= nearest + _MIN_GAIN, F.lit(False))
@@ -59,8 +56,6 @@ def cluster_authors(
         n_moved = members.totals["n_moved"]
         if iteration and n_moved <= tolerance * vectors.authors.n_rows:
             break
-    else:
-        logger.warning("%d authors would still move after %d iterations", n_moved, max_iterations)
     return vectors.authors.join(members.table).select("author", "cluster_no", "sq_distance")
 
 
@@ -68,21 +63,45 @@ def _seeds(vectors: AuthorVectors, k: int) -> list[int]:
     """The ids of up to ``k`` authors to start from, each as a cluster of one.
 
     Large vocabularies overlap with the most others, but two alike would waste a cluster. So each
-    next seed is the one whose size, times its squared gap to the seeds so far, is greatest.
+    next seed is the one of all authors whose size, times its squared gap to the seeds so far, is
+    greatest. That claim only ever falls. So seeds are taken from a pool of the best claims until
+    one outside it could be better, and then all claims are renewed.
     """
-    authors = vectors.authors.table
-    pool = authors.orderBy(F.desc("size"), "author").limit(_POOL_PER_SEED * k).collect()
-    cosines = _cosines_among(vectors.entries, [author.id for author in pool])
-    gaps = {author.id: 1.0 for author in pool}
-    seeds = []
-    while len(seeds) < k and any(gap > _MIN_GAIN for gap in gaps.values()):
-        seed = max(pool, key=lambda author: author.size * gaps[author.id] ** 2).id
-        seeds.append(seed)
-        gaps = {other: min(gap, 1 - cosines.get((seed, other), 0)) for other, gap in gaps.items()}
-        gaps[seed] = 0
+    seeds: list[int] = []
+    while len(seeds) < k:
+        pool = _best_claims(vectors, seeds, _POOL_PER_SEED * k)
+        if not pool:
+            break
+        cosines = _cosines_among(vectors.entries, [author.id for author in pool])
+        gaps = {author.id: author.gap for author in pool}
+        outside = pool[-1].claim if len(pool) == _POOL_PER_SEED * k else 0
+        best = pool[0]
+        while len(seeds) < k and gaps[best.id] > _MIN_GAIN:
+            seeds.append(best.id)
+            gaps = {to: min(gap, 1 - cosines.get((best.id, to), 0)) for to, gap in gaps.items()}
+            gaps[best.id] = 0
+            best = max(pool, key=lambda author: author.size * gaps[author.id] ** 2)
+            if best.size * gaps[best.id] ** 2 < outside:
+                break
     return seeds
 
 
+def _best_claims(vectors: AuthorVectors, seeds: list[int], n: int) -> list[Row]:
+    """The ``n`` authors with the best ``claim`` to be the next seed, each with its ``gap``."""
+    authors = vectors.authors.table.withColumn("gap", F.lit(1.0))
+    if seeds:
+        own = vectors.entries.where(F.col("id").isin(seeds)).drop("n")
+        own = own.withColumnsRenamed({"id": "seed", "weight": "seed_weight"})
+        matches = Lookup(own, "word_id", weight="n_authors").join(vectors.entries.drop("n_authors"))
+        cosine = F.sum(F.col("weight") * F.col("seed_weight")).alias("cosine")
+        cosines = matches.groupBy("id", "seed").agg(cosine)
+        nearest = cosines.groupBy("id").agg(F.max("cosine").alias("cosine"))
+        others = authors.where(~F.col("id").isin(seeds)).join(nearest, "id", "left")
+        authors = others.withColumn("gap", 1 - F.zeroifnull("cosine"))
+    claims = authors.withColumn("claim", F.col("size") * F.col("gap") ** 2)
+    return claims.where(F.col("gap") > _MIN_GAIN).orderBy(F.desc("claim"), "author").head(n)
+
+
 def _cosines_among(entries: DataFrame, ids: list[int]) -> dict[tuple[int, int], float]:
     """The cosines that are not zero among a fixed number of authors."""
     own = entries.where(F.col("id").isin(ids)).select("word_id", "id", "weight")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.models import attribution, clusters, similarity, topics, word_vectors
 from quotemill.operators.counts import author_word_counts
 from quotemill.operators.quotes import distinct_records
 from quotemill.sources.tables import read_quotes, read_table
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, scratch_path
 
 
 def attribute_unsigned_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +26,11 @@ def author_attribution_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far proposed authors can be trusted: a trial on lines that the model has not seen.
 
     Every fifth line is held out and the others train. Gives ``(line_id, author, predicted_author,
-    is_correct)`` and logs the share that is correct.
+    is_correct)``. The ``share_correct`` is in the metadata of the last column, and is logged.
     """
-    every_fifth = F.col("line_id") % 5 == 0
-    predictions, _ = attribution.evaluate_holdout(read_quotes(spark, data_dir), every_fifth)
-    return predictions
+    report_dir = scratch_path(spark, "holdout")
+    attribution.write_holdout_report(read_quotes(spark, data_dir), report_dir)
+    return attribution.read_holdout_report(spark, report_dir)
 
 
 def similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def quote_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every word used five times or more, the ten used in the most similar contexts.
+    """For every word that ever stands near another, the ten used in the most similar contexts.
 
     Use it to widen a search or a list of watched phrases. Gives ``(word, related_word,
     related_rank, cosine)``.

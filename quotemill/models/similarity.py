@@ -3,16 +3,20 @@
 Each author looks up their heaviest words in short lists of those words' heaviest users (champion
 lists). The best matches are then compared exactly, so every reported cosine is true, but a true
 neighbour can be missed. How much is missed is measured against an exact search for some of the
-authors, and the search is widened until it is good enough; at full width it is exact.
+authors. While that is too much, the authors with the most to gain search more widely, and only
+their new matches are compared. At full width the search is exact.
 """
 
 from __future__ import annotations
 
 import logging
+from math import sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.counts import count_by
 from quotemill.operators.joins import Lookup, shuffle_partitions
 from quotemill.operators.ranking import top_per_group
 from quotemill.operators.vectors import AuthorVectors
@@ -20,51 +24,125 @@ from quotemill.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
+# The audited quality counts less this many standard errors: a one-sided confidence of 99%.
+_STANDARD_ERRORS = 2.33
+
+# An author whom more others than this have matched is compared with them in several tasks.
+_SUITORS_PER_TASK = 50_000
+
 
 def similar_authors(
     counts: DataFrame, k: int = 5, min_quality: float = 0.93, n_audited: int = 256, width: int = 16
 ) -> DataFrame:
     """``(author, neighbour, neighbour_rank, cosine)``: up to ``k`` neighbours for every author.
 
-    For ``n_audited`` authors drawn at random, the cosines found sum to at least ``min_quality``
-    of those of their true neighbours. ``width`` is the length of the champion lists at the start.
+    Judging by ``n_audited`` authors drawn at random, it is 99% sure that the cosines found sum to
+    at least ``min_quality`` of those of everybody's true neighbours. ``width`` is the length of
+    the champion lists at the start.
     """
     vectors = AuthorVectors(counts, F.ln)
-    shared = vectors.entries
-    drawn = vectors.authors.table.orderBy(F.xxhash64("author")).limit(n_audited).select("id")
-    is_audited = F.col("id").isin([row.id for row in drawn.collect()])
-
-    def audited_sum(neighbours: DataFrame) -> float:
-        return neighbours.where(is_audited).agg(F.sum("cosine")).first()[0] or 0.0
+    shared, authors = vectors.entries, vectors.authors
+    drawn = authors.table.orderBy(F.xxhash64("author")).limit(n_audited).select("id")
+    audited = [row.id for row in drawn.collect()]
+    is_audited = F.col("id").isin(audited)
 
-    def search() -> DataFrame:
-        pairs = _candidates(shared, width, max(k, width // 2))
-        return materialize(_best(_exact_cosines(pairs, shared, vectors.authors), k))
+    def audited_sums(neighbours: DataFrame) -> np.ndarray:
+        sums = dict(neighbours.where(is_audited).groupBy("id").agg(F.sum("cosine")).collect())
+        return np.array([sums.get(author, 0.0) for author in audited])
 
-    possible, found = run_together(
+    possible, search = run_together(
         counts.sparkSession,
-        lambda: audited_sum(_best(_all_cosines(shared.where(is_audited), shared), k)),
-        search,
+        lambda: audited_sums(_best(_all_cosines(shared.where(is_audited), shared), k)),
+        lambda: _Search(vectors, k, width),
     )
-    while (reached := audited_sum(found)) < min_quality * possible * (1 - 1e-9):
-        logger.info("width %d reaches only %.3f of the best cosines", width, reached / possible)
-        width *= 3
-        found = search()
+    while True:
+        assured = assured_share(audited_sums(search.found), possible, authors.n_rows)
+        logger.info("%.3f of the best cosines are assured", assured)
+        if assured >= min_quality or not search.widen():
+            break
 
-    named = vectors.authors.join(vectors.authors.join(found), suffix="_other")
+    named = authors.join(authors.join(search.found), suffix="_other")
     return named.select(
         "author", F.col("author_other").alias("neighbour"), "neighbour_rank", "cosine"
     )
 
 
+def assured_share(reached: np.ndarray, possible: np.ndarray, n_all: int) -> float:
+    """A lower confidence bound on the ratio of two sums, from a sample of ``n_all`` terms."""
+    if not possible.any():
+        return 1.0
+    n, share = len(possible), reached.sum() / possible.sum()
+    variance = (1 - n / n_all) * n / max(n - 1, 1) * np.square(reached - share * possible).sum()
+    return round(share - _STANDARD_ERRORS * sqrt(variance) / possible.sum(), 9)
+
+
+class _Search:
+    """Each author's width, all pairs compared so far, and the best of those, ``found``."""
+
+    def __init__(self, vectors: AuthorVectors, k: int, width: int):
+        self._entries, self._authors, self._k = vectors.entries, vectors.authors, k
+        self._widest = width
+        self._widths = self._authors.table.select("id", "size", F.lit(width).alias("width"))
+        self._compared: DataFrame | None = None
+        self._compare(self._entries.withColumn("width", F.lit(width)))
+
+    def widen(self) -> bool:
+        """Triple the width for up to half the authors. False if nobody has anything to gain."""
+        hopes = materialize(self._hopes())
+        share_left_out = max(1 - self._authors.n_rows / 2 / max(hopes.count(), 1), 0.0)
+        least = hopes.approxQuantile("hope", [share_left_out], 0.01)
+        if not least:
+            return False
+        chosen = hopes.where(F.col("hope") >= least[0]).withColumn("width", 3 * F.col("width"))
+        seekers = Lookup(chosen.drop("hope"), "id", weight="size")
+        self._widths = materialize(seekers.join(self._widths, "anti").unionByName(seekers.table))
+        self._widest = seekers.table.agg(F.max("width")).first()[0]
+        self._compare(seekers.join(self._entries))
+        return True
+
+    def _hopes(self) -> DataFrame:
+        """The widths of those who may gain, with a ``hope`` of doing so per unit of work.
+
+        No unseen match has a higher cosine than the length of what is unexplored of a vector.
+        """
+        entries = Lookup(self._widths, "id", weight="size").join(self._entries)
+        squares = F.col("weight") * F.col("weight")
+        width, n_users = F.col("width"), F.col("n_authors")
+        # Where the lists hold more matches than are compared, any word may be unexplored.
+        is_cut = F.sum(n_users - 1) > F.greatest(F.lit(self._k), F.floor(width / 2))
+        unexplored = F.when(is_cut | (F.count("*") > 2 * width), F.sum(squares)).otherwise(
+            F.sum(F.when(n_users > width, squares).otherwise(0))
+        )
+        bounds = entries.groupBy("id", "size", "width").agg(F.sqrt(unexplored).alias("bound"))
+        last = self.found.where(F.col("neighbour_rank") == self._k).select("id", "cosine")
+        hope = (F.col("bound") - F.zeroifnull("cosine")) / width
+        hopes = bounds.join(last, "id", "left").select("id", "size", "width", hope.alias("hope"))
+        return hopes.where(F.col("hope") > 0)
+
+    def _compare(self, seeking: DataFrame) -> None:
+        """Add the new matches of the authors whose entries, with a ``width``, are ``seeking``."""
+        matches = _matches(seeking, self._entries, self._widest, self._k)
+        pairs = _shorter_first(matches, self._authors)
+        if self._compared is not None:
+            pairs = pairs.join(self._compared, ["id", "id_other"], "anti")
+        new = materialize(_exact_cosines(materialize(pairs), self._entries))
+        self._compared = new if self._compared is None else self._compared.union(new)
+        directions = F.array(
+            F.struct("id", "id_other"),
+            F.struct(F.col("id_other").alias("id"), F.col("id").alias("id_other")),
+        )
+        both_ways = self._compared.select(F.inline(directions), "cosine")
+        self.found = materialize(_best(both_ways, self._k))
+
+
 def _as_other(entries: DataFrame) -> DataFrame:
     return entries.select(
         "word_id", F.col("id").alias("id_other"), F.col("weight").alias("weight_other")
     )
 
 
-def _sum_products(matches: DataFrame) -> DataFrame:
-    pairs = matches.where(F.col("id") != F.col("id_other")).groupBy("id", "id_other")
+def _sum_products(matches: DataFrame, *keep: str) -> DataFrame:
+    pairs = matches.where(F.col("id") != F.col("id_other")).groupBy("id", "id_other", *keep)
     return pairs.agg(F.sum(F.col("weight") * F.col("weight_other")).alias("cosine"))
 
 
@@ -77,40 +155,50 @@ def _all_cosines(few: DataFrame, entries: DataFrame) -> DataFrame:
     return _sum_products(Lookup(few, "word_id", weight="n_authors").join(_as_other(entries)))
 
 
-def _candidates(entries: DataFrame, width: int, n_candidates: int) -> DataFrame:
-    """Promising pairs ``(id, id_other)``, found with work in proportion to the authors."""
+def _matches(seeking: DataFrame, entries: DataFrame, widest: int, k: int) -> DataFrame:
+    """Promising pairs ``(id, id_other)``, found with work in proportion to the seekers."""
     # By weight alone, the lists would fill up with authors of a single short quote.
     prominence = (F.col("weight") * F.col("n")).desc()
-    champions = top_per_group(entries, "word_id", [prominence, "id"], width, "place")
-    heaviest = top_per_group(entries, "id", [F.desc("weight"), "word_id"], 2 * width, "place")
-    entry = F.struct(F.col("id").alias("id_other"), F.col("weight").alias("weight_other"))
+    champions = top_per_group(entries, "word_id", [prominence, "id"], widest, "place")
+    heaviest = top_per_group(seeking, "id", [F.desc("weight"), "word_id"], 2 * widest, "place")
+    heaviest = heaviest.where(F.col("place") <= 2 * F.col("width"))
+    entry = F.struct("place", F.col("id").alias("id_other"), F.col("weight").alias("weight_other"))
     lists = champions.groupBy("word_id").agg(
-        F.collect_list(entry).alias("champions"), F.max("n_authors").alias("n_users")
+        F.sort_array(F.collect_list(entry)).alias("champions"), F.max("n_authors").alias("n_users")
     )
     champion_lists, probes = run_together(
         entries.sparkSession,
         lambda: Lookup(lists, "word_id", weight="n_users"),
-        lambda: materialize(heaviest.select("id", "word_id", "weight")),
+        lambda: materialize(heaviest.select("id", "word_id", "weight", "width")),
     )
-    probed = champion_lists.join(probes).repartition(shuffle_partitions(entries), "id")
-    matches = probed.select("id", "weight", F.inline("champions"))
-    return _best(_sum_products(matches), n_candidates).select("id", "id_other")
+    probed = champion_lists.join(probes).withColumn("champions", F.slice("champions", 1, "width"))
+    probed = probed.repartition(shuffle_partitions(entries), "id")
+    sums = _sum_products(probed.select("id", "weight", "width", F.inline("champions")), "width")
+    is_wanted = F.col("neighbour_rank") <= F.greatest(F.lit(k), F.floor(F.col("width") / 2))
+    return _best(sums, max(k, widest // 2)).where(is_wanted).select("id", "id_other")
 
 
-def _exact_cosines(pairs: DataFrame, entries: DataFrame, authors: Lookup) -> DataFrame:
-    """The cosine of every pair, in both directions. Only the shorter vector is walked."""
+def _shorter_first(pairs: DataFrame, authors: Lookup) -> DataFrame:
+    """Each pair once, as ``(size, id, id_other)``, starting with the smaller vocabulary."""
     sized = authors.join(authors.join(pairs), suffix="_other")
     ends = (
         F.struct("size", "id"),
         F.struct(F.col("size_other").alias("size"), F.col("id_other").alias("id")),
     )
-    oriented = sized.select(
-        F.least(*ends)["id"].alias("id"), F.greatest(*ends)["id"].alias("id_other")
-    )
-    walked = Lookup(oriented.distinct(), "id").join(entries.select("id", "word_id", "weight"))
-    cosines = _sum_products(walked.join(_as_other(entries), ["id_other", "word_id"]))
-    directions = F.array(
-        F.struct("id", "id_other"),
-        F.struct(F.col("id_other").alias("id"), F.col("id").alias("id_other")),
-    )
-    return cosines.select(F.inline(directions), "cosine")
+    oriented = sized.select(F.least(*ends).alias("own"), F.greatest(*ends)["id"].alias("id_other"))
+    return oriented.select("own.*", "id_other").distinct()
+
+
+def _exact_cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The cosine of every pair. Only the shorter vector is walked.
+
+    The vector of a popular match is copied, so that its suitors meet it in different tasks.
+    """
+    suitors = Lookup(count_by(pairs, "id_other", name="n_suitors"), "id_other", weight="n_suitors")
+    n_copies = F.ceil(F.col("n_suitors") / _SUITORS_PER_TASK)
+    dealt = suitors.join(pairs).select("id", "id_other", "size", F.pmod(F.hash("id"), n_copies))
+    walkers = Lookup(dealt.toDF("id", "id_other", "size", "copy"), "id", weight="size")
+    walked = walkers.join(entries.select("id", "word_id", "weight"))
+    copies = suitors.join(_as_other(entries))
+    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    return _sum_products(walked.join(copies, ["id_other", "word_id", "copy"]))

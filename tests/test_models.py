@@ -6,10 +6,12 @@ from heapq import nlargest
 from itertools import product
 from math import log, log1p
 
+import numpy as np
 import pytest
 
-from quotemill.models import queries
+from quotemill.models import attribution, queries, similarity
 from quotemill.models.attribution import AuthorModel
+from quotemill.models.clusters import cluster_authors
 from quotemill.models.similarity import similar_authors
 from quotemill.models.topics import TopicModel
 from quotemill.models.word_vectors import related_words, word_vectors
@@ -75,6 +77,30 @@ def test_search_for_similar_authors_widens_until_it_is_good_enough(spark):
     assert share_of_best_cosines(widened, pairs) == pytest.approx(1)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_author_whom_all_resemble_is_compared_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SUITORS_PER_TASK", 5)
+    words = samples.VOCABULARY[:60]
+    pairs = [("Prolific", " ".join(["time"] * 60 + words)), ("Apart", "alone")]
+    pairs += [(word.title(), f"time {word}") for word in words]
+    found = similar_authors(author_word_counts(quote_frame(spark, pairs))).collect()
+    assert share_of_best_cosines(found, pairs) == pytest.approx(1)
+    assert sum(row.neighbour == "Prolific" for row in found) == 60
+
+
+def test_assured_share_allows_for_the_luck_of_the_sample():
+    possible, reached = np.ones(100), np.repeat([0.0, 1.0], [5, 95])
+    assert similarity.assured_share(reached, possible, 100) == 0.95
+    assert similarity.assured_share(reached, possible, 10**6) == pytest.approx(0.899, abs=1e-3)
+
+
+def test_small_vocabulary_can_seed_a_cluster(spark):
+    pairs = [(f"Large {n}", " ".join(samples.VOCABULARY[:30])) for n in range(10)]
+    pairs += [(f"Small {n}", "quite other words") for n in range(3)]
+    found = cluster_authors(author_word_counts(quote_frame(spark, pairs)), k=2).collect()
+    assert {(row.author[:5], row.cluster_no) for row in found} == {("Large", 0), ("Small", 1)}
+
+
 def test_clusters_are_settled_and_better_than_chance(spark, folder):
     vectors = plain.unit_vectors(quotes_in(folder), log1p)
     found = queries.author_clusters(spark, folder).collect()
@@ -110,7 +136,10 @@ def test_holdout_predictions_are_those_of_naive_bayes(spark, folder):
     scores = plain.naive_bayes(quote for line_id, quote in quotes.items() if line_id % 5)
     candidates = set(scores(""))
     held_out = [n for n, (author, _) in quotes.items() if n % 5 == 0 and author in candidates]
-    found = queries.author_attribution_holdout(spark, folder).collect()
+    report = queries.author_attribution_holdout(spark, folder)
+    found = report.collect()
+    share_correct = report.schema["is_correct"].metadata["share_correct"]
+    assert share_correct == pytest.approx(sum(row.is_correct for row in found) / len(found))
     assert sorted(row.line_id for row in found) == sorted(held_out)
     for line_id, author, predicted_author, is_correct in found:
         expected = scores(quotes[line_id][1])
@@ -134,6 +163,20 @@ def test_attribution_among_as_many_candidates_as_there_can_be(spark):
     assert all(row.predicted_author == row.author for row in found)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_attribution_shuffles_nothing_once_the_candidates_are_listed(spark, monkeypatch, capsys):
+    monkeypatch.setattr(attribution, "_N_COMMON_WORDS", 3)
+    pairs = plain.quotes(samples.random_lines(100))
+    quotes = quote_frame(spark, pairs)
+    predictions = AuthorModel(quotes).predict(quotes, "line_id")
+    predictions.explain()
+    above, listing, _ = capsys.readouterr().out.partition("Generate inline")
+    assert listing and "Exchange" not in above
+    scores = plain.naive_bayes(pairs)
+    for line_id, _, score in predictions.collect():
+        assert score == pytest.approx(max(scores(pairs[line_id][1]).values()))
+
+
 def test_attribution_without_candidates(spark):
     signed = quote_frame(spark, [(f"Writer {n}", "time") for n in range(3)])
     found = AuthorModel(signed, one_in=2).predict(quote_frame(spark, [(None, "time")]), "line_id")
@@ -149,6 +192,18 @@ def test_topics_recover_the_subjects_and_who_writes_on_them(spark):
         assert [word[:3] for word in row.leading_words.split()] == [row.author[:3]] * 10
 
 
+def test_subject_made_of_rare_words_is_found_and_learning_settles(spark):
+    rng = random.Random(2)
+    common = ["".join(parts) for parts in product(samples.VOCABULARY[:210], "abcdefghij")]
+    rare = [f"moth{word}" for word in samples.VOCABULARY[:6]]
+    filler = rng.sample(common * 12, 12 * len(common))
+    pairs = [(f"Any {n}", " ".join(filler[n : n + 6])) for n in range(0, len(filler), 6)]
+    pairs += [(f"Collector {n}", " ".join(rng.sample(rare, 5))) for n in range(10)]
+    model = TopicModel(quote_frame(spark, pairs), k=1)
+    assert {row.word for row in model.leading_words().collect()} == set(rare)
+    assert model.share_moved <= 0.02
+
+
 def test_every_quote_with_a_word_is_in_its_authors_mix(spark, folder):
     n_quotes, shares = Counter(), Counter()
     for row in queries.quote_topics(spark, folder).collect():
@@ -170,9 +225,8 @@ def test_related_words_are_ranked_lists_of_other_words(spark, folder):
     for row in sorted(queries.related_words(spark, folder).collect(), key=lambda r: r.related_rank):
         assert row.word != row.related_word and -1 <= row.cosine <= 1
         listed[row.word].append(row.cosine)
-    counts = Counter(word for _, word in plain.occurrences(quotes_in(folder)))
-    common = {word for word, n in counts.items() if n >= 5}
-    assert set(listed) <= common and len(listed) >= 0.99 * len(common)
+    bags = [set(plain.words(quote)) for _, quote in quotes_in(folder)]
+    assert set(listed) == set().union(*(bag for bag in bags if len(bag) > 1))
     assert all(len(found) == 10 and found == sorted(found)[::-1] for found in listed.values())
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.neighbours import nearest_neighbours
 from quotemill.operators.quotes import as_quotes
 from quotemill.operators.ranking import running_totals, top_per_group, top_rows
+from quotemill.workspace import materialize
 from tests.support import plain, samples
 from tests.support.fixtures import settings
 from tests.support.results import in_order, quote_frame, rows
@@ -119,11 +121,11 @@ def test_pagerank_with_a_hub_that_needs_several_slices(spark):
     assert scores == pytest.approx({0: hub, **dict.fromkeys(range(1, n_leaves + 1), leaf)})
 
 
-def test_neighbour_search_is_exact_when_all_cells_are_probed(spark):
+def test_neighbour_search_is_exact_when_full_recall_is_wanted(spark):
     points = np.random.default_rng(1).normal(size=(300, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = spark.createDataFrame(enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
-    found = nearest_neighbours(vectors, 3, n_probes=300, block_size=50)
+    found = nearest_neighbours(vectors, 3, recall=1, block_size=50).rows
     nearest = np.argsort(-points @ points.T)[:, 1:4].tolist()
     expected = [(i, j, rank) for i, row in enumerate(nearest) for rank, j in enumerate(row, 1)]
     assert rows(found.drop("cosine")) == in_order(expected)
@@ -134,7 +136,18 @@ def test_neighbour_search_is_as_wide_as_the_wanted_recall_needs(spark, recall):
     points = np.random.default_rng(1).normal(size=(3000, 24))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = spark.createDataFrame(enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
-    found = nearest_neighbours(vectors, 5, recall).collect()
+    found = nearest_neighbours(vectors, 5, recall).rows.collect()
     nearest = np.argsort(-points @ points.T)[:, 1:6]
     reached = sum(row.neighbour in nearest[row.id] for row in found) / nearest.size
     assert recall - 0.03 <= reached <= recall + 0.07
+
+
+def test_comparisons_per_vector_stay_about_level_on_ten_times_the_vectors(spark):
+    def comparisons(n):
+        rng = np.random.default_rng(1)
+        points = rng.normal(size=(n // 20, 24)).repeat(20, axis=0) + rng.normal(0, 0.3, (n, 24))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(pa.table({"id": range(n), "vector": list(points)}))
+        return nearest_neighbours(materialize(vectors), 5, block_size=32).comparisons_per_vector
+
+    assert comparisons(20_000) <= 2 * comparisons(2000) <= 2000
