@@ -56,6 +56,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """:func:`whole_text` for code that decodes it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_key() -> Column:
     """The column ``key``, by which a result finds its way back to its rows.
 
@@ -67,7 +72,12 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(key, text)`` for every row."""
-    return docs.select(document_key(), whole_text())
+    return docs.select(document_key(), readable_text())
+
+
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """``(key, text)`` for every row, with the text as the bytes that are stored."""
+    return docs.select(document_key(), whole_text().cast("binary").alias("text"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from quotemill.llm.batches import (
     text_slices,
     whole_groups,
 )
-from quotemill.llm.documents import CorpusLookup, ShuffledLookup, keyed_texts, store
+from quotemill.llm.documents import CorpusLookup, ShuffledLookup, keyed_bytes, store
 from quotemill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quotemill.operators.joins import shuffle_partitions
 
@@ -67,7 +67,7 @@ def remove_repeats(
     A null text is empty. Repeated rows are repeats of each other, and a null id is an id like any
     other. No rows give no rows. The last two parameters divide the work and change no result.
     """
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = keyed_bytes(docs)
     found = _repeated_spans(texts, min_bytes, max(min_bytes // 3, 1), shard_bytes, crowded_passages)
     spans = F.collect_set(F.struct("start", "end"))
     # Repeated rows report the same spans, which tells how many rows the key will meet.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem
 from quotemill.llm.batches import Batches, map_batches, text_slices
-from quotemill.llm.documents import CorpusLookup, store, whole_text
+from quotemill.llm.documents import CorpusLookup, readable_text, store, whole_text
 from quotemill.operators.joins import shuffle_partitions
 
 
@@ -99,7 +99,7 @@ class SecretLedger:
         """
         blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
         blobs = store(versions.groupBy(blob).agg(F.count("*").alias("n_rows")))
-        self._record_unseen(blobs, versions.select(blob, whole_text()))
+        self._record_unseen(blobs, versions.select(blob, readable_text()))
 
         current = F.filter("findings", lambda finding: finding["rule"].isin(*self.rules))
         found = self.entries().select("blob", current.alias("findings"))
@@ -119,7 +119,8 @@ class SecretLedger:
         text = _covered(F.col("row.text"), F.col("findings"), mark)
         row = F.col("row").withField("text", F.col("covered"))
         if "n_chars" in docs.columns:
-            row = row.withField("n_chars", F.length("covered").cast(docs.schema["n_chars"].dataType))
+            n_chars = F.length("covered").cast(docs.schema["n_chars"].dataType)
+            row = row.withField("n_chars", n_chars)
         scanned = self.scan(docs).withColumn("covered", F.when(is_tainted, text))
         redacted = F.when(is_tainted, row).otherwise(F.col("row"))
         return scanned.select(F.inline(F.array(redacted)))
@@ -174,12 +175,12 @@ def _union_of(arrays: str) -> Column:
 def _apply_rules(work: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     """Ledger entries for rows of ``(blob, text, rules)``."""
 
+    def findings(text: str, due: list[str]) -> list[tuple]:
+        return [(*span, rules[name].kind, name) for name in due for span in rules[name].spans(text)]
+
     def scan(batches: Batches) -> Iterator[Sequence]:
         for batch in text_slices(batches):
-            findings = [
-                [(*span, rules[name].kind, name) for name in due for span in rules[name].spans(text)]
-                for text, due in zip(batch["text"].to_pylist(), batch["rules"].to_pylist())
-            ]
-            yield batch["blob"], batch["rules"], findings
+            found = map(findings, batch["text"].to_pylist(), batch["rules"].to_pylist())
+            yield batch["blob"], batch["rules"], list(found)
 
     return map_batches(work, scan, _ENTRY)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, map_batches, text_slices
-from quotemill.llm.documents import KEY_TYPE, CorpusLookup, keyed_rows, keyed_texts, store
+from quotemill.llm.documents import KEY_TYPE, CorpusLookup, keyed_rows, keyed_bytes, store
 from quotemill.llm.linking import BLOCK_NODES, Matcher, into_tiles, label_groups, link_tiles
 
 SHINGLE_WORDS = 4
@@ -117,11 +117,11 @@ def _grouped_rows(
 
     def sign(batches: Batches) -> Iterator[Sequence]:
         for batch in text_slices(batches):
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            texts = batch["text"].to_pylist()
             prints = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
             yield batch["key"], prints.view(np.int64)
 
-    signed = store(map_batches(keyed_texts(docs), sign, f"key {KEY_TYPE}, node BIGINT"))
+    signed = store(map_batches(keyed_bytes(docs), sign, f"key {KEY_TYPE}, node BIGINT"))
     nodes = store(
         signed.groupBy("node").agg(
             F.count("*").alias("n_rows"), F.min("key.doc_id").alias("first_id")

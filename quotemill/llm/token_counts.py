@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, flat_bytes, map_batches, offsets_of, share, text_slices
 from quotemill.llm.chunks import ChunkMemo, cut_into_chunks
-from quotemill.llm.documents import whole_text
+from quotemill.llm.documents import readable_text
 
 # How vocabularies write a space.
 SPACE_MARK = "▁"
@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
             texts = batch["text"]
             yield batch["doc_id"], pc.binary_length(texts), counter.value.count_texts(texts)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
     return map_batches(texts, count, "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT")
 
 
