@@ -147,3 +147,20 @@ def _held_out() -> Column:
 def _listed(structs: Column, *fields: str) -> Column:
     entries = F.transform(structs, lambda entry: F.concat_ws(":", *(entry[f] for f in fields)))
     return F.array_join(entries, ",")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        suffix_array_dedup,
+        embedding_near_dedup,
+        chat_snapshot_collapse,
+        retrieval_packing,
+        byte_balanced_shards,
+        secret_ledger_scan,
+        simhash_near_dedup,
+        lexicon_toxicity,
+        benchmark_decontamination,
+        unigram_token_counts,
+    )
+}

@@ -29,7 +29,7 @@ def library_counts(vocabulary, pairs, *, by_word):
 @pytest.mark.parametrize("step", [1.0, 0.1])
 def test_ties_rounding_and_unknown_characters_go_as_in_the_library(spark, step, byte_fallback):
     chance = random.Random(3)
-    strings = ("".join(signs) for n in (2, 3, 4) for signs in product(f"abé{SPACE_MARK}", repeat=n))
+    strings = ("".join(run) for n in (2, 3, 4) for run in product(f"abé{SPACE_MARK}", repeat=n))
     pieces = ["a", "b", SPACE_MARK, *(piece for piece in strings if chance.random() < 0.3)]
     scores = {piece: -step * (len(piece) + chance.randint(0, 1)) for piece in pieces}
     vocabulary = UnigramVocabulary(scores, byte_fallback)

@@ -10,7 +10,15 @@ from tests.llm.support import documents, odd_documents, prose
 from tests.support.results import rows, table_rows
 
 # The insults and their disguises in this file are made up for the tests.
-DISGUISES = ["DIMWITS!", "d1mw1t5", "dimwіts", "ｄｉｍｗｉｔｓ", "dim​wits", "@dimwits", "dimwits$$$"]
+DISGUISES = [
+    "DIMWITS!",
+    "d1mw1t5",
+    "dimwit\N{CYRILLIC SMALL LETTER DZE}",
+    "\N{FULLWIDTH LATIN SMALL LETTER D}imwits",
+    "dim\N{ZERO WIDTH SPACE}wits",
+    "@dimwits",
+    "dimwits$$$",
+]
 
 
 def labels(spark, pairs):
