@@ -124,7 +124,7 @@ def attribute_unsigned(quotes: DataFrame) -> DataFrame:
 def write_holdout_report(quotes: DataFrame, report_dir: str, one_in: int = 5) -> str:
     """Train without the lines whose id ``one_in`` divides, and predict those by a candidate.
 
-    ``report_dir`` is replaced with ``(line_id, author, predicted_author, is_correct)`` and a
+    The new folder ``report_dir`` gets ``(line_id, author, predicted_author, is_correct)`` and a
     summary in JSON, which has the ``share_correct`` and is also returned.
     """
     held_out = F.col("line_id") % one_in == 0
@@ -138,7 +138,7 @@ def write_holdout_report(quotes: DataFrame, report_dir: str, one_in: int = 5) ->
         F.avg(is_correct.cast("double")).alias("share_correct"),
     )
     judged = predictions.drop("score").withColumn("is_correct", is_correct)
-    judged.write.parquet(report_dir, mode="overwrite")
+    judged.write.parquet(report_dir)
     summary = json.dumps({"n_candidates": len(model.candidates), **figures.get})
     filesystem.write_marker(quotes.sparkSession, f"{report_dir}/{SUMMARY_FILE}", summary)
     logger.info("held-out attribution: %s", summary)
