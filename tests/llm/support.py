@@ -40,7 +40,7 @@ def odd_documents():
         (7, "Ünïcode текст 漢字かな 😀　  x\x00y " * 9),
         (-8, prose("copied", 90)),
         (2**62, prose("copied", 90)),
-        (9, "a" * 3000),
+        (9, "z" * 3000),
         (10, "one"),
     ]
 
