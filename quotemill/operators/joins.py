@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from copy import copy
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +59,7 @@ class Lookup:
         self._measured = self.table
         self._weight = weight
         self._total_weight = self.totals.pop("_weight") or 1
-        self._hot_keys: dict[str, DataFrame] = {}
+        self._hot_keys: dict[str, dict[int, list[int]]] = {}
 
         n_bytes = self.totals.pop("_bytes") or 0
         conf = table.sparkSession.conf
@@ -92,28 +94,35 @@ class Lookup:
 
         # The task number tells equal rows apart. Unlike a random salt, it is the same in a retry.
         hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
-        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "_n_salts")
+        n_salts = self._salt_count(key)
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), n_salts)
+        salted = rows.withColumn("_salt", salt)
+        counted = facts.where(F.col(key).isNotNull()).withColumn("_n_salts", n_salts)
         all_salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-        salted = self._with_salt_count(rows, key).select(*rows.columns, salt.alias("_salt"))
-        copies = self._with_salt_count(facts, key).select(*facts.columns, all_salts.alias("_salt"))
+        copies = counted.select(*facts.columns, all_salts.alias("_salt"))
         return salted.join(copies.hint(self._strategy), [key, "_salt"], how).drop("_salt")
 
-    def _with_salt_count(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``_n_salts``: into how many pieces the rows of this key are to be cut."""
+    def _salt_count(self, key: str) -> Column:
+        """Into how many pieces the rows of a key are cut. Rows without a key may go anywhere."""
         if self.key not in self._hot_keys:
-            self._hot_keys[self.key] = materialize(self._find_hot_keys())
-        hot = F.broadcast(self._hot_keys[self.key])
-        return rows.join(hot, F.xxhash64(key) == F.col("_hash"), "left").fillna({"_n_salts": 1})
+            self._hot_keys[self.key] = self._find_hot_keys()
+        n_salts = F.when(F.isnull(key), shuffle_partitions(self.table))
+        for n, hashes in self._hot_keys[self.key].items():
+            n_salts = n_salts.when(F.expr(f"xxhash64({key}) IN ({', '.join(map(str, hashes))})"), n)
+        return n_salts.otherwise(1)
 
-    def _find_hot_keys(self) -> DataFrame:
-        """``(_hash, _n_salts)`` for the keys that weigh more than one piece.
+    def _find_hot_keys(self) -> dict[int, list[int]]:
+        """The hashes of the keys that weigh more than one piece, by their pieces, a power of two.
 
-        There are fewer of them than pieces, however large the table is.
+        There are fewer such keys than pieces, however large the table is.
         """
         piece = self._total_weight / (_PIECES_PER_TASK * shuffle_partitions(self.table))
-        n_salts = F.ceil(F.sum(self._weight) / piece).alias("_n_salts")
-        keys = self._measured.groupBy(F.xxhash64(self.key).alias("_hash")).agg(n_salts)
-        return keys.where(F.col("_n_salts") > 1)
+        n_pieces = (F.sum(self._weight) / piece).alias("n_pieces")
+        keys = self._measured.groupBy(F.xxhash64(self.key)).agg(n_pieces)
+        hot = defaultdict(list)
+        for key_hash, n in sorted(keys.where("n_pieces > 1").collect()):
+            hot[1 << ceil(log2(n))].append(key_hash)
+        return hot
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
