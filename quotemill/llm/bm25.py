@@ -77,7 +77,7 @@ class ShardIndex:
         rare = self._rare_terms[seed]
         hits = ranges(self._starts[rare], self._lengths[rare])
         scores = np.bincount(self._docs[hits], self._impacts[hits], self.n_docs)
-        return scores + self._dense[self._common_terms[seed]].sum(axis=0)
+        return scores + self._dense.take(self._common_terms[seed], axis=0).sum(axis=0)
 
     def _by_document(self, values: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
         in_order = values[docs.astype(np.min_scalar_type(self.n_docs)).argsort(kind="stable")]

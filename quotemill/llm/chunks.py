@@ -6,17 +6,19 @@ texts are cut into *chunks* at such spaces, and only new chunks reach the tokeni
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from quotemill.llm.batches import divided_bytes
+from quotemill.llm.batches import divided_bytes, flat_bytes
+from quotemill.llm.words import hash_strings
 
-# A memo forgets its later half when it outgrows either of these.
-_MEMO_CHUNKS = 800_000
-_MEMO_CHARACTERS = 16 << 20
+# A memo forgets its later half when it outgrows this.
+_MEMO_BYTES = 48 << 20
+
+_SLOT_BITS = 22
 
 
 def cut_into_chunks(
@@ -33,25 +35,38 @@ def cut_into_chunks(
 
 
 class ChunkMemo:
-    """Results per chunk, remembered within a fixed size. What is forgotten is computed again."""
+    """Results per chunk, remembered within a fixed size. What is forgotten is computed again.
+
+    A chunk's hash leads to a slot, which names the one known chunk that it may be equal to.
+    """
 
-    def __init__(self, result_type: pa.DataType):
-        self._result_type = result_type
-        self._known: dict[str, object] = {}
-        self._n_characters = 0
+    def __init__(self, placeholder: pa.Scalar):
+        """``placeholder`` is any result. It fills entry 0, which the unused slots name."""
+        self._chunks = pa.array([""], pa.large_string())
+        self._results = pa.repeat(placeholder, 1)
+        self._slots: np.ndarray | None = None
 
-    def apply(self, compute: Callable[[list[str]], Iterable], chunks: pa.Array) -> pa.Array:
-        """The result for every chunk; ``compute`` gets the list of those that are new."""
+    def apply(self, compute: Callable[[pa.Array], pa.Array], chunks: pa.Array) -> pa.Array:
+        """The result for every chunk; ``compute`` gets those that are new, once each."""
+        if self._slots is None:
+            self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        gaps = [at for at, result in enumerate(results) if result is None]
-        new = [distinct[at] for at in gaps]
-        for at, chunk, result in zip(gaps, new, compute(new)):
-            results[at] = self._known[chunk] = result
-        self._n_characters += sum(map(len, new))
-        while len(self._known) > _MEMO_CHUNKS or self._n_characters > _MEMO_CHARACTERS:
+        data, offsets = flat_bytes(coded.dictionary)
+        slots = hash_strings(data, offsets[:-1], np.diff(offsets)) >> (64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        is_new = np.asarray(pc.not_equal(self._chunks.take(entries), coded.dictionary))
+        is_free = entries == 0
+
+        new = coded.dictionary.filter(is_new)
+        entries[is_new] = len(self._chunks) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, compute(new)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._slots[slots[is_free]] = entries[is_free]
+        results = self._results.take(entries).take(coded.indices)
+
+        while self._chunks.nbytes + self._results.nbytes > _MEMO_BYTES:
             # Common chunks are met early, so the earlier half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._n_characters = sum(map(len, self._known))
-        return pa.array(results, self._result_type).take(coded.indices)
+            half = len(self._chunks) // 2
+            self._slots[self._slots >= half] = 0
+            self._chunks, self._results = self._chunks[:half], self._results[:half]
+        return results

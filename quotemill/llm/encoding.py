@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Iterator
 from itertools import pairwise
 from string import ascii_letters, punctuation
 
@@ -13,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quotemill.llm.batches import flat_bytes
+from quotemill.llm.batches import divided_bytes, flat_bytes, offsets_of
 from quotemill.llm.chunks import ChunkMemo, cut_into_chunks
 
 ID_TYPE = np.dtype("<u4")
@@ -21,7 +19,8 @@ ID_TYPE = np.dtype("<u4")
 # A character that ends in any other byte is visible. The last white space in Unicode is U+3000.
 _LAST_BYTES_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 
-_CHUNKS_PER_CALL = 512
+# A call of the tokenizer costs as much as a word does, so up to this many are strung together.
+_CHUNKS_PER_STRING = 128
 
 
 class Encoder:
@@ -32,24 +31,48 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._safe_cuts = _safe_cuts(self._tokenizer).ravel()
-        self._memo = ChunkMemo(pa.large_binary())
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._memo = ChunkMemo(pa.scalar(b"", pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ones added, and their offsets."""
+        if not self._safe_cuts.any():
+            return self._encode_whole(texts)
         data, offsets = flat_bytes(texts)
-        cuts = np.zeros(len(data), bool)
-        cuts[1:] = self._safe_cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts = self._is_safe_cut(np.roll(data, 1), data)
         chunks, first_chunks = cut_into_chunks(data, offsets, cuts)
         ids, id_offsets = flat_bytes(self._memo.apply(self._encode_chunks, chunks))
-        return ids.view(np.uint32).astype(ID_TYPE), id_offsets[first_chunks] // ID_TYPE.itemsize
+        return ids.view(ID_TYPE), id_offsets[first_chunks] // ID_TYPE.itemsize
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+    def _is_safe_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._safe_cuts[before.astype(np.uint16) << 8 | after]
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Chunks may be joined wherever they could be cut. The tokens' sizes divide them again."""
+        data, offsets = flat_bytes(chunks)
+        joins = self._is_safe_cut(data[offsets[:-1] - 1], data[offsets[:-1]])
+        joins[::_CHUNKS_PER_STRING] = False
+        strings = divided_bytes(data, offsets[np.append(~joins, True)]).view(pa.large_string())
+        ids, _ = self._encode_whole(strings)
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return divided_bytes(ids, first_ids * ID_TYPE.itemsize)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A task has one core, but the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        ids, offsets = [], [0]
+        for text in texts.to_pylist():
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            offsets.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(offsets)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id of a byte-level vocabulary stands for: one per character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
@@ -66,7 +89,7 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.rstrip or token.single_word for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         visible = sorted(set(range(256)) - _LAST_BYTES_OF_SPACES)
         safe[np.ix_(visible, list(b" \n"))] = True

@@ -81,16 +81,19 @@ class _Counter:
         self._characters = frozenset(piece for piece in self._pieces if len(piece) == 1)
         self._unknown = (1, min(vocabulary.scores.values()) - _UNKNOWN_PENALTY, False)
         self._byte_fallback = vocabulary.byte_fallback
-        self._memo = ChunkMemo(pa.int64())
+        self._memo = ChunkMemo(pa.scalar(0, pa.int64()))
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
         is_space = data == ord(" ")
         words, first_words = cut_into_chunks(data, offsets, is_space & ~np.roll(is_space, 1))
-        counts = self._memo.apply(lambda new: map(self._count_word, new), words)
+        counts = self._memo.apply(self._count_words, words)
         return np.diff(offsets_of(counts.to_numpy())[first_words])
 
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._count_word, words.to_numpy(zero_copy_only=False)), pa.int64())
+
     def _count_word(self, word: str) -> int:
         best = [0.0] + [-inf] * len(word)
         counts = [0] * len(best)

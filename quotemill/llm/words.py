@@ -26,6 +26,21 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
 
 
+def hash_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash for each of many short stretches of the bytes ``data``."""
+    eights = octets(data)
+    hashes = scramble(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        more = eights[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[longer] = scramble(hashes[longer] ^ more)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
+    return hashes
+
+
 class Words(NamedTuple):
     """The ``hashes`` of all texts end to end, and the ``offsets`` that divide them by text."""
 
@@ -40,18 +55,7 @@ class Words(NamedTuple):
         in_word = np.frombuffer(data.tobytes().translate(_IN_WORD) + b"\0", bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-
-        eights = octets(data)
-        hashes = scramble(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            more = eights[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]
-            hashes[longer] = scramble(hashes[longer] ^ more)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
-        return cls(hashes, np.searchsorted(starts, offsets))
+        return cls(hash_strings(data, starts, lengths), np.searchsorted(starts, offsets))
 
     def counts(self) -> np.ndarray:
         """How many hashes each text has."""

@@ -47,7 +47,7 @@ def assert_gapless(pieces, window):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_its_tokenizer_even_when_it_forgets(name, monkeypatch):
-    monkeypatch.setattr(chunks, "_MEMO_CHUNKS", 50)
+    monkeypatch.setattr(chunks, "_MEMO_BYTES", 2000)
     encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(deadline=None, max_examples=400)
