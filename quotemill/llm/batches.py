@@ -22,17 +22,34 @@ _SLICE_BYTES = 1 << 20
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterator[Sequence]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns as lists or arrays of any kind."""
+    """``mapInArrow`` for a function that yields its columns as lists or arrays of any kind.
+
+    In the strings that it is given, bytes that are not UTF-8 have become U+FFFD.
+    """
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Batches) -> Batches:
-        for values in work(batch for batch in batches if batch.num_rows):
+        for values in work(_readable(batch) for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(values), schema=arrow_schema)
+        # The worker lives on, and its next task may need its memory for NumPy rather than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
 
+def _readable(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def repaired(values: pa.Array) -> pa.Array:
+        try:
+            values.validate(full=values.type in (pa.string(), pa.large_string()))
+        except pa.ArrowInvalid:
+            raw = values.cast(pa.large_binary()).to_pylist()
+            return pa.array([text and text.decode(errors="replace") for text in raw], values.type)
+        return values
+
+    return pa.RecordBatch.from_arrays(list(map(repaired, batch.columns)), schema=batch.schema)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
 

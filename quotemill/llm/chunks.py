@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from quotemill.llm.batches import divided_bytes, flat_bytes
 from quotemill.llm.words import hash_strings
 
-# A memo forgets its later half when it outgrows this.
-_MEMO_BYTES = 48 << 20
+# The room for a memo's chunks, and again for its results, and how much of it an entry counts for.
+_MEMO_BYTES = 20 << 20
+_ENTRY_BYTES = 20
 
 _SLOT_BITS = 22
 
@@ -35,38 +36,65 @@ def cut_into_chunks(
 
 
 class ChunkMemo:
-    """Results per chunk, remembered within a fixed size. What is forgotten is computed again.
+    """Bytes per chunk, remembered within a fixed size. What is forgotten is computed again.
 
-    A chunk's hash leads to a slot, which names the one known chunk that it may be equal to.
+    A chunk's hash leads to a slot, which names the one known chunk that it may be equal to. The
+    unused slots name entry 0, which is empty as no chunk is.
     """
 
-    def __init__(self, placeholder: pa.Scalar):
-        """``placeholder`` is any result. It fills entry 0, which the unused slots name."""
-        self._chunks = pa.array([""], pa.large_string())
-        self._results = pa.repeat(placeholder, 1)
-        self._slots: np.ndarray | None = None
+    def __init__(self):
+        self._chunks, self._results = _Shelf(), _Shelf()
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._n_entries = 1
+
+    def __reduce__(self):
+        """Every worker starts with a memo of its own."""
+        return ChunkMemo, ()
 
     def apply(self, compute: Callable[[pa.Array], pa.Array], chunks: pa.Array) -> pa.Array:
         """The result for every chunk; ``compute`` gets those that are new, once each."""
-        if self._slots is None:
-            self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
         coded = chunks.dictionary_encode()
-        data, offsets = flat_bytes(coded.dictionary)
+        distinct = coded.dictionary.view(pa.large_binary())
+        data, offsets = flat_bytes(distinct)
         slots = hash_strings(data, offsets[:-1], np.diff(offsets)) >> (64 - _SLOT_BITS)
         entries = self._slots[slots]
-        is_new = np.asarray(pc.not_equal(self._chunks.take(entries), coded.dictionary))
-        is_free = entries == 0
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(entries, self._n_entries), distinct))
+        computed = compute(coded.dictionary.take(new))
+        results = pa.concat_arrays([self._results.take(entries, self._n_entries), computed])
+        places = np.arange(len(distinct))
+        places[new] = len(distinct) + np.arange(len(new))
+
+        is_free = entries[new] == 0
+        self._remember(slots[new[is_free]], distinct.take(new[is_free]), computed.filter(is_free))
+        return results.take(places[coded.indices.to_numpy()])
+
+    def _remember(self, slots: np.ndarray, chunks: pa.Array, results: pa.Array) -> None:
+        first = self._n_entries
+        if self._chunks.put(first, chunks) and self._results.put(first, results):
+            self._slots[slots] = first + np.arange(len(slots))
+            self._n_entries += len(slots)
+        else:
+            # Common chunks are met early, so the earlier half is the one worth keeping.
+            self._n_entries -= self._n_entries // 2
+            self._slots[self._slots >= self._n_entries] = 0
 
-        new = coded.dictionary.filter(is_new)
-        entries[is_new] = len(self._chunks) + np.arange(len(new))
-        self._results = pa.concat_arrays([self._results, compute(new)])
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._slots[slots[is_free]] = entries[is_free]
-        results = self._results.take(entries).take(coded.indices)
 
-        while self._chunks.nbytes + self._results.nbytes > _MEMO_BYTES:
-            # Common chunks are met early, so the earlier half is the one worth keeping.
-            half = len(self._chunks) // 2
-            self._slots[self._slots >= half] = 0
-            self._chunks, self._results = self._chunks[:half], self._results[:half]
-        return results
+class _Shelf:
+    """Numbered strings of bytes in a buffer that is never moved."""
+
+    def __init__(self):
+        self._data = np.empty(_MEMO_BYTES, np.uint8)
+        self._offsets = np.zeros(_MEMO_BYTES // _ENTRY_BYTES, np.int64)
+
+    def take(self, entries: np.ndarray, n_entries: int) -> pa.Array:
+        return divided_bytes(self._data, self._offsets[: n_entries + 1]).take(entries)
+
+    def put(self, first: int, values: pa.Array) -> bool:
+        """Store values as the entries from ``first`` on, if there is room for them."""
+        data, offsets = flat_bytes(values)
+        start = self._offsets[first]
+        fits = first + len(offsets) <= len(self._offsets) and start + len(data) <= len(self._data)
+        if fits:
+            self._data[start : start + len(data)] = data
+            self._offsets[first : first + len(offsets)] = start + offsets
+        return fits

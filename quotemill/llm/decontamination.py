@@ -34,8 +34,8 @@ from quotemill.llm.documents import (
     CorpusLookup,
     keyed_rows,
     keyed_texts,
-    readable_text,
     store,
+    whole_text,
 )
 from quotemill.llm.words import Words
 from quotemill.operators.joins import shuffle_partitions
@@ -169,7 +169,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
-    items = map_batches(benchmark.select("item_id", readable_text()).distinct(), split, schema)
+    items = map_batches(benchmark.select("item_id", whole_text()).distinct(), split, schema)
     return items.withColumns(
         {"seeds": F.array_distinct("seeds"), "item": F.monotonically_increasing_id()}
     )

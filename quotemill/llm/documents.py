@@ -18,8 +18,12 @@ from quotemill.workspace import materialize
 
 KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
-# Spark would otherwise keep the shuffle files behind a stored result until it collects garbage.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Spark would otherwise keep the shuffle files behind a result until it collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class CorpusLookup(Lookup):
@@ -28,7 +32,7 @@ class CorpusLookup(Lookup):
     default_limit = 8 << 20
 
     def __init__(self, table: DataFrame, key: str, weight: str | None = None, **totals: Column):
-        with overridden(table.sparkSession, _FREE_SHUFFLES):
+        with overridden(table.sparkSession, _WHILE_STORING):
             super().__init__(table, key, weight, **totals)
 
 
@@ -56,11 +60,6 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
-def readable_text() -> Column:
-    """:func:`whole_text` for code that decodes it: bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(whole_text()).alias("text")
-
-
 def document_key() -> Column:
     """The column ``key``, by which a result finds its way back to its rows.
 
@@ -72,7 +71,7 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(key, text)`` for every row."""
-    return docs.select(document_key(), readable_text())
+    return docs.select(document_key(), whole_text())
 
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:
@@ -87,5 +86,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Continue from ``rows`` in the shared folder, and let Spark free the shuffles behind them."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+    with overridden(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)

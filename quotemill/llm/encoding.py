@@ -32,7 +32,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._safe_cuts = _safe_cuts(self._tokenizer).ravel()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._memo = ChunkMemo(pa.scalar(b"", pa.large_binary()))
+        self._memo = ChunkMemo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ones added, and their offsets."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.chat import format_conversations
 from quotemill.llm.decontamination import find_leaks
-from quotemill.llm.documents import read_corpus_table, whole_text
+from quotemill.llm.documents import read_corpus_table, store, whole_text
 from quotemill.llm.embedding_dedup import embedding_components
 from quotemill.llm.packing import pack_by_retrieval
 from quotemill.llm.repeats import remove_repeats
@@ -65,8 +65,8 @@ def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``, in windows of 2048."""
     pieces = pack_by_retrieval(docs, tokenizer_file("byte_bpe_50k.json"), window=2048, end_id=1)
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    in_document = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return store(pieces.select(*in_document, "sequence_id", "offset"))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,17 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import Batches, flat_bytes, map_batches, offsets_of, share, text_slices
+from quotemill.llm.batches import (
+    Batches,
+    divided_bytes,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    share,
+    text_slices,
+)
 from quotemill.llm.chunks import ChunkMemo, cut_into_chunks
-from quotemill.llm.documents import readable_text
+from quotemill.llm.documents import whole_text
 
 # How vocabularies write a space.
 SPACE_MARK = "▁"
@@ -66,7 +74,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
             texts = batch["text"]
             yield batch["doc_id"], pc.binary_length(texts), counter.value.count_texts(texts)
 
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     return map_batches(texts, count, "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT")
 
 
@@ -81,18 +89,19 @@ class _Counter:
         self._characters = frozenset(piece for piece in self._pieces if len(piece) == 1)
         self._unknown = (1, min(vocabulary.scores.values()) - _UNKNOWN_PENALTY, False)
         self._byte_fallback = vocabulary.byte_fallback
-        self._memo = ChunkMemo(pa.scalar(0, pa.int64()))
+        self._memo = ChunkMemo()
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
         is_space = data == ord(" ")
         words, first_words = cut_into_chunks(data, offsets, is_space & ~np.roll(is_space, 1))
-        counts = self._memo.apply(self._count_words, words)
-        return np.diff(offsets_of(counts.to_numpy())[first_words])
+        counts, _ = flat_bytes(self._memo.apply(self._count_words, words))
+        return np.diff(offsets_of(counts.view(np.uint32))[first_words])
 
     def _count_words(self, words: pa.Array) -> pa.Array:
-        return pa.array(map(self._count_word, words.to_numpy(zero_copy_only=False)), pa.int64())
+        counts = np.fromiter(map(self._count_word, words.to_numpy(zero_copy_only=False)), np.uint32)
+        return divided_bytes(counts, np.arange(len(counts) + 1) * counts.itemsize)
 
     def _count_word(self, word: str) -> int:
         best = [0.0] + [-inf] * len(word)

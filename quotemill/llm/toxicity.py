@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, map_batches, text_slices
-from quotemill.llm.documents import readable_text, store
+from quotemill.llm.documents import store, whole_text
 from quotemill.llm.lexicon import HARMLESS_PHRASES, STEM_MARK, Matcher, fold, overlap
 from quotemill.llm.words import Words
 
@@ -62,7 +62,7 @@ class ToxicityModel(NamedTuple):
                     n_words[row] = len(words)
                 yield pa.array(_logistic(self.bias + self.slope * _log_density(totals, n_words)))
 
-        return score(readable_text())
+        return score(F.make_valid_utf8(whole_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -118,7 +118,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min(readable_text()).alias("text"))
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text"))
 
     def prepare(batches: Batches) -> Iterator[Sequence]:
         for batch in text_slices(batches):
