@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from itertools import pairwise
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,6 +25,14 @@ _LAST_BYTES_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr
 # A call of the tokenizer costs as much as a word does, so up to this many are strung together.
 _CHUNKS_PER_STRING = 128
 
+# The pattern by which byte-level tokenizers split a text, and the bytes that their vocabularies
+# write as themselves. The other bytes are written as U+0100 and up.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Short texts in Latin script, on whose character classes all regex engines agree.
+_PLAIN_TEXT = re.compile(r"[\t\n -~\xa1-\u024f]{,8192}")
+
 
 class Encoder:
     """A tokenizer with a memory of the words that it has met."""
@@ -32,6 +43,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._safe_cuts = _safe_cuts(self._tokenizer).ravel()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._added = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._by_ranks = _as_ranks(self._tokenizer) if self._safe_cuts.any() else None
         self._memo = ChunkMemo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +75,37 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, offsets = [], [0]
         for text in texts.to_pylist():
-            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            is_plain = _PLAIN_TEXT.fullmatch(text) and not any(map(text.count, self._added))
+            if is_plain and self._by_ranks:
+                ids += self._by_ranks.encode_ordinary(text)
+            else:
+                ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             offsets.append(len(ids))
         return np.array(ids, ID_TYPE), np.array(offsets)
 
 
+def _as_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """A byte-level vocabulary for ``tiktoken``, which is three times as fast, if it gives the same.
+
+    It does if the merges make their tokens in the order of the ids, and turn every token's own
+    text into that token.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    if model["type"] != "BPE":
+        return None
+    vocabulary = model["vocab"]
+    merged = [first + second for first, second in model["merges"]]
+    in_order = all(vocabulary[a] < vocabulary[b] for a, b in pairwise(merged))
+    if not in_order or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    unprinted = dict(enumerate(sorted(set(range(256)) - set(_PRINTED_BYTES)), 0x100))
+    ranks = {
+        token.translate(unprinted).encode("latin-1"): vocabulary[token]
+        for token in (*ByteLevel.alphabet(), *merged)
+    }
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """How many bytes each id of a byte-level vocabulary stands for: one per character."""
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}

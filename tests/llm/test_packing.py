@@ -22,6 +22,7 @@ from tests.support.results import rows, table_rows
 FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "a"]
 FRAGMENTS += ["The", "é", "漢", "😀", "12", "!?", "<", "<|endoftext|>", "\x00"]
 AWKWARD = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
+LATIN = st.text(st.characters(min_codepoint=32, max_codepoint=0x24F), max_size=20)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_encoder_equals_its_tokenizer_even_when_it_forgets(name, monkeypatch):
     encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(deadline=None, max_examples=400)
-    @given(st.lists(AWKWARD | st.text(max_size=20), min_size=1, max_size=4))
+    @given(st.lists(AWKWARD | LATIN | st.text(max_size=20), min_size=1, max_size=4))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
