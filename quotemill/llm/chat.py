@@ -52,13 +52,18 @@ def format_conversations(
         F.struct("conv_id", F.greatest(part, F.lit(0)).alias("part")).alias("place"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
         whole_text(),
     )
-    kept = _maximal_parts(_turn_hashes(logged.drop("text")))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "digest", "text")))
-    parts = logged.distinct().groupBy("place").agg(in_order.alias("turns"))
-    return parts.join(kept, "place").select(
+    digests = logged.withColumn("digest", _digest(F.col("text"))).drop("text")
+    kept = store(_maximal_parts(_turn_hashes(digests)))
+
+    def sortable(turn: Column) -> Column:
+        return F.struct(turn["turn"], turn["role"], _digest(turn["text"]), turn.alias("whole"))
+
+    distinct = F.collect_set(F.struct("turn", "role", "text"))
+    in_order = F.sort_array(F.transform(distinct, sortable))["whole"]
+    parts = logged.groupBy("place").agg(in_order.alias("turns"))
+    return parts.join(kept.hint("shuffle_hash"), "place").select(
         "place.*",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
@@ -67,6 +72,10 @@ def format_conversations(
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _turn_hashes(logged: DataFrame) -> DataFrame:
     """Each turn with 128 bits that depend on its position, role and text, in two lanes."""
     counted = store(logged.distinct()).withColumn("n_turns", F.lit(1))
