@@ -7,7 +7,6 @@ have their cosine checked exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil, erf, exp, log, pi, sqrt
 from typing import NamedTuple
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import Batches, map_batches, offsets_of, scramble
+from quotemill.llm.batches import offsets_of, scramble
 from quotemill.llm.documents import CorpusLookup, store
 from quotemill.llm.linking import BLOCK_NODES, Matcher, into_tiles, label_groups, link_tiles
 
@@ -85,14 +84,14 @@ def embedding_components(
     distinct = usable.groupBy("digest", "label", "embedding").agg(
         F.count("*").alias("n_rows"), F.min("vec_id").alias("first_id")
     )
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    cells = _cells(HashFamily.tuned(vectors.count(), min_cosine, miss_rate))
+    nodes = store(distinct.withColumns({"cells": cells, "node": F.monotonically_increasing_id()}))
 
-    family = HashFamily.tuned(nodes.count(), min_cosine, miss_rate)
-    links = store(link_tiles(_tiles(nodes, family, block_nodes), partial(_matcher, min_cosine)))
+    links = store(link_tiles(_tiles(nodes, block_nodes), partial(_matcher, min_cosine)))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1
     linked = (
-        label_groups(nodes.drop("label", "embedding"), links)
+        label_groups(nodes.drop("label", "embedding", "cells"), links)
         .join(degrees, "node", "left")
         .select("digest", "n_rows", "component_id", n_links.alias("n_links"))
     )
@@ -128,25 +127,28 @@ def _unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets
 
 
-def _tiles(nodes: DataFrame, family: HashFamily, block_nodes: int) -> DataFrame:
-    """The tiles of all tables. A vector travels only to the cells that it shares with another."""
+def _cells(family: HashFamily) -> Column:
+    """The cell of the column ``embedding`` in each table."""
+
+    @F.arrow_udf("array<bigint>")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        cells = np.zeros((len(embeddings), family.n_tables), np.int64)
+        dimensions = pc.list_value_length(embeddings).to_numpy()
+        for dimension in np.unique(dimensions):
+            values, _ = _unit_vectors(embeddings.filter(dimensions == dimension))
+            cells[dimensions == dimension] = family.cells(values.reshape(-1, dimension))
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * family.n_tables, cells.ravel())
+
+    return locate("embedding")
 
-    def locate(batches: Batches) -> Iterator[Sequence]:
-        for batch in batches:
-            dimensions = pc.list_value_length(batch["embedding"])
-            for dimension in dimensions.unique():
-                alike = batch.filter(pc.equal(dimensions, dimension))
-                values, _ = _unit_vectors(alike["embedding"])
-                cells = family.cells(values.reshape(alike.num_rows, -1)).ravel()
-                yield alike["node"], pa.FixedSizeListArray.from_arrays(cells, family.n_tables)
-
-    cells = map_batches(nodes.select("node", "embedding"), locate, "node BIGINT, cells ARRAY<LONG>")
-    located = store(nodes.drop("digest", "first_id").join(cells, "node"))
+
+def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """The tiles of all tables. A vector travels only to the cells that it shares with another."""
     bucket = F.struct("label", F.size("embedding").alias("dimension"), "table", "cell")
-    members = located.select("*", F.posexplode("cells").alias("table", "cell"))
+    members = nodes.select("*", F.posexplode("cells").alias("table", "cell"))
     tiles = into_tiles(members.select("node", bucket.alias("bucket")), block_nodes)
-    earlier_cells = F.slice("cells", 1, F.col("bucket.table"))
-    return tiles.join(located.drop("label"), "node").withColumn("cells", earlier_cells)
+    filled = tiles.join(nodes.select("node", "n_rows", "embedding", "cells"), "node")
+    return filled.withColumn("cells", F.slice("cells", 1, F.col("bucket.table")))
 
 
 def _matcher(min_cosine: float, batch: pa.RecordBatch) -> Matcher:
