@@ -77,7 +77,8 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", record_size(), F.crc32(whole_text()).alias("text_crc32")
     )
-    return balanced_shards(records, N_SHARDS, order=["doc_id", "text_crc32"]).select(
+    # Finding the ranges reads the records again, which should not mean reading the texts again.
+    return balanced_shards(store(records), N_SHARDS, order=["doc_id", "text_crc32"]).select(
         "row.*",
         F.lit("bytes").alias("law"),
         "shard",
