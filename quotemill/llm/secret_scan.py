@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +70,8 @@ DEFAULT_RULES = (
 _FINDINGS = "ARRAY<STRUCT<start: INT, end: INT, kind: STRING, rule: STRING>>"
 _ENTRY = f"blob BINARY, rules ARRAY<STRING>, findings {_FINDINGS}"
 
+_CHUNK_CHARS = 256
+
 
 class SecretLedger:
     """The record of all scans so far, as Parquet files in ``folder``. It holds no secret itself.
@@ -113,10 +115,11 @@ class SecretLedger:
         """All rows and columns of ``docs``, with ``mark`` in place of what :meth:`scan` finds.
 
         Findings that touch or overlap share one mark. Where a text changes, so does ``n_chars``,
-        if there is such a column. Other texts, null ones included, stay as they are.
+        if there is such a column, and bytes that are not UTF-8 become U+FFFD. Other texts, null
+        ones included, stay as they are.
         """
         is_tainted = F.size("findings") > 0
-        text = _covered(F.col("row.text"), F.col("findings"), mark)
+        text = _covered(F.make_valid_utf8("row.text"), F.col("findings"), mark)
         row = F.col("row").withField("text", F.col("covered"))
         if "n_chars" in docs.columns:
             n_chars = F.length("covered").cast(docs.schema["n_chars"].dataType)
@@ -150,26 +153,42 @@ class SecretLedger:
 
 
 def _covered(text: Column, findings: Column, mark: str) -> Column:
-    """``text`` with ``mark`` in place of its findings, of which there is at least one."""
-
-    def cover(done: Column, finding: Column) -> Column:
-        resume = F.greatest(done["end"], F.lit(0))
-        gap = F.substr(text, resume + 1, finding["start"] - resume)
-        longer = F.concat(done["text"], gap, F.lit(mark))
-        return F.struct(
-            F.when(finding["start"] > done["end"], longer).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], finding["end"]).alias("end"),
-        )
+    """``text`` with ``mark`` in place of its findings, in time linear in both.
+
+    With starts and ends sorted apart from each other, text is uncovered exactly where one start
+    lies beyond the end before it. Spark seeks a code point from the beginning of a string, so those
+    gaps are cut from short chunks rather than from the whole text.
+    """
+    resumes = F.array_prepend(F.sort_array(findings["end"]), 0)
+    stops = F.array_append(findings["start"], F.length(text))
+    gaps = F.filter(
+        F.zip_with(resumes, stops, lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
+        lambda gap, at: (gap["end"] > gap["start"]) | (at == 0) | (at == F.size(findings)),
+    )
+
+    def cut(chunks: Column, gap: Column) -> Column:
+        first, last = (F.floor(gap[edge] / _CHUNK_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(chunks, n)), "")
+        return F.substr(around, gap["start"] % _CHUNK_CHARS + 1, gap["end"] - gap["start"])
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    def joined(chunks: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda gap: cut(chunks, gap)), mark)
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(-1).alias("end"))
-    return F.aggregate(findings, nothing, cover, finish)
+    return _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0), joined)
 
 
 def _union_of(arrays: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(arrays))).alias(arrays)
+    """A group's distinct elements. ``array_distinct`` would compare every pair of structs."""
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))
+
+    return _once(F.sort_array(F.flatten(F.collect_list(arrays))), without_repeats).alias(arrays)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _apply_rules(work: DataFrame, rules: dict[str, Rule]) -> DataFrame:

@@ -86,3 +86,33 @@ def test_redaction_changes_only_the_secrets(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert rows(SecretLedger(spark, f"{tmp_path}/ledger").redact(documents(spark, []))) == []
+
+
+def test_masking_equals_covering_character_by_character(spark, tmp_path):
+    chance = random.Random(3)
+    rules = [Rule("run", "a+b"), Rule("inner", "ab+c?"), Rule("wide", "c[^c]{0,300}c")]
+    lengths = [0, 1, 255, 256, 257, 512, *range(2, 2000, 37)]
+    texts = ["".join(chance.choices("abc\né😀", [30, 30, 1, 20, 20, 20], k=n)) for n in lengths]
+
+    def masked(text):
+        covered = {at for rule in rules for span in rule.spans(text) for at in range(*span)}
+        return re.sub("#+", "#", "".join("#" if at in covered else c for at, c in enumerate(text)))
+
+    ledger = SecretLedger(spark, str(tmp_path / "ledger"), rules)
+    found = ledger.redact(documents(spark, list(enumerate(texts))), "#").select("doc_id", "text")
+    assert rows(found) == in_order(enumerate(map(masked, texts)))
+
+
+def test_long_list_of_keys_is_masked_whole(spark, tmp_path):
+    # Made-up keys, as many as a large lock file has checksums.
+    text = "".join(f"é {n:040x}\n" for n in range(100_000))
+    masked = SecretLedger(spark, str(tmp_path / "ledger")).redact(documents(spark, [(1, text)]))
+    assert masked.first().text == "é <SECRET>\n" * 100_000
+
+
+def test_malformed_bytes_do_not_shift_the_mask(spark, tmp_path):
+    # A made-up key behind bytes that are corrupted on purpose.
+    raw = spark.createDataFrame([(b"\xf0 \xe2 " + b"0f" * 16 + b" stays",)], "text BINARY")
+    docs = raw.selectExpr("CAST(text AS STRING) AS text")
+    masked = SecretLedger(spark, str(tmp_path / "ledger")).redact(docs)
+    assert masked.first().text == "\ufffd \ufffd <SECRET> stays"
