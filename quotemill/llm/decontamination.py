@@ -59,6 +59,10 @@ class LeakRules(NamedTuple):
     An n-gram is common if over ``common_share`` of the documents, and over ``common_docs``, have
     it. An item gives up its common n-grams, but no more than a quarter of all, because a leak that
     is widespread makes every one of them common.
+
+    A common n-gram that over ``template_items`` different items share belongs to their prompt
+    template. It singles out no item, and would pair every document that has it with all of them.
+    Items give up any number of these, but one that is wholly in the corpus keeps its rarest n-gram.
     """
 
     seed_words: int = 3
@@ -67,6 +71,7 @@ class LeakRules(NamedTuple):
     fewest_words: int = 8
     common_share: float = 1e-4
     common_docs: int = 10
+    template_items: int = 100
 
     def least_score(self, n_words: Column) -> Column:
         """The score from which an alignment is a copy of an item of ``n_words``."""
@@ -79,8 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored.
     ``similarity`` is the best alignment's score as a share of a verbatim copy's, and the word
-    positions say where it lies, the earliest on a tie. A copy is always found if it leaves over a
-    quarter of the item's n-grams intact, and otherwise if it leaves one that is rare.
+    positions say where it lies, the earliest on a tie. A verbatim copy is always found. So is one
+    that leaves a rare n-gram intact, or over a quarter of the item's, not counting a template's.
 
     Texts that are null or shorter than a seed match nothing, on either side. Null ids are reported
     as such. Repeated rows of either table are reported once. An empty table gives no rows.
@@ -177,7 +182,12 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """``(seed, item, n_docs)`` for the n-grams that items keep and that some document has."""
-    grams = items.select("item", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("seed"))
+    grams = items.select(
+        "item",
+        F.xxhash64("item_words").alias("wording"),
+        F.size("seeds").alias("n_seeds"),
+        "seeds",
+    ).select("item", "wording", "n_seeds", F.explode("seeds").alias("seed"))
     known = _seed_filter(grams)
 
     def count(batches: Batches) -> Iterator[Sequence]:
@@ -191,10 +201,14 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
             yield counted["seed"].to_numpy(), counted["row_count_distinct"].to_numpy()
 
     counts = map_batches(texts.select("text"), count, "seed BIGINT, n_docs BIGINT")
-    counted = grams.join(counts.groupBy("seed").agg(F.sum("n_docs").alias("n_docs")), "seed")
+    in_docs = counts.groupBy("seed").agg(F.sum("n_docs").alias("n_docs"))
+    in_items = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
+    counted = grams.join(in_docs.join(in_items, "seed"), "seed")
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_docs"), "seed"))
     is_rare = F.col("n_docs") <= max(rules.common_share * texts.count(), rules.common_docs)
-    kept = counted.withColumn("rank", rank).where(is_rare | (4 * F.col("rank") > F.col("n_seeds")))
+    is_spared = (4 * F.col("rank") > F.col("n_seeds")) & (F.col("n_items") <= rules.template_items)
+    is_last = F.col("rank") == F.col("n_seeds")
+    kept = counted.withColumn("rank", rank).where(is_rare | is_spared | is_last)
     return kept.select("seed", "item", "n_docs")
 
 

@@ -73,6 +73,23 @@ def test_widespread_leak_goes_and_all_other_rows_stay(spark):
     assert rows(kept) == rows(documents(spark, clean))
 
 
+def test_prompt_template_alone_pairs_a_document_with_no_other_item(spark):
+    template = prose("template", 14).split()
+    questions = [template + prose(f"question {n}", 20).split() for n in range(120)]
+    items = [(n, " ".join(words)) for n, words in enumerate([*questions, template])]
+    pairs = [(n, holding(n, [*template, "stop"])) for n in range(30)]
+    pairs.append((30, holding(30, questions[7])))
+    found = find_leaks(documents(spark, pairs), benchmark(spark, items))
+    expected = [*((n, 120, 1.0) for n in range(31)), (30, 7, 1.0)]
+    assert rows(found.select("doc_id", "item_id", "similarity")) == in_order(expected)
+
+
+def test_one_item_under_many_ids_is_no_template(spark):
+    items = [(n, " ".join(ITEM)) for n in range(120)]
+    pairs = [(n, " ".join(ITEM[:30])) for n in range(12)]
+    assert find_leaks(documents(spark, pairs), benchmark(spark, items)).count() == 12 * 120
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
     assert rows(find_leaks(documents(spark, []), benchmark(spark, some))) == []
