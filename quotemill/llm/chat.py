@@ -12,19 +12,18 @@ is ``unknown``, and the rows without a ``conv_id`` form one conversation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import store, whole_text
+from quotemill.llm.documents import CorpusLookup, store, whole_text
 
-# A conversation is handled in parts of this many turn numbers, so a huge one spans many tasks.
+# A conversation is handled in parts of this many turns, so a huge one spans many tasks.
 TURNS_PER_PART = 4096
 
 _LANES = ("low", "high")
+_DIGEST_BYTES = 16
 
 
 class ChatTemplate(NamedTuple):
@@ -43,28 +42,25 @@ def format_conversations(
 
     A conversation is left out if it is the beginning of a longer one. Of ``n_copies`` equal ones
     the smallest id stays. ``learned_spans`` are ``(start, end)`` in code points of ``text``; each
-    covers what the learned role said and the mark after it. ``part`` is the turn number divided by
-    ``turns_per_part``: an ordinary conversation is one row, and a longer one is its rows in the
-    order of ``part``. No turns give no rows.
+    covers what the learned role said and the mark after it. A conversation of up to
+    ``turns_per_part`` turns is one row, with ``part`` 0; a longer one goes on in further rows. No
+    turns give no rows.
     """
-    part = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(0))
-    logged = turns.select(
-        F.struct("conv_id", F.greatest(part, F.lit(0)).alias("part")).alias("place"),
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        whole_text(),
-    )
-    digests = logged.withColumn("digest", _digest(F.col("text"))).drop("text")
-    kept = store(_maximal_parts(_turn_hashes(digests)))
+    role = F.coalesce("role", F.lit("unknown")).alias("role")
+    # Wrapped in a struct, a null id joins like any other.
+    logged = turns.select(F.struct("conv_id").alias("chat"), "turn", role, whole_text())
+    placed = _into_parts(logged, turns_per_part)
+    kept = store(_maximal_parts(store(_turn_hashes(placed, turns_per_part))))
 
     def sortable(turn: Column) -> Column:
         return F.struct(turn["turn"], turn["role"], _digest(turn["text"]), turn.alias("whole"))
 
     distinct = F.collect_set(F.struct("turn", "role", "text"))
     in_order = F.sort_array(F.transform(distinct, sortable))["whole"]
-    parts = logged.groupBy("place").agg(in_order.alias("turns"))
-    return parts.join(kept.hint("shuffle_hash"), "place").select(
-        "place.*",
+    parts = placed.groupBy("chat", "part").agg(in_order.alias("turns"))
+    return parts.join(kept.hint("shuffle_hash"), ["chat", "part"]).select(
+        "chat.conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         _rendered("turns", template).alias("text"),
@@ -73,65 +69,99 @@ def format_conversations(
 
 
 def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
+
+
+def _into_parts(logged: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only conversations with more rows than a part holds are sorted for that."""
+    sizes = logged.groupBy("chat").agg(F.count("*").alias("n_rows"))
+    crowded = CorpusLookup(sizes.where(F.col("n_rows") > turns_per_part), "chat", weight="n_rows")
+    whole = logged.withColumn("part", F.lit(0).cast("long"))
+    if not crowded.n_rows:
+        return whole
+    numbered = _numbered(crowded.join(logged, "semi").distinct())
+    cut = numbered.select(*logged.columns, F.expr(f"position DIV {turns_per_part}").alias("part"))
+    return crowded.join(whole, "anti").unionByName(store(cut))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation, from 0.
+
+    Turns are counted in ranges of their full order, which also divides those that tie in number.
+    """
+    order = ["turn", "role", "digest"]
+    ranged = turns.withColumn("digest", _digest(F.col("text"))).repartitionByRange("chat", *order)
+    # Range bounds are sampled anew in every run, so the ranges must be stored to stay put.
+    blocks = store(ranged.withColumn("block", F.spark_partition_id()))
+    sizes = blocks.groupBy("chat", "block").agg(F.count("*").alias("n_turns"))
+    first = _before(F.sum("n_turns"), Window.partitionBy("chat").orderBy("block"))
+    within = F.row_number().over(Window.partitionBy("chat", "block").orderBy(*order)) - 1
+    started = blocks.join(sizes.select("chat", "block", first.alias("first")), ["chat", "block"])
+    return started.withColumn("position", F.col("first") + within)
+
 
+def _turn_hashes(placed: DataFrame, turns_per_part: int) -> DataFrame:
+    """``(chat, part, hashes)``: per turn, its position and 128 bits of that, its role and text."""
 
-def _turn_hashes(logged: DataFrame) -> DataFrame:
-    """Each turn with 128 bits that depend on its position, role and text, in two lanes."""
-    counted = store(logged.distinct()).withColumn("n_turns", F.lit(1))
-    numbered = _fold_earlier_turns(counted, F.sum, add, "n_turns")
-    lanes = {lane: F.xxhash64(F.lit(lane), "earlier_n_turns", "role", "digest") for lane in _LANES}
-    return store(numbered.withColumns(lanes))
+    def hashed(turn: Column, index: Column) -> Column:
+        position = F.col("part") * turns_per_part + index
+        said = position, turn["role"], turn["digest"]
+        lanes = (F.xxhash64(F.lit(lane), *said).alias(lane) for lane in _LANES)
+        return F.struct(position.alias("position"), *lanes)
 
+    distinct = F.collect_set(F.struct("turn", "role", _digest(F.col("text")).alias("digest")))
+    parts = placed.groupBy("chat", "part").agg(F.sort_array(distinct).alias("turns"))
+    return parts.select("chat", "part", F.transform("turns", hashed).alias("hashes"))
 
-def _maximal_parts(hashed: DataFrame) -> DataFrame:
-    """``(place, n_copies)`` for the parts of the conversations that stay.
+
+def _maximal_parts(parts: DataFrame) -> DataFrame:
+    """``(chat, part, n_copies)`` for the parts of the conversations that stay.
 
     The hash of a run of turns is the XOR of theirs, so it rolls on from one turn to the next.
     Both sides of the anti-join are made distinct first, which defuses a popular opening.
     """
-    run = ["n_turns", *_LANES]
-    rolled = _fold_earlier_turns(hashed, F.bit_xor, lambda a, b: a.bitwiseXOR(b), *_LANES)
-    continued = rolled.select(*(F.col(f"earlier_{name}").alias(name) for name in run)).distinct()
 
-    wholes = hashed.groupBy("place.conv_id").agg(
-        F.count("*").alias("n_turns"), *(F.bit_xor(lane).alias(lane) for lane in _LANES)
+    def folded(lane: str) -> Column:
+        nothing = F.lit(0).cast("long")
+        return F.aggregate(f"hashes.{lane}", nothing, lambda a, b: a.bitwiseXOR(b)).alias(lane)
+
+    run = ["n_turns", *_LANES]
+    totals = parts.select("chat", "part", F.size("hashes").alias("n_turns"), *map(folded, _LANES))
+    wholes = totals.groupBy("chat").agg(
+        F.max("part").alias("last_part"),
+        F.sum("n_turns").alias("n_turns"),
+        *(F.bit_xor(lane).alias(lane) for lane in _LANES),
     )
     distinct = wholes.groupBy(*run).agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+        F.struct(F.min("chat.conv_id").alias("conv_id")).alias("chat"),
+        F.max("last_part").alias("last_part"),
+        F.count("*").alias("n_copies"),
     )
-    maximal = distinct.join(continued, run, "anti")
-    places = hashed.select("place").distinct()
-    is_its_part = F.col("place.conv_id").eqNullSafe(F.col("conv_id"))
-    return places.join(maximal, is_its_part).select("place", "n_copies")
+    maximal = distinct.join(_beginnings(parts, totals).distinct(), run, "anti")
+    each_part = F.explode(F.sequence(F.lit(0).cast("long"), "last_part"))
+    return maximal.select("chat", each_part.alias("part"), "n_copies")
 
 
-def _fold_earlier_turns(
-    turns: DataFrame,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-    *columns: str,
-) -> DataFrame:
-    """Add ``earlier_<column>``: the aggregate over the conversation's turns before this one.
+def _beginnings(parts: DataFrame, totals: DataFrame) -> DataFrame:
+    """For every turn, ``n_turns`` and the hash of the run that precedes it in its conversation.
 
-    It is combined from the totals of the earlier parts and the earlier turns of the same part.
+    The hash is combined from the totals of the earlier parts and the earlier turns of its own.
     """
+    by_part = Window.partitionBy("chat").orderBy("part")
+    earlier_parts = F.struct(*(_before(F.bit_xor(lane), by_part).alias(lane) for lane in _LANES))
+    carried = totals.select("chat", "part", earlier_parts.alias("carried"))
+    turns = parts.join(carried, ["chat", "part"]).select(*carried.columns, F.inline("hashes"))
 
-    def before(window: Window, name: str) -> Column:
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(aggregate(name).over(frame), F.lit(0))
+    def rolled(lane: str) -> Column:
+        by_turn = Window.partitionBy("chat", "part").orderBy("position")
+        return F.col("carried")[lane].bitwiseXOR(_before(F.bit_xor(lane), by_turn)).alias(lane)
 
-    by_part = Window.partitionBy("place.conv_id").orderBy("place.part")
-    by_turn = Window.partitionBy("place").orderBy("turn", "role", "digest")
-    totals = turns.groupBy("place").agg(*(aggregate(name).alias(name) for name in columns))
-    carried = totals.select(
-        "place", *(before(by_part, name).alias(f"earlier_{name}") for name in columns)
-    )
-    earlier = {
-        f"earlier_{name}": combine(F.col(f"earlier_{name}"), before(by_turn, name))
-        for name in columns
-    }
-    return turns.join(carried, "place").withColumns(earlier)
+    return turns.select(F.col("position").alias("n_turns"), *map(rolled, _LANES))
+
+
+def _before(aggregate: Column, window: WindowSpec) -> Column:
+    """The aggregate over the earlier rows of a window, and 0 for its first."""
+    return F.coalesce(aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def _opening(turn: Column, template: ChatTemplate) -> Column:

@@ -4,8 +4,8 @@ WITH turns AS (
 ),
 rendered AS (
   SELECT conv_id, role, text,
-    greatest(coalesce(turn // 4096, 0), 0) AS part,
     row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, sha256(text)) AS place,
+    (place - 1) // 4096 AS part,
     text || '<|im_end|>' || chr(10) AS body,
     '<|im_start|>' || role || chr(10) || body AS shown
   FROM turns

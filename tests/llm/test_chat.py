@@ -1,12 +1,14 @@
 """All chat turns in this file are made up."""
 
 import random
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotemill.llm.chat import ChatTemplate, format_conversations
 from quotemill.llm.queries import chat_snapshot_collapse
+from quotemill.session import overridden
 from tests.llm.support import sql_rows
 from tests.support.results import in_order, rows
 
@@ -57,6 +59,28 @@ def test_long_conversation_is_hashed_and_rendered_in_parts(spark):
     assert "".join(row[4] for row in found[:5]) == whole
 
 
+@pytest.mark.parametrize("crowded_id", [1, None])
+def test_turns_that_tie_in_number_are_divided_too(spark, crowded_id):
+    said = sorted(map(str, range(95)), key=lambda text: sha256(text.encode()).digest())
+    tied = [(crowded_id, 0, "a", text) for text in said] * 2
+    its_beginning = [(2, at, "a", text) for at, text in enumerate(said[:25])]
+    one_turn_repeated = chat(3, ["again"]) * 30
+    table = turns(spark, tied + its_beginning + one_turn_repeated).repartition(3)
+    rendered = [f"<a>{text};" for text in said]
+    tens = [rendered[at : at + 10] for at in range(0, 95, 10)]
+    expected = [(crowded_id, part, len(ten), 1, "".join(ten)) for part, ten in enumerate(tens)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows(format_conversations(table, SHORT, turns_per_part=10).drop("learned_spans"))
+    assert found == in_order([*expected, (3, 0, 1, 1, "<a>again;")])
+
+
+def test_far_apart_turn_numbers_stay_in_one_row(spark):
+    table = turns(spark, chat(1, ["hi", "yo", "bye"], first=-(10**12), step=10**12))
+    assert [row[:5] for row in rows(format_conversations(table, SHORT))] == [
+        (1, 0, 3, 1, "<a>hi;<b>yo;<a>bye;")
+    ]
+
+
 def test_empty_table(spark):
     assert rows(format_conversations(turns(spark, []))) == []
 
