@@ -57,8 +57,9 @@ def format_conversations(
 
     distinct = F.collect_set(F.struct("turn", "role", "text"))
     in_order = F.sort_array(F.transform(distinct, sortable))["whole"]
-    parts = placed.groupBy("chat", "part").agg(in_order.alias("turns"))
-    return parts.join(kept.hint("shuffle_hash"), ["chat", "part"]).select(
+    # No part is large, so its turns can meet in the join's shuffle and need no second one.
+    parts = placed.join(kept.hint("shuffle_hash"), ["chat", "part"]).groupBy(*kept.columns)
+    return parts.agg(in_order.alias("turns")).select(
         "chat.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

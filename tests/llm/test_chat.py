@@ -1,6 +1,7 @@
 """All chat turns in this file are made up."""
 
 import random
+import re
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -81,6 +82,13 @@ def test_far_apart_turn_numbers_stay_in_one_row(spark):
     ]
 
 
+def test_texts_are_shuffled_once(spark, data_dir, capsys):
+    chat_snapshot_collapse(spark, data_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 2
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_empty_table(spark):
     assert rows(format_conversations(turns(spark, []))) == []
 
