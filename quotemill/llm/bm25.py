@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,9 @@ _K1, _B = 1.2, 0.75
 # The postings of a term in over one of this many documents are stored as a row over all of them.
 _DENSE_FROM = 24
 
+# So many queries are scored against a shard at a time.
+_BLOCK_QUERIES = 128
+
 
 class CorpusStatistics(NamedTuple):
     """The inverse document frequency of each term slot, and the mean number of words."""
@@ -51,35 +54,93 @@ def slots_of(terms: np.ndarray) -> np.ndarray:
     return (terms >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-class ShardIndex:
-    """The postings of some documents, each of which can serve as a query for the others."""
+class Shard(NamedTuple):
+    """Distinct ``terms`` in order, each with ``spreads`` postings in ``docs`` and ``counts``."""
 
-    def __init__(self, words: Words, corpus: CorpusStatistics):
+    terms: np.ndarray
+    spreads: np.ndarray
+    docs: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> Shard:
+        """The inverted index of some texts."""
         terms, docs, counts = postings(words)
-        self.n_docs = len(words.counts())
-        damping = _K1 * (1 - _B + _B * words.counts() / corpus.mean_words)
-        self._docs = docs
-        self._impacts = corpus.idf[slots_of(terms)] * counts * (_K1 + 1) / (counts + damping[docs])
-
-        self._starts = run_starts(terms)
-        self._lengths = np.diff(self._starts, append=len(terms))
-        numbers = np.arange(len(self._starts)).repeat(self._lengths)
-        is_common = self._lengths > max(self.n_docs // _DENSE_FROM, 1)
-        common = is_common[numbers]
-        rows = (is_common.cumsum() - 1)[numbers[common]]
-        self._dense = np.zeros((is_common.sum(), self.n_docs), np.float32)
-        self._dense[rows, docs[common]] = self._impacts[common]
-        self._common_terms = self._by_document(rows, docs[common])
-        self._rare_terms = self._by_document(numbers[~common], docs[~common])
+        starts = run_starts(terms)
+        return cls(terms[starts], np.diff(starts, append=len(terms)), docs, counts, words.counts())
+
+    def terms_of(self, doc: int) -> np.ndarray:
+        """The distinct terms of one document."""
+        places = np.flatnonzero(self.docs == doc)
+        return self.terms[np.searchsorted(offsets_of(self.spreads), places, "right") - 1]
+
+    def only(self, wanted: np.ndarray) -> Shard:
+        """The same terms with the postings of the documents marked ``wanted``, numbered anew."""
+        is_kept = wanted.take(self.docs)
+        spreads = np.diff(offsets_of(is_kept)[offsets_of(self.spreads)])
+        kept = np.flatnonzero(is_kept)
+        docs = (wanted.cumsum() - 1).take(self.docs[kept])
+        return Shard(self.terms, spreads, docs, self.counts[kept], self.n_words[wanted])
+
+
+class Queries(NamedTuple):
+    """The distinct ``terms`` of many queries, and each query's ``places`` there, by ``offsets``."""
+
+    terms: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, queries: Sequence[np.ndarray]) -> Queries:
+        """From the distinct terms of each query."""
+        terms, places = np.unique(np.concatenate(queries), return_inverse=True)
+        return cls(terms, places.astype(np.int32), offsets_of([len(query) for query in queries]))
+
+
+class ShardIndex:
+    """The postings of some documents, weighted to answer queries from anywhere in the corpus."""
+
+    def __init__(self, shard: Shard, corpus: CorpusStatistics):
+        self.n_docs = len(shard.n_words)
+        self._shard = shard
+        self._docs = docs = shard.docs.astype(np.int64)
+        counts, spreads = shard.counts.astype(np.float32), shard.spreads.astype(np.int64)
+        damping = _K1 * (1 - _B + _B * shard.n_words / corpus.mean_words)
+        idf = corpus.idf[slots_of(shard.terms)].repeat(spreads)
+        self._impacts = idf * counts * (_K1 + 1) / (counts + damping[docs])
+
+        # One more entry than there are terms stands for any term that the shard lacks.
+        self._starts, self._lengths = offsets_of(spreads), np.append(spreads, 0)
+        common = np.flatnonzero(spreads > max(self.n_docs // _DENSE_FROM, 4))
+        hits = ranges(self._starts[common], spreads[common])
+        rows = np.arange(len(common))
+        self._dense = np.zeros((len(common), self.n_docs), np.float32)
+        self._dense[rows.repeat(spreads[common]), docs[hits]] = self._impacts[hits]
+        self._rows = np.full(len(self._lengths), len(common))
+        self._rows[common], self._lengths[common] = rows, 0
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for the distinct terms of the document ``seed``."""
-        rare = self._rare_terms[seed]
-        hits = ranges(self._starts[rare], self._lengths[rare])
-        scores = np.bincount(self._docs[hits], self._impacts[hits], self.n_docs)
-        return scores + self._dense.take(self._common_terms[seed], axis=0).sum(axis=0)
-
-    def _by_document(self, values: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
-        in_order = values[docs.astype(np.min_scalar_type(self.n_docs)).argsort(kind="stable")]
-        offsets = offsets_of(np.bincount(docs, minlength=self.n_docs)).tolist()
-        return [in_order[start:stop] for start, stop in pairwise(offsets)]
+        return next(self.block_scores(Queries.of([self._shard.terms_of(seed)])))[1][0]
+
+    def block_scores(self, queries: Queries) -> Iterator[tuple[slice, np.ndarray]]:
+        """Blocks of the queries, each with a row per query of the scores of all documents."""
+        terms = self._shard.terms
+        known = np.searchsorted(terms, queries.terms)
+        known[np.append(terms, np.uint64(0))[known] != queries.terms] = len(terms)
+        for first in range(0, len(queries.offsets) - 1, _BLOCK_QUERIES):
+            offsets = queries.offsets[first : first + _BLOCK_QUERIES + 1]
+            n = len(offsets) - 1
+            numbers = known.take(queries.places[offsets[0] : offsets[-1]])
+            owners = np.arange(n).repeat(np.diff(offsets))
+            asked = np.zeros((n, len(self._dense) + 1), np.float32)
+            asked[owners, self._rows[numbers]] = 1
+            scores = asked[:, :-1] @ self._dense
+
+            lengths = self._lengths[numbers]
+            rare = np.flatnonzero(lengths > 0)
+            hits = ranges(self._starts[numbers[rare]], lengths[rare])
+            cells = (owners[rare] * self.n_docs).repeat(lengths[rare]) + self._docs[hits]
+            scores += np.bincount(cells, self._impacts[hits], scores.size).reshape(scores.shape)
+            yield slice(first, first + n), scores

@@ -3,20 +3,21 @@
 As in structured packing (Staniszewski et al. 2023), the document that opens a window is the query
 to a BM25 index, and its best unused neighbours fill the window.
 
-The index is sharded by document. A shard belongs to one task, so no two windows can claim the same
-document. To bring neighbours into one shard, documents are ordered by min-hashes of their words
-before they are cut into shards. Term statistics come from the whole corpus.
+The index is sharded by document, and every seed searches all shards. Windows form *chains*, in
+which each is seeded by what overflows the one before. Many chains grow side by side, so that one
+pass over the index serves a block of seeds. The search is exact, and its work grows with the number
+of windows times the number of documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,18 @@ from quotemill.llm.batches import (
     share,
     text_slices,
 )
-from quotemill.llm.bm25 import N_SLOTS, CorpusStatistics, ShardIndex, postings, slots_of
-from quotemill.llm.documents import KEY_TYPE, ShuffledLookup, keyed_texts, store
+from quotemill.llm.bm25 import (
+    N_SLOTS,
+    CorpusStatistics,
+    Queries,
+    Shard,
+    ShardIndex,
+    postings,
+    slots_of,
+)
+from quotemill.llm.documents import CorpusLookup, ShuffledLookup, keyed_texts, store
 from quotemill.llm.encoding import ID_TYPE, Encoder
+from quotemill.llm.retrieval import SHARD_COLUMNS, CorpusIndex, shard_row
 from quotemill.llm.sharding import prefix_sums
 from quotemill.llm.words import Words
 from quotemill.operators.joins import shuffle_partitions
@@ -44,11 +54,25 @@ SHARD_BYTES = 4 << 20
 # A document takes up at least this much of its shard, which bounds their number there.
 _LEAST_DOCUMENT_BYTES = 512
 
-_N_MIN_HASHES = 4
+# An oversized shard is indexed in parts, which are numbered in this many further bits.
+_PART_BITS = 28
 
-# A sequence's id is its shard's number, followed by this many bits for its number there.
+# A sequence's id is its chain's number, followed by this many bits for its number there.
 _SEQUENCE_BITS = 28
 
+# Longer chains mean less padding and more passes. Beyond the most chains, they just get longer.
+_WINDOWS_PER_CHAIN = 64
+_MOST_CHAINS = 2048
+
+# How many neighbours a seed asks for at first, and all seeds at most, in one pass over the index.
+# A seed that needs more asks again.
+_FIRST_DEPTH = 32
+_MATCHES_PER_PASS = 1 << 19
+
+# The places of documents are written out whenever this many have gathered.
+_PLACES_PER_WRITE = 1 << 18
+
+_PLACES = "number BIGINT, chain BIGINT, position BIGINT"
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
     "offset BIGINT, ids BINARY"
@@ -67,30 +91,34 @@ def pack_by_retrieval(
     A document is its token ids and then ``end_id``. Each id lies in exactly one piece; ``start``
     of them precede the piece in its document, and ``offset`` in its sequence. ``ids`` holds them
     as little-endian 32-bit numbers. The neighbour that overflows a window is cut there and seeds
-    the next, so only the last sequence of a shard needs padding.
+    the next, so only the last sequence of a chain needs padding. Each neighbour is the best for
+    its seed among all documents that are unused when it is taken.
 
     A null or empty text is just ``end_id``. Rows with null or repeated ids are all packed. Equal
-    scores go to the document that comes first in its shard, by id. No rows give no rows. Unless
-    whole rows repeat, the result does not depend on how the input is partitioned.
+    scores go to the document that comes first by id. No rows give no rows. Unless whole rows
+    repeat, the result does not depend on how the input is partitioned.
     """
     texts = keyed_texts(docs)
     outline = store(_outline(texts))
     corpus = share(docs.sparkSession, _statistics(outline))
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
+    sizes = _sizes(texts)
 
-    def pack(batches: Batches) -> Iterator[Sequence]:
+    def invert(batches: Batches) -> Iterator[Sequence]:
         for shard, parts in groupby(_shard_parts(batches, 2 * shard_bytes), itemgetter(0)):
-            first_sequence = shard << _SEQUENCE_BITS
-            for _, part in parts:
-                ids, offsets = encoder.value.encode(part["text"])
-                ids = np.insert(ids, offsets[1:], end_id)
-                lengths = np.diff(offsets) + 1
-                index = ShardIndex(Words.of(part["text"]), corpus.value)
-                order = retrieval_order(index, lengths.tolist(), window)
-                yield _pieces(part["doc_id"], ids, lengths, order, window, first_sequence)
-                first_sequence += -(-len(ids) // window)
+            for number, (_, part) in enumerate(parts, shard << _PART_BITS):
+                lengths = np.diff(encoder.value.encode(part["text"])[1]) + 1
+                yield shard_row(number, part["key"], lengths, Shard.of(Words.of(part["text"])))
 
-    return map_batches(_into_shards(texts, outline, shard_bytes), pack, _PIECES)
+    def cut(batches: Batches) -> Iterator[Sequence]:
+        for batch in text_slices(batches):
+            ids, offsets = encoder.value.encode(batch["text"])
+            yield _pieces(batch, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, window)
+
+    shards = map_batches(_into_shards(texts, sizes, shard_bytes), invert, SHARD_COLUMNS)
+    index = CorpusIndex(shards, corpus)
+    places = store(_places(index, window).join(index.keys(), "number").drop("number"))
+    return map_batches(_with_texts(places, texts, sizes), cut, _PIECES)
 
 
 def retrieval_order(index: ShardIndex, lengths: Sequence[int], window: int) -> np.ndarray:
@@ -112,6 +140,49 @@ def retrieval_order(index: ShardIndex, lengths: Sequence[int], window: int) -> n
     return np.array(order)
 
 
+def chained_places(index: CorpusIndex, window: int) -> Iterator[tuple[int, int, int]]:
+    """Each document's number, its chain and the tokens before it there, in the order of choice.
+
+    After each pass over the index the chains choose in turn, which settles competing claims. One
+    whose matches were taken by others, or were too short, keeps its seed for the next pass.
+    """
+    n_chains = min(max(index.n_tokens // (window * _WINDOWS_PER_CHAIN), 1), _MOST_CHAINS)
+    unused = np.ones(index.n_docs, bool)
+    filled = [0] * n_chains
+    seeds: dict[int, int] = {}
+    depth = _FIRST_DEPTH
+
+    def place(number: int, length: int, chain: int) -> tuple[int, int, int]:
+        position = filled[chain]
+        filled[chain] += length
+        unused[number] = False
+        if filled[chain] % window == 0:
+            seeds.pop(chain, None)
+        elif filled[chain] % window <= length:
+            seeds[chain] = number
+        return number, chain, position
+
+    while unused.any():
+        # Whatever reaches into an open window is its seed; an empty one takes any unused document.
+        empty = [chain for chain in range(n_chains) if chain not in seeds]
+        openers = np.flatnonzero(unused)[: len(empty)].tolist()
+        known = index.fetch([*seeds.values(), *openers])
+        for chain, number in zip(empty, openers):
+            yield place(number, known[number][0], chain)
+        if not seeds or not unused.any():
+            continue
+
+        asking = sorted(seeds.items())
+        answers = index.search(Queries.of([known[seed][1] for _, seed in asking]), unused, depth)
+        for (chain, seed), matches in zip(asking, answers):
+            for number, length in matches[unused[matches[:, 0]]].tolist():
+                yield place(number, length, chain)
+                if seeds.get(chain) != seed:
+                    break
+        if 8 * sum(seeds.get(chain) == seed for chain, seed in asking) > len(asking):
+            depth = min(2 * depth, _MATCHES_PER_PASS // n_chains)
+
+
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKENS) -> DataFrame:
     """``(sequence_id, n_tokens, doc_ids, offsets, ids)``: the pieces joined, padded to ``window``.
 
@@ -133,24 +204,19 @@ def training_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKE
 
 
 def _outline(texts: DataFrame) -> DataFrame:
-    """A row per text with its size and min-hashes, and one per task with its term counts."""
+    """A row per text with its number of words, and one per task with its term counts."""
 
     def describe(batches: Batches) -> Iterator[Sequence]:
         frequencies = np.zeros(N_SLOTS, np.int64)
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             np.add.at(frequencies, slots_of(postings(words)[0]), 1)
-            sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_DOCUMENT_BYTES)
-            min_hashes = np.column_stack([words.min_hash(seed) for seed in range(_N_MIN_HASHES)])
-            yield batch["key"], sizes, words.counts(), min_hashes.tolist(), pa.nulls(len(sizes))
+            yield words.counts(), pa.nulls(batch.num_rows)
         slots = np.flatnonzero(frequencies)
         counted = pa.StructArray.from_arrays([slots, frequencies[slots]], ["slot", "n_docs"])
-        yield *[[None]] * 4, pa.ListArray.from_arrays([0, len(slots)], counted)
+        yield [None], pa.ListArray.from_arrays([0, len(slots)], counted)
 
-    schema = (
-        f"key {KEY_TYPE}, size BIGINT, n_words BIGINT, min_hashes ARRAY<BIGINT>, "
-        "frequencies ARRAY<STRUCT<slot: INT, n_docs: BIGINT>>"
-    )
+    schema = "n_words BIGINT, frequencies ARRAY<STRUCT<slot: INT, n_docs: BIGINT>>"
     return map_batches(texts, describe, schema)
 
 
@@ -164,11 +230,16 @@ def _statistics(outline: DataFrame) -> CorpusStatistics:
     return CorpusStatistics.from_counts(frequencies, n_docs, n_words or 0)
 
 
-def _into_shards(texts: DataFrame, outline: DataFrame, shard_bytes: int) -> DataFrame:
-    """``(shard, size, doc_id, text)``, with the rows of each shard together and in order."""
-    distinct = outline.where(F.col("size").isNotNull()).groupBy("key", "min_hashes", "size")
-    distinct = distinct.agg(F.count("*").alias("n_rows"), F.sum("size").alias("total"))
-    summed, _ = prefix_sums(distinct, ["min_hashes", "key"], "total")
+def _sizes(texts: DataFrame) -> DataFrame:
+    """``(key, size, n_rows, total)``: the room in a shard for a row, and for all its repeats."""
+    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES)).cast("long")
+    distinct = texts.select("key", size.alias("size")).groupBy("key", "size")
+    return store(distinct.agg(F.count("*").alias("n_rows"), F.sum("size").alias("total")))
+
+
+def _into_shards(texts: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
+    """``(shard, size, key, text)``, with the rows of each shard together and in order."""
+    summed, _ = prefix_sums(sizes, ["key"], "total")
     places = summed.select("row.key", "row.size", "row.n_rows", "bytes_before")
 
     sourced = texts.withColumn("source", F.spark_partition_id())
@@ -180,7 +251,7 @@ def _into_shards(texts: DataFrame, outline: DataFrame, shard_bytes: int) -> Data
         placed.select(shard.alias("shard"), "size", "key", "text")
         .repartitionById(n_tasks, F.pmod("shard", F.lit(n_tasks)).cast("int"))
         .sortWithinPartitions("shard", "key")
-        .select("shard", "size", "key.doc_id", "text")
+        .select("shard", "size", "key", "text")
     )
 
 
@@ -203,26 +274,49 @@ def _shard_parts(batches: Batches, part_bytes: int) -> Iterator[tuple[int, pa.Re
         yield shard, pa.concat_batches([rows for _, rows in slices])
 
 
-def _pieces(
-    doc_ids: pa.Array,
-    ids: np.ndarray,
-    lengths: np.ndarray,
-    order: np.ndarray,
-    window: int,
-    first_sequence: int,
-) -> Sequence:
-    """Lay the documents end to end in ``order``, and cut wherever one or a window ends."""
-    stream = ids[ranges(offsets_of(lengths)[order], lengths[order])]
-    doc_starts = offsets_of(lengths[order])
-    cuts = np.union1d(doc_starts, np.arange(0, len(stream), window))
-    starts = cuts[:-1]
-    places = np.searchsorted(doc_starts, starts, "right") - 1
+def _places(index: CorpusIndex, window: int) -> DataFrame:
+    """:func:`chained_places` as a table. A corpus of one shard is one chain, made by one task."""
+
+    def chain(shard: ShardIndex, lengths: np.ndarray) -> Sequence:
+        order = retrieval_order(shard, lengths.tolist(), window)
+        return order, np.zeros_like(order), offsets_of(lengths[order])[:-1]
+
+    if index.n_shards <= 1:
+        return index.map_shards(chain, _PLACES)
+    places, tables = chained_places(index, window), []
+    for done in range(0, index.n_docs, _PLACES_PER_WRITE):
+        some = np.fromiter(places, (np.int64, 3), min(index.n_docs - done, _PLACES_PER_WRITE))
+        table = pa.table(list(some.T), ["number", "chain", "position"])
+        tables.append(store(index.spark.createDataFrame(table)))
+    return reduce(lambda first, second: first.union(second), tables)
+
+
+def _with_texts(places: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(doc_id, chain, position, text)``: one row per place, however often a row repeats."""
+    columns = "key.doc_id", "chain", "position", "text"
+    repeated = CorpusLookup(sizes.where("n_rows > 1").select("key", "n_rows"), "key", "n_rows")
+    single = repeated.join(places, "anti").hint("shuffle_hash")
+    placed = repeated.join(texts, "anti").join(single, "key").select(*columns)
+    if not repeated.n_rows:
+        return placed
+    copies = CorpusLookup(repeated.join(texts).dropDuplicates(["key"]), "key", "n_rows")
+    return placed.union(copies.join(places).select(*columns))
+
+
+def _pieces(placed: pa.RecordBatch, ids: np.ndarray, lengths: np.ndarray, window: int) -> Sequence:
+    """Cut documents, whose ``ids`` lie end to end, wherever a window of their chain ends."""
+    positions = placed["position"].to_numpy()
+    n_pieces = (positions + lengths - 1) // window - positions // window + 1
+    docs = np.arange(len(lengths)).repeat(n_pieces)
+    windows = ranges(positions // window, n_pieces)
+    starts = np.maximum(windows * window - positions[docs], 0)
+    cuts = np.append(offsets_of(lengths)[docs] + starts, len(ids))
     return (
-        doc_ids.take(order[places]),
-        starts - doc_starts[places],
+        placed["doc_id"].take(docs),
+        starts,
         np.diff(cuts),
-        lengths[order[places]],
-        first_sequence + starts // window,
-        starts % window,
-        divided_bytes(stream, cuts * ID_TYPE.itemsize),
+        lengths[docs],
+        (placed["chain"].to_numpy()[docs] << _SEQUENCE_BITS) + windows,
+        (positions[docs] + starts) % window,
+        divided_bytes(ids, cuts * ID_TYPE.itemsize),
     )

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quotemill.llm import chunks
-from quotemill.llm.bm25 import N_SLOTS, CorpusStatistics, ShardIndex, postings, slots_of
+from quotemill.llm import chunks, packing
+from quotemill.llm.bm25 import N_SLOTS, CorpusStatistics, Shard, ShardIndex, postings, slots_of
 from quotemill.llm.encoding import Encoder
 from quotemill.llm.packing import pack_by_retrieval, training_sequences
 from quotemill.llm.queries import retrieval_packing, tokenizer_file
@@ -81,7 +81,8 @@ def test_index_gives_textbook_scores():
 
     words = Words.of(pa.array(texts))
     frequencies = np.bincount(slots_of(postings(words)[0]), minlength=N_SLOTS)
-    index = ShardIndex(words, CorpusStatistics.from_counts(frequencies, 121, len(words.hashes)))
+    corpus = CorpusStatistics.from_counts(frequencies, 121, len(words.hashes))
+    index = ShardIndex(Shard.of(words), corpus)
     for seed in (0, 50, 120):
         expected = [sum(impact(word, bag) for word in bags[seed]) for bag in bags]
         assert index.scores(seed) == pytest.approx(expected, rel=1e-4)
@@ -115,6 +116,54 @@ def test_windows_hold_related_documents_and_are_padded(spark, vocabulary):
     assert rows(pack_by_retrieval(dealt_anew, vocabulary, window=256)) == rows(pieces)
 
 
+def textbook_scores(texts):
+    """Row ``n`` has the score of every text for the words of text ``n``."""
+    bags = [Counter(text.split()) for text in texts]
+    spread = Counter(word for bag in bags for word in bag)
+    mean = sum(bag.total() for bag in bags) / len(bags)
+
+    def impact(word, bag):
+        idf = log(1 + (len(bags) - spread[word] + 0.5) / (spread[word] + 0.5))
+        return idf * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+
+    return np.array([[sum(impact(w, bag) for w in seed & bag) for bag in bags] for seed in bags])
+
+
+def test_seed_finds_its_neighbour_in_any_shard(spark, vocabulary):
+    pairs = [(n, f"{prose(n, 20)} {'link' if n in (0, 17) else 'z' * (n + 1)}") for n in range(24)]
+    pieces = pack_by_retrieval(documents(spark, pairs), vocabulary, shard_bytes=1024)
+    first = training_sequences(pieces, pad_id=0).orderBy("sequence_id").first()
+    assert first.doc_ids[:2] == [0, 17] and len(first.doc_ids) == 24
+
+
+def test_competing_chains_each_take_the_best_unused_document(spark, vocabulary, monkeypatch):
+    chosen, chained_places = [], packing.chained_places
+
+    def recorded(index, window):
+        chosen.extend(chained_places(index, window))
+        return iter(chosen)
+
+    # Many short chains with few matches each, so that seeds lose theirs and must ask again.
+    monkeypatch.setattr(packing, "_WINDOWS_PER_CHAIN", 3)
+    monkeypatch.setattr(packing, "_FIRST_DEPTH", 2)
+    monkeypatch.setattr(packing, "_PLACES_PER_WRITE", 50)
+    monkeypatch.setattr(packing, "chained_places", recorded)
+    texts = [f"{prose(n % 7, 4)} {prose(50 + n % 11, 3)} {prose(99 + n, n % 9)}" for n in range(90)]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_by_retrieval(docs, vocabulary, window=128, shard_bytes=4096).collect()
+    assert 1 < assert_gapless(pieces, 128) <= len({chain for _, chain, _ in chosen})
+
+    seeds = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
+    seed_of = {piece.doc_id: seeds[piece.sequence_id] for piece in pieces if piece.offset}
+    scores, unused = textbook_scores(texts), np.ones(len(texts), bool)
+    for doc_id, _, _ in chosen:
+        if doc_id in seed_of:
+            of_seed = scores[seed_of[doc_id]]
+            assert of_seed[doc_id] == pytest.approx(of_seed[unused].max(), rel=1e-5)
+        unused[doc_id] = False
+    assert len(seed_of) > 70 and len(chosen) == 90 and not unused.any()
+
+
 def test_empty_table(spark, vocabulary):
     assert rows(pack_by_retrieval(documents(spark, []), vocabulary)) == []
 
