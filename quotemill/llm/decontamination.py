@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,8 @@ _FILTER_BITS_PER_SEED = 128
 _LARGEST_FILTER_BITS = 28
 _PROBE_SHIFTS = (36, 18, 0)
 
+_SEED_HOLDERS = "seed BIGINT, text_hash BIGINT"
+
 
 class LeakRules(NamedTuple):
     """What counts as a copy of an item, and which of its n-grams are rare enough to seek it by.
@@ -56,9 +60,9 @@ class LeakRules(NamedTuple):
     An alignment must score as much as a verbatim ``min_share`` of the item would. A run of
     ``enough_words`` always does. One under ``fewest_words`` never does, unless it is the item.
 
-    An n-gram is common if over ``common_share`` of the documents, and over ``common_docs``, have
-    it. An item gives up its common n-grams, but no more than a quarter of all, because a leak that
-    is widespread makes every one of them common.
+    An n-gram is common if over ``common_share`` of the distinct texts, and over ``common_docs``,
+    have it. A leak that is widespread makes its n-grams common, so an item gives up no more than a
+    quarter of those in the corpus, and never the rarest of a stretch that is long enough to count.
 
     A common n-gram that over ``template_items`` different items share belongs to their prompt
     template. It singles out no item, and would pair every document that has it with all of them.
@@ -78,14 +82,21 @@ class LeakRules(NamedTuple):
         words = F.greatest(n_words * self.min_share, F.lit(self.fewest_words))
         return MATCH_GAIN * F.least(words, n_words, F.lit(self.enough_words))
 
+    def shortest_run(self, n_words: int) -> int:
+        """The fewest verbatim words of an item of ``n_words`` that reach :meth:`least_score`."""
+        words = max(ceil(n_words * self.min_share), self.fewest_words)
+        return min(words, n_words, self.enough_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """``(doc_id, item_id, similarity, start_word, end_word)`` per document and item that it holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored.
     ``similarity`` is the best alignment's score as a share of a verbatim copy's, and the word
-    positions say where it lies, the earliest on a tie. A verbatim copy is always found. So is one
-    that leaves a rare n-gram intact, or over a quarter of the item's, not counting a template's.
+    positions say where it lies, the earliest on a tie. A verbatim copy, or an excerpt that is long
+    enough to count, is always found, however many documents have it. So is an edited copy that
+    leaves a rare n-gram intact, or over a quarter of those that the corpus has of the item. A
+    template's n-grams count for none of this.
 
     Texts that are null or shorter than a seed match nothing, on either side. Null ids are reported
     as such. Repeated rows of either table are reported once. An empty table gives no rows.
@@ -175,9 +186,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, item_words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
     items = map_batches(benchmark.select("item_id", whole_text()).distinct(), split, schema)
-    return items.withColumns(
-        {"seeds": F.array_distinct("seeds"), "item": F.monotonically_increasing_id()}
-    )
+    return items.withColumn("item", F.monotonically_increasing_id())
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
@@ -185,31 +194,71 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     grams = items.select(
         "item",
         F.xxhash64("item_words").alias("wording"),
-        F.size("seeds").alias("n_seeds"),
+        F.size("item_words").alias("n_words"),
         "seeds",
-    ).select("item", "wording", "n_seeds", F.explode("seeds").alias("seed"))
+    ).select("item", "wording", "n_words", F.posexplode("seeds").alias("at", "seed"))
     known = _seed_filter(grams)
 
     def count(batches: Batches) -> Iterator[Sequence]:
         for batch in text_slices(batches):
             ngrams = Words.of(batch["text"]).ngrams(rules.seed_words)
             hits = _probe(known.value, ngrams.hashes)
-            rows = np.searchsorted(ngrams.offsets, hits, "right")
-            table = pa.table({"seed": ngrams.hashes[hits].view(np.int64), "row": rows})
-            by_seed = table.group_by("seed", use_threads=False)
-            counted = by_seed.aggregate([("row", "count_distinct")])
-            yield counted["seed"].to_numpy(), counted["row_count_distinct"].to_numpy()
-
-    counts = map_batches(texts.select("text"), count, "seed BIGINT, n_docs BIGINT")
-    in_docs = counts.groupBy("seed").agg(F.sum("n_docs").alias("n_docs"))
+            rows = np.searchsorted(ngrams.offsets, hits, "right") - 1
+            seeds, holders = ngrams.hashes[hits].view(np.int64), batch["text_hash"].take(rows)
+            table = pa.table({"seed": seeds, "text_hash": holders})
+            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+            yield distinct["seed"].to_numpy(), distinct["text_hash"].to_numpy()
+            # Under the null seed, all texts are counted.
+            yield pa.nulls(batch.num_rows), batch["text_hash"]
+
+    held = map_batches(texts.select("key.text_hash", "text"), count, _SEED_HOLDERS)
+    in_docs = store(held.groupBy("seed").agg(F.count_distinct("text_hash").alias("n_docs")))
+    n_texts = in_docs.select(F.max("n_docs")).first()[0] or 0
+    is_rare = F.col("n_docs") <= max(rules.common_share * n_texts, rules.common_docs)
     in_items = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
     counted = grams.join(in_docs.join(in_items, "seed"), "seed")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_docs"), "seed"))
-    is_rare = F.col("n_docs") <= max(rules.common_share * texts.count(), rules.common_docs)
-    is_spared = (4 * F.col("rank") > F.col("n_seeds")) & (F.col("n_items") <= rules.template_items)
-    is_last = F.col("rank") == F.col("n_seeds")
-    kept = counted.withColumn("rank", rank).where(is_rare | is_spared | is_last)
-    return kept.select("seed", "item", "n_docs")
+    gram = F.struct("at", "seed", "n_docs", "n_items", is_rare.alias("is_rare"))
+    by_item = counted.groupBy("item", "n_words").agg(F.collect_list(gram).alias("found"))
+
+    def choose(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            kept = []
+            for n_words, found in zip(batch["n_words"].to_pylist(), batch["found"]):
+                columns = (field.to_numpy(zero_copy_only=False) for field in found.values.flatten())
+                kept.append(found.values.take(_kept_seeds(rules, n_words, *columns)))
+            owners = batch["item"].to_numpy().repeat([len(seeds) for seeds in kept])
+            seeds = pa.concat_arrays(kept)
+            yield seeds.field("seed"), owners, seeds.field("n_docs")
+
+    return map_batches(by_item, choose, "seed BIGINT, item BIGINT, n_docs BIGINT")
+
+
+def _kept_seeds(
+    rules: LeakRules,
+    n_words: int,
+    at: np.ndarray,
+    seeds: np.ndarray,
+    n_docs: np.ndarray,
+    n_items: np.ndarray,
+    is_rare: np.ndarray,
+) -> np.ndarray:
+    """Which to seek an item by, of its n-grams that the corpus has and that start ``at`` there."""
+    n_grams = n_words - rules.seed_words + 1
+    own = np.flatnonzero(is_rare | (n_items <= rules.template_items))
+    if not len(own):
+        return np.lexsort((seeds, n_docs))[: int(len(at) == n_grams)]
+
+    _, firsts, inverse = np.unique(seeds[own], return_index=True, return_inverse=True)
+    order = n_docs[own[firsts]].argsort(kind="stable")
+    rarest_first, n_found = own[firsts[order]], len(order)
+    is_kept = is_rare[rarest_first] | (np.arange(n_found) < n_found - n_found // 4)
+
+    ranks = np.full(n_grams, n_found)
+    ranks[at[own]] = order.argsort()[inverse]
+    stretch = max(rules.shortest_run(n_words) - rules.seed_words + 1, 1)
+    rarest = sliding_window_view(ranks, stretch).min(axis=1)
+    is_kept[rarest[rarest < n_found]] = True
+    return rarest_first[is_kept]
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:

@@ -73,6 +73,25 @@ def test_widespread_leak_goes_and_all_other_rows_stay(spark):
     assert rows(kept) == rows(documents(spark, clean))
 
 
+@pytest.mark.parametrize("n_whole_copies", [0, 1])
+def test_excerpt_of_a_long_item_is_found_in_thousands_of_documents(spark, n_whole_copies):
+    item = prose("long item", 80).split()
+    excerpt = " ".join(item[20:33])
+    pairs = [(n, f"page {n} {excerpt} stop") for n in range(2000)]
+    pairs += [(2000, " ".join(item))] * n_whole_copies
+    found = find_leaks(documents(spark, pairs), benchmark(spark, [(1, " ".join(item))]))
+    expected = [(n, 1, 13 / 80, 2, 15) for n in range(2000)]
+    assert rows(found) == in_order(expected + [(2000, 1, 1.0, 0, 80)] * n_whole_copies)
+
+
+def test_copies_of_one_text_do_not_make_its_only_seed_common(spark):
+    # A made-up rewording that leaves only the first three words in a row intact.
+    reworded = ["other" if at and at % 3 == 0 else word for at, word in enumerate(ITEM)]
+    pairs = [(n, " ".join(reworded)) for n in range(30)] + [(30, " ".join(ITEM))]
+    found = find_leaks(documents(spark, pairs), benchmark(spark, [(1, " ".join(ITEM))]))
+    assert found.count() == 31
+
+
 def test_prompt_template_alone_pairs_a_document_with_no_other_item(spark):
     template = prose("template", 14).split()
     questions = [template + prose(f"question {n}", 20).split() for n in range(120)]
