@@ -65,8 +65,9 @@ class LeakRules(NamedTuple):
     quarter of those in the corpus, and never the rarest of a stretch that is long enough to count.
 
     A common n-gram that over ``template_items`` different items share belongs to their prompt
-    template. It singles out no item, and would pair every document that has it with all of them.
-    Items give up any number of these, but one that is wholly in the corpus keeps its rarest n-gram.
+    template, which singles out no item and gives no seeds. But where wording that is shared so
+    widely makes up ``min_share`` of an item, such as a passage with many questions on it, it is the
+    item's content and is sought like any other.
     """
 
     seed_words: int = 3
@@ -216,16 +217,16 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     n_texts = in_docs.select(F.max("n_docs")).first()[0] or 0
     is_rare = F.col("n_docs") <= max(rules.common_share * n_texts, rules.common_docs)
     in_items = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
-    counted = grams.join(in_docs.join(in_items, "seed"), "seed")
+    counted = grams.join(in_items.join(in_docs, "seed", "left").fillna(0, "n_docs"), "seed")
     gram = F.struct("at", "seed", "n_docs", "n_items", is_rare.alias("is_rare"))
-    by_item = counted.groupBy("item", "n_words").agg(F.collect_list(gram).alias("found"))
+    by_item = counted.groupBy("item", "n_words").agg(F.collect_list(gram).alias("grams"))
 
     def choose(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
             kept = []
-            for n_words, found in zip(batch["n_words"].to_pylist(), batch["found"]):
-                columns = (field.to_numpy(zero_copy_only=False) for field in found.values.flatten())
-                kept.append(found.values.take(_kept_seeds(rules, n_words, *columns)))
+            for n_words, item in zip(batch["n_words"].to_pylist(), batch["grams"]):
+                columns = (field.to_numpy(zero_copy_only=False) for field in item.values.flatten())
+                kept.append(item.values.take(_kept_seeds(rules, n_words, *columns)))
             owners = batch["item"].to_numpy().repeat([len(seeds) for seeds in kept])
             seeds = pa.concat_arrays(kept)
             yield seeds.field("seed"), owners, seeds.field("n_docs")
@@ -242,18 +243,18 @@ def _kept_seeds(
     n_items: np.ndarray,
     is_rare: np.ndarray,
 ) -> np.ndarray:
-    """Which to seek an item by, of its n-grams that the corpus has and that start ``at`` there."""
-    n_grams = n_words - rules.seed_words + 1
-    own = np.flatnonzero(is_rare | (n_items <= rules.template_items))
-    if not len(own):
-        return np.lexsort((seeds, n_docs))[: int(len(at) == n_grams)]
+    """Which of an item's n-grams, that start ``at`` these words, to seek it by."""
+    is_shared = n_items > rules.template_items
+    shared_words = np.unique(at[is_shared, None] + np.arange(rules.seed_words))
+    is_content = len(shared_words) >= min(rules.min_share, 1) * n_words
+    own = np.flatnonzero((n_docs > 0) & (is_rare | ~is_shared | is_content))
 
     _, firsts, inverse = np.unique(seeds[own], return_index=True, return_inverse=True)
     order = n_docs[own[firsts]].argsort(kind="stable")
     rarest_first, n_found = own[firsts[order]], len(order)
     is_kept = is_rare[rarest_first] | (np.arange(n_found) < n_found - n_found // 4)
 
-    ranks = np.full(n_grams, n_found)
+    ranks = np.full(len(at), n_found)
     ranks[at[own]] = order.argsort()[inverse]
     stretch = max(rules.shortest_run(n_words) - rules.seed_words + 1, 1)
     rarest = sliding_window_view(ranks, stretch).min(axis=1)

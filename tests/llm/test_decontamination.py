@@ -103,6 +103,15 @@ def test_prompt_template_alone_pairs_a_document_with_no_other_item(spark):
     assert rows(found.select("doc_id", "item_id", "similarity")) == in_order(expected)
 
 
+def test_passage_that_many_questions_share_is_a_leak_of_each(spark):
+    passage = prose("passage", 200).split()
+    items = [(n, " ".join([*passage, prose(f"question {n}", 10)])) for n in range(101)]
+    pairs = [(n, holding(n, passage)) for n in range(11)] + [(11, holding(11, passage[:12]))]
+    found = find_leaks(documents(spark, pairs), benchmark(spark, items))
+    expected = [(n, item, 200 / 210, 300, 500) for n in range(11) for item in range(101)]
+    assert rows(found) == in_order(expected)
+
+
 def test_one_item_under_many_ids_is_no_template(spark):
     items = [(n, " ".join(ITEM)) for n in range(120)]
     pairs = [(n, " ".join(ITEM[:30])) for n in range(12)]
