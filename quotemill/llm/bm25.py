@@ -7,15 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from quotemill.llm.batches import offsets_of, ranges, run_starts
+from quotemill.llm.batches import offsets_of, ranges
 from quotemill.llm.words import Words
 
-# Document frequencies are counted per slot of a term's hash, so their table has a fixed size.
-_SLOT_BITS = 20
-N_SLOTS = 1 << _SLOT_BITS
-
-# A posting is a term's hash with the number of a document in its lowest bits.
-_DOCUMENT_BITS = np.uint64((1 << 24) - 1)
+# A posting is the number of a term, followed by this many bits for the number of a document.
+_DOCUMENT_BITS = 32
 
 # The usual saturation of term counts and strength of length normalization.
 _K1, _B = 1.2, 0.75
@@ -28,32 +24,18 @@ _BLOCK_QUERIES = 128
 
 
 class CorpusStatistics(NamedTuple):
-    """The inverse document frequency of each term slot, and the mean number of words."""
+    """The inverse document frequency of each term of a shard, and the mean number of words."""
 
     idf: np.ndarray
     mean_words: float
 
     @classmethod
     def from_counts(cls, frequencies: np.ndarray, n_docs: int, n_words: int) -> CorpusStatistics:
-        """From the number of documents per slot, and the totals of the corpus."""
-        idf = np.log((n_docs + 1) / (np.minimum(frequencies, n_docs) + 0.5))
+        """From the number of documents in the corpus that have each term, and its totals."""
+        idf = np.log((n_docs + 1) / (frequencies + 0.5))
         return cls(idf.astype(np.float32), max(n_words, 1) / max(n_docs, 1))
 
 
-def postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document number and count for each distinct term of each text, ordered by term."""
-    packed = np.sort(words.hashes & ~_DOCUMENT_BITS | words.owners().view(np.uint64))
-    starts = run_starts(packed)
-    distinct = packed[starts]
-    counts = np.diff(starts, append=len(packed))
-    return distinct & ~_DOCUMENT_BITS, (distinct & _DOCUMENT_BITS).view(np.int64), counts
-
-
-def slots_of(terms: np.ndarray) -> np.ndarray:
-    """Where the document frequencies of these terms are counted."""
-    return (terms >> (64 - _SLOT_BITS)).view(np.int64)
-
-
 class Shard(NamedTuple):
     """Distinct ``terms`` in order, each with ``spreads`` postings in ``docs`` and ``counts``."""
 
@@ -66,9 +48,10 @@ class Shard(NamedTuple):
     @classmethod
     def of(cls, words: Words) -> Shard:
         """The inverted index of some texts."""
-        terms, docs, counts = postings(words)
-        starts = run_starts(terms)
-        return cls(terms[starts], np.diff(starts, append=len(terms)), docs, counts, words.counts())
+        terms, numbers = np.unique(words.hashes, return_inverse=True)
+        postings, counts = np.unique(numbers << _DOCUMENT_BITS | words.owners(), return_counts=True)
+        numbers, docs = np.divmod(postings, 1 << _DOCUMENT_BITS)
+        return cls(terms, np.bincount(numbers), docs, counts, words.counts())
 
     def terms_of(self, doc: int) -> np.ndarray:
         """The distinct terms of one document."""
@@ -107,7 +90,7 @@ class ShardIndex:
         self._docs = docs = shard.docs.astype(np.int64)
         counts, spreads = shard.counts.astype(np.float32), shard.spreads.astype(np.int64)
         damping = _K1 * (1 - _B + _B * shard.n_words / corpus.mean_words)
-        idf = corpus.idf[slots_of(shard.terms)].repeat(spreads)
+        idf = corpus.idf.repeat(spreads)
         self._impacts = idf * counts * (_K1 + 1) / (counts + damping[docs])
 
         # One more entry than there are terms stands for any term that the shard lacks.

@@ -31,15 +31,7 @@ from quotemill.llm.batches import (
     share,
     text_slices,
 )
-from quotemill.llm.bm25 import (
-    N_SLOTS,
-    CorpusStatistics,
-    Queries,
-    Shard,
-    ShardIndex,
-    postings,
-    slots_of,
-)
+from quotemill.llm.bm25 import Queries, Shard, ShardIndex
 from quotemill.llm.documents import CorpusLookup, ShuffledLookup, keyed_texts, store
 from quotemill.llm.encoding import ID_TYPE, Encoder
 from quotemill.llm.retrieval import SHARD_COLUMNS, CorpusIndex, shard_row
@@ -99,8 +91,6 @@ def pack_by_retrieval(
     repeat, the result does not depend on how the input is partitioned.
     """
     texts = keyed_texts(docs)
-    outline = store(_outline(texts))
-    corpus = share(docs.sparkSession, _statistics(outline))
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
     sizes = _sizes(texts)
 
@@ -116,7 +106,7 @@ def pack_by_retrieval(
             yield _pieces(batch, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, window)
 
     shards = map_batches(_into_shards(texts, sizes, shard_bytes), invert, SHARD_COLUMNS)
-    index = CorpusIndex(shards, corpus)
+    index = CorpusIndex(shards)
     places = store(_places(index, window).join(index.keys(), "number").drop("number"))
     return map_batches(_with_texts(places, texts, sizes), cut, _PIECES)
 
@@ -203,33 +193,6 @@ def training_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKE
     )
 
 
-def _outline(texts: DataFrame) -> DataFrame:
-    """A row per text with its number of words, and one per task with its term counts."""
-
-    def describe(batches: Batches) -> Iterator[Sequence]:
-        frequencies = np.zeros(N_SLOTS, np.int64)
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            np.add.at(frequencies, slots_of(postings(words)[0]), 1)
-            yield words.counts(), pa.nulls(batch.num_rows)
-        slots = np.flatnonzero(frequencies)
-        counted = pa.StructArray.from_arrays([slots, frequencies[slots]], ["slot", "n_docs"])
-        yield [None], pa.ListArray.from_arrays([0, len(slots)], counted)
-
-    schema = "n_words BIGINT, frequencies ARRAY<STRUCT<slot: INT, n_docs: BIGINT>>"
-    return map_batches(texts, describe, schema)
-
-
-def _statistics(outline: DataFrame) -> CorpusStatistics:
-    """Sum up the tasks' counts. At most one row per slot is collected."""
-    counted = outline.select(F.inline("frequencies")).groupBy("slot").agg(F.sum("n_docs"))
-    slots, counts = (column.to_numpy() for column in counted.toArrow().columns)
-    frequencies = np.zeros(N_SLOTS, np.int64)
-    frequencies[slots] = counts
-    n_docs, n_words = outline.select(F.count("n_words"), F.sum("n_words")).first()
-    return CorpusStatistics.from_counts(frequencies, n_docs, n_words or 0)
-
-
 def _sizes(texts: DataFrame) -> DataFrame:
     """``(key, size, n_rows, total)``: the room in a shard for a row, and for all its repeats."""
     size = F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES)).cast("long")

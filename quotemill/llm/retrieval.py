@@ -1,27 +1,34 @@
 """Exact BM25 search over all shards of a stored index.
 
-The index has one row per shard, with the arrays of a :class:`Shard` and the ``lengths`` of its
-documents in tokens. Documents are numbered through the shards in order.
+The index has one row per shard, with the arrays of a :class:`Shard`, the ``lengths`` of its
+documents in tokens and the ``frequencies`` of its terms in the whole corpus. Documents are numbered
+through the shards in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, map_batches, offsets_of, share
-from quotemill.llm.bm25 import Queries, Shard, ShardIndex
+from quotemill.llm.bm25 import CorpusStatistics, Queries, Shard, ShardIndex
 from quotemill.llm.documents import KEY_TYPE, store
 from quotemill.session import overridden
 
 _ARRAYS = ("lengths", *Shard._fields)
-SHARD_COLUMNS = f"shard BIGINT, n_docs BIGINT, n_tokens BIGINT, keys ARRAY<{KEY_TYPE}>, " + (
-    ", ".join(f"{name} BINARY" for name in _ARRAYS)
+_SIZES = ("shard", "n_docs", "n_tokens", "all_words")
+SHARD_COLUMNS = ", ".join(
+    [
+        *(f"{name} BIGINT" for name in _SIZES),
+        f"keys ARRAY<{KEY_TYPE}>",
+        *(f"{name} BINARY" for name in _ARRAYS),
+    ]
 )
 
 # A match is one integer: the bits of its score, then its document's number counted down from here.
@@ -33,23 +40,24 @@ def shard_row(number: int, keys: pa.Array, lengths: np.ndarray, shard: Shard) ->
     """A batch of one row of ``SHARD_COLUMNS``."""
     listed = pa.ListArray.from_arrays([0, len(keys)], keys)
     arrays = ([_saved(values)] for values in (lengths, *shard))
-    return [number], [len(keys)], [int(lengths.sum())], listed, *arrays
+    return [number], [len(keys)], [int(lengths.sum())], [int(shard.n_words.sum())], listed, *arrays
 
 
 class CorpusIndex:
     """The rows of :func:`shard_row`, stored. Only the sizes of the shards are collected."""
 
-    def __init__(self, shards: DataFrame, corpus: Broadcast):
-        self.table = _store_shards(shards)
+    def __init__(self, shards: DataFrame):
+        self.table = _with_frequencies(_store_shards(shards))
         self.spark = shards.sparkSession
-        sizes = self.table.select("shard", "n_docs", "n_tokens").toArrow().sort_by("shard")
+        sizes = self.table.select(*_SIZES).toArrow().sort_by("shard")
         firsts = offsets_of(sizes["n_docs"].to_numpy()).tolist()
         self.n_shards, self.n_docs = sizes.num_rows, firsts[-1]
         self.n_tokens = sum(sizes["n_tokens"].to_pylist())
         if self.n_docs > _LAST_NUMBER:
             raise ValueError(f"an index holds at most {_LAST_NUMBER} documents")
         self._firsts = dict(zip(sizes["shard"].to_pylist(), firsts))
-        self._statistics = lambda row: corpus.value
+        totals = self.n_docs, sum(sizes["all_words"].to_pylist())
+        self._statistics = partial(_statistics, *totals)
 
     def keys(self) -> DataFrame:
         """``(number, key)`` for every document."""
@@ -146,6 +154,31 @@ def _store_shards(shards: DataFrame) -> DataFrame:
         return store(shards)
 
 
+def _with_frequencies(shards: DataFrame) -> DataFrame:
+    """Add ``frequencies``: for each term of a shard, how many documents of all shards have it."""
+
+    def listed(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            for shard, *cells in zip(*batch.columns):
+                terms, spreads = (_loaded(cell).astype(np.int64) for cell in cells)
+                yield np.full(len(terms), shard.as_py()), np.arange(len(terms)), terms, spreads
+
+    schema = "shard BIGINT, at BIGINT, term BIGINT, spread BIGINT"
+    terms = map_batches(shards.select("shard", "terms", "spreads"), listed, schema)
+    # A term's place in its shard goes before its frequency, so that plain numbers can be sorted.
+    entry = F.shiftleft("at", 32) + F.sum("spread").over(Window.partitionBy("term"))
+    entries = terms.select("shard", entry.alias("entry")).repartition("shard").groupBy("shard")
+    in_order = F.sort_array(F.collect_list("entry"))
+    frequencies = F.transform(in_order, lambda entry: entry.bitwiseAND(_LAST_NUMBER))
+    by_shard = store(entries.agg(frequencies.alias("frequencies")))
+    joined = shards.join(by_shard.hint("merge"), "shard", "left")
+    return _store_shards(joined.withColumn("frequencies", F.coalesce("frequencies", F.array())))
+
+
+def _statistics(n_docs: int, n_words: int, row: dict[str, pa.Scalar]) -> CorpusStatistics:
+    return CorpusStatistics.from_counts(row["frequencies"].values.to_numpy(), n_docs, n_words)
+
+
 def _rows(batches: Batches, firsts: dict[int, int]) -> Iterator[tuple[int, dict[str, pa.Scalar]]]:
     """Each shard's row, after the number of its first document."""
     for batch in batches:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quotemill.llm import chunks, packing
-from quotemill.llm.bm25 import N_SLOTS, CorpusStatistics, Shard, ShardIndex, postings, slots_of
+from quotemill.llm.bm25 import CorpusStatistics, Shard, ShardIndex
 from quotemill.llm.encoding import Encoder
 from quotemill.llm.packing import pack_by_retrieval, training_sequences
 from quotemill.llm.queries import retrieval_packing, tokenizer_file
@@ -80,9 +80,8 @@ def test_index_gives_textbook_scores():
         return idf * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
     words = Words.of(pa.array(texts))
-    frequencies = np.bincount(slots_of(postings(words)[0]), minlength=N_SLOTS)
-    corpus = CorpusStatistics.from_counts(frequencies, 121, len(words.hashes))
-    index = ShardIndex(Shard.of(words), corpus)
+    shard = Shard.of(words)
+    index = ShardIndex(shard, CorpusStatistics.from_counts(shard.spreads, 121, len(words.hashes)))
     for seed in (0, 50, 120):
         expected = [sum(impact(word, bag) for word in bags[seed]) for bag in bags]
         assert index.scores(seed) == pytest.approx(expected, rel=1e-4)
@@ -164,6 +163,19 @@ def test_competing_chains_each_take_the_best_unused_document(spark, vocabulary,
     assert len(seed_of) > 70 and len(chosen) == 90 and not unused.any()
 
 
+@pytest.mark.parametrize("shard_bytes", [1024, packing.SHARD_BYTES])
+def test_rare_word_stays_rare_beside_a_common_one_of_similar_hash(spark, vocabulary, shard_bytes):
+    words = [f"w{n}" for n in range(20_000)]
+    hashes = Words.of(pa.array(words)).hashes
+    order = hashes.argsort()
+    closest = np.diff(hashes[order]).argmin()
+    rare, common = (words[at] for at in order[closest : closest + 2])
+    texts = [f"{rare} usual", "usual a", "usual b", f"{rare} c", "", "", *[f"{common} d"] * 12]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_by_retrieval(docs, vocabulary, shard_bytes=shard_bytes)
+    assert training_sequences(pieces, pad_id=0).first().doc_ids[:4] == [0, 3, 1, 2]
+
+
 def test_empty_table(spark, vocabulary):
     assert rows(pack_by_retrieval(documents(spark, []), vocabulary)) == []
 
