@@ -26,7 +26,7 @@ PLAIN_KINDS = {
 
 def plain_digest(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in PLAIN_KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -47,6 +47,14 @@ def test_query_equals_the_plain_patterns(spark, small_dir, tmp_path):
     assert rows(found) == in_order((doc_id, *plain_digest(text)) for doc_id, text in pairs)
 
 
+def test_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    text = f"😀 token = '{HEX_KEY}' password=short"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows(secret_ledger_scan(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(rules, *history):
         ledger = SecretLedger(spark, f"{tmp_path}/ledger", rules)
