@@ -22,7 +22,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, n_neighbours, strength, score)`` for distinct edges ``(a, b, weight)``.
 
     Scores start out equal and sum to one. ``strength`` is the sum of a node's weights. Each
-    iteration is one join and one sum over numbered nodes, and continues from stored scores.
+    iteration is one join and one sum over numbered nodes, and continues from stored scores. The
+    arcs from well-connected nodes stay where they are stored; only the others are shuffled.
     """
     edges = materialize(edges)
     by_node = both_ways(edges).groupBy(F.col("a").alias("node"))
@@ -32,25 +33,28 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     arcs = materialize(_numbered_arcs(edges, nodes))
 
     uniform = 1 / max(nodes.n_rows, 1)
-    next_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.table.select("id", F.lit(uniform).alias("score"))
+    next_score = (1 - damping) * uniform + damping * F.sum(F.col("rate") * F.col("weight"))
+    scores = nodes.table.select("id", F.lit(uniform).alias("score"), "strength")
     for _ in range(iterations):
-        flows = nodes.keyed_by("id").with_values(scores).join(arcs)
-        scores = flows.groupBy(F.col("target").alias("id")).agg(next_score.alias("score"))
-    return nodes.table.join(scores, "id").drop("id")
+        rates = scores.select("id", (F.col("score") / F.col("strength")).alias("rate"))
+        flows = nodes.keyed_by("id").with_values(rates).join_stored(arcs)
+        scores = flows.groupBy(F.col("target").alias("id")).agg(
+            next_score.alias("score"), F.sum("weight").alias("strength")
+        )
+    return nodes.table.join(scores.drop("strength"), "id").drop("id")
 
 
 def _numbered_arcs(edges: DataFrame, nodes: Lookup) -> DataFrame:
-    """``(id, target, share)``: the share of its score that a node hands to each neighbour."""
+    """``(id, target, weight)``: every edge in both directions, between numbered nodes."""
     named = edges.toDF("node_a", "node_b", "weight")
-    described = nodes.join(nodes.join(named, suffix="_a"), suffix="_b")
+    described = nodes.join_stored(nodes.join_stored(named, suffix="_a"), suffix="_b")
 
     def arc(source: str, target: str) -> Column:
         n_slices = F.ceil(F.col(f"n_neighbours_{target}") / _SLICE_SIZE)
         return F.struct(
             F.col(f"id_{source}").alias("id"),
             F.col(f"id_{target}").alias("target"),
-            (F.col("weight") / F.col(f"strength_{source}")).alias("share"),
+            "weight",
             F.pmod(F.hash(f"id_{source}"), n_slices).alias("slice"),
         )
 

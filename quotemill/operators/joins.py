@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from copy import copy
+from functools import cache, partial
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
 # A hot key is cut into pieces of which this many fill a task, so that they even out.
 _PIECES_PER_TASK = 4
 
+# Keys are ranked by weight in bands, of which this many lie between a weight and its double.
+_BANDS_PER_DOUBLING = 8
+
 _ROW_OVERHEAD_BYTES = 32
 _VALUE_OVERHEAD_BYTES = 16
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, StructType)
@@ -67,6 +71,8 @@ class Lookup:
         self.is_small = n_bytes <= limit
         # A hash join spares sorting the rows, but needs a partition of the facts in memory.
         self._strategy = "shuffle_hash" if n_bytes <= limit * shuffle_partitions(table) else "merge"
+        # The heavy keys are broadcast beside their facts, so each may take half the limit.
+        self._is_heavy = cache(partial(_heaviest, self.table, weight, row_bytes, limit // 2))
 
     def keyed_by(self, key: str) -> Lookup:
         """The same stored facts, to be joined on another of their columns."""
@@ -102,6 +108,27 @@ class Lookup:
         copies = counted.select(*facts.columns, all_salts.alias("_salt"))
         return salted.join(copies.hint(self._strategy), [key, "_salt"], how).drop("_salt")
 
+    def join_stored(self, rows: DataFrame, how: str = "inner", suffix: str = "") -> DataFrame:
+        """:meth:`join` for ``rows`` that are cheap to read twice, and the same both times.
+
+        Of facts too large to broadcast, those of the heaviest keys still are, as far as they fit.
+        Only the rows of the other keys are shuffled. All facts of one key must have one weight.
+        """
+        is_heavy = None if self.is_small else self._is_heavy()
+        if is_heavy is None:
+            return self.join(rows, how, suffix)
+        heavy_keys = self._measured.where(is_heavy).select(self.key)
+
+        def part(table: DataFrame, key: str, side: str) -> DataFrame:
+            return table.join(F.broadcast(heavy_keys.toDF(key)), key, side)
+
+        heavy, light, key = copy(self), copy(self), self.key + suffix
+        heavy.table, heavy.is_small = part(self.table, self.key, "semi"), True
+        light.table = part(self.table, self.key, "anti")
+        staying = rows if how in ("inner", "semi") else part(rows, key, "semi")
+        shuffled = light.join(part(rows, key, "anti"), how, suffix)
+        return heavy.join(staying, how, suffix).unionByName(shuffled)
+
     def _salt_count(self, key: str) -> Column:
         """Into how many pieces the rows of a key are cut. Rows without a key may go anywhere."""
         if self.key not in self._hot_keys:
@@ -125,6 +152,21 @@ class Lookup:
         return hot
 
 
+def _heaviest(facts: DataFrame, weight: str | None, row_bytes: Column, room: int) -> Column | None:
+    """A condition that picks the heaviest facts that fit into ``room`` bytes, if any do."""
+    if weight is None or room <= 0:
+        return None
+    band = F.floor(F.log2(weight) * _BANDS_PER_DOUBLING)
+    sizes = facts.where(F.col(weight) > 0).groupBy(band).agg(F.sum(row_bytes)).collect()
+    is_heavy = None
+    for number, n_bytes in sorted(sizes, reverse=True):
+        room -= n_bytes
+        if room < 0:
+            break
+        is_heavy = band >= number
+    return is_heavy
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """A generous estimate of a value's size in memory."""
     nothing = F.lit(0).cast("long")
