@@ -9,6 +9,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from quotemill.operators.vectors import multiply
+from quotemill.workspace import materialize
 from tests.support.fixtures import settings
 from tests.support.results import rows
 
@@ -52,3 +54,14 @@ def test_pagerank_leaves_the_arcs_of_hubs_in_place(spark, written_plans):
         found = dict(pagerank(edges, 2, 0.85).select("node", "score").collect())
     assert 0 < sum(shuffled_rows(written_plans()[-1])) < len(links)
     assert found == pytest.approx(dict(pagerank(edges, 2, 0.85).select("node", "score").collect()))
+
+
+def test_product_leaves_the_entries_of_common_words_in_place(spark, written_plans):
+    uses = [(row, word, 2.0) for row in range(100) for word in [*range(20), 20 + row]]
+    entries = spark.createDataFrame(uses, "row INT, word INT, weight DOUBLE")
+    known = [(word, [1.0, float(word)], 100 if word < 20 else 1) for word in range(120)]
+    vectors = spark.createDataFrame(known, "word INT, vector ARRAY<DOUBLE>, n INT")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
+        found = materialize(multiply(entries, "row", Lookup(vectors, "word", weight="n"), 2))
+    assert 0 < sum(shuffled_rows(*written_plans())) < len(uses) / 2
+    assert dict(found.collect()) == {row: [42, 2 * (210 + row)] for row in range(100)}
