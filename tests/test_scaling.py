@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from quotemill.models import topics
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.vectors import multiply
 from quotemill.workspace import materialize
+from tests.support import samples
 from tests.support.fixtures import settings
 from tests.support.results import rows
 
@@ -65,3 +67,16 @@ def test_product_leaves_the_entries_of_common_words_in_place(spark, written_plan
         found = materialize(multiply(entries, "row", Lookup(vectors, "word", weight="n"), 2))
     assert 0 < sum(shuffled_rows(*written_plans())) < len(uses) / 2
     assert dict(found.collect()) == {row: [42, 2 * (210 + row)] for row in range(100)}
+
+
+def test_common_words_vote_for_a_subject_without_being_shuffled(spark, written_plans):
+    common = list(samples.VOCABULARY[:30])
+    bags = [(n, "Ann", [*common, f"rare{n}"], None) for n in range(100)]
+    quotes = spark.createDataFrame(bags, "id INT, author STRING, bag ARRAY<STRING>, topic_no INT")
+    lifts = [(0, word, 1.0, 100) for word in common]
+    lifts += [(1, f"rare{n}", float(n), 1) for n in range(100)]
+    words = spark.createDataFrame(lifts, "topic_no INT, word STRING, log_lift DOUBLE, n INT")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "6000"}):
+        found = materialize(topics._assign(quotes, Lookup(words, "word", weight="n"), 0))
+    assert 0 < sum(shuffled_rows(*written_plans())) < 100 * len(common) / 2
+    assert dict(found.select("id", "topic_no").collect()) == {n: int(n > 30) for n in range(100)}
