@@ -92,7 +92,8 @@ def _best_claims(vectors: AuthorVectors, seeds: list[int], n: int) -> list[Row]:
     if seeds:
         own = vectors.entries.where(F.col("id").isin(seeds)).drop("n")
         own = own.withColumnsRenamed({"id": "seed", "weight": "seed_weight"})
-        matches = Lookup(own, "word_id", weight="n_authors").join(vectors.entries.drop("n_authors"))
+        seed_words = Lookup(own, "word_id", weight="n_authors")
+        matches = seed_words.join_stored(vectors.entries.drop("n_authors"))
         cosine = F.sum(F.col("weight") * F.col("seed_weight")).alias("cosine")
         cosines = matches.groupBy("id", "seed").agg(cosine)
         nearest = cosines.groupBy("id").agg(F.max("cosine").alias("cosine"))
@@ -124,7 +125,7 @@ def _membership(authors: DataFrame, k: int) -> Lookup:
 
 def _with_distances(members: Lookup, entries: DataFrame, k: int) -> DataFrame:
     """Add ``distances``: the squared distance to each cluster's mean, infinite if it is empty."""
-    by_word = members.join(entries).groupBy("word_id")
+    by_word = members.join_stored(entries).groupBy("word_id")
     sums = Lookup(
         by_word.agg(
             per_position("sum(if(cluster = {0}, weight, 0))", k).alias("vector"),

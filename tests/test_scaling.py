@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from quotemill.models import topics
+from quotemill.models.clusters import cluster_authors
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.vectors import multiply
@@ -80,3 +81,13 @@ def test_common_words_vote_for_a_subject_without_being_shuffled(spark, written_p
         found = materialize(topics._assign(quotes, Lookup(words, "word", weight="n"), 0))
     assert 0 < sum(shuffled_rows(*written_plans())) < 100 * len(common) / 2
     assert dict(found.select("id", "topic_no").collect()) == {n: int(n > 30) for n in range(100)}
+
+
+def test_clustering_shuffles_all_the_counts_only_once(spark, written_plans):
+    uses = [(f"A{n}", f"common{n % 2}-{word}", 3) for n in range(60) for word in range(20)]
+    uses += [(f"A{n}", f"rare{n % 30}-{word}", 1) for n in range(60) for word in range(5)]
+    counts = spark.createDataFrame(uses, "author STRING, word STRING, n BIGINT")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "8000"}):
+        found = cluster_authors(counts, k=2).collect()
+    assert sum(n > 0.9 * len(uses) for n in shuffled_rows(*written_plans())) == 1
+    assert {(int(row.author[1:]) % 2, row.cluster_no) for row in found} == {(0, 0), (1, 1)}
