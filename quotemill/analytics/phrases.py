@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,33 @@ from quotemill.operators.quotes import (
     nearby_word_totals,
     words_in_context,
 )
+from quotemill.operators.sizing import TextLoad
 
 
 def recurring_phrases(
     quotes: DataFrame, lengths: tuple[int, ...] = (2, 3), min_count: int = 2
 ) -> DataFrame:
     """Runs of successive words that occur at least ``min_count`` times, and their authors."""
+    load = TextLoad(quotes)
+    parts = (_phrases_per_author(part, lengths) for part in load.dealt_by_author())
+    return load.compute(
+        reduce(lambda first, second: first.union(second), parts)
+        .groupBy("phrase", "n_words")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_authors"))
+        .where(F.col("n") >= min_count)
+    )
+
+
+def _phrases_per_author(quotes: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
     places = words_in_context(gathered_by_author(quotes), "author")
     starts = places.withColumn("n_words", F.explode(F.lit([*lengths])))
     phrase = F.array_join(F.slice("words", F.col("index") + 1, F.col("n_words")), " ")
-    per_author = count_by(
+    return count_by(
         starts.where(F.col("index") + F.col("n_words") <= F.size("words")),
         phrase.alias("phrase"),
         "n_words",
         "author",
     )
-    return (
-        per_author.groupBy("phrase", "n_words")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_authors"))
-        .where(F.col("n") >= min_count)
-    )
 
 
 def word_cooccurrence(quotes: DataFrame, distance: int = 4, min_count: int = 5) -> DataFrame:

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from quotemill.analytics import phrases
 from quotemill.models import topics
 from quotemill.models.clusters import cluster_authors
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from quotemill.operators.sizing import TASK_TEXT_SETTING
 from quotemill.operators.vectors import multiply
 from quotemill.workspace import materialize
-from tests.support import samples
+from tests.support import plain, samples
 from tests.support.fixtures import settings
-from tests.support.results import rows
+from tests.support.results import quote_frame, rows
 
 
 @pytest.fixture
@@ -91,3 +93,32 @@ def test_clustering_shuffles_all_the_counts_only_once(spark, written_plans):
         found = cluster_authors(counts, k=2).collect()
     assert sum(n > 0.9 * len(uses) for n in shuffled_rows(*written_plans())) == 1
     assert {(int(row.author[1:]) % 2, row.cluster_no) for row in found} == {(0, 0), (1, 1)}
+
+
+@pytest.fixture
+def crowded_quotes(spark):
+    """Quotes in a single task, many of them by one author or by none."""
+    pairs = plain.quotes(samples.random_lines(300))
+    pairs += [(name, quote) for name in ("Prolific", None) for _, quote in pairs[:150]]
+    pairs += [(f"Rare {n}", quote) for n, (_, quote) in enumerate(pairs[:100])]
+    return quote_frame(spark, [*pairs, ("Mute", None)]).coalesce(1)
+
+
+def most_text_in_a_task(quotes):
+    sizes = quotes.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("quote_text")))
+    return max(n_bytes or 0 for _, n_bytes in sizes.collect())
+
+
+def record_inputs(monkeypatch, name):
+    inputs, step = [], getattr(phrases, name)
+    monkeypatch.setattr(phrases, name, lambda *args: inputs.append(args[0]) or step(*args))
+    return inputs
+
+
+def test_phrases_are_counted_in_tasks_of_bounded_size(spark, crowded_quotes, monkeypatch):
+    expected = rows(phrases.recurring_phrases(crowded_quotes))
+    inputs = record_inputs(monkeypatch, "words_in_context")
+    limit = most_text_in_a_task(crowded_quotes) // 8
+    with settings(spark, {TASK_TEXT_SETTING: str(limit)}):
+        assert rows(phrases.recurring_phrases(crowded_quotes)) == expected != []
+    assert max(map(most_text_in_a_task, inputs)) < 1.5 * limit
