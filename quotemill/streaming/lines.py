@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.lines import OK
 from quotemill.operators import counts
+from quotemill.operators.joins import shuffle_partitions
 from quotemill.operators.quotes import parse_quotes, rejected_lines, word_occurrences
 from quotemill.sinks.store import Table, UpsertedTable
 from quotemill.streaming.job import StreamJob
@@ -16,6 +17,9 @@ _ORIGIN = (
     "line_id BIGINT, feed STRING, file_name STRING, byte_offset BIGINT, landed_at TIMESTAMP_NTZ"
 )
 
+# Finding first lines sorts all word occurrences of a task, which take many times its text.
+_SORTING_TASKS_PER_CORE = 8
+
 
 class QuoteCountStream(StreamJob):
     """Quotes per author. Each batch upserts the authors whose count it changed."""
@@ -39,7 +43,8 @@ class NewWordStream(StreamJob):
     """When and from whom each word first came, by ``landed_at`` and then ``line_id``.
 
     A line that is read later but landed earlier corrects the entry. A batch stores only the
-    entries that it added or corrected, which it knows by its own timestamp.
+    entries that it added or corrected, which it knows by its own timestamp. Its lines are dealt
+    out before they are split into words, so that no task holds the words of a whole file.
     """
 
     tables = {
@@ -51,7 +56,10 @@ class NewWordStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         batch_time = F.current_timestamp()
         line = F.struct("landed_at", "line_id", "author", batch_time.alias("read_at")).alias("line")
-        uses = word_occurrences(parse_quotes(stream), line)
+        cores = stream.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(_SORTING_TASKS_PER_CORE * cores, shuffle_partitions(stream))
+        quotes = parse_quotes(stream).repartition(n_tasks, "line_id", "quote_text")
+        uses = word_occurrences(quotes, line)
         firsts = uses.groupBy("word").agg(F.min("line").alias("line"))
         return firsts.where(F.col("line.read_at") == batch_time).select(
             "word",

@@ -14,6 +14,7 @@ from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.sizing import TASK_TEXT_SETTING
 from quotemill.operators.vectors import multiply
+from quotemill.streaming import lines
 from quotemill.workspace import materialize
 from tests.support import plain, samples
 from tests.support.fixtures import settings
@@ -109,16 +110,26 @@ def most_text_in_a_task(quotes):
     return max(n_bytes or 0 for _, n_bytes in sizes.collect())
 
 
-def record_inputs(monkeypatch, name):
-    inputs, step = [], getattr(phrases, name)
-    monkeypatch.setattr(phrases, name, lambda *args: inputs.append(args[0]) or step(*args))
+def record_inputs(monkeypatch, module, name):
+    inputs, step = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: inputs.append(args[0]) or step(*args))
     return inputs
 
 
 def test_phrases_are_counted_in_tasks_of_bounded_size(spark, crowded_quotes, monkeypatch):
     expected = rows(phrases.recurring_phrases(crowded_quotes))
-    inputs = record_inputs(monkeypatch, "words_in_context")
+    inputs = record_inputs(monkeypatch, phrases, "words_in_context")
     limit = most_text_in_a_task(crowded_quotes) // 8
     with settings(spark, {TASK_TEXT_SETTING: str(limit)}):
         assert rows(phrases.recurring_phrases(crowded_quotes)) == expected != []
     assert max(map(most_text_in_a_task, inputs)) < 1.5 * limit
+
+
+def test_new_words_of_one_large_file_are_sought_in_many_tasks(spark, tmp_path, monkeypatch):
+    inputs = record_inputs(monkeypatch, lines, "word_occurrences")
+    file = spark.range(2000, numPartitions=1).selectExpr(
+        "id AS line_id", "TIMESTAMP_NTZ '2024-01-01' AS landed_at", "'Ann\\ttime' AS line_text"
+    )
+    found = lines.NewWordStream(spark, str(tmp_path)).transform(file)
+    assert rows(found.drop("first_day")) == [("time", 0, "Ann")]
+    assert most_text_in_a_task(inputs[0]) < 2000 * len("time") / 16
