@@ -53,8 +53,9 @@ def word_cooccurrence(quotes: DataFrame, distance: int = 4, min_count: int = 5)
         weight="margin",
         both_ways=F.sum("margin").cast("double"),
     )
-    pairs = nearby_word_pairs(quotes, distance).where(F.col("n") >= min_count)
-    pairs = margins.join(margins.join(pairs, suffix="_a"), suffix="_b")
+    load = TextLoad(quotes)
+    pairs = load.compute(nearby_word_pairs(load.dealt(), distance).where(F.col("n") >= min_count))
+    pairs = margins.join_stored(margins.join_stored(pairs, suffix="_a"), suffix="_b")
     expected = F.col("margin_a").cast("double") * F.col("margin_b")
     lift = F.col("n") * margins.totals["both_ways"] / expected
     return pairs.select("word_a", "word_b", "n", lift.alias("lift"))

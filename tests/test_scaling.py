@@ -133,3 +133,12 @@ def test_new_words_of_one_large_file_are_sought_in_many_tasks(spark, tmp_path, m
     found = lines.NewWordStream(spark, str(tmp_path)).transform(file)
     assert rows(found.drop("first_day")) == [("time", 0, "Ann")]
     assert most_text_in_a_task(inputs[0]) < 2000 * len("time") / 16
+
+
+def test_nearby_words_are_counted_in_tasks_of_bounded_size(spark, crowded_quotes, monkeypatch):
+    expected = rows(phrases.word_cooccurrence(crowded_quotes))
+    inputs = record_inputs(monkeypatch, phrases, "nearby_word_pairs")
+    limit = most_text_in_a_task(crowded_quotes) // 8
+    with settings(spark, {TASK_TEXT_SETTING: str(limit)}):
+        assert rows(phrases.word_cooccurrence(crowded_quotes)) == expected != []
+    assert most_text_in_a_task(inputs[0]) < 1.5 * limit
