@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import layouts
 from quotemill.functions.lines import TAB, has_tab
+from quotemill.operators.joins import Lookup
 
 
 def _sorted_list(element: Column | str) -> Column:
@@ -86,22 +87,30 @@ def saved_entries(saved_lines: DataFrame, *, legacy: bool = False) -> DataFrame:
     return labelled_entries(saved_lines, legacy=legacy).withColumn("legacy", F.lit(legacy))
 
 
-def join_entries(entries: DataFrame, *keys: str, **sums: Column) -> DataFrame:
-    """``(*keys, *sums, profile)``: each key's entries in byte order, neither merged nor cut."""
+def join_entries(
+    entries: DataFrame, *keys: str, in_ranges: bool = False, **sums: Column
+) -> DataFrame:
+    """``(*keys, *sums, profile)``: each key's entries in byte order, neither merged nor cut.
+
+    ``in_ranges`` gives each task a range of the keys, so that sorting by them shuffles nothing.
+    """
     sections = entries.groupBy(*keys, F.substring("entry", 1, 1)).agg(
         *(F.sum(amount).alias(name) for name, amount in sums.items()),
         _sorted_text("entry").alias("section"),
     )
+    if in_ranges:
+        sections = sections.repartitionByRange(*keys)
     return sections.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         _sorted_text(F.nullif("section", F.lit(""))).alias("profile"),
     )
 
 
-def with_entry_counts(profiles: DataFrame, entries: DataFrame, *keys: str) -> DataFrame:
-    """Add ``n_entries`` to profiles.
+def with_entry_counts(profiles: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Add ``n_entries`` to stored profiles, the longest of which are not shuffled for it.
 
     A legacy entry may itself hold the separator, so the finished line does not tell.
     """
-    counts = entries.groupBy(*keys).agg(F.count("entry").alias("n_entries"))
-    return counts.join(profiles, list(keys), "right")
+    counts = entries.groupBy(key).agg(F.count("entry").alias("n_entries"))
+    counted = Lookup(counts, key, weight="n_entries").join_stored(profiles, "left")
+    return counted.select(key, "n_entries", *profiles.drop(key).columns)

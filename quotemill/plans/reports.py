@@ -62,7 +62,7 @@ def write_author_word_counts(pairs: DataFrame, folder: str, *, single_file: bool
 def write_entries(entries: DataFrame, folder: str, *, single_file: bool = False) -> None:
     """Write rows ``(label, entry)`` as a profile report: one line per label."""
     line = layouts.profile_line("label", "profile")
-    joined = profiles.join_entries(entries, "label")
+    joined = profiles.join_entries(entries, "label", in_ranges=True)
     write_report(joined, "label", line, folder, single_file=single_file)
 
 

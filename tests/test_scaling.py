@@ -14,11 +14,12 @@ from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.sizing import TASK_TEXT_SETTING
 from quotemill.operators.vectors import multiply
+from quotemill.plans.phased_profiles import PhasedProfileJob
 from quotemill.streaming import lines
 from quotemill.workspace import materialize
 from tests.support import plain, samples
 from tests.support.fixtures import settings
-from tests.support.results import quote_frame, rows
+from tests.support.results import quote_frame, rows, written_lines
 
 
 @pytest.fixture
@@ -142,3 +143,29 @@ def test_nearby_words_are_counted_in_tasks_of_bounded_size(spark, crowded_quotes
     with settings(spark, {TASK_TEXT_SETTING: str(limit)}):
         assert rows(phrases.word_cooccurrence(crowded_quotes)) == expected != []
     assert most_text_in_a_task(inputs[0]) < 1.5 * limit
+
+
+@pytest.fixture
+def input_dir(tmp_path, as_if_large):
+    return samples.write_lines(tmp_path / "input", samples.ODD_LINES)
+
+
+@pytest.fixture
+def count_lines():
+    return plain.reports(samples.ODD_LINES)["author_word_counts"]
+
+
+def test_finished_profiles_are_not_shuffled(spark, input_dir, count_lines, tmp_path, written_plans):
+    job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"), legacy=True)
+    job.run()
+    assert len(shuffled_rows(written_plans()[-1])) == 2
+    assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, True)
+
+
+def test_long_profiles_get_their_entry_counts_in_place(spark, input_dir, tmp_path, written_plans):
+    job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"), legacy=True)
+    job.run()
+    expected = rows(materialize(job.read_result(numbered=True)))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(55 * len(expected))}):
+        assert rows(materialize(job.read_result(numbered=True))) == expected
+    assert 0 < max(shuffled_rows(written_plans()[-1])) < len(expected)
