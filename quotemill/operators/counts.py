@@ -1,10 +1,13 @@
 """The basic counts. Each is one shuffle of partial sums, so a dominant key costs nothing extra.
 
-All of them work on streams as well as on tables.
+All but :func:`line_counts_in_ranges` work on streams as well as on tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,20 @@ def line_counts(lines: DataFrame) -> DataFrame:
     return count_by(lines, "line_text")
 
 
+def line_counts_in_ranges(lines: DataFrame) -> DataFrame:
+    """:func:`line_counts` with a range of the lines per task, so that sorting shuffles nothing.
+
+    Equal lines are counted batch by batch first, which keeps a flood of one line from one task.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["line_text"].value_counts().flatten(), ["line_text", "n"])
+
+    partial = lines.select("line_text").mapInArrow(count_batches, "line_text STRING, n BIGINT")
+    return sum_by(partial.repartitionByRange("line_text"), "line_text")
+
+
 def saved_counts(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` with ``author``, ``word`` and ``n``, dropping damaged count lines."""
     valid = lines.where(layouts.is_saved_count_line("line_text"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import filesystem
 from quotemill.operators import profiles
+from quotemill.operators.sizing import tasks_for
 from quotemill.plans import reports
 from quotemill.sources.reports import read_labelled_profiles, read_report
 from quotemill.sources.text import folder_fingerprint, read_quote_folder_once
@@ -74,7 +75,8 @@ class PhasedProfileJob:
     def write_counts(self) -> None:
         """Phase 2: count the equal lines of phase 1."""
         word_lines = self._lines(self.words_dir)
-        reports.write_line_counts(word_lines, self.counts_dir, single_file=self.single_file)
+        with tasks_for(self.spark, filesystem.disk_usage(self.spark, self.words_dir).n_bytes):
+            reports.write_line_counts(word_lines, self.counts_dir, single_file=self.single_file)
 
     def write_profiles(self) -> None:
         """Phase 3: join the counts of phase 2 into one line per label."""

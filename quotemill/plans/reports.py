@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.filesystem import require_separate
+from quotemill.filesystem import disk_usage, require_separate
 from quotemill.functions import layouts
 from quotemill.operators import counts, profiles
 from quotemill.operators.quotes import word_occurrences
+from quotemill.operators.sizing import tasks_for
 from quotemill.sinks.text import sort_for_output, write_lines, write_report, write_reports
 from quotemill.sources.reports import read_finished_runs
 from quotemill.sources.text import (
@@ -50,7 +51,8 @@ def write_author_words(quotes: DataFrame, folder: str, *, single_file: bool = Fa
 def write_line_counts(lines: DataFrame, folder: str, *, single_file: bool = False) -> None:
     """Write every distinct line with its count. Word lines give the counts per author and word."""
     line = layouts.counted("line_text", "n")
-    write_report(counts.line_counts(lines), "line_text", line, folder, single_file=single_file)
+    totals = counts.line_counts_in_ranges(lines)
+    write_report(totals, "line_text", line, folder, single_file=single_file)
 
 
 def write_author_word_counts(pairs: DataFrame, folder: str, *, single_file: bool = False) -> None:
@@ -144,7 +146,9 @@ def resume_from_word_lines(
 ) -> None:
     """Run phase 2 on saved word occurrences. Lines are counted as they are, damaged or not."""
     require_separate(spark, saved_dir, output_dir)
-    write_line_counts(read_lines(spark, saved_dir), output_dir, single_file=single_file)
+    lines = read_lines(spark, saved_dir)
+    with tasks_for(spark, disk_usage(spark, saved_dir).n_bytes):
+        write_line_counts(lines, output_dir, single_file=single_file)
 
 
 def resume_from_count_lines(

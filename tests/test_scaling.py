@@ -169,3 +169,12 @@ def test_long_profiles_get_their_entry_counts_in_place(spark, input_dir, tmp_pat
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(55 * len(expected))}):
         assert rows(materialize(job.read_result(numbered=True))) == expected
     assert 0 < max(shuffled_rows(written_plans()[-1])) < len(expected)
+
+
+def test_one_shuffle_counts_and_sorts_lines(spark, input_dir, count_lines, tmp_path, written_plans):
+    job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"))
+    job.write_words()
+    job.write_counts()
+    [n_shuffled] = shuffled_rows(written_plans()[-1])
+    assert n_shuffled < len(written_lines(job.words_dir))
+    assert written_lines(job.counts_dir) == count_lines
