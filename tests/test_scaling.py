@@ -178,3 +178,16 @@ def test_one_shuffle_counts_and_sorts_lines(spark, input_dir, count_lines, tmp_p
     [n_shuffled] = shuffled_rows(written_plans()[-1])
     assert n_shuffled < len(written_lines(job.words_dir))
     assert written_lines(job.counts_dir) == count_lines
+
+
+def test_restart_shuffles_only_three_times(spark, input_dir, count_lines, tmp_path, written_plans):
+    class Stopping(PhasedProfileJob):
+        def write_counts(self):
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Stopping.under(spark, input_dir, str(tmp_path / "output")).run()
+    job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"))
+    job.run(resume=True)
+    assert len(shuffled_rows(*written_plans()[1:])) == 3
+    assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, False)
