@@ -120,7 +120,9 @@ def author_word_count_job(
         write_author_words(quotes, words_dir, single_file=single_file)
     else:
         quotes = read_quote_folder(spark, input_dir)
-    write_author_word_counts(counts.author_word_counts(quotes), output_dir, single_file=single_file)
+    with tasks_for(spark, disk_usage(spark, input_dir).n_bytes):
+        pairs = counts.author_word_counts(quotes)
+        write_author_word_counts(pairs, output_dir, single_file=single_file)
 
 
 def profile_job(
@@ -138,7 +140,8 @@ def profile_job(
     """
     require_separate(spark, input_dir, output_dir)
     pairs = counts.author_word_counts(read_quote_folder(spark, input_dir))
-    write_profiles(pairs, output_dir, legacy=legacy, single_file=single_file)
+    with tasks_for(spark, disk_usage(spark, input_dir).n_bytes):
+        write_profiles(pairs, output_dir, legacy=legacy, single_file=single_file)
 
 
 def resume_from_word_lines(

@@ -14,12 +14,13 @@ from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from quotemill.operators.sizing import TASK_TEXT_SETTING
 from quotemill.operators.vectors import multiply
+from quotemill.plans import reports
 from quotemill.plans.phased_profiles import PhasedProfileJob
 from quotemill.streaming import lines
 from quotemill.workspace import materialize
 from tests.support import plain, samples
 from tests.support.fixtures import settings
-from tests.support.results import quote_frame, rows, written_lines
+from tests.support.results import part_files, quote_frame, rows, written_lines
 
 
 @pytest.fixture
@@ -191,3 +192,14 @@ def test_restart_shuffles_only_three_times(spark, input_dir, count_lines, tmp_pa
     job.run(resume=True)
     assert len(shuffled_rows(*written_plans()[1:])) == 3
     assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, False)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_more_text_is_counted_by_more_tasks(spark, tmp_path):
+    text = samples.random_lines(500)
+    folder, report = samples.write_lines(tmp_path / "input", text), str(tmp_path / "report")
+    with settings(spark, {TASK_TEXT_SETTING: str(len("".join(text)) // 12)}):
+        reports.author_word_count_job(spark, folder, report)
+    assert len(part_files(report)) >= 12
+    assert written_lines(report) == plain.reports(text)["author_word_counts"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
