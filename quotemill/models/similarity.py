@@ -10,15 +10,19 @@ their new matches are compared. At full width the search is exact.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from math import sqrt
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.counts import count_by
-from quotemill.operators.joins import Lookup, shuffle_partitions
+from quotemill.operators.joins import Lookup
 from quotemill.operators.ranking import top_per_group
+from quotemill.operators.sizing import tasks_for
 from quotemill.operators.vectors import AuthorVectors
 from quotemill.workspace import materialize, run_together
 
@@ -30,6 +34,17 @@ _STANDARD_ERRORS = 2.33
 # An author whom more others than this have matched is compared with them in several tasks.
 _SUITORS_PER_TASK = 50_000
 
+# An entry of a vector loads a task like this many bytes of text.
+_BYTES_PER_ENTRY = 16
+
+# Repeated use of a word hints at further shared words, so champions are ranked by their weight
+# times a power of their count. Among more authors than this, the prolific ones would then crowd
+# out the close matches, and the power falls from one towards the least.
+_UNCROWDED_AUTHORS = 10_000
+_LEAST_POWER = 0.25
+
+_Batches = Iterator[pa.RecordBatch]
+
 
 def similar_authors(
     counts: DataFrame, k: int = 5, min_quality: float = 0.93, n_audited: int = 256, width: int = 16
@@ -50,16 +65,17 @@ def similar_authors(
         sums = dict(neighbours.where(is_audited).groupBy("id").agg(F.sum("cosine")).collect())
         return np.array([sums.get(author, 0.0) for author in audited])
 
-    possible, search = run_together(
-        counts.sparkSession,
-        lambda: audited_sums(_best(_all_cosines(shared.where(is_audited), shared), k)),
-        lambda: _Search(vectors, k, width),
-    )
-    while True:
-        assured = assured_share(audited_sums(search.found), possible, authors.n_rows)
-        logger.info("%.3f of the best cosines are assured", assured)
-        if assured >= min_quality or not search.widen():
-            break
+    with tasks_for(counts.sparkSession, shared.count() * _BYTES_PER_ENTRY):
+        possible, search = run_together(
+            counts.sparkSession,
+            lambda: audited_sums(_true_neighbours(audited, shared, k)),
+            lambda: _Search(vectors, k, width),
+        )
+        while True:
+            assured = assured_share(audited_sums(search.found), possible, authors.n_rows)
+            logger.info("%.3f of the best cosines are assured", assured)
+            if assured >= min_quality or not search.widen():
+                break
 
     named = authors.join(authors.join(search.found), suffix="_other")
     return named.select(
@@ -121,7 +137,9 @@ class _Search:
 
     def _compare(self, seeking: DataFrame) -> None:
         """Add the new matches of the authors whose entries, with a ``width``, are ``seeking``."""
-        matches = _matches(seeking, self._entries, self._widest, self._k)
+        crowding = max(self._authors.n_rows / _UNCROWDED_AUTHORS, 1)
+        power = max(1 / crowding, _LEAST_POWER)
+        matches = _matches(seeking, self._entries, self._widest, self._k, power)
         pairs = _shorter_first(matches, self._authors)
         if self._compared is not None:
             pairs = pairs.join(self._compared, ["id", "id_other"], "anti")
@@ -141,41 +159,107 @@ def _as_other(entries: DataFrame) -> DataFrame:
     )
 
 
-def _sum_products(matches: DataFrame, *keep: str) -> DataFrame:
-    pairs = matches.where(F.col("id") != F.col("id_other")).groupBy("id", "id_other", *keep)
-    return pairs.agg(F.sum(F.col("weight") * F.col("weight_other")).alias("cosine"))
-
-
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, "id", [F.desc("cosine"), "id_other"], k, "neighbour_rank")
 
 
-def _all_cosines(few: DataFrame, entries: DataFrame) -> DataFrame:
-    """The cosines between a bounded number of authors and all others."""
-    return _sum_products(Lookup(few, "word_id", weight="n_authors").join(_as_other(entries)))
+def _true_neighbours(few: list[int], entries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all cosines for each of a bounded number of authors.
+
+    A vector that lies whole in one batch is dropped there unless it is among the task's best.
+    Only the sums of the other vectors are all shuffled.
+    """
+    ids = np.array(few, np.int64)
+
+    def products(batches: _Batches) -> _Batches:
+        best = np.zeros((len(ids), k))
+        for batch in batches:
+            others, columns = np.unique(batch["id"].to_numpy(), return_inverse=True)
+            is_whole = np.zeros(len(others), bool)
+            is_whole[columns] = np.bincount(columns)[columns] == batch["n_entries"].to_numpy()
+            rows, users, terms = _listed_products(batch)
+            sums = np.bincount(users * len(others) + columns[rows], terms, len(ids) * len(others))
+            sums = sums.reshape(len(ids), len(others)).astype(float, copy=False)
+            sums[ids[:, None] == others] = 0
+
+            earlier, best = best, np.sort(np.hstack([best, sums[:, is_whole]]))[:, -k:]
+            is_leading = (sums > earlier[:, :1]) & (sums >= best[:, :1])
+            own, other = np.where(is_whole, is_leading, sums > 0).nonzero()
+            found = [ids[own], others[other], sums[own, other]]
+            yield pa.record_batch(found, ["id", "id_other", "cosine"])
+
+    number = F.array_position(F.lit(few).cast("array<bigint>"), F.col("id")) - 1
+    lists = _lists(entries.where(F.col("id").isin(few)).withColumn("id", number), "id")
+    met = Lookup(lists, "word_id", weight="n_users").join_stored(entries, "left")
+    parts = met.select("id", "n_entries", "weight", "users", "weights").mapInArrow(
+        products, "id BIGINT, id_other BIGINT, cosine DOUBLE"
+    )
+    return _best(parts.groupBy("id", "id_other").agg(F.sum("cosine").alias("cosine")), k)
+
+
+def _lists(entries: DataFrame, order: str) -> DataFrame:
+    """``(word_id, n_users, users, weights)``: these entries by word, and how many it has in all."""
+    entry = F.struct(F.col(order).alias("at"), "id", "weight")
+    lists = entries.groupBy("word_id").agg(
+        F.max("n_authors").alias("n_users"), F.sort_array(F.collect_list(entry)).alias("list")
+    )
+    columns = {"users": F.col("list.id"), "weights": F.col("list.weight")}
+    return lists.withColumns(columns).drop("list")
+
 
+def _listed_products(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all members of the rows' lists: the row, the user, and the product of their weights."""
+    rows = pc.list_parent_indices(batch["users"]).to_numpy()
+    users, weights = (batch[name].flatten().to_numpy() for name in ("users", "weights"))
+    return rows, users, batch["weight"].to_numpy()[rows] * weights
 
-def _matches(seeking: DataFrame, entries: DataFrame, widest: int, k: int) -> DataFrame:
+
+def _matches(
+    seeking: DataFrame, entries: DataFrame, widest: int, k: int, power: float
+) -> DataFrame:
     """Promising pairs ``(id, id_other)``, found with work in proportion to the seekers."""
     # By weight alone, the lists would fill up with authors of a single short quote.
-    prominence = (F.col("weight") * F.col("n")).desc()
+    prominence = (F.col("weight") * F.col("n") ** power).desc()
     champions = top_per_group(entries, "word_id", [prominence, "id"], widest, "place")
     heaviest = top_per_group(seeking, "id", [F.desc("weight"), "word_id"], 2 * widest, "place")
     heaviest = heaviest.where(F.col("place") <= 2 * F.col("width"))
-    entry = F.struct("place", F.col("id").alias("id_other"), F.col("weight").alias("weight_other"))
-    lists = champions.groupBy("word_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("champions"), F.max("n_authors").alias("n_users")
-    )
     champion_lists, probes = run_together(
         entries.sparkSession,
-        lambda: Lookup(lists, "word_id", weight="n_users"),
+        lambda: Lookup(_lists(champions, "place"), "word_id", weight="n_users"),
         lambda: materialize(heaviest.select("id", "word_id", "weight", "width")),
     )
-    probed = champion_lists.join(probes).withColumn("champions", F.slice("champions", 1, "width"))
-    probed = probed.repartition(shuffle_partitions(entries), "id")
-    sums = _sum_products(probed.select("id", "weight", "width", F.inline("champions")), "width")
-    is_wanted = F.col("neighbour_rank") <= F.greatest(F.lit(k), F.floor(F.col("width") / 2))
-    return _best(sums, max(k, widest // 2)).where(is_wanted).select("id", "id_other")
+
+    def leaders(batches: _Batches) -> _Batches:
+        for batch in _whole_authors(batches):
+            rows, users, terms = _listed_products(batch)
+            ids, seekers = np.unique(batch["id"].to_numpy(), return_inverse=True)
+            others, columns = np.unique(users, return_inverse=True)
+            pairs, cells = np.unique(seekers[rows] * len(others) + columns, return_inverse=True)
+            pairs = pairs[np.lexsort([-np.bincount(cells, terms), pairs // len(others)])]
+            own, other = np.divmod(pairs, len(others))
+            differ = ids[own] != others[other]
+            own, other = own[differ], other[differ]
+            widths = batch["width"].to_numpy()[np.searchsorted(seekers, own)]
+            wanted = np.arange(len(own)) - np.searchsorted(own, own) < np.maximum(widths // 2, k)
+            yield pa.record_batch([ids[own[wanted]], others[other[wanted]]], ["id", "id_other"])
+
+    in_reach = (F.slice(name, 1, "width").alias(name) for name in ("users", "weights"))
+    probed = champion_lists.join_gathered(probes, "id").sortWithinPartitions("id", "word_id")
+    reached = probed.select("id", "weight", "width", *in_reach)
+    return reached.mapInArrow(leaders, "id BIGINT, id_other BIGINT")
+
+
+def _whole_authors(batches: _Batches) -> _Batches:
+    """Re-cut batches that are sorted by ``id`` so that no author's rows are divided."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        [batch] = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        ids = batch["id"].to_numpy()
+        last = np.searchsorted(ids, ids[-1])
+        if last:
+            yield batch.slice(0, last)
+        waiting = [batch.slice(last)]
+    yield from waiting
 
 
 def _shorter_first(pairs: DataFrame, authors: Lookup) -> DataFrame:
@@ -194,11 +278,15 @@ def _exact_cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
 
     The vector of a popular match is copied, so that its suitors meet it in different tasks.
     """
-    suitors = Lookup(count_by(pairs, "id_other", name="n_suitors"), "id_other", weight="n_suitors")
-    n_copies = F.ceil(F.col("n_suitors") / _SUITORS_PER_TASK)
-    dealt = suitors.join(pairs).select("id", "id_other", "size", F.pmod(F.hash("id"), n_copies))
-    walkers = Lookup(dealt.toDF("id", "id_other", "size", "copy"), "id", weight="size")
-    walked = walkers.join(entries.select("id", "word_id", "weight"))
-    copies = suitors.join(_as_other(entries))
+    suitors = count_by(pairs, "id_other").where(F.col("n") > _SUITORS_PER_TASK)
+    popular = Lookup(suitors, "id_other", weight="n")
+    n_copies = F.coalesce(F.ceil(F.col("n") / _SUITORS_PER_TASK), F.lit(1))
+    dealt = popular.join(pairs, "left").withColumn("copy", F.pmod(F.hash("id"), n_copies))
+    walkers = Lookup(dealt.select("id", "id_other", "size", "copy"), "id", weight="size")
+    walked = walkers.join_stored(entries.select("id", "word_id", "weight"))
+    copies = popular.join(_as_other(entries), "left")
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-    return _sum_products(walked.join(copies, ["id_other", "word_id", "copy"]))
+    # No key comes twice among the copies, so every task hashes an equal part of them.
+    met = walked.join(copies.hint("shuffle_hash"), ["id_other", "word_id", "copy"])
+    product = F.col("weight") * F.col("weight_other")
+    return met.groupBy("id", "id_other").agg(F.sum(product).alias("cosine"))
