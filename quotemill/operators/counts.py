@@ -15,6 +15,9 @@ from quotemill.functions import layouts
 from quotemill.functions.words import words
 from quotemill.operators.quotes import gathered_by_author, word_occurrences
 
+# Lines are counted before their shuffle in stretches of about this size.
+_STRETCH_BYTES = 8 << 20
+
 
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
     """``(*keys, name)``: the number of rows per key."""
@@ -63,17 +66,32 @@ def line_counts(lines: DataFrame) -> DataFrame:
 def line_counts_in_ranges(lines: DataFrame) -> DataFrame:
     """:func:`line_counts` with a range of the lines per task, so that sorting shuffles nothing.
 
-    Equal lines are counted batch by batch first, which keeps a flood of one line from one task.
+    Equal lines are counted stretch by stretch first, which keeps a flood of one line from one task.
+    These counts leave in order, since similar lines compress better side by side.
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(batch["line_text"].value_counts().flatten(), ["line_text", "n"])
+        for stretch in _stretches(batch["line_text"] for batch in batches):
+            counted = pa.record_batch(stretch.value_counts().flatten(), ["line_text", "n"])
+            yield counted.sort_by("line_text")
 
     partial = lines.select("line_text").mapInArrow(count_batches, "line_text STRING, n BIGINT")
     return sum_by(partial.repartitionByRange("line_text"), "line_text")
 
 
+def _stretches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in fewer arrays, each of which ends once it has ``_STRETCH_BYTES``."""
+    waiting, n_bytes = [], 0
+    for values in arrays:
+        waiting.append(values)
+        n_bytes += values.nbytes
+        if n_bytes >= _STRETCH_BYTES:
+            yield pa.concat_arrays(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def saved_counts(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` with ``author``, ``word`` and ``n``, dropping damaged count lines."""
     valid = lines.where(layouts.is_saved_count_line("line_text"))

@@ -1,12 +1,16 @@
 """Vocabulary profiles: all the word counts of an author in one row, in word order.
 
 A profile grows with the author's vocabulary, not with the number of quotes, because it is built
-from counts. The collecting and sorting is further split by initial letter, so that the task that
-finishes a large profile only has to string a few ready sections together.
+from counts. The collecting and sorting is further split by initial letter, so that a large profile
+is strung together from a few ready sections and never held as one list of entries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,18 +98,47 @@ def join_entries(
 
     ``in_ranges`` gives each task a range of the keys, so that sorting by them shuffles nothing.
     """
+    if in_ranges:
+        entries = _moved_into_ranges(entries, keys)
     sections = entries.groupBy(*keys, F.substring("entry", 1, 1)).agg(
         *(F.sum(amount).alias(name) for name, amount in sums.items()),
         _sorted_text("entry").alias("section"),
     )
-    if in_ranges:
-        sections = sections.repartitionByRange(*keys)
     return sections.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         _sorted_text(F.nullif("section", F.lit(""))).alias("profile"),
     )
 
 
+def _moved_into_ranges(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows by ranges of ``keys``. Those that differ only in ``entry`` travel as one.
+
+    Their entries become the lines of one text. An entry that could not be read back from there
+    leaves its line empty and travels beside it.
+    """
+    entry = F.col("entry")
+    is_line = (entry != "") & ~entry.contains("\n") & F.is_valid_utf8(entry)
+    rows = entries.select(
+        *entries.drop("entry").columns,
+        F.when(is_line, None).otherwise(entry).alias("_beside"),
+        F.when(is_line, entry).otherwise("").alias("entry"),
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.schema.names[:-1]
+            runs = pa.table(batch).group_by(others, use_threads=False)
+            listed = runs.aggregate([("entry", "list")])
+            texts = pc.binary_join(listed["entry_list"], pa.scalar("\n", batch["entry"].type))
+            columns = [*listed.select(others).columns, texts]
+            yield from pa.table(columns, schema=batch.schema).to_batches()
+
+    moved = rows.mapInArrow(pack, rows.schema).repartitionByRange(*keys)
+    lines = moved.withColumn("entry", F.explode(F.split(entry, "\n")))
+    restored = F.when(entry == "", F.col("_beside")).otherwise(entry)
+    return lines.withColumn("entry", restored).drop("_beside")
+
+
 def with_entry_counts(profiles: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """Add ``n_entries`` to stored profiles, the longest of which are not shuffled for it.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,19 @@ class PhasedProfileJob:
     def write_words(self) -> None:
         """Phase 1: list every word occurrence of the input with its author."""
         quotes = read_quote_folder_once(self.spark, self.input_dir)
-        reports.write_author_words(quotes, self.words_dir, single_file=self.single_file)
+        with self._tasks_for(self.input_dir):
+            reports.write_author_words(quotes, self.words_dir, single_file=self.single_file)
 
     def write_counts(self) -> None:
         """Phase 2: count the equal lines of phase 1."""
         word_lines = self._lines(self.words_dir)
-        with tasks_for(self.spark, filesystem.disk_usage(self.spark, self.words_dir).n_bytes):
+        with self._tasks_for(self.words_dir):
             reports.write_line_counts(word_lines, self.counts_dir, single_file=self.single_file)
 
     def write_profiles(self) -> None:
         """Phase 3: join the counts of phase 2 into one line per label."""
-        reports.write_entries(self._entries(), self.profiles_dir, single_file=self.single_file)
+        with self._tasks_for(self.counts_dir):
+            reports.write_entries(self._entries(), self.profiles_dir, single_file=self.single_file)
 
     def read_result(self, *, numbered: bool = False) -> DataFrame:
         """The finished report as ``(label, n_entries, report_line)``."""
@@ -89,6 +92,9 @@ class PhasedProfileJob:
         )
         return profiles.with_entry_counts(lines, self._entries(), "label")
 
+    def _tasks_for(self, folder: str) -> AbstractContextManager[None]:
+        return tasks_for(self.spark, filesystem.disk_usage(self.spark, folder).n_bytes)
+
     def _entries(self) -> DataFrame:
         return profiles.labelled_entries(self._lines(self.counts_dir), legacy=self.legacy)
 

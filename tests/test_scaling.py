@@ -12,6 +12,7 @@ from quotemill.models import topics
 from quotemill.models.clusters import cluster_authors
 from quotemill.operators.graph import pagerank
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from quotemill.operators.profiles import join_entries
 from quotemill.operators.sizing import TASK_TEXT_SETTING
 from quotemill.operators.vectors import multiply
 from quotemill.plans import reports
@@ -159,7 +160,7 @@ def count_lines():
 def test_finished_profiles_are_not_shuffled(spark, input_dir, count_lines, tmp_path, written_plans):
     job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"), legacy=True)
     job.run()
-    assert len(shuffled_rows(written_plans()[-1])) == 2
+    assert len(shuffled_rows(written_plans()[-1])) == 1
     assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, True)
 
 
@@ -190,7 +191,43 @@ def test_restart_shuffles_only_three_times(spark, input_dir, count_lines, tmp_pa
         Stopping.under(spark, input_dir, str(tmp_path / "output")).run()
     job = PhasedProfileJob.under(spark, input_dir, str(tmp_path / "output"))
     job.run(resume=True)
-    assert len(shuffled_rows(*written_plans()[1:])) == 3
+    assert len(shuffled_rows(*written_plans()[1:])) == 2
+    assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, False)
+
+
+def test_entries_of_a_profile_are_shuffled_as_one_row(spark, tmp_path, written_plans):
+    text = [f"{name}\t{' '.join(samples.VOCABULARY[:50] * 3)}" for name in ("Ann", "Bob")]
+    folder = samples.write_lines(tmp_path / "input", text)
+    job = PhasedProfileJob.under(spark, folder, str(tmp_path / "output"))
+    job.write_words()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        job.write_counts()
+        job.write_profiles()
+        assert shuffled_rows(*written_plans()[1:]) == [len(written_lines(job.counts_dir)), 2]
+
+
+def test_any_entry_survives_the_move_into_ranges(spark):
+    # The last text is made up to be no UTF-8.
+    texts = [b"a", b"a", b"b\na", b"b\na", b"\n", b"", b"", None, b"c, d", b"e\xff"]
+    listed = [(label, text) for label in ("Ann", "", None) for text in texts] + [("Mute", None)]
+    raw = spark.createDataFrame(listed, "label STRING, entry BINARY").coalesce(2)
+    entries = raw.withColumn("entry", F.col("entry").cast("string"))
+    ranged, hashed = (
+        join_entries(entries, "label", in_ranges=in_ranges, n=F.lit(1))
+        for in_ranges in (True, False)
+    )
+    columns = "label", "n", F.hex("profile")
+    assert rows(ranged.select(*columns)) == rows(hashed.select(*columns))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_more_text_gives_every_phase_more_tasks(spark, tmp_path):
+    text = [f"Author {n}\t{' '.join(samples.VOCABULARY[:20])}" for n in range(100)]
+    folder = samples.write_lines(tmp_path / "input", text)
+    job = PhasedProfileJob.under(spark, folder, str(tmp_path / "output"))
+    with settings(spark, {TASK_TEXT_SETTING: str(len("".join(text)) // 8)}):
+        assert min(len(part_files(written)) for written in job.run()) >= 8
+    count_lines = plain.reports(text)["author_word_counts"]
     assert written_lines(job.profiles_dir) == plain.profile_report(count_lines, False)
 
 
