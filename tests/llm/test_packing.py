@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import log
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quotemill.llm import chunks, packing
+from quotemill.llm import chunks, packing, retrieval
 from quotemill.llm.bm25 import CorpusStatistics, Shard, ShardIndex
 from quotemill.llm.encoding import Encoder
 from quotemill.llm.packing import pack_by_retrieval, training_sequences
@@ -176,6 +177,38 @@ def test_rare_word_stays_rare_beside_a_common_one_of_similar_hash(spark, vocabul
     assert training_sequences(pieces, pad_id=0).first().doc_ids[:4] == [0, 3, 1, 2]
 
 
+def test_index_reaches_its_workers_in_small_batches(spark, vocabulary, monkeypatch):
+    limits, map_batches, to_arrow = [], retrieval.map_batches, type(spark.range(0)).toArrow
+
+    def watched(*arguments):
+        def collected():
+            limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+            return to_arrow(mapped)
+
+        mapped = map_batches(*arguments)
+        mapped.toArrow = collected
+        return mapped
+
+    monkeypatch.setattr(retrieval, "map_batches", watched)
+    docs = documents(spark, [(n, prose(n % 3, 20)) for n in range(12)])
+    pack_by_retrieval(docs, vocabulary, shard_bytes=1024)
+    assert set(limits) == {"4m"}
+
+
+def test_shard_is_indexed_in_a_few_times_its_size(vocabulary):
+    texts = pa.array([prose(n % 20, 600) for n in range(1000)])
+    encoder = Encoder(vocabulary)
+    tracemalloc.start()
+    try:
+        lengths, shard = packing._inverted(pa.record_batch({"text": texts}), encoder)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 9 * texts.nbytes
+    assert np.array_equal(lengths, np.diff(encoder.encode(texts)[1]) + 1)
+    assert all(map(np.array_equal, shard, Shard.of(Words.of(texts))))
+
+
 def test_empty_table(spark, vocabulary):
     assert rows(pack_by_retrieval(documents(spark, []), vocabulary)) == []
 
