@@ -3,6 +3,8 @@ import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import log
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quotemill.llm import chunks, packing, retrieval
-from quotemill.llm.bm25 import CorpusStatistics, Shard, ShardIndex
+from quotemill.llm import bm25, chunks, packing, retrieval
+from quotemill.llm.bm25 import CorpusStatistics, Queries, QueryIndex, Shard, ShardIndex
 from quotemill.llm.encoding import Encoder
 from quotemill.llm.packing import pack_by_retrieval, training_sequences
 from quotemill.llm.queries import retrieval_packing, tokenizer_file
@@ -129,6 +131,57 @@ def textbook_scores(texts):
     return np.array([[sum(impact(w, bag) for w in seed & bag) for bag in bags] for seed in bags])
 
 
+@pytest.mark.parametrize("dense_terms", [5, 4096])
+def test_blocks_give_the_best_matches_with_copies_in_order(monkeypatch, dense_terms):
+    monkeypatch.setattr(bm25, "BLOCK_DOCS", 16)
+    monkeypatch.setattr(bm25, "_DENSE_FROM", 8)
+    monkeypatch.setattr(bm25, "_DENSE_TERMS", dense_terms)
+    monkeypatch.setattr(bm25, "_HITS_PER_STEP", 50)
+    # Three made-up languages with a few words in common, and every text three times.
+    texts = [f"{prose(n % 3, 40)} {prose(9 + n % 7, 3)} {prose(99 + n, n % 9)}" for n in range(50)]
+    texts = [*texts, ""] * 3
+    words = Words.of(pa.array(texts))
+    shard, numbers = Shard.of(words), np.arange(len(texts))
+    corpus = CorpusStatistics.from_counts(shard.spreads, len(texts), len(words.hashes))
+    index, wanted = ShardIndex(shard, corpus), numbers % 5 > 0
+
+    scorer = QueryIndex(Queries.of(shard.terms_of(numbers)))
+    best, expected = retrieval._BestMatches(len(texts), 7), textbook_scores(texts)
+    for docs, scores in scorer.block_scores(index, wanted):
+        assert np.allclose(scores[:, scorer.columns].T, expected[:, docs], rtol=1e-6, atol=0)
+        best.offer(docs, 1000 + docs, scores)
+    matches, lengths = retrieval._merged(*([table[scorer.columns]] for table in best.tables()), 7)
+    for seed in numbers:
+        ranked = numbers[wanted][np.argsort(-index.scores(seed)[wanted], kind="stable")[:7]]
+        assert retrieval._numbers(matches[seed]).tolist() == ranked.tolist()
+        assert lengths[seed].tolist() == (1000 + ranked).tolist()
+
+
+def test_later_passes_read_less_and_no_shard_stays_behind(spark, vocabulary, monkeypatch):
+    passes, files, search = [], set(), retrieval.CorpusIndex.search
+
+    def measured(index, queries, unused, depth):
+        n_postings = sum(len(retrieval._loaded(cell)) for cell in index.table.toArrow()["docs"])
+        passes.append((n_postings, unused.sum()))
+        files.update(Path(unquote(urlparse(name).path)) for name in index.table.inputFiles())
+        return search(index, queries, unused, depth)
+
+    monkeypatch.setattr(packing, "_WINDOWS_PER_CHAIN", 6)
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", measured)
+    docs = documents(spark, [(n, prose(n % 6, 10)) for n in range(90)])
+    pieces = pack_by_retrieval(docs, vocabulary, window=128, shard_bytes=8192).collect()
+    assert {piece.doc_id for piece in pieces} == set(range(90))
+    assert len(passes) > 4 and all(stored <= 2 * 10 * left for stored, left in passes)
+    assert files and not any(map(Path.exists, files))
+
+
+@pytest.mark.parametrize("texts", [[""] * 8, [f"only{n}" for n in range(8)]])
+def test_documents_that_share_no_word_go_by_id(spark, vocabulary, texts):
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_by_retrieval(docs, vocabulary, window=5, shard_bytes=1024).where("start = 0")
+    assert [row.doc_id for row in pieces.orderBy("sequence_id", "offset").collect()] == [*range(8)]
+
+
 def test_seed_finds_its_neighbour_in_any_shard(spark, vocabulary):
     pairs = [(n, f"{prose(n, 20)} {'link' if n in (0, 17) else 'z' * (n + 1)}") for n in range(24)]
     pieces = pack_by_retrieval(documents(spark, pairs), vocabulary, shard_bytes=1024)
