@@ -157,6 +157,43 @@ def test_blocks_give_the_best_matches_with_copies_in_order(monkeypatch, dense_te
         assert lengths[seed].tolist() == (1000 + ranked).tolist()
 
 
+def test_languages_are_multiplied_apart_and_mixed_texts_still_score(monkeypatch):
+    products, matmul = [], np.matmul
+
+    def counted(held, asked, out):
+        products.append(held.size * asked.shape[1])
+        return matmul(held, asked, out=out)
+
+    # Three made-up languages of 60 texts each, and one text that has the words of them all.
+    languages = [" ".join(f"{name}{n}" for n in range(40)) for name in "abc"]
+    texts = [*languages * 60, " ".join(languages)]
+    words = Words.of(pa.array(texts))
+    shard, numbers = Shard.of(words), np.arange(len(texts))
+    corpus = CorpusStatistics.from_counts(shard.spreads, len(texts), len(words.hashes))
+    scorer, expected = QueryIndex(Queries.of(shard.terms_of(numbers))), textbook_scores(texts)
+
+    monkeypatch.setattr(np, "matmul", counted)
+    found = np.full(expected.shape, np.nan)
+    for docs, scores in scorer.block_scores(ShardIndex(shard, corpus), numbers >= 0):
+        found[:, docs] = scores[:, scorer.columns].T
+    assert np.allclose(found, expected, rtol=1e-6, atol=0)
+    assert 0 < sum(products) <= 3 * 40 * 61 * 61
+
+
+def test_equal_scores_are_ranked_only_if_they_can_win(monkeypatch):
+    best, ranked, stable_order = retrieval._BestMatches(1, 3), [], retrieval.stable_order
+
+    def counted(cells):
+        ranked.append(len(cells))
+        return stable_order(cells)
+
+    monkeypatch.setattr(retrieval, "stable_order", counted)
+    for numbers in np.arange(20, 40, 2), np.arange(50, 60), np.arange(21, 41, 2):
+        best.offer(numbers, numbers, np.zeros((10, 1), np.float32))
+    assert ranked == [10, 0, 10]
+    assert sorted(retrieval._numbers(best.tables()[0][0])) == [20, 21, 22]
+
+
 def test_later_passes_read_less_and_no_shard_stays_behind(spark, vocabulary, monkeypatch):
     passes, files, search = [], set(), retrieval.CorpusIndex.search
 
